@@ -61,20 +61,25 @@ def purchase_features(star: Star, orders: DataFrame) -> DataFrame:
     return hashed.transform(described).drop("effects")
 
 
-def fit_late_risk(orders: DataFrame, cutoff: date) -> LogisticRegressionModel:
+def fit_late_risk(
+    orders: DataFrame, cutoff: date, model_dir: str | None = None
+) -> LogisticRegressionModel:
     """Learn the chance of missing the promise from the orders that had arrived before ``cutoff``."""
     known = _settled_before(orders, cutoff).where(F.isnotnull("is_delivered_on_time"))
-    return fit_classifier(known.withColumn("label", ~F.col("is_delivered_on_time")))
+    return fit_classifier(known.withColumn("label", ~F.col("is_delivered_on_time")), model_dir)
 
 
 def score_late_risk(model: LogisticRegressionModel, orders: DataFrame) -> DataFrame:
     return with_probability(model, orders, "risk")
 
 
-def fit_delivery_days(orders: DataFrame, cutoff: date) -> LinearRegressionModel:
+def fit_delivery_days(
+    orders: DataFrame, cutoff: date, model_dir: str | None = None
+) -> LinearRegressionModel:
     """Learn the days to delivery. On a log scale the fit aims at the median, not at long delays."""
     known = _settled_before(orders, cutoff).where("delivery_days >= 0")
-    return fit_regressor(known.withColumn("label", F.log1p("delivery_days")), math.log1p(TYPICAL_DAYS))
+    examples = known.withColumn("label", F.log1p("delivery_days"))
+    return fit_regressor(examples, math.log1p(TYPICAL_DAYS), model_dir)
 
 
 def score_delivery_days(model: LinearRegressionModel, orders: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Ridge-penalized linear models on a ``features`` vector and a ``label``.
 
 Each fit includes two neutral pseudo-observations as a prior. They vanish among real examples, and
-they give a usable model even when there are none, or only one kind of outcome.
+they give a usable model even when there are none, or only one kind of outcome. The model is saved
+in the new folder ``model_dir``, or without one under ``spark.checkpoint.dir``.
 """
 
 from collections.abc import Sequence
@@ -12,22 +13,31 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.runtime import new_work_folder
+
 # The penalty weighs like this many examples, so a rare seller or route gets only a small effect.
 PENALTY = 5.0
 _SOLVER = {"standardization": False, "maxIter": 40, "tol": 1e-4}
 
 
-def fit_classifier(examples: DataFrame) -> LogisticRegressionModel:
+def fit_classifier(examples: DataFrame, model_dir: str | None = None) -> LogisticRegressionModel:
     """Logistic regression for a true-or-false label; the prior is an even chance."""
     training = _with_prior(examples, (0.0, 1.0))
-    return LogisticRegression(regParam=PENALTY / training.count(), **_SOLVER).fit(training)
+    model_dir = model_dir or new_work_folder(examples.sparkSession)
+    LogisticRegression(regParam=PENALTY / training.count(), **_SOLVER).fit(training).save(model_dir)
+    # A freshly fitted model drags its training summary along, which cannot be sent to tasks.
+    return LogisticRegressionModel.load(model_dir)
 
 
-def fit_regressor(examples: DataFrame, typical: float) -> LinearRegressionModel:
+def fit_regressor(
+    examples: DataFrame, typical: float, model_dir: str | None = None
+) -> LinearRegressionModel:
     """Linear regression; the prior is a label of about ``typical``."""
     training = _with_prior(examples, (typical - 1, typical + 1))
     penalty = PENALTY / training.count()
-    return LinearRegression(regParam=penalty, solver="l-bfgs", **_SOLVER).fit(training)
+    model = LinearRegression(regParam=penalty, solver="l-bfgs", **_SOLVER).fit(training)
+    model.save(model_dir or new_work_folder(examples.sparkSession))
+    return model
 
 
 def with_probability(model: LogisticRegressionModel, rows: DataFrame, name: str) -> DataFrame:

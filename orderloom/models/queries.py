@@ -6,7 +6,6 @@ happened, so that their accuracy can be judged.
 
 from datetime import date
 
-from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +13,7 @@ from orderloom.analytics.customers import rfm_measures
 from orderloom.cleaning.cleaners import clean_products
 from orderloom.defaults import AS_OF
 from orderloom.models import categories, customers, delivery, demand, freight, recommendations
-from orderloom.runtime import checkpoint, new_work_folder
+from orderloom.runtime import checkpoint
 from orderloom.sources.extracts import Extracts, read_table
 from orderloom.warehouse.star import star_of_extracts
 
@@ -31,7 +30,7 @@ def late_delivery_risk(
     The model is saved in the new folder ``model_dir``, for ``LogisticRegressionModel.load``.
     """
     orders = _delivered_orders(spark, data_dir, "is_delivered_on_time is not null")
-    model = _saved(spark, delivery.fit_late_risk(orders, cutoff), model_dir)
+    model = delivery.fit_late_risk(orders, cutoff, model_dir)
     scored = delivery.score_late_risk(model, orders.where(F.col("order_date") >= cutoff.isoformat()))
     return scored.selectExpr("order_id", "not is_delivered_on_time as is_late", "risk")
 
@@ -44,7 +43,7 @@ def delivery_days_estimate(
     The model is saved in the new folder ``model_dir``, for ``LinearRegressionModel.load``.
     """
     orders = _delivered_orders(spark, data_dir, "delivery_days >= 0")
-    model = _saved(spark, delivery.fit_delivery_days(orders, cutoff), model_dir)
+    model = delivery.fit_delivery_days(orders, cutoff, model_dir)
     recent = orders.where(F.col("order_date") >= cutoff.isoformat())
     scored = delivery.score_delivery_days(model, recent)
     return scored.select("order_id", "delivery_days", "predicted_days")
@@ -94,8 +93,3 @@ def _delivered_orders(spark: SparkSession, data_dir: str, with_outcome: str) ->
     star = star_of_extracts(spark, data_dir)
     delivered = star.orders.where("order_status = 'delivered' and order_date is not null")
     return checkpoint(delivery.purchase_features(star, delivered.where(with_outcome)))
-
-
-def _saved(spark: SparkSession, model: MLWritable, model_dir: str | None) -> MLWritable:
-    model.save(model_dir or new_work_folder(spark))
-    return model

@@ -3,16 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.datasets import DATASETS
 from orderloom.operators.frames import status_frame
-from orderloom.plans.batch import RunResult
-from orderloom.reports.refresh import STANDARD_TABLES
+from orderloom.plans.batch import ALL_TABLES, RunResult
 from orderloom.storage.inventory import inventory
-from orderloom.storage.loading import FAILED, SUCCESS, Outcome, staging_table
+from orderloom.storage.loading import FAILED, SUCCESS, Outcome
 from orderloom.storage.store import TableStore
-from orderloom.warehouse.tables import STAR_TABLES
 
-ALL_TABLES = (*map(staging_table, DATASETS), *STAR_TABLES, *STANDARD_TABLES)
 _LAYER_OF_STAGE = {"load": "raw", "warehouse": "warehouse", "report": "metrics"}
 
 
@@ -24,6 +20,7 @@ def run_statuses(spark: SparkSession, result: RunResult) -> DataFrame:
         "quality": {"suite": Outcome("skipped")} if result.checks is None else _quality(result),
         "load": result.load,
         "report": result.report,
+        "database": result.database,
         "run": {"result": verdict},
     }
     schema = "stage string, name string, status string, row_count long, error string"
