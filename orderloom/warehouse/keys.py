@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.frames import union_all
 from orderloom.operators.joins import lookup
-from orderloom.quality.checks import check_duplicates, check_nulls, check_orphans
 from orderloom.storage.store import Draft
 from orderloom.warehouse.tables import Dimension
 
@@ -37,23 +36,31 @@ def attach_key(facts: DataFrame, dimension: Dimension, members: DataFrame | None
     return lookup(facts.drop(dimension.key), keys, dimension.source_id, "left")
 
 
-def validate_keys(draft: Draft, key: str, parents: Mapping[str, DataFrame] | None = None) -> None:
+def validate_keys(draft: Draft, key: str, parents: Mapping[str, DataFrame]) -> None:
     """Raise unless ``key`` and the table's natural key are unique and never null.
 
-    ``parents`` maps a column to the one-column frame in which its non-null values must be.
+    ``parents`` maps a column to the one-column frame in which its non-null values must be. The
+    values of all these columns are stacked, so that a single shuffle checks them.
     """
     rows, natural_key = draft.rows, draft.table.key
-    checks = {
-        f"repeat {key}": check_duplicates(rows, [key]),
-        f"repeat {', '.join(natural_key)}": check_duplicates(rows, natural_key),
-        "have a null key": check_nulls(rows, [key, *natural_key]),
-    }
-    for name, parent in (parents or {}).items():
-        linked = rows.where(F.isnotnull(name))
-        checks[f"have an unknown {name}"] = check_orphans(linked, parent, name, parent.columns[0])
-    findings = union_all(
-        result.select("bad_rows", F.lit(fault).alias("fault")) for fault, result in checks.items()
+    incomplete = " or ".join(f"{name} is null" for name in natural_key)
+    stacked = [
+        rows.selectExpr(f"'{key}' as checked", f"{key} as number", f"{key} is null as has_null"),
+        rows.selectExpr(
+            f"'{', '.join(natural_key)}' as checked", *natural_key, f"{incomplete} as has_null"
+        ),
+    ]
+    for name, parent in parents.items():
+        checked = f"'{name}' as checked"
+        stacked.append(rows.where(F.isnotnull(name)).selectExpr(checked, f"{name} as number"))
+        stacked.append(parent.toDF("number").selectExpr(checked, "number", "true as is_parent"))
+    is_bad = F.when(F.col("checked").isin(list(parents)), F.count("is_parent") == 0).otherwise(
+        (F.count("*") > 1) | F.bool_or("has_null")
     )
-    faults = [f"{count} rows {fault}" for count, fault in findings.collect() if count]
+    values = union_all(stacked).groupBy("checked", "number", *natural_key).agg(is_bad.alias("bad"))
+    faults = [
+        f"{count} {'unknown' if name in parents else 'null or repeated'} values of {name}"
+        for name, count in values.where("bad").groupBy("checked").count().collect()
+    ]
     if faults:
         raise IntegrityError(f"{draft.table} was not published: {'; '.join(faults)}")

@@ -78,7 +78,7 @@ class Warehouse:
                 {"valid_from": valid_from, "valid_to": moment(None), "is_current": F.lit(True)}
             )
         draft = self.store.draft(dimension.table, fill_keys(members, dimension.key, stored))
-        validate_keys(draft, dimension.key)
+        validate_keys(draft, dimension.key, parents={})
         return draft.replace()
 
     def load_calendar(self, days: DataFrame, holidays: DataFrame | None = None) -> int:
