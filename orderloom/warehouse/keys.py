@@ -54,9 +54,10 @@ def validate_keys(draft: Draft, key: str, parents: Mapping[str, DataFrame]) -> N
         checked = f"'{name}' as checked"
         stacked.append(rows.where(F.isnotnull(name)).selectExpr(checked, f"{name} as number"))
         stacked.append(parent.toDF("number").selectExpr(checked, "number", "true as is_parent"))
-    is_bad = F.when(F.col("checked").isin(list(parents)), F.count("is_parent") == 0).otherwise(
-        (F.count("*") > 1) | F.bool_or("has_null")
-    )
+    is_bad = (F.count("*") > 1) | F.bool_or("has_null")
+    if parents:
+        is_link = F.col("checked").isin(*parents)
+        is_bad = F.when(is_link, F.count("is_parent") == 0).otherwise(is_bad)
     values = union_all(stacked).groupBy("checked", "number", *natural_key).agg(is_bad.alias("bad"))
     faults = [
         f"{count} {'unknown' if name in parents else 'null or repeated'} values of {name}"
