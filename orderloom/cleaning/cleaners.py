@@ -197,6 +197,11 @@ def clean_dataset(name: str, raw: DataFrame) -> DataFrame:
     return CLEANERS.get(name, normalize_columns)(raw)
 
 
+def drops_copies(name: str) -> bool:
+    """Whether cleaning a dataset compares its rows with each other, which takes a shuffle."""
+    return name in CLEANERS and bool(CLEANERS[name].unique_by)
+
+
 def clean_all(datasets: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Clean a bundle of datasets. A missing required column raises before any data is read."""
     return {name: clean_dataset(name, raw) for name, raw in datasets.items()}

@@ -31,10 +31,14 @@ def zero_pad(text: Column | str, width: int) -> Column:
     return F.lpad(text, F.greatest(F.length(text), F.lit(width)), "0")
 
 
+def matches(text: Column, pattern: str) -> Column:
+    """Whether all of the stripped text matches ``pattern``."""
+    return text.rlike(_padded(pattern))
+
+
 def matching(text: Column | str, pattern: str) -> Column:
     """The stripped text if all of it matches ``pattern``, else null."""
-    padding = r"\p{IsWhite_Space}*+"
-    return F.nullif(F.regexp_extract(text, rf"\A{padding}({pattern}){padding}\z", 1), F.lit(""))
+    return F.get(F.regexp_extract_all(text, F.lit(_padded(pattern))), 0)
 
 
 def null_if_marker(cell: Column) -> Column:
@@ -46,3 +50,7 @@ def first_label(conditions: dict[str, Column], otherwise: str | None = None) ->
     """The name of the first condition that holds."""
     labels = [F.when(holds, label) for label, holds in conditions.items()]
     return F.coalesce(*labels, F.lit(otherwise))
+
+
+def _padded(pattern: str) -> str:
+    return rf"\A\p{{IsWhite_Space}}*+({pattern})\p{{IsWhite_Space}}*+\z"

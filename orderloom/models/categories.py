@@ -16,6 +16,8 @@ FOLDS = 5
 MIN_LABELLED = 10
 # Categories are scored in blocks of about this many, so a row of the model stays small.
 _BLOCK_SIZE = 256
+# Up to here all the models take a few megabytes. Beyond it Spark chooses the join by their size.
+_BROADCAST_CATEGORIES = 5000
 # A category starts from one imagined product at the overall mean, with this variance.
 _PRIOR_VARIANCE = 0.5
 _LARGEST_MEASURE = 1e6
@@ -35,6 +37,8 @@ def suggest_categories(products: DataFrame) -> DataFrame:
     labelled = points.where(~F.col("category_name").isin(UNKNOWN_CATEGORY, ""))
     examples, categories = labelled.agg(F.count("*"), F.count_distinct("category_name")).first()
     models = _fit(labelled.where(F.lit(examples >= MIN_LABELLED)), categories // _BLOCK_SIZE + 1)
+    if categories <= _BROADCAST_CATEGORIES:
+        models = F.broadcast(models)
 
     def judge(category: Column) -> Column:
         return F.struct(_likelihood(category).alias("likelihood"), category["category_name"].alias("name"))

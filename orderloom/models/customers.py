@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.analytics.customers import PERSON
-from orderloom.models.linear import fit_classifier, with_probability
+from orderloom.models.linear import fit_classifier, for_iterating, with_probability
 from orderloom.runtime import checkpoint
 from orderloom.warehouse.star import Star
 
@@ -20,13 +20,14 @@ def segment_persons(measures: DataFrame, segments: int = 5, seed: int = 1) -> Da
     """Add a k-means ``segment`` to ``rfm_measures``, on their standardized logarithms."""
     persons = checkpoint(measures)
     axes = [F.log1p(F.greatest(name, F.lit(0))) for name in ("recency_days", "frequency", "monetary")]
-    scales = persons.agg(*(F.struct(F.avg(axis), F.stddev_pop(axis)) for axis in axes)).first()
+    moments = (F.struct(F.avg(axis), F.stddev_pop(axis)) for axis in axes)
+    count, *scales = persons.agg(F.count("*"), *moments).first()
     if not any(spread for _, spread in scales):
         return persons.withColumn("segment", F.lit(0))
     scaled = [(axis - mean) / spread for axis, (mean, spread) in zip(axes, scales) if spread]
     points = persons.withColumn("features", array_to_vector(F.array(*scaled)))
     clustering = KMeans(k=segments, seed=seed, maxIter=50, tol=0.005, predictionCol="segment")
-    return clustering.fit(points).transform(points).drop("features")
+    return clustering.fit(for_iterating(points, count)).transform(points).drop("features")
 
 
 def repeat_purchase_propensity(star: Star, cutoff: date, horizon_days: int = HORIZON_DAYS) -> DataFrame:

@@ -17,14 +17,15 @@ from orderloom.runtime import new_work_folder
 
 # The penalty weighs like this many examples, so a rare seller or route gets only a small effect.
 PENALTY = 5.0
+_EXAMPLES_PER_TASK = 25_000
 _SOLVER = {"standardization": False, "maxIter": 40, "tol": 1e-4}
 
 
 def fit_classifier(examples: DataFrame, model_dir: str | None = None) -> LogisticRegressionModel:
     """Logistic regression for a true-or-false label; the prior is an even chance."""
-    training = _with_prior(examples, (0.0, 1.0))
+    training, penalty = _training_set(examples, (0.0, 1.0))
     model_dir = model_dir or new_work_folder(examples.sparkSession)
-    LogisticRegression(regParam=PENALTY / training.count(), **_SOLVER).fit(training).save(model_dir)
+    LogisticRegression(regParam=penalty, **_SOLVER).fit(training).save(model_dir)
     # A freshly fitted model drags its training summary along, which cannot be sent to tasks.
     return LogisticRegressionModel.load(model_dir)
 
@@ -33,8 +34,7 @@ def fit_regressor(
     examples: DataFrame, typical: float, model_dir: str | None = None
 ) -> LinearRegressionModel:
     """Linear regression; the prior is a label of about ``typical``."""
-    training = _with_prior(examples, (typical - 1, typical + 1))
-    penalty = PENALTY / training.count()
+    training, penalty = _training_set(examples, (typical - 1, typical + 1))
     model = LinearRegression(regParam=penalty, solver="l-bfgs", **_SOLVER).fit(training)
     model.save(model_dir or new_work_folder(examples.sparkSession))
     return model
@@ -45,9 +45,17 @@ def with_probability(model: LogisticRegressionModel, rows: DataFrame, name: str)
     return model.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias(name))
 
 
-def _with_prior(examples: DataFrame, labels: Sequence[float]) -> DataFrame:
+def for_iterating(examples: DataFrame, count: int) -> DataFrame:
+    """Merge small partitions, since a solver pays for every task again in each iteration."""
+    return examples.coalesce(count // _EXAMPLES_PER_TASK + 1)
+
+
+def _training_set(examples: DataFrame, prior_labels: Sequence[float]) -> tuple[DataFrame, float]:
+    """The examples with the prior, and the penalty per example."""
     width = examples.schema["features"].metadata["ml_attr"]["num_attrs"]
     prior = examples.sparkSession.range(1, numPartitions=1).select(
-        array_to_vector(F.array_repeat(F.lit(0.0), width)), F.explode(F.lit(list(labels)))
+        array_to_vector(F.array_repeat(F.lit(0.0), width)), F.explode(F.lit(list(prior_labels)))
     )
-    return examples.select("features", F.col("label").cast("double")).union(prior)
+    training = examples.select("features", F.col("label").cast("double")).union(prior)
+    count = training.count()
+    return for_iterating(training, count), PENALTY / count

@@ -4,24 +4,25 @@ Both operators are aggregates, so copies collapse inside each input partition be
 and Spark drops the columns that later steps do not read. Null keys count as equal.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.frames import column
+from orderloom.operators.frames import quoted
 
 
-def keep_first(rows: DataFrame, key: Sequence[str], order_by: Column | str) -> DataFrame:
+def keep_first(rows: DataFrame, key: Sequence[str], order_by: str) -> DataFrame:
     """The row with the lowest ``order_by`` of each key. Rows that tie must be copies."""
-    return _keep(rows, key, order_by, F.min_by)
+    return _keep(rows, key, order_by, "min_by")
 
 
-def keep_last(rows: DataFrame, key: Sequence[str], order_by: Column | str) -> DataFrame:
+def keep_last(rows: DataFrame, key: Sequence[str], order_by: str) -> DataFrame:
     """The row with the highest ``order_by`` of each key. Rows that tie must be copies."""
-    return _keep(rows, key, order_by, F.max_by)
+    return _keep(rows, key, order_by, "max_by")
 
 
-def _keep(rows: DataFrame, key: Sequence[str], order_by: Column | str, pick: Callable) -> DataFrame:
-    values = [pick(column(name), order_by).alias(name) for name in rows.columns if name not in key]
+def _keep(rows: DataFrame, key: Sequence[str], order_by: str, pick: str) -> DataFrame:
+    names = [quoted(name) for name in rows.columns if name not in key]
+    values = [F.expr(f"{pick}({name}, {quoted(order_by)}) as {name}") for name in names]
     return rows.groupBy(*key).agg(*values) if values else rows.distinct()

@@ -12,9 +12,14 @@ from pyspark.sql.types import StructType
 _METRICS_WAIT_SECONDS = 15
 
 
+def quoted(name: str) -> str:
+    """A column name as SQL needs it, even one with dots, as names from file headers may have."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column(name: str) -> Column:
-    """A column by its exact name, even one with dots, as names from file headers may have."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """A column by its exact name."""
+    return F.col(quoted(name))
 
 
 def normalize_columns(rows: DataFrame) -> DataFrame:
@@ -60,21 +65,24 @@ def status_frame(spark: SparkSession, records: list[dict], schema: str) -> DataF
 
 
 class RowCounter:
-    """Counts rows while another action reads them, which saves a pass over the data."""
+    """Counts rows, or sums their ``weight``, while another action reads ``self.rows``.
 
-    def __init__(self, rows: DataFrame):
+    That saves a pass, but it is exact only in a job's last stage: an earlier one counts again when
+    it is redone after an executor is lost. So if a shuffle follows, the rows are counted apart.
+    """
+
+    def __init__(self, rows: DataFrame, weight: str | None = None, shuffle_follows: bool = False):
         self._source = rows
-        self._observation = Observation()
-        self.rows = rows.observe(self._observation, F.count("*").alias("rows"))
+        self._total = F.expr(f"coalesce(sum({weight or 1}), 0) as rows")
+        self._observation = None if shuffle_follows else Observation()
+        self.rows = rows if shuffle_follows else rows.observe(self._observation, self._total)
 
     def result(self) -> int:
-        """The count. Call it only after an action on ``self.rows`` has succeeded.
-
-        Spark reports it by an event that may get lost, and would then wait for it for ever. So the
-        wait is limited, and the rows are counted afresh if nothing comes.
-        """
+        """The count. Call it only after an action on ``self.rows`` has succeeded."""
         metrics = {}
-        waiter = Thread(target=lambda: metrics.update(self._observation.get), daemon=True)
-        waiter.start()
-        waiter.join(_METRICS_WAIT_SECONDS)
-        return metrics["rows"] if metrics else self._source.count()
+        if self._observation is not None:
+            # Spark reports by an event that may get lost, and would then wait for ever.
+            waiter = Thread(target=lambda: metrics.update(self._observation.get), daemon=True)
+            waiter.start()
+            waiter.join(_METRICS_WAIT_SECONDS)
+        return metrics["rows"] if metrics else self._source.agg(self._total).first()[0]

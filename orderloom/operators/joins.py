@@ -1,5 +1,7 @@
 """Joins for keys that may be very unevenly used."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,15 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "i
     )
 
 
+def with_keys_of(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of a large table whose key is in a batch, as a first step to an outer join with it.
+
+    Spark can broadcast a small batch for this, and then only scans the table. For the outer join
+    itself it would have to shuffle all of the table.
+    """
+    return lookup(stored, batch.select(*key).distinct(), list(key), "left_semi")
+
+
 def flag_unmatched(rows: DataFrame, parents: DataFrame, on: str, flag: str) -> DataFrame:
     """Add ``flag``: true where ``on`` is null or in no parent row. Parents may repeat."""
     known = parents.select(on).distinct().withColumn(flag, F.lit(False))

@@ -8,6 +8,7 @@ from orderloom.functions.times import seconds_between
 from orderloom.operators.frames import rows_of
 from orderloom.operators.joins import flag_unmatched, lookup
 from orderloom.operators.quantiles import exact_medians
+from orderloom.runtime import materialize
 from orderloom.warehouse.star import Star
 
 # Per rule, the milestone that should come first and the one that should follow it.
@@ -54,7 +55,8 @@ def timeline_violations(orders: DataFrame) -> DataFrame:
 
 def price_outliers(star: Star, factor: int = 3, min_items: int = 5) -> DataFrame:
     """Items priced at least ``factor`` times above or below their product's exact median price."""
-    priced = star.fact_order_items.where("price > 0 and product_key is not null")
+    items = star.fact_order_items.select("order_id", "order_item_id", "product_key", "price")
+    priced = materialize(items.where("price > 0 and product_key is not null"))
     medians = exact_medians(priced, ["product_key"], "price").where(F.col("rows") >= min_items)
     judged = lookup(medians, star.dim_products, "product_key").select(
         "product_key", "product_id", F.col("median").cast("decimal(11,3)").alias("median_price")

@@ -8,7 +8,7 @@ from orderloom.datasets import LANDED_AT, ROW_NO
 from orderloom.functions.numbers import within_percent
 from orderloom.functions.times import day_of, to_timestamp
 from orderloom.quality.checks import NULL_THRESHOLD_PCT
-from orderloom.runtime import checkpoint, run_together
+from orderloom.runtime import checkpoint, run_together, shuffle_width
 from orderloom.storage.store import Table, TableStore
 
 PUBLISHED_ORDERS = Table("published", "orders", partition_by="landed_date")
@@ -47,8 +47,8 @@ def gate_orders(
 
     def store_days(table: Table, rows: DataFrame, count: str) -> DataFrame:
         # Ranges give a small day one file and spread a large day over many tasks.
-        width = store.spark.conf.get("spark.sql.shuffle.partitions")
-        arranged = rows.drop("passed").repartitionByRange(int(width), "landed_date", ROW_NO)
+        width = shuffle_width(store.spark)
+        arranged = rows.drop("passed").repartitionByRange(width, "landed_date", ROW_NO)
         store.draft(table, arranged).replace_partitions(emptied=dates)
         return store.read(table).groupBy("landed_date").agg(F.count("*").alias(count))
 

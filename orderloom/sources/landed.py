@@ -2,7 +2,8 @@
 
 Spark's CSV reader applies one header to all files, so it cannot read these. Here each file is a
 row (``file_id``, ``dataset``, ``content``) and is taken apart by built-in string functions, without
-Python and without a shuffle. A fault in one file only ever affects that file's rows.
+Python. Parsing costs far more than moving the text, and stored sizes say little about it, so the
+files are first dealt out evenly. A fault in one file only ever affects that file's rows.
 """
 
 from dataclasses import dataclass
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from orderloom.datasets import DATASETS, ROW_NO
 from orderloom.functions.numbers import to_integer
 from orderloom.functions.text import null_if_marker, tidy
-from orderloom.runtime import materialize, run_together
+from orderloom.runtime import materialize, run_together, shuffle_width
 from orderloom.sources.csv_files import place_number
 from orderloom.storage.loading import quarantine_table
 from orderloom.storage.store import Table, TableStore
@@ -68,7 +69,8 @@ def parse_files(files: DataFrame) -> DataFrame:
     )
     is_record = F.col("record_no") > 0
     return (
-        files.withColumn("lines", lines)
+        files.repartition(shuffle_width(files.sparkSession), "file_id")
+        .withColumn("lines", lines)
         .withColumn("header", F.transform(_split_fields(F.get("lines", 0)), tidy))
         .withColumn("status", status)
         .select(

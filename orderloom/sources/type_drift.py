@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.numbers import to_number
-from orderloom.functions.text import matching, null_if_marker
+from orderloom.functions.text import matches, matching, null_if_marker
+from orderloom.operators.dedup import keep_first
 from orderloom.operators.frames import column
 from orderloom.operators.joins import lookup
 from orderloom.runtime import checkpoint
@@ -19,7 +20,7 @@ def type_rank(cell: Column) -> Column:
     """The place in ``TYPES`` of the narrowest type that holds a cell."""
     return (
         F.when(cell.isNull(), 0)
-        .when(matching(cell, _INTEGER_PATTERN).isNotNull(), 1)
+        .when(matches(cell, _INTEGER_PATTERN), 1)
         .when(to_number(cell).isNotNull(), 2)
         .otherwise(3)
     )
@@ -46,15 +47,15 @@ def file_column_types(parsed: DataFrame) -> DataFrame:
     is_record = F.col("record_no") > 0
     # The file's own row takes part, so that a file with only a header still lists its columns.
     names = F.when((F.col("status") == READ) & ~F.col("malformed"), F.col("header"))
-    cells = (
-        parsed.select("*", F.posexplode(names).alias("slot", "column_name"))
-        .where(F.array_position("header", F.col("column_name")) == F.col("slot") + 1)
-        .withColumn("cell", null_if_marker(F.get("fields", "slot")))
+    cells = parsed.select("*", F.posexplode(names).alias("slot", "column_name")).withColumn(
+        "cell", null_if_marker(F.get("fields", "slot"))
     )
-    return cells.groupBy("file_id", "column_name", "dataset").agg(
+    identity = ["file_id", "column_name", "dataset"]
+    slots = cells.groupBy(*identity, "slot").agg(
         F.count_if(is_record & F.isnull("cell")).alias("null_cells"),
         F.get(F.lit(list(TYPES)), F.max(type_rank(F.col("cell")))).alias("inferred_type"),
     )
+    return keep_first(slots, identity, "slot").drop("slot")
 
 
 def flag_type_drift(column_types: DataFrame) -> DataFrame:

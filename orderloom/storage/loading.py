@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.datasets import DATASETS
-from orderloom.operators.dedup import keep_last
 from orderloom.operators.frames import RowCounter
 from orderloom.operators.merge import merge_rows
 from orderloom.runtime import checkpoint, describe_error, run_for_each
@@ -20,6 +19,8 @@ log = logging.getLogger(__name__)
 SUCCESS = "success"
 FAILED = "failed"
 WRITE_MODES = ("append", "replace", "fail")
+ORIGIN = "_origin"
+_TAKEN = "_taken"
 
 
 class TableExistsError(RuntimeError):
@@ -98,7 +99,6 @@ def upsert(
     source: DataFrame,
     order_by: str | None = None,
     action: str | None = None,
-    **notes,
 ) -> int:
     """Merge ``source`` into the table on its key, all or nothing, and give the source's size.
 
@@ -106,44 +106,46 @@ def upsert(
     highest row wins; that column is not stored. The table is rewritten, which suits dimensions
     and reports; ``upsert_partitions`` is for large tables with few changes.
     """
-    counter = RowCounter(source)
-    winners = counter.rows
+    winners = source.withColumn(_TAKEN, F.lit(1))
     if order_by:
-        # A null key conflicts with nothing, so each such row is a group of its own.
-        keyless = F.greatest(F.lit(False), *map(F.isnull, table.key))
-        apart = winners.withColumn("_apart", F.when(keyless, F.col(order_by)))
-        winners = keep_last(apart, [*table.key, "_apart"], order_by).drop("_apart", order_by)
+        winners = _last_of_each_key(source, table, order_by)
     stored = store.find(table)
     if stored is not None:
         winners = merge_rows(stored, winners, table.key, action)
     elif action:
         winners = winners.withColumn(action, F.lit("inserted"))
-    store.replace(table, winners, **notes)
+    counter = RowCounter(table.arrange(winners), weight=_TAKEN)
+    store.draft(table, counter.rows.drop(_TAKEN)).replace()
     taken = counter.result()
     log.info("merged %s rows into %s", taken, table)
     return taken
 
 
-def upsert_partitions(store: TableStore, table: Table, changes: DataFrame, **notes) -> int:
+def upsert_partitions(store: TableStore, table: Table, changes: DataFrame) -> None:
     """Insert or overwrite whole rows, one per key, rewriting only the partitions they touch.
 
-    Gives the number of rows in those partitions.
+    A change may move a row out of its partition. Changes that carry the ``ORIGIN`` of the rows they
+    replace, from ``with_origin``, spare the search of the table for that.
     """
-    stored = store.find(table)
+    stored, key = store.find(table), list(table.key)
     if stored is None:
-        return store.replace(table, changes, **notes)
+        store.replace(table, changes.drop(ORIGIN))
+        return
+    if ORIGIN not in changes.columns:
+        changes = changes.join(with_origin(table, stored).select(*key, ORIGIN), key, "left")
     changes = checkpoint(changes)
-    touched = touched_partitions(table, stored, changes)
-    kept = stored.where(in_partitions(table, touched)).join(changes, list(table.key), "left_anti")
-    draft = store.draft(table, table.arrange(kept.unionByName(changes)))
-    return draft.replace_partitions(touched, **notes)
+    # Partitions are dates, so there are few of them at any data size.
+    places = changes.select(F.inline(F.array_compact(F.array(F.struct(table.partition_by), ORIGIN))))
+    touched = [row[0] for row in places.distinct().collect()]
+    if touched:
+        kept = stored.where(in_partitions(table, touched)).join(changes, key, "left_anti")
+        rows = table.arrange(kept.unionByName(changes.drop(ORIGIN)))
+        store.draft(table, rows).replace_partitions(emptied=touched)
 
 
-def touched_partitions(table: Table, stored: DataFrame, changes: DataFrame) -> list[date | None]:
-    """The partitions that changed rows enter or leave. They are dates, so the list is short."""
-    leaving = stored.join(changes, list(table.key), "left_semi")
-    both = changes.select(table.partition_by).union(leaving.select(table.partition_by))
-    return [row[0] for row in both.distinct().collect()]
+def with_origin(table: Table, stored: DataFrame) -> DataFrame:
+    """Mark each stored row with its partition, in a struct so that a null one counts too."""
+    return stored.withColumn(ORIGIN, F.struct(table.partition_by))
 
 
 def in_partitions(table: Table, partitions: list[date | None]) -> Column:
@@ -151,3 +153,14 @@ def in_partitions(table: Table, partitions: list[date | None]) -> Column:
     value = F.col(table.partition_by)
     listed = value.isin([day.isoformat() for day in partitions if day])
     return listed | value.isNull() if None in partitions else listed
+
+
+def _last_of_each_key(source: DataFrame, table: Table, order_by: str) -> DataFrame:
+    """Each key's winning row, and how many rows it stands for. A null key meets no other."""
+    keyless = F.expr(" or ".join(f"{name} is null" for name in table.key))
+    return (
+        source.groupBy(*table.key, F.when(keyless, F.col(order_by)))
+        .agg(F.max_by(F.struct("*"), order_by).alias("_last"), F.count("*").alias(_TAKEN))
+        .select("_last.*", _TAKEN)
+        .drop(order_by)
+    )

@@ -8,10 +8,17 @@ from orderloom.datasets import LANDED_AT, ORDERS
 from orderloom.functions.times import day_of, month_of
 from orderloom.operators.dedup import keep_last
 from orderloom.operators.frames import present, union_all
+from orderloom.operators.joins import with_keys_of
 from orderloom.operators.merge import superseding
 from orderloom.runtime import run_together
 from orderloom.sources import landed
-from orderloom.storage.loading import quarantine_table, staging_table, upsert_partitions
+from orderloom.storage.loading import (
+    ORIGIN,
+    quarantine_table,
+    staging_table,
+    upsert_partitions,
+    with_origin,
+)
 from orderloom.storage.store import Table, TableStore
 from orderloom.streaming.job import StreamJob, append_once
 
@@ -71,7 +78,10 @@ def order_upsert(updates: DataFrame) -> StreamJob:
         latest = keep_last(batch, ORDERS.key, "update_id")
         stored = store.find(CURRENT_ORDERS)
         if stored is not None:
-            latest = superseding(stored, latest, ORDERS.key, "update_id", lowest_wins=False)
+            held = with_origin(CURRENT_ORDERS, with_keys_of(stored, batch, ORDERS.key))
+            latest = superseding(
+                held, latest, ORDERS.key, "update_id", lowest_wins=False, carry=[ORIGIN]
+            )
         upsert_partitions(store, CURRENT_ORDERS, latest)
 
     cleaned = clean_orders(updates)

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from orderloom.runtime import session_settings, shuffle_width
 from orderloom.storage.store import Table, TableStore
 
 
@@ -37,13 +38,19 @@ class StreamJob:
             self.apply_batch(store.for_run(f"{self.name}-{batch_id}"), batch)
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.stream.writeStream.foreachBatch(apply_batch)
             .outputMode(self.output_mode)
             .option("checkpointLocation", f"{store.root}/_checkpoints/{self.name}")
             .trigger(**trigger)
-            .start()
         )
+        # No job emits rows just because its watermark moved, so batches without data are waste.
+        settings = {
+            "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+            "spark.sql.shuffle.partitions": str(shuffle_width(store.spark)),
+        }
+        with session_settings(store.spark, settings):
+            return writer.start()
 
     def drain(self, store: TableStore) -> None:
         """Process everything that has arrived, then stop. Raises rather than lose a late row."""

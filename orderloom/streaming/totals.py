@@ -8,7 +8,7 @@ from orderloom.datasets import LANDED_AT
 from orderloom.functions.numbers import total, within_percent
 from orderloom.functions.text import tidy
 from orderloom.functions.times import as_instant, from_instant, hour_of, hours
-from orderloom.operators.joins import lookup
+from orderloom.operators.joins import with_keys_of
 from orderloom.quality.checks import NULL_THRESHOLD_PCT
 from orderloom.reports.standard import REVENUE
 from orderloom.storage.loading import upsert
@@ -47,9 +47,10 @@ def daily_revenue(raw_orders: DataFrame, totals: DataFrame) -> StreamJob:
         if store.finished(COUNTED_ORDERS):
             return
         orders = order_rows(batch).select("order_id", "order_date", "order_status")
-        counted = store.read_or_empty(COUNTED_ORDERS, like=orders)
+        counted = with_keys_of(store.read_or_empty(COUNTED_ORDERS, orders), batch, ["order_id"])
+        money = with_keys_of(totals, batch, ["order_id"])
         fresh = orders.join(counted, "order_id", "left_anti")
-        draft = store.draft(COUNTED_ORDERS, fresh.join(totals, "order_id", "left"))
+        draft = store.draft(COUNTED_ORDERS, fresh.join(money, "order_id", "left"))
         store.once(DAILY_TOTALS, lambda: _add_to_days(store, draft.rows))
         draft.append()
 
@@ -81,6 +82,9 @@ def status_counts(updates: DataFrame, disorder: str = "7 days") -> StreamJob:
     )
     counts = (
         messages.withWatermark("sent", disorder)
+        # Streams have no map-side step for this, so a flood of copies is first thinned in shares.
+        .withColumn("share", F.spark_partition_id())
+        .dropDuplicates(["update_id", "sent", "share"])
         .dropDuplicates(["update_id", "sent"])
         .groupBy(*STATUS_COUNTS.key)
         .agg(
@@ -129,7 +133,7 @@ def _add_to_days(store: TableStore, orders: DataFrame) -> int:
         *_ORDER_SUMS,
     )
     stored = store.read_or_empty(DAILY_TOTALS, like=additions)
-    so_far = lookup(stored, additions.select("report_date").distinct(), "report_date")
+    so_far = with_keys_of(stored, additions, DAILY_TOTALS.key)
     days = (
         additions.unionByName(so_far)
         .groupBy("report_date")

@@ -11,10 +11,11 @@ from orderloom.cleaning.cleaners import clean_orders
 from orderloom.datasets import ORDERS, ROW_NO
 from orderloom.operators.dedup import keep_last
 from orderloom.operators.frames import present, union_all
-from orderloom.operators.joins import lookup
+from orderloom.operators.joins import lookup, with_keys_of
 from orderloom.operators.merge import merge_rows, superseding
-from orderloom.runtime import run_together
-from orderloom.storage.loading import upsert_partitions
+from orderloom.runtime import checkpoint, run_together
+from orderloom.storage.loading import ORIGIN, upsert_partitions, with_origin
+from orderloom.storage.store import Table
 from orderloom.warehouse import rows
 from orderloom.warehouse.keys import fill_keys
 from orderloom.warehouse.loading import UNUSABLE_ITEMS, Warehouse
@@ -52,9 +53,16 @@ def extend_calendar(warehouse: Warehouse, orders: DataFrame, holidays: DataFrame
 
 def merge_items(warehouse: Warehouse, items: DataFrame) -> None:
     """Add newly landed, cleaned items. A stored one is overwritten only by a lower ``row_no``."""
-    store, key = warehouse.store, list(FACT_ORDER_ITEMS.key)
-    stored = store.read(FACT_ORDER_ITEMS)
-    winners = superseding(stored, rows.item_rows(items), key, ROW_NO, True, carry=["item_key"])
+    store, key = warehouse.store, FACT_ORDER_ITEMS.key
+    stored = _stored(warehouse, FACT_ORDER_ITEMS)
+    winners = superseding(
+        with_keys_of(stored, items, key),
+        rows.item_rows(items),
+        key,
+        ROW_NO,
+        lowest_wins=True,
+        carry=["item_key", ORIGIN],
+    )
     run_together(
         store.spark,
         lambda: _upsert_items(warehouse, winners, stored),
@@ -66,7 +74,7 @@ def merge_items(warehouse: Warehouse, items: DataFrame) -> None:
 
 def repair_item_keys(warehouse: Warehouse) -> None:
     """Fill the empty product and seller keys whose dimension row has arrived since."""
-    stored = warehouse.store.read(FACT_ORDER_ITEMS)
+    stored = _stored(warehouse, FACT_ORDER_ITEMS)
     repairable = union_all(_now_known(warehouse, stored, member) for member in (PRODUCT, SELLER))
     _upsert_items(warehouse, repairable.distinct(), stored)
 
@@ -76,14 +84,15 @@ def merge_orders(warehouse: Warehouse, orders: DataFrame, new_items: DataFrame)
 
     Customers and items must have been merged first.
     """
-    stored = warehouse.store.read(FACT_ORDERS)
-    winners = superseding(stored, orders, ORDERS.key, ROW_NO, lowest_wins=True)
+    stored = _stored(warehouse, FACT_ORDERS)
     affected = union_all(
         source.select("order_id")
         for source in (orders, new_items, _now_known(warehouse, stored, CUSTOMER))
     )
-    current = stored.join(affected.distinct(), "order_id", "left_semi")
-    _upsert_orders(warehouse, merge_rows(current, winners, ORDERS.key), affected, stored)
+    current = checkpoint(with_keys_of(stored, affected, ORDERS.key))
+    winners = superseding(current, orders, ORDERS.key, ROW_NO, lowest_wins=True)
+    order_ids = current.select("order_id").union(orders.select("order_id"))
+    _upsert_orders(warehouse, merge_rows(current, winners, ORDERS.key), order_ids, stored)
 
 
 def apply_order_updates(warehouse: Warehouse, updates: DataFrame) -> None:
@@ -91,18 +100,22 @@ def apply_order_updates(warehouse: Warehouse, updates: DataFrame) -> None:
 
     An order that the feed has touched has no ``row_no``, so no extract row overwrites it later.
     """
-    stored = warehouse.store.read(FACT_ORDERS)
+    stored = _stored(warehouse, FACT_ORDERS)
     latest = (
         keep_last(order_changes(updates), ORDERS.key, "update_id")
         .drop("update_id")
         .withColumnRenamed(CUSTOMER.id, CUSTOMER.source_id)
         .withColumn(ROW_NO, F.lit(None).cast(stored.schema[ROW_NO].dataType))
     )
-    current = stored.join(latest, "order_id", "left_semi")
-    changed = rows.with_delivery_measures(merge_rows(current, latest, ORDERS.key))
+    current = with_keys_of(stored, latest, ORDERS.key)
+    changed = checkpoint(rows.with_delivery_measures(merge_rows(current, latest, ORDERS.key)))
     if warehouse.store.exists(DIM_DATE):
         extend_calendar(warehouse, changed, holidays=None)
-    _upsert_orders(warehouse, changed, latest.select("order_id"), stored)
+    _upsert_orders(warehouse, changed, changed.select("order_id"), stored)
+
+
+def _stored(warehouse: Warehouse, table: Table) -> DataFrame:
+    return with_origin(table, warehouse.store.read(table))
 
 
 def _now_known(warehouse: Warehouse, facts: DataFrame, dimension: Dimension) -> DataFrame:
@@ -120,7 +133,6 @@ def _upsert_items(warehouse: Warehouse, items: DataFrame, stored: DataFrame) ->
 def _upsert_orders(
     warehouse: Warehouse, orders: DataFrame, order_ids: DataFrame, stored: DataFrame
 ) -> None:
-    all_items = warehouse.store.read(FACT_ORDER_ITEMS)
-    items = lookup(all_items, order_ids.distinct(), "order_id", "left_semi")
+    items = with_keys_of(warehouse.store.read(FACT_ORDER_ITEMS), order_ids, ORDERS.key)
     facts = warehouse.with_keys(rows.with_item_totals(orders.drop(*rows.ITEM_TOTALS), items), CUSTOMER)
     upsert_partitions(warehouse.store, FACT_ORDERS, fill_keys(facts, "order_key", stored))

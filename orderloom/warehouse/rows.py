@@ -98,7 +98,7 @@ def item_rows(items: DataFrame) -> DataFrame:
 
 def unusable_items(items: DataFrame) -> DataFrame:
     """The cleaned items that the item fact cannot hold, with the ``reason``."""
-    return items.select("*", F.explode(F.array_compact(F.array(_item_fault()))).alias("reason"))
+    return items.withColumn("reason", _item_fault()).where(F.isnotnull("reason"))
 
 
 def order_rows(orders: DataFrame) -> DataFrame:
