@@ -24,11 +24,13 @@ TOP_SCORE = 5
 def standing_orders(star: Star, as_of: date) -> DataFrame:
     """The orders of known customers that were placed by ``as_of`` and are not canceled."""
     live = ~F.col("order_status").eqNullSafe("canceled")
-    return star.with_customer(star.fact_orders.where(live & (F.col("order_date") <= as_of.isoformat())))
+    return star.with_customer(
+        star.fact_orders.where(live & (F.col("order_date") <= as_of.isoformat()))
+    )
 
 
 def lifetime_value(star: Star, as_of: date) -> DataFrame:
-    """Per person: accounts, orders, spend, first and last purchase and the pauses between orders."""
+    """Per person: accounts, orders, spend, first and last purchase and pauses between orders."""
     orders = checkpoint(
         standing_orders(star, as_of).select(PERSON, "customer_key", "order_date", "total_revenue")
     )
@@ -87,7 +89,9 @@ def rfm_scores(measures: DataFrame) -> DataFrame:
     )
 
     def score(name: str) -> Column:
-        earned = [F.when(merits[name] >= row.merit, row.score) for row in floors if row.measure == name]
+        earned = [
+            F.when(merits[name] >= row.merit, row.score) for row in floors if row.measure == name
+        ]
         return F.array_max(F.array(F.lit(1), *earned))
 
     return persons.withColumns({name: score(name) for name in merits})
@@ -106,7 +110,9 @@ def identity_groups(*sources: DataFrame) -> DataFrame:
     anchors = links.groupBy("customer_id").agg(F.min(PERSON).alias("node"))
     roots = connected_components(lookup(links, anchors, "customer_id").select(PERSON, "node"))
     accounts = checkpoint(
-        lookup(anchors, roots, "node", "left").select("customer_id", F.coalesce("root", "node").alias("root"))
+        lookup(anchors, roots, "node", "left").select(
+            "customer_id", F.coalesce("root", "node").alias("root")
+        )
     )
     groups = (
         union_all([accounts, roots])
@@ -136,7 +142,9 @@ def active_persons(summaries: DataFrame, spans: tuple[int, ...] = ACTIVE_SPANS)
     """Estimate from ``daily_buyers`` how many persons ordered in the spans ending on each day."""
     age = F.col("age")
     estimates = {
-        f"active_{span}d": F.hll_sketch_estimate(F.hll_union_agg(F.when(age < span, F.col("buyers"))))
+        f"active_{span}d": F.hll_sketch_estimate(
+            F.hll_union_agg(F.when(age < span, F.col("buyers")))
+        )
         for span in spans
     }
     return (

@@ -4,9 +4,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.numbers import TOTAL, ratio
+from orderloom.functions.text import tidy
 from orderloom.functions.times import seconds_between
 from orderloom.operators.frames import rows_of
 from orderloom.operators.joins import lookup
+from orderloom.operators.ordered import OrderedRows
 from orderloom.warehouse.star import Star
 
 # Per stage, the milestones at which it starts and ends.
@@ -21,7 +23,9 @@ _SECONDS_PER_HOUR = 3600
 def delivery_lanes(star: Star) -> DataFrame:
     """Delivery days and punctuality per route between states. An order counts once per route."""
     lane = ["seller_state", "customer_state"]
-    orders = star.with_customer(star.orders.where("order_status = 'delivered' and delivery_days >= 0"))
+    orders = star.with_customer(
+        star.orders.where("order_status = 'delivered' and delivery_days >= 0")
+    )
     origins = star.with_seller(star.fact_order_items).select("order_id", "seller_state").distinct()
     # A route shrinks to one row per number of days, from which its exact quantiles are read.
     histogram = (
@@ -102,7 +106,9 @@ def open_order_backlog(star: Star) -> DataFrame:
     another, and a running sum over the calendar does the rest.
     """
     status, delivered = F.col("order_status"), F.col("delivery_date")
-    untracked = status.isin("canceled", "unavailable") | ((status == "delivered") & delivered.isNull())
+    untracked = status.isin("canceled", "unavailable") | (
+        (status == "delivered") & delivered.isNull()
+    )
     orders = star.fact_orders.where(F.isnotnull("order_date") & ~untracked.eqNullSafe(True))
 
     def if_still_open(day: Column) -> Column:
@@ -112,26 +118,54 @@ def open_order_backlog(star: Star) -> DataFrame:
         zeros = dict.fromkeys(("open_orders", "open_value", "overdue_orders"), F.lit(0))
         leaving = {name: -amount for name, amount in amounts.items()}
         end = F.when(start.isNotNull(), delivered)
-        return [{"report_date": start, **zeros, **amounts}, {"report_date": end, **zeros, **leaving}]
+        return [
+            {"report_date": start, **zeros, **amounts},
+            {"report_date": end, **zeros, **leaving},
+        ]
 
     past_estimate = F.greatest("order_date", F.date_add("estimated_date", 1))
     overdue_from = F.when(F.isnotnull("estimated_date"), past_estimate)
     events = rows_of(
-        change(if_still_open(F.col("order_date")), open_orders=F.lit(1), open_value=F.col("total_revenue"))
+        change(
+            if_still_open(F.col("order_date")),
+            open_orders=F.lit(1),
+            open_value=F.col("total_revenue"),
+        )
         + change(if_still_open(overdue_from), overdue_orders=F.lit(1))
     )
     types = {"open_orders": "bigint", "open_value": TOTAL, "overdue_orders": "bigint"}
-    daily = orders.select(events).groupBy("report_date").agg(*(F.sum(name).alias(name) for name in types))
+    daily = orders.select(events).groupBy("report_date").agg(
+        *(F.sum(name).alias(name) for name in types)
+    )
     # One row per calendar day, so a single window partition is small at any data size.
     so_far = Window.orderBy("report_date")
     return (
         star.dim_date.selectExpr("full_date as report_date")
         .join(daily, "report_date", "left")
         .withColumns(
-            {name: F.zeroifnull(F.sum(name).over(so_far)).try_cast(kind) for name, kind in types.items()}
+            {
+                name: F.zeroifnull(F.sum(name).over(so_far)).try_cast(kind)
+                for name, kind in types.items()
+            }
         )
     )
 
 
+def status_transitions(updates: DataFrame) -> DataFrame:
+    """How often orders go from one status to another in the change feed, and after how long."""
+    status = F.coalesce(tidy("order_status"), F.lit("NONE")).alias("status")
+    messages = updates.where(F.isnotnull("order_id")).select(
+        "order_id", "changed_at", "update_id", status
+    )
+    in_time = OrderedRows.of(messages.distinct(), ["order_id"], ["changed_at", "update_id"])
+    return (
+        in_time.last_before(before=F.struct("status", "changed_at"))
+        .rows.where("before.status != status")
+        .withColumn("seconds", seconds_between(F.col("before.changed_at"), F.col("changed_at")))
+        .groupBy(F.col("before.status").alias("from_status"), F.col("status").alias("to_status"))
+        .agg(F.count("*").alias("transitions"), _mean_hours("seconds").alias("avg_hours"))
+    )
+
+
 def _mean_hours(seconds: str) -> Column:
     return ratio(F.sum(seconds), F.count(seconds) * _SECONDS_PER_HOUR)

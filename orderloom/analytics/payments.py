@@ -16,7 +16,9 @@ TOLERANCE = Decimal("0.01")
 
 def payment_reconciliation(star: Star, payments: DataFrame) -> DataFrame:
     """What each order was paid against what its items cost, including payments without an order."""
-    orders = star.fact_orders.selectExpr("order_id", "total_order_value as order_value", "true as found")
+    orders = star.fact_orders.selectExpr(
+        "order_id", "total_order_value as order_value", "true as found"
+    )
     received = payments.groupBy("order_id").agg(
         F.count("*").alias("payments"), F.sum("payment_value").alias("paid")
     )
@@ -30,7 +32,9 @@ def payment_reconciliation(star: Star, payments: DataFrame) -> DataFrame:
     }
     return (
         orders.join(received, "order_id", "full")
-        .withColumns({"payments": F.zeroifnull("payments"), "paid": F.zeroifnull("paid").try_cast(TOTAL)})
+        .withColumns(
+            {"payments": F.zeroifnull("payments"), "paid": F.zeroifnull("paid").try_cast(TOTAL)}
+        )
         .withColumn("difference", (F.col("paid") - F.col("order_value")).try_cast(TOTAL))
         .withColumn("verdict", first_label(verdicts, otherwise="underpaid"))
         .drop("found")
@@ -56,7 +60,7 @@ def payment_mix(star: Star, payments: DataFrame) -> DataFrame:
 
 
 def installment_schedule(star: Star, payments: DataFrame) -> DataFrame:
-    """In which months each month's sales turn into cash. The last installment takes the odd cents."""
+    """When each month's sales turn into cash. The last installment takes the odd cents."""
     live = ~F.col("order_status").eqNullSafe("canceled")
     months = star.orders.where(F.isnotnull("order_month") & live).select("order_id", "order_month")
     terms = payments.where("payment_value > 0").select(

@@ -70,7 +70,7 @@ def delivery_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fulfilment_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each month's orders reach approval, the carrier and the customer, and how fast."""
+    """Per month, the orders that reach approval, the carrier and the customer, and how fast."""
     return deliveries.fulfilment_funnel(star_of_extracts(spark, data_dir))
 
 
@@ -84,6 +84,11 @@ def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.open_order_backlog(star_of_extracts(spark, data_dir))
 
 
+def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The paths that orders take between statuses, which show returns and steps never reported."""
+    return deliveries.status_transitions(read_table(spark, data_dir, "order_updates"))
+
+
 def customer_lifetime_value(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """One summary per person across their accounts: orders, spend and the pauses between orders."""
     return customers.lifetime_value(star_of_extracts(spark, data_dir), as_of)
@@ -118,13 +123,13 @@ def products_bought_together(spark: SparkSession, data_dir: str, min_orders: int
 def frequent_product_sets(
     spark: SparkSession, data_dir: str, min_baskets: int = 5, min_size: int = 2, max_size: int = 4
 ) -> DataFrame:
-    """Sets of two to four products that are often bought in one order, as candidates for bundles."""
+    """Sets of two to four products often bought in one order: candidates for bundles."""
     baskets = _baskets(spark, data_dir)
     return copurchases.frequent_product_sets(baskets, min_baskets, min_size, max_size)
 
 
 def product_copurchase_rank(spark: SparkSession, data_dir: str, iterations: int = 20) -> DataFrame:
-    """Products ranked by how central they are among joint purchases: those that pull other sales."""
+    """Products ranked by centrality among joint purchases, to find those that pull other sales."""
     return copurchases.copurchase_rank(_baskets(spark, data_dir), iterations)
 
 

@@ -78,7 +78,9 @@ def top_products_per_category(star: Star, count: int = 3) -> DataFrame:
         .agg(F.count("*").alias("units_sold"), total("total_value").alias("revenue"))
     )
     # With the rank as the window's only use, Spark keeps each task's best rows before shuffling.
-    best_first = Window.partitionBy(*group).orderBy(F.desc("revenue"), F.desc("units_sold"), "product_id")
+    best_first = Window.partitionBy(*group).orderBy(
+        F.desc("revenue"), F.desc("units_sold"), "product_id"
+    )
     leaders = products.withColumn("product_rank", F.row_number().over(best_first)).where(
         F.col("product_rank") <= count
     )

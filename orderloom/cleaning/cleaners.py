@@ -1,4 +1,4 @@
-"""One cleaner per dataset. Ids are never trimmed or case-folded, and unknown columns pass through."""
+"""One cleaner per dataset. Ids are never trimmed or case-folded; unknown columns pass through."""
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field

@@ -71,7 +71,7 @@ def rejected_rows(spark: SparkSession, data_dir: str, target: str | None = None)
 def stage_payments(
     spark: SparkSession, data_dir: str, target: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
-    """Store payments with exact money, one row per order and sequence number, and read them back."""
+    """Payments as stored with exact money, one row per order and sequence number."""
     store = TableStore.at(spark, target)
     store_payments(store, Extracts(spark, data_dir)["order_payments"], run_time)
     return store.read(PAYMENTS)

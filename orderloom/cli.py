@@ -109,7 +109,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     stream = command("stream", _stream)
     stream.add_argument("job", choices=STREAM_JOBS)
-    stream.add_argument("inputs", nargs="+", help="watched folders; for orphan_items: items, orders")
+    stream.add_argument(
+        "inputs", nargs="+", help="watched folders; for orphan_items: items, orders"
+    )
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
 
     query = command("query", _query, stores=False)
@@ -124,10 +126,19 @@ def build_parser() -> argparse.ArgumentParser:
 def _add_run_options(parser: argparse.ArgumentParser) -> None:
     add = parser.add_argument
     add("--holidays", help="Parquet table with a holiday_date column")
-    add("--as-of", type=date.fromisoformat, help="end of the daily report's look-back; default today")
+    add(
+        "--as-of",
+        type=date.fromisoformat,
+        help="end of the daily report's look-back; default today",
+    )
     add("--skip-quality", action="store_true", help="do not run the quality checks")
     add("--fail-on-quality", action="store_true", help="publish nothing if a check fails")
-    add("--null-threshold", type=float, default=NULL_THRESHOLD_PCT, help="tolerated nulls, in percent")
+    add(
+        "--null-threshold",
+        type=float,
+        default=NULL_THRESHOLD_PCT,
+        help="tolerated nulls, in percent",
+    )
     add("--database-url", help="JDBC address of a database to copy tables to")
     add("--database-layers", nargs="+", default=DATABASE_LAYERS, help="the layers to copy")
     add("--batch-size", type=int, default=BATCH_SIZE, help="rows per database batch")
@@ -150,7 +161,9 @@ def _run_options(args: argparse.Namespace) -> dict:
 def _run(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Run the batch job from six CSV extracts to the reports."""
     holidays, multiline = _holidays(spark, args), not args.single_line
-    result = run_from_csv(spark, args.data_dir, args.target, holidays, multiline, **_run_options(args))
+    result = run_from_csv(
+        spark, args.data_dir, args.target, holidays, multiline, **_run_options(args)
+    )
     return _show_run(spark, result)
 
 

@@ -27,7 +27,7 @@ _SHORTHANDS = {
     "zip": "CASE WHEN length({0}) < 5 THEN lpad({0}, 5, '0') ELSE {0} END",
     "month": "CAST(date_trunc('month', {0}) AS DATE)",
     "total": "CAST(coalesce(sum({0}), 0) AS DECIMAL(18, 2))",
-    "rounded_quotient": "(sign({0}) * ((2 * abs(CAST({0} AS HUGEINT)) + {1}) // nullif(2 * {1}, 0)))",
+    "rounded_quotient": "(sign({0}) * ((2 * abs({0}::HUGEINT) + {1}) // nullif(2 * {1}, 0)))",
     "percent": "round_even(10000 * {0} / nullif({1}, 0), 0) / 100",
 }
 

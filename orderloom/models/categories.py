@@ -41,7 +41,9 @@ def suggest_categories(products: DataFrame) -> DataFrame:
         models = F.broadcast(models)
 
     def judge(category: Column) -> Column:
-        return F.struct(_likelihood(category).alias("likelihood"), category["category_name"].alias("name"))
+        return F.struct(
+            _likelihood(category).alias("likelihood"), category["category_name"].alias("name")
+        )
 
     evidence = F.aggregate("judged", F.lit(0.0), lambda so_far, each: so_far + each["likelihood"])
     best = F.max(F.array_max("judged"))
@@ -59,20 +61,20 @@ def suggest_categories(products: DataFrame) -> DataFrame:
 def _fit(labelled: DataFrame, blocks: int) -> DataFrame:
     """Per fold and block, each category's size and its mean and variance of every measure."""
     other_folds = F.array_remove(F.sequence(F.lit(0), F.lit(FOLDS - 1)), F.col("fold").cast("int"))
+    moments = [
+        F.expr(f"struct(count({name}) as n, sum({name}) as sum, var_pop({name}) as var) as {name}")
+        for name in MEASURES
+    ]
     summaries = (
         labelled.withColumn("fold", F.explode(other_folds))
         .groupBy("fold", "category_name")
-        .agg(
-            F.count("*").alias("products"),
-            *(
-                F.struct(F.count(name).alias("n"), F.sum(name).alias("sum"), F.var_pop(name).alias("var"))
-                .alias(name)
-                for name in MEASURES
-            ),
-        )
+        .agg(F.count("*").alias("products"), *moments)
     )
     overall = summaries.groupBy("fold").agg(
-        *(F.try_divide(F.sum(f"{name}.sum"), F.sum(f"{name}.n")).alias(f"all_{name}") for name in MEASURES)
+        *(
+            F.try_divide(F.sum(f"{name}.sum"), F.sum(f"{name}.n")).alias(f"all_{name}")
+            for name in MEASURES
+        )
     )
 
     def shrunk(name: str) -> Column:

@@ -19,7 +19,9 @@ HORIZON_DAYS = 90
 def segment_persons(measures: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
     """Add a k-means ``segment`` to ``rfm_measures``, on their standardized logarithms."""
     persons = checkpoint(measures)
-    axes = [F.log1p(F.greatest(name, F.lit(0))) for name in ("recency_days", "frequency", "monetary")]
+    axes = [
+        F.log1p(F.greatest(name, F.lit(0))) for name in ("recency_days", "frequency", "monetary")
+    ]
     moments = (F.struct(F.avg(axis), F.stddev_pop(axis)) for axis in axes)
     count, *scales = persons.agg(F.count("*"), *moments).first()
     if not any(spread for _, spread in scales):
@@ -30,14 +32,18 @@ def segment_persons(measures: DataFrame, segments: int = 5, seed: int = 1) -> Da
     return clustering.fit(for_iterating(points, count)).transform(points).drop("features")
 
 
-def repeat_purchase_propensity(star: Star, cutoff: date, horizon_days: int = HORIZON_DAYS) -> DataFrame:
+def repeat_purchase_propensity(
+    star: Star, cutoff: date, horizon_days: int = HORIZON_DAYS
+) -> DataFrame:
     """Each known person's chance of ordering within ``horizon_days`` from ``cutoff``.
 
     The model learns from a snapshot one horizon earlier, whose outcome is known by the cutoff.
     """
     earlier = cutoff - timedelta(days=horizon_days)
     snapshots = checkpoint(_snapshots(star, [earlier, cutoff], horizon_days))
-    past, present = (snapshots.where(F.col("snapshot") == day.isoformat()) for day in (earlier, cutoff))
+    past, present = (
+        snapshots.where(F.col("snapshot") == day.isoformat()) for day in (earlier, cutoff)
+    )
     model = fit_classifier(past.withColumnRenamed("ordered_again", "label"))
     scored = with_probability(model, present, "propensity")
     return scored.select(PERSON, "past_orders", "ordered_again", "propensity")

@@ -64,7 +64,7 @@ def purchase_features(star: Star, orders: DataFrame) -> DataFrame:
 def fit_late_risk(
     orders: DataFrame, cutoff: date, model_dir: str | None = None
 ) -> LogisticRegressionModel:
-    """Learn the chance of missing the promise from the orders that had arrived before ``cutoff``."""
+    """Learn the chance of missing the promise from the orders delivered before ``cutoff``."""
     known = _settled_before(orders, cutoff).where(F.isnotnull("is_delivered_on_time"))
     return fit_classifier(known.withColumn("label", ~F.col("is_delivered_on_time")), model_dir)
 

@@ -42,7 +42,9 @@ def fit_regressor(
 
 def with_probability(model: LogisticRegressionModel, rows: DataFrame, name: str) -> DataFrame:
     """Add the probability of a true label as the column ``name``."""
-    return model.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias(name))
+    return model.transform(rows).select(
+        *rows.columns, vector_to_array("probability")[1].alias(name)
+    )
 
 
 def for_iterating(examples: DataFrame, count: int) -> DataFrame:

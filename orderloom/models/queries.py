@@ -31,7 +31,9 @@ def late_delivery_risk(
     """
     orders = _delivered_orders(spark, data_dir, "is_delivered_on_time is not null")
     model = delivery.fit_late_risk(orders, cutoff, model_dir)
-    scored = delivery.score_late_risk(model, orders.where(F.col("order_date") >= cutoff.isoformat()))
+    scored = delivery.score_late_risk(
+        model, orders.where(F.col("order_date") >= cutoff.isoformat())
+    )
     return scored.selectExpr("order_id", "not is_delivered_on_time as is_late", "risk")
 
 
@@ -50,7 +52,7 @@ def delivery_days_estimate(
 
 
 def freight_cost_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each item's freight beside what its weight, volume and route explain, to expose overcharging."""
+    """Each item's freight beside what its size and route explain, to expose overcharging."""
     items = checkpoint(freight.charged_items(star_of_extracts(spark, data_dir)))
     expected = freight.FreightModel.fit(items).expected_freight().alias("expected_freight")
     return items.select("order_id", "order_item_id", "cross_state", "freight_value", expected)

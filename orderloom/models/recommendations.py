@@ -47,7 +47,9 @@ def recommend(history: DataFrame, count: int = 10) -> DataFrame:
     needed = owned.groupBy(PERSON).agg(F.explode(F.sequence(F.lit(0), last_block)).alias("block"))
     evidence = union_all(
         [
-            owned.join(rules, "product_id").selectExpr(PERSON, "partner as product_id", "confidence"),
+            owned.join(rules, "product_id").selectExpr(
+                PERSON, "partner as product_id", "confidence"
+            ),
             lookup(needed, best_sellers, "block").select(PERSON, F.inline("products")),
             owned.withColumn("is_owned", F.lit(True)),
         ]
@@ -70,7 +72,11 @@ def _rules(baskets: Baskets) -> DataFrame:
     """How surely an order with ``product_id`` also holds ``partner``."""
     pairs = baskets.frequent_sets(MIN_SHARED_ORDERS, max_size=2).where("size(items) = 2")
     both_ways = rows_of(
-        {"item": F.col("items")[one], "partner": F.col("items")[1 - one], "shared": F.col("baskets")}
+        {
+            "item": F.col("items")[one],
+            "partner": F.col("items")[1 - one],
+            "shared": F.col("baskets"),
+        }
         for one in (0, 1)
     )
     confidence = F.col("shared") / (F.col("baskets") + _SHRINKAGE)
@@ -84,7 +90,8 @@ def _rules(baskets: Baskets) -> DataFrame:
 def _best_sellers(owned: DataFrame) -> DataFrame:
     """All products by number of buyers, in numbered blocks. Their scores are below any rule's."""
     buyers = owned.groupBy("product_id").agg((-F.count("*")).alias("descending"))
-    ranked = OrderedRows.of(buyers, [], ["descending", "product_id"]).sum_before(ahead=F.lit(1)).rows
+    ordered = OrderedRows.of(buyers, group=[], order=["descending", "product_id"])
+    ranked = ordered.sum_before(ahead=F.lit(1)).rows
     popularity = (MIN_CONFIDENCE / (F.col("ahead") + 2)).alias("popularity")
     return ranked.groupBy(F.floor(F.col("ahead") / _BLOCK_SIZE).alias("block")).agg(
         F.collect_list(F.struct("product_id", popularity)).alias("products")

@@ -50,11 +50,15 @@ class Baskets:
             sizes.where(F.col("size") > wide_size)
             .orderBy(*largest_first)
             .limit(_MASK_BITS)
-            .select("basket", F.call_function("shiftleft", F.lit(1).cast("long"), place).alias("bit"))
+            .select(
+                "basket", F.call_function("shiftleft", F.lit(1).cast("long"), place).alias("bit")
+            )
         )
         described = sizes.join(F.broadcast(wide), "basket", "left").fillna(0, ["bit"])
         members = checkpoint(lookup(pairs, described, "basket"))
-        items = members.groupBy("item").agg(F.count("*").alias("baskets"), F.bit_or("bit").alias("mask"))
+        items = members.groupBy("item").agg(
+            F.count("*").alias("baskets"), F.bit_or("bit").alias("mask")
+        )
         return cls(members, items, tile_size)
 
     def count(self) -> Column:
@@ -91,7 +95,7 @@ class Baskets:
         return union_all(levels).withColumnRenamed("item", "items")
 
     def neighbour_counts(self) -> DataFrame:
-        """Per ``item`` that shares a basket, the number of different ``neighbours`` it does so with."""
+        """Per ``item`` with any, its number of ``neighbours``: items it shares a basket with."""
         masked = lookup(self.members.where("size > 1"), self.items.drop("baskets"), "item")
         shared_bits = F.col("a.mask").bitwiseAND(F.col("b.mask"))
         narrow_only = (

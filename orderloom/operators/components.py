@@ -32,7 +32,9 @@ def _links(pairs: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Point each node's larger neighbours at the smallest of the node and its neighbours."""
     lowest = links.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("lowest"))
-    return lookup(links, lowest, "low", "left").select("high", F.coalesce("lowest", "low").alias("low"))
+    return lookup(links, lowest, "low", "left").select(
+        "high", F.coalesce("lowest", "low").alias("low")
+    )
 
 
 def _small_star(links: DataFrame) -> DataFrame:

@@ -26,7 +26,9 @@ def basket_pagerank(baskets: Baskets, iterations: int = 20, damping: float = 0.8
         .agg(F.sum(F.col("size") - 1).alias("total_weight"), F.count("*").alias("baskets"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    hubs = checkpoint(members.select("basket").distinct().withColumn("hub", F.monotonically_increasing_id()))
+    hubs = checkpoint(
+        members.select("basket").distinct().withColumn("hub", F.monotonically_increasing_id())
+    )
     in_baskets = lookup(lookup(members, nodes, "item"), hubs, "basket").select(
         "node", "hub", "total_weight", F.lit(1).alias("factor")
     )

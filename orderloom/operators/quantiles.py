@@ -1,4 +1,4 @@
-"""Exact order statistics. Spark's own hold all of a group's distinct values in one task's memory."""
+"""Exact order statistics. Spark's own gather all of a group's distinct values in one task."""
 
 from collections.abc import Sequence
 
@@ -21,7 +21,7 @@ def value_ranks(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
 
 
 def exact_medians(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
-    """Per group, its ``rows`` and their ``median``: for an even count the mean of the middle two."""
+    """Per group, its ``rows`` and their ``median``, which is halfway between two middle values."""
 
     def value_at(place: Column) -> Column:
         return F.max(F.when(F.col("below") <= place, F.col(value)))

@@ -107,13 +107,24 @@ def load_write_modes(
     items = clean_order_items(Extracts(spark, data_dir)["order_items"])
     is_new = F.col(LANDED_AT) >= moment(new_from)
     old, new, nothing = items.where(~is_new), items.where(is_new), items.where(F.lit(False))
-    steps = [("append", old), ("append", new), ("fail", old), ("replace", nothing), ("replace", new)]
+    steps = [
+        ("append", old),
+        ("append", new),
+        ("fail", old),
+        ("replace", nothing),
+        ("replace", new),
+    ]
 
     records, states = [], []
     for step_no, (mode, rows) in enumerate(steps, start=1):
         load = try_load(store, table, rows, mode)
         records.append(
-            {"step_no": step_no, "write_mode": mode, "status": load.status, "rows_written": load.rows}
+            {
+                "step_no": step_no,
+                "write_mode": mode,
+                "status": load.status,
+                "rows_written": load.rows,
+            }
         )
         states.append(store.read_or_empty(table, items).select(F.lit(step_no).alias("step_no")))
     stored = union_all(states).groupBy("step_no").agg(F.count("*").alias("rows_stored"))

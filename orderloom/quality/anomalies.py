@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.datasets import ROW_NO
+from orderloom.functions.text import tidy
 from orderloom.functions.times import seconds_between
 from orderloom.operators.frames import rows_of
 from orderloom.operators.joins import flag_unmatched, lookup
@@ -35,13 +36,31 @@ def orphan_items(
     )
 
 
+def id_repairs(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    """Orphaned ids that differ from exactly one parent's id only in case or padding."""
+    written = children.where(F.isnotnull(key)).groupBy(key).agg(F.count("*").alias("child_rows"))
+    unambiguous = (
+        parents.groupBy(tidy(key).alias("tidied"))
+        .agg(F.min(key).alias("parent_id"), F.max(key).alias("last_parent_id"))
+        .where("parent_id = last_parent_id")
+    )
+    return (
+        lookup(written.withColumn("tidied", tidy(key)), unambiguous, "tidied")
+        .where(F.col(key) != F.col("parent_id"))
+        .select(F.col(key).alias("written_id"), "parent_id", "child_rows")
+    )
+
+
 def timeline_violations(orders: DataFrame) -> DataFrame:
     """One row per order and broken rule: milestones out of sequence or at odds with the status."""
     delivered = F.col("order_status").eqNullSafe("delivered")
     dated = F.isnotnull("order_delivered_customer_date")
     no_gap = F.lit(None).cast("bigint")
     rules = {
-        rule: (F.col(then) < F.col(first), seconds_between(F.col(then), F.col(first)).cast("bigint"))
+        rule: (
+            F.col(then) < F.col(first),
+            seconds_between(F.col(then), F.col(first)).cast("bigint"),
+        )
         for rule, (first, then) in SEQUENCE_RULES.items()
     }
     rules["delivered_without_date"] = (delivered & ~dated, no_gap)

@@ -20,7 +20,7 @@ def check_constraints(datasets: Mapping[str, DataFrame]) -> DataFrame:
     null foreign key is valid and keys that hold a null never clash.
     """
     counts = union_all(
-        _count_violations(dataset, datasets) for name, dataset in DATASETS.items() if name in datasets
+        _count_violations(DATASETS[name], datasets) for name in DATASETS if name in datasets
     )
     return counts.withColumn("passed", F.col("violations") == 0)
 
@@ -35,11 +35,15 @@ def _count_violations(dataset: Dataset, datasets: Mapping[str, DataFrame]) -> Da
 
     broken = {
         "not_null": _any(F.isnull(field.name) for field in fields if field.required),
-        "length": _any(F.length(field.name) > field.max_length for field in fields if field.max_length),
+        "length": _any(
+            F.length(field.name) > field.max_length for field in fields if field.max_length
+        ),
         "number_size": _any(
             to_amount(field.name, unreadable=0).isNull() for field in fields if field.type == AMOUNT
         ),
-        "foreign_key": _any(F.isnotnull(link.name) & F.col(f"_unknown_{link.name}") for link in links),
+        "foreign_key": _any(
+            F.isnotnull(link.name) & F.col(f"_unknown_{link.name}") for link in links
+        ),
     }
     whole_key = ~_any(map(F.isnull, dataset.key))
     per_key = {rule: F.count_if(condition) for rule, condition in broken.items()}
@@ -48,7 +52,11 @@ def _count_violations(dataset: Dataset, datasets: Mapping[str, DataFrame]) -> Da
     keys = rows.groupBy(*dataset.key).agg(*(count.alias(rule) for rule, count in per_key.items()))
     return keys.select(
         rows_of(
-            {"dataset": F.lit(dataset.name), "rule": F.lit(rule), "violations": total(rule, "bigint")}
+            {
+                "dataset": F.lit(dataset.name),
+                "rule": F.lit(rule),
+                "violations": total(rule, "bigint"),
+            }
             for rule in per_key
         )
     )

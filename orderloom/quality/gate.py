@@ -54,7 +54,9 @@ def gate_orders(
 
     published, held = run_together(
         store.spark,
-        lambda: store_days(PUBLISHED_ORDERS, clean_orders(judged.where("passed")), "published_rows"),
+        lambda: store_days(
+            PUBLISHED_ORDERS, clean_orders(judged.where("passed")), "published_rows"
+        ),
         lambda: store_days(HELD_ORDERS, judged.where("not passed"), "held_rows"),
     )
     return (

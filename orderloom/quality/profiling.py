@@ -1,4 +1,4 @@
-"""Profiles of raw columns from fixed-size sketches: one pass, and only the sketches are shuffled."""
+"""Column profiles from fixed-size sketches: one pass, and only the sketches are shuffled."""
 
 import math
 from collections.abc import Sequence

@@ -12,6 +12,7 @@ from orderloom.quality import anomalies, checks, profiling, suite
 from orderloom.quality.checks import NULL_THRESHOLD_PCT, Bounds
 from orderloom.quality.constraints import check_constraints
 from orderloom.quality.gate import gate_orders
+from orderloom.quality.volume import judge_volumes
 from orderloom.sources.extracts import Extracts
 from orderloom.storage.store import TableStore
 from orderloom.warehouse.star import star_of_extracts
@@ -34,6 +35,7 @@ VALUE_BOUNDS = {
     "products": {"product_weight_g": Bounds(highest=40000)},
 }
 
+LANDING_FEEDS = ("orders", "order_items", "order_payments", "customers")
 WATCHED_IDS = {"order_items": ("seller_id", "product_id"), "orders": ("customer_id",)}
 
 
@@ -131,7 +133,7 @@ def quality_gate_by_day(
     target: str | None = None,
     threshold_pct: float = NULL_THRESHOLD_PCT,
 ) -> DataFrame:
-    """Publish each landing day's orders if they pass the threshold, and hold bad days back whole."""
+    """Publish each landing day's orders if they are good enough, and hold bad days back whole."""
     orders = Extracts(spark, data_dir)["orders"]
     return gate_orders(TableStore.at(spark, target), orders, threshold_pct)
 
@@ -143,6 +145,26 @@ def orphan_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.orphan_items(items, orders, raw["products"], raw["sellers"])
 
 
+def orphan_id_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orphaned ids that would find their parent but for case or padding, as fixes to send back."""
+    raw = Extracts(spark, data_dir)
+    return union_all(
+        anomalies.id_repairs(raw[child], raw[parent], key).select(
+            F.lit(name).alias("relation"), "*"
+        )
+        for name, (child, parent, key) in RELATIONS.items()
+    )
+
+
+def check_landing_volumes(spark: SparkSession, data_dir: str, factor: float = 2.0) -> DataFrame:
+    """Each feed's rows per day against its usual volume, to notice lost or doubled loads."""
+    raw = Extracts(spark, data_dir)
+    return union_all(
+        judge_volumes(raw[name], factor).select(F.lit(name).alias("dataset"), "*")
+        for name in LANDING_FEEDS
+    )
+
+
 def order_timeline_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders whose milestones are out of sequence or contradict their status."""
     return anomalies.timeline_violations(star_of_extracts(spark, data_dir).orders)

@@ -56,7 +56,7 @@ def daily_revenue(
 def category_performance(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Monthly orders, units, revenue, price and freight share per category, for delivered orders."""
+    """Delivered orders, units, revenue, price and freight share per month and category."""
     report = standard.category_performance(star_of_extracts(spark, data_dir))
     return _stored(TableStore.at(spark, target), refresh.CATEGORY_PERFORMANCE, report)
 
@@ -171,7 +171,7 @@ def custom_report_refresh(
     key: Sequence[str] = ("year", "quarter", "day_kind"),
     sql_dir: str = BUNDLED_REPORTS,
 ) -> DataFrame:
-    """Refresh a report given as a SQL file; by default, sales on holidays, weekends and workdays."""
+    """Refresh a report from a SQL file; by default, sales on holidays, weekends and workdays."""
     store = TableStore.at(spark, target)
     star = star_of_extracts(spark, data_dir, read_table(spark, data_dir, "holidays"))
     report = refresh.sql_report(spark, sql_dir, name, key)

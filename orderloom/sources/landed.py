@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from orderloom.datasets import DATASETS, ROW_NO
 from orderloom.functions.numbers import to_integer
 from orderloom.functions.text import null_if_marker, tidy
-from orderloom.runtime import materialize, run_together, shuffle_width
+from orderloom.operators.joins import lookup
+from orderloom.runtime import checkpoint, materialize, run_together, shuffle_width
 from orderloom.sources.csv_files import place_number
 from orderloom.storage.loading import quarantine_table
 from orderloom.storage.store import Table, TableStore
@@ -74,7 +75,11 @@ def parse_files(files: DataFrame) -> DataFrame:
         .withColumn("header", F.transform(_split_fields(F.get("lines", 0)), tidy))
         .withColumn("status", status)
         .select(
-            "file_id", "dataset", "status", "header", F.posexplode(records).alias("record_no", "text")
+            "file_id",
+            "dataset",
+            "status",
+            "header",
+            F.posexplode(records).alias("record_no", "text"),
         )
         .withColumn("fields", F.when(is_record, _split_fields(F.col("text"))))
         .withColumn("malformed", is_record & (F.size("fields") > F.size("header")))
@@ -94,10 +99,10 @@ def dataset_rows(parsed: DataFrame, name: str) -> DataFrame:
     def cell(column: str) -> Column:
         slot = F.array_position("header", column).cast("int") - 1
         value = null_if_marker(F.get("fields", slot))
-        return to_integer(value) if column in dataset.counters else value
+        return (to_integer(value) if column in dataset.counters else value).alias(column)
 
     good = parsed.where((F.col("dataset") == name) & _is_good_record())
-    return good.select("file_id", "record_no", *(cell(name).alias(name) for name in dataset.columns))
+    return good.select("file_id", "record_no", *map(cell, dataset.columns))
 
 
 def set_aside(parsed: DataFrame) -> DataFrame:
@@ -123,6 +128,17 @@ def account_for_files(parsed: DataFrame) -> DataFrame:
     )
 
 
+def resent_files(files: DataFrame) -> DataFrame:
+    """The files that repeat an earlier file of their dataset exactly. Only digests are shuffled."""
+    digests = files.where(F.length("content") > 0).select(
+        "file_id", "dataset", F.sha2("content", 256).alias("digest")
+    )
+    digests, same_file = checkpoint(digests), ["dataset", "digest"]
+    originals = digests.groupBy(*same_file).agg(F.min("file_id").alias("first_file_id"))
+    copies = lookup(digests, originals, same_file).where("file_id > first_file_id")
+    return copies.select("file_id", "dataset", "first_file_id")
+
+
 @dataclass(frozen=True)
 class LandedExtract:
     """Landed files, parsed once and kept by dataset for the several steps that read them."""

@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.sources.extracts import read_table
-from orderloom.sources.landed import LandedExtract, account_for_files, dataset_rows, parse_files
+from orderloom.sources.landed import (
+    LandedExtract,
+    account_for_files,
+    dataset_rows,
+    parse_files,
+    resent_files,
+)
 from orderloom.sources.type_drift import file_column_types, flag_type_drift
 from orderloom.storage.store import TableStore
 
@@ -24,3 +30,8 @@ def csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each landed file's column types, flagged where they drift from what is usual."""
     parsed = parse_files(read_table(spark, data_dir, "landed_files"))
     return flag_type_drift(file_column_types(parsed))
+
+
+def resent_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed files that were sent again, which explain many repeated rows in staging."""
+    return resent_files(read_table(spark, data_dir, "landed_files"))

@@ -135,7 +135,9 @@ def upsert_partitions(store: TableStore, table: Table, changes: DataFrame) -> No
         changes = changes.join(with_origin(table, stored).select(*key, ORIGIN), key, "left")
     changes = checkpoint(changes)
     # Partitions are dates, so there are few of them at any data size.
-    places = changes.select(F.inline(F.array_compact(F.array(F.struct(table.partition_by), ORIGIN))))
+    places = changes.select(
+        F.inline(F.array_compact(F.array(F.struct(table.partition_by), ORIGIN)))
+    )
     touched = [row[0] for row in places.distinct().collect()]
     if touched:
         kept = stored.where(in_partitions(table, touched)).join(changes, key, "left_anti")

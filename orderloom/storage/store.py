@@ -198,13 +198,14 @@ class Draft:
         return self._publish(kept, notes)
 
     def _publish(self, kept: list[str], notes: dict) -> int:
-        if kept and _column_types(StructType.fromJson(self.base.schema)) != _column_types(self.schema):
+        schema = self.schema.jsonValue()
+        if kept and _column_types(schema) != _column_types(self.base.schema):
             raise ValueError(f"the new rows do not have the columns and types of {self.table}")
         version = Version(
             number=self.base.number + 1,
             run_id=self.store.run_id,
             rows_written=self.row_count,
-            schema=self.schema.jsonValue(),
+            schema=schema,
             folders=kept + self.folders,
             notes=self.base.notes | notes,
         )
@@ -213,5 +214,5 @@ class Draft:
         return self.row_count
 
 
-def _column_types(schema: StructType) -> dict[str, str]:
-    return {column.name: column.dataType.simpleString() for column in schema}
+def _column_types(schema: dict) -> dict[str, str]:
+    return {column.name: column.dataType.simpleString() for column in StructType.fromJson(schema)}

@@ -66,7 +66,8 @@ def item_outcomes(store: TableStore) -> DataFrame:
             store.read(REJECTED_ITEMS).select(LANDED_AT, "reason"),
         ]
     )
-    return both.groupBy(day_of(LANDED_AT).alias("landed_date"), F.col("reason").alias("outcome")).agg(
+    day, outcome = day_of(LANDED_AT).alias("landed_date"), F.col("reason").alias("outcome")
+    return both.groupBy(day, outcome).agg(
         F.count("*").alias("row_count"), F.sum("total_item_value").alias("item_value")
     )
 

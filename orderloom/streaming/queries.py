@@ -24,7 +24,12 @@ def stream_csv_ingest(
     files = read_table(spark, data_dir, "landed_files").where(F.col("dataset") == ORDERS.name)
     replay(store, ingest.order_file_ingest, [files], "file_id", slices)
     return store.read(ingest.STAGED_ORDERS).select(
-        "file_id", "record_no", "order_id", "customer_id", "order_status", "order_purchase_timestamp"
+        "file_id",
+        "record_no",
+        "order_id",
+        "customer_id",
+        "order_status",
+        "order_purchase_timestamp",
     )
 
 
@@ -76,7 +81,7 @@ def stream_status_counts(
 def stream_quality_monitor(
     spark: SparkSession, data_dir: str, target: str | None = None, slices: int = SLICES
 ) -> DataFrame:
-    """Null ids in arriving orders over a sliding day, with an alert when they pass the threshold."""
+    """Null ids in arriving orders over a sliding day, with an alert above the threshold."""
     store = TableStore.at(spark, target)
     replay(store, totals.null_id_monitor, [Extracts(spark, data_dir)["orders"]], LANDED_AT, slices)
     return store.read(totals.NULL_ID_WINDOWS)

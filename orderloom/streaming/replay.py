@@ -40,7 +40,7 @@ def replay(
 
 
 class _Feed:
-    """One archive, cut into slices that are moved one by one into the folder that a stream watches."""
+    """One archive, cut into slices that are moved one by one into a watched folder."""
 
     def __init__(self, archive: DataFrame, folder: str):
         self._archive = archive
@@ -70,5 +70,7 @@ def _slice_number(archives: Sequence[DataFrame], order_by: str, slices: int) ->
     values = union_all(archive.select(order_by) for archive in archives)
     shares = [number / slices for number in range(slices)]
     starts = values.agg(F.percentile_approx(order_by, shares, 100)).first()[0] or []
-    bounds = [moment(start) if isinstance(start, datetime) else F.lit(start) for start in starts[1:]]
+    bounds = [
+        moment(start) if isinstance(start, datetime) else F.lit(start) for start in starts[1:]
+    ]
     return sum(((F.col(order_by) > bound).cast("int") for bound in bounds), F.lit(0))

@@ -38,10 +38,14 @@ def stalled_shipment_watch(updates: DataFrame, deadline_hours: int = DEADLINE_HO
         changed = milestones.select("order_id").distinct()
         history = lookup(store.read(MILESTONES), changed, "order_id")
         overdue = _without_timely_end(history, deadline_hours)
-        others = store.read_or_empty(WATCH_LIST, like=overdue).join(changed, "order_id", "left_anti")
+        others = store.read_or_empty(WATCH_LIST, like=overdue).join(
+            changed, "order_id", "left_anti"
+        )
         watched = others.select(*overdue.columns).unionByName(overdue)
         is_stalled = F.col("deadline") < moment(clock)
-        store.replace(WATCH_LIST, watched.withColumn("is_stalled", is_stalled), clock=clock.isoformat())
+        store.replace(
+            WATCH_LIST, watched.withColumn("is_stalled", is_stalled), clock=clock.isoformat()
+        )
 
     messages = updates.select("order_id", tidy("order_status").alias("status"), "changed_at")
     return StreamJob("stalled_shipment_watch", messages, apply_batch)
@@ -61,7 +65,9 @@ def _milestones(messages: DataFrame) -> DataFrame:
 
 def _without_timely_end(milestones: DataFrame, deadline_hours: int) -> DataFrame:
     shipments = (
-        milestones.where("is_shipment").groupBy("order_id").agg(F.min("changed_at").alias("shipped_at"))
+        milestones.where("is_shipment")
+        .groupBy("order_id")
+        .agg(F.min("changed_at").alias("shipped_at"))
     )
     ends_it = ~F.col("is_shipment") & (F.col("changed_at") >= F.col("shipped_at"))
     deadline = F.col("shipped_at") + hours(deadline_hours)

@@ -38,8 +38,10 @@ def order_lines(star: Star) -> DataFrame:
     )
 
 
-def export_order_lines(store: TableStore, lines: DataFrame, months: list[date] | None = None) -> int:
-    """Write all of ``order_lines``, or only some months, leaving the other months' folders alone."""
+def export_order_lines(
+    store: TableStore, lines: DataFrame, months: list[date] | None = None
+) -> int:
+    """Write all of ``order_lines``, or only some months, leaving the other folders alone."""
     if months is None:
         return store.replace(ORDER_LINES, lines)
     chosen = ORDER_LINES.arrange(lines.where(in_partitions(ORDER_LINES, months)))

@@ -1,4 +1,4 @@
-"""Surrogate keys: giving them out, looking them up and checking them before a table is published."""
+"""Surrogate keys: giving them out, looking them up and checking them before publishing."""
 
 from collections.abc import Mapping
 

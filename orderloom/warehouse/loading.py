@@ -45,8 +45,12 @@ class Warehouse:
         """Load all six tables, each after those that it points to. A restarted run resumes."""
         orders = rows.order_rows(staged["orders"])
         loads = {
-            CUSTOMER.table: lambda: self.load_dimension(CUSTOMER, rows.customer_rows(staged["customers"])),
-            PRODUCT.table: lambda: self.load_dimension(PRODUCT, rows.product_rows(staged["products"])),
+            CUSTOMER.table: lambda: self.load_dimension(
+                CUSTOMER, rows.customer_rows(staged["customers"])
+            ),
+            PRODUCT.table: lambda: self.load_dimension(
+                PRODUCT, rows.product_rows(staged["products"])
+            ),
             SELLER.table: lambda: self.load_dimension(SELLER, rows.seller_rows(staged["sellers"])),
             DIM_DATE: lambda: self.load_calendar(rows.order_days(orders), holidays),
             FACT_ORDER_ITEMS: lambda: self.load_items(staged["order_items"]),
@@ -91,7 +95,9 @@ class Warehouse:
     def load_items(self, items: DataFrame) -> int:
         """Replace the item fact from cleaned items, and quarantine those that it cannot hold."""
         facts = self.with_keys(rows.item_rows(items), PRODUCT, SELLER)
-        parents = {dimension.key: (dimension.table, dimension.key) for dimension in (PRODUCT, SELLER)}
+        parents = {
+            dimension.key: (dimension.table, dimension.key) for dimension in (PRODUCT, SELLER)
+        }
         draft, _ = run_together(
             self.store.spark,
             lambda: self._draft_fact(FACT_ORDER_ITEMS, "item_key", facts, parents),

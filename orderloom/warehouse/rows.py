@@ -104,7 +104,9 @@ def unusable_items(items: DataFrame) -> DataFrame:
 def order_rows(orders: DataFrame) -> DataFrame:
     """The first row of each cleaned order, with its dates and delivery measures."""
     orders = with_absent_as_null(orders, ORDERS.columns_of_type("timestamp_ntz"), "timestamp_ntz")
-    return with_delivery_measures(keep_first(orders.select(*ORDERS.columns, ROW_NO), ORDERS.key, ROW_NO))
+    return with_delivery_measures(
+        keep_first(orders.select(*ORDERS.columns, ROW_NO), ORDERS.key, ROW_NO)
+    )
 
 
 def with_delivery_measures(orders: DataFrame) -> DataFrame:
@@ -127,7 +129,7 @@ def with_delivery_measures(orders: DataFrame) -> DataFrame:
 
 
 def with_item_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Add each order's item count and money. Revenue includes freight, and is null without items."""
+    """Add each order's item count and sums. Revenue includes freight; it is null without items."""
     totals = items.groupBy("order_id").agg(
         F.count("*").alias("total_items"),
         F.sum("total_value").try_cast(ORDER_TOTAL).alias("total_revenue"),

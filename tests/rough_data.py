@@ -15,7 +15,13 @@ NUMBERS = (
 )
 TIMES = (
     *("2024-03-10 02:30:00", "2024-11-03T01:30:00.123456", "2024-12-31", " 2024-10-02 00:00:00\t"),
-    *("2024-02-30", "2024-05-05 24:00:00", "2024-05-05 10:00", "2024-05-05 10:00:00Z", "1677-12-31"),
+    *(
+        "2024-02-30",
+        "2024-05-05 24:00:00",
+        "2024-05-05 10:00",
+        "2024-05-05 10:00:00Z",
+        "1677-12-31",
+    ),
     *("2262-01-01", "2024-05-05 10:00:00.1234567", "2024-5-5", ""),
 )
 LABELS = ("", " ", f"{WIDE_SPACE}DELIVERED\r\n", "Canceled", "SHIPPED ", 'a "b", c\nd', "É" * 120)
@@ -49,7 +55,9 @@ def _roughen(row: dict, peers: list[dict], schema: pa.Schema, chance: random.Ran
     rough = dict(row)
     for column in schema:
         if column.name not in UNTOUCHED and chance.random() < 0.08:
-            rough[column.name] = _odd_value(column, peers, chance) if chance.random() < 0.75 else None
+            rough[column.name] = _odd_value(
+                column, peers, chance
+            ) if chance.random() < 0.75 else None
     return rough
 
 

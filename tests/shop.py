@@ -12,7 +12,9 @@ from tests.support import frame
 LANDED = datetime(2024, 1, 1)
 
 
-def order(order_id, customer, purchased, status="delivered", delivered=None, promised=None, **more) -> dict:
+def order(
+    order_id, customer, purchased, status="delivered", delivered=None, promised=None, **more
+) -> dict:
     return {
         "order_id": order_id,
         "customer_id": customer,
@@ -50,8 +52,12 @@ def raw_dataset(spark: SparkSession, name: str, records: list[dict]) -> DataFram
     """Records as a raw dataset. Unless they say otherwise they are numbered in order."""
     dataset = DATASETS[name]
     types = {"row_no": "long", "landed_at": "timestamp_ntz"}
-    types |= {column: "int" if column in dataset.counters else "string" for column in dataset.columns}
-    filled = [{"row_no": place, "landed_at": LANDED} | record for place, record in enumerate(records)]
+    types |= {
+        column: "int" if column in dataset.counters else "string" for column in dataset.columns
+    }
+    filled = [
+        {"row_no": place, "landed_at": LANDED} | record for place, record in enumerate(records)
+    ]
     schema = ", ".join(f"{column} {kind}" for column, kind in types.items())
     return frame(spark, schema, [tuple(map(record.get, types)) for record in filled])
 

@@ -39,7 +39,9 @@ def in_order(rows) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
 
 
-def open_duckdb(data_dir: str | Path, landed_before: str | None = None) -> duckdb.DuckDBPyConnection:
+def open_duckdb(
+    data_dir: str | Path, landed_before: str | None = None
+) -> duckdb.DuckDBPyConnection:
     """The extract tables as views, optionally as they stood before a moment."""
     connection = duckdb.connect()
     for name in EXTRACT_TABLES:

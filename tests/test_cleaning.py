@@ -37,7 +37,9 @@ def test_orders_get_types_and_calendar_fields_whatever_the_column_names(spark):
 
 
 def test_orders_without_a_purchase_column_get_no_calendar_fields(spark):
-    raw = frame(spark, "order_id string, customer_id string, order_status string", [("a", "x", "A")])
+    raw = frame(
+        spark, "order_id string, customer_id string, order_status string", [("a", "x", "A")]
+    )
     assert in_order(cleaners.clean_orders(raw)) == [("a", "x", "a")]
 
 
@@ -54,7 +56,9 @@ def test_items_keep_unreadable_money_as_zero_and_lose_negative_prices(spark):
             ("f", "p", "5e-1", None),
         ],
     )
-    cleaned = cleaners.clean_order_items(raw).select("order_id", "total_item_value", "freight_ratio")
+    cleaned = cleaners.clean_order_items(raw).select(
+        "order_id", "total_item_value", "freight_ratio"
+    )
     assert in_order(cleaned) == [("a", 32, 0.0312), ("b", 5, 1), ("c", 0, None), ("f", 0.5, 0)]
     rejected = cleaners.clean_order_items.rejected(raw).select("order_id", "price", "reason")
     assert in_order(rejected) == [("d", "-0.01", "negative_price"), ("e", "1", "null_product_id")]
@@ -62,7 +66,9 @@ def test_items_keep_unreadable_money_as_zero_and_lose_negative_prices(spark):
 
 def test_items_may_come_with_typed_money(spark):
     schema = "order_id string, product_id string, price double, freight_value int"
-    raw = frame(spark, schema, [("a", "p", float("nan"), 2), ("b", "p", -5.0, 1), ("c", "p", 1e7, 0)])
+    raw = frame(
+        spark, schema, [("a", "p", float("nan"), 2), ("b", "p", -5.0, 1), ("c", "p", 1e7, 0)]
+    )
     cleaned = cleaners.clean_order_items(raw).select("order_id", "total_item_value")
     assert in_order(cleaned) == [("a", 2), ("c", 1e7)]
 

@@ -51,5 +51,7 @@ def test_the_copurchase_rank_equals_pagerank_on_all_pairs(spark, rough_dir):
         for (product, other), weight in weights.items():
             received[product] += scores[other] * weight / totals[other]
         scores = {product: 0.15 / len(totals) + 0.85 * received[product] for product in totals}
-    expected = [(product, neighbours[product], totals[product], scores[product]) for product in totals]
+    expected = [
+        (product, neighbours[product], totals[product], scores[product]) for product in totals
+    ]
     assert_same_rows(queries.product_copurchase_rank(spark, rough_dir), expected)

@@ -24,7 +24,10 @@ def check(spark):
 
 
 def test_tidy_strips_all_white_space_and_keeps_accents(check):
-    check(text.tidy, {"\tSP\n": "sp", f"{NO_BREAK}São  Paulo{EM_SPACE}": "são  paulo", " ": "", None: None})
+    check(
+        text.tidy,
+        {"\tSP\n": "sp", f"{NO_BREAK}São  Paulo{EM_SPACE}": "são  paulo", " ": "", None: None},
+    )
 
 
 def test_zero_padding_never_shortens(check):
@@ -39,7 +42,10 @@ def test_numbers_are_plain_and_finite(check):
 
 
 def test_integers_must_be_whole_and_fit(check):
-    check(numbers.to_integer, {"3": 3, "3.0": 3, "30e-1": 3, "3.5": None, "2147483648": None, "x": None})
+    check(
+        numbers.to_integer,
+        {"3": 3, "3.0": 3, "30e-1": 3, "3.5": None, "2147483648": None, "x": None},
+    )
 
 
 def test_amounts_round_on_their_written_digits(check):
@@ -54,11 +60,16 @@ def test_amounts_round_on_their_written_digits(check):
         "99999999.994": "99999999.99",
     }
     too_large_or_junk = dict.fromkeys(["99999999.995", "1e300", "free", None])
-    check(numbers.to_amount, {key: Decimal(value) for key, value in cases.items()} | too_large_or_junk)
+    check(
+        numbers.to_amount, {key: Decimal(value) for key, value in cases.items()} | too_large_or_junk
+    )
 
 
 def test_an_unreadable_amount_differs_from_one_that_is_too_large(check):
-    check(lambda name: numbers.to_amount(name, unreadable=0), {"free": 0, None: 0, "1e999": 0, "1e9": None})
+    check(
+        lambda name: numbers.to_amount(name, unreadable=0),
+        {"free": 0, None: 0, "1e999": 0, "1e9": None},
+    )
 
 
 def test_half_even_rounding_works_on_the_scaled_double(check):
@@ -85,7 +96,13 @@ def test_timestamps_are_strict_iso(check):
     }
     junk = [
         *("2021-02-30 00:00:00", "2021-01-20 24:00:00", "2021-01-20 10:00", "20/01/2021", "2021"),
-        *("1677-12-31", "2262-01-01", "2021-01-20 10:00:00Z", "2021-01-20 10:00:00.1234567", "today"),
+        *(
+            "1677-12-31",
+            "2262-01-01",
+            "2021-01-20 10:00:00Z",
+            "2021-01-20 10:00:00.1234567",
+            "today",
+        ),
     ]
     check(times.to_timestamp, readable | dict.fromkeys(junk))
 
@@ -93,7 +110,9 @@ def test_timestamps_are_strict_iso(check):
 def test_time_arithmetic_ignores_clock_changes(check):
     skipped = datetime(2024, 3, 10, 2, 30, 0, 7)
     check(times.hour_of, {skipped: datetime(2024, 3, 10, 2)}, "timestamp_ntz")
-    check(lambda name: times.from_instant(times.as_instant(name)), {skipped: skipped}, "timestamp_ntz")
+    check(
+        lambda name: times.from_instant(times.as_instant(name)), {skipped: skipped}, "timestamp_ntz"
+    )
     check(
         lambda name: times.seconds_between(times.moment(datetime(2024, 3, 10)), F.col(name)),
         {datetime(2024, 3, 11): 86400},

@@ -18,11 +18,15 @@ from tests.support import assert_same_rows, frame, in_order, open_duckdb
 
 
 def select(data_dir: str, columns: str, name: str, where: str) -> list[tuple]:
-    return open_duckdb(data_dir).sql(f"SELECT {columns} FROM ({definition(name)}) WHERE {where}").fetchall()
+    return open_duckdb(data_dir).sql(
+        f"SELECT {columns} FROM ({definition(name)}) WHERE {where}"
+    ).fetchall()
 
 
 def area_under_curve(rows: list, outcome: str, score: str) -> float:
-    positives, negatives = (np.array([row[score] for row in rows if row[outcome] == kind]) for kind in (True, False))
+    positives, negatives = (
+        np.array([row[score] for row in rows if row[outcome] == kind]) for kind in (True, False)
+    )
     return (np.sign(positives[:, None] - negatives).mean() + 1) / 2
 
 
@@ -33,16 +37,28 @@ def without_orders_from(spark, data_dir: str, day: date):
     return star_of(raw | {"orders": raw["orders"].join(later, "order_id", "left_anti")})
 
 
-def test_late_risk_ranks_late_orders_higher_and_its_model_scores_new_ones(spark, medium_dir, tmp_path):
-    scored = queries.late_delivery_risk(spark, medium_dir, model_dir=str(tmp_path / "model")).collect()
-    recent = "order_status = 'delivered' AND order_date >= '2024-07-01' AND is_delivered_on_time IS NOT NULL"
+def test_late_risk_ranks_late_orders_higher_and_its_model_scores_new_ones(
+    spark, medium_dir, tmp_path
+):
+    scored = queries.late_delivery_risk(
+        spark, medium_dir, model_dir=str(tmp_path / "model")
+    ).collect()
+    recent = """order_status = 'delivered' AND order_date >= '2024-07-01'
+        AND is_delivered_on_time IS NOT NULL"""
     expected = select(medium_dir, "order_id, NOT is_delivered_on_time", "dated_orders", recent)
     assert_same_rows([row[:2] for row in scored], expected)
     assert area_under_curve(scored, "is_late", "risk") > 0.72
 
     twins = [
         order("quick", "x", "2025-01-06", delivered="2025-01-07", promised="2025-01-20"),
-        order("open", "x", "2025-01-06", "created", promised="2025-01-20", order_approved_at="2025-01-19"),
+        order(
+            "open",
+            "x",
+            "2025-01-06",
+            "created",
+            promised="2025-01-20",
+            order_approved_at="2025-01-19",
+        ),
     ]
     star = star_of(raw_datasets(spark, orders=twins))
     model = LogisticRegressionModel.load(str(tmp_path / "model"))
@@ -54,9 +70,19 @@ def test_late_risk_ranks_late_orders_higher_and_its_model_scores_new_ones(spark,
 def test_delivery_days_beat_the_median(spark, medium_dir):
     scored = queries.delivery_days_estimate(spark, medium_dir).collect()
     delivered = "order_status = 'delivered' AND delivery_days >= 0 AND "
-    expected = select(medium_dir, "order_id, delivery_days", "dated_orders", delivered + "order_date >= '2024-07-01'")
+    expected = select(
+        medium_dir,
+        "order_id, delivery_days",
+        "dated_orders",
+        delivered + "order_date >= '2024-07-01'",
+    )
     assert_same_rows([row[:2] for row in scored], expected)
-    [(median,)] = select(medium_dir, "median(delivery_days)", "dated_orders", delivered + "delivery_date < '2024-07-01'")
+    [(median,)] = select(
+        medium_dir,
+        "median(delivery_days)",
+        "dated_orders",
+        delivered + "delivery_date < '2024-07-01'",
+    )
     real, predicted = np.array([row[1:] for row in scored]).T
     assert abs(real - predicted).mean() < 0.8 * abs(real - median).mean()
 
@@ -70,11 +96,13 @@ def test_delivery_models_work_without_training_rows(spark, rough_dir):
 
 def test_expected_freight_is_the_least_squares_fit(spark, rough_dir):
     query = f"""
-        SELECT order_id, order_item_id, seller_state <> customer_state, freight_value, weight_g, volume_cm3
+        SELECT order_id, order_item_id, seller_state <> customer_state,
+            freight_value, weight_g, volume_cm3
         FROM ({definition("fact_order_items")})
         JOIN ({definition("fact_orders")}) USING (order_id)
         JOIN ({definition("dim_products")}) USING (product_id)
-        JOIN (SELECT seller_id, state AS seller_state FROM ({definition("dim_sellers")})) USING (seller_id)
+        JOIN (SELECT seller_id, state AS seller_state FROM ({definition("dim_sellers")}))
+            USING (seller_id)
         JOIN (SELECT customer_id, state AS customer_state FROM ({definition("dim_customers")}))
             USING (customer_id)
         WHERE freight_value > 0 AND weight_g > 0 AND weight_g <= 40000 AND volume_cm3 > 0
@@ -89,17 +117,31 @@ def test_expected_freight_is_the_least_squares_fit(spark, rough_dir):
 
 
 def test_constant_and_collinear_freight_terms_still_fit(spark):
-    rows = [(weight, weight * 0.3, True, freight) for weight, freight in [(1.0, 3.0), (2.0, 6.0), (3.0, 6.0)]]
-    items = frame(spark, "weight_g double, volume_cm3 double, cross_state boolean, freight_value double", rows)
-    assert_same_rows(items.select(FreightModel.fit(items).expected_freight()), [(3.5,), (5.0,), (6.5,)])
+    rows = [
+        (weight, weight * 0.3, True, freight)
+        for weight, freight in [(1.0, 3.0), (2.0, 6.0), (3.0, 6.0)]
+    ]
+    items = frame(
+        spark, "weight_g double, volume_cm3 double, cross_state boolean, freight_value double", rows
+    )
+    assert_same_rows(
+        items.select(FreightModel.fit(items).expected_freight()), [(3.5,), (5.0,), (6.5,)]
+    )
 
 
 def test_category_suggestions_beat_the_commonest_category(spark, medium_dir):
     suggestions = queries.product_category_suggestions(spark, medium_dir).collect()
-    assert_same_rows([row[:2] for row in suggestions], select(medium_dir, "product_id, category_name", "dim_products", "true"))
-    labels = Counter(row.category_name for row in suggestions if row.category_name not in ("", "unknown"))
+    assert_same_rows(
+        [row[:2] for row in suggestions],
+        select(medium_dir, "product_id, category_name", "dim_products", "true"),
+    )
+    labels = Counter(
+        row.category_name for row in suggestions if row.category_name not in ("", "unknown")
+    )
     assert all(row.suggested_category in labels and 0 <= row.confidence <= 1 for row in suggestions)
-    assert sum(row.suggested_category == row.category_name for row in suggestions) > 5 * max(labels.values())
+    assert sum(
+        row.suggested_category == row.category_name for row in suggestions
+    ) > 5 * max(labels.values())
 
 
 def test_a_suggestion_does_not_depend_on_the_products_own_label(spark, rough_dir):
@@ -117,7 +159,12 @@ def test_a_suggestion_does_not_depend_on_the_products_own_label(spark, rough_dir
 
 def test_segments_are_compact(spark, medium_dir):
     persons = queries.customer_segments(spark, medium_dir).collect()
-    expected = select(medium_dir, "customer_unique_id, recency_days, frequency, monetary", "customer_rfm_scores", "true")
+    expected = select(
+        medium_dir,
+        "customer_unique_id, recency_days, frequency, monetary",
+        "customer_rfm_scores",
+        "true",
+    )
     assert_same_rows([row[:4] for row in persons], expected)
     points = np.log1p(np.array([row[1:4] for row in persons], dtype=float).clip(0))
     points = (points - points.mean(axis=0)) / points.std(axis=0)
@@ -132,7 +179,9 @@ def test_propensity_predicts_the_future_without_seeing_it(spark, medium_dir):
     persons = queries.repeat_purchase_propensity(spark, medium_dir).collect()
     outcome = """customer_unique_id, count(*) FILTER (order_date < '2024-10-01') AS past,
         bool_or(order_date BETWEEN '2024-10-01' AND '2024-12-29')"""
-    expected = select(medium_dir, outcome, "dated_orders", "customer_id IS NOT NULL GROUP BY 1 HAVING past > 0")
+    expected = select(
+        medium_dir, outcome, "dated_orders", "customer_id IS NOT NULL GROUP BY 1 HAVING past > 0"
+    )
     assert_same_rows([row[:3] for row in persons], expected)
     assert area_under_curve(persons, "ordered_again", "propensity") > 0.8
 
@@ -143,7 +192,8 @@ def test_propensity_predicts_the_future_without_seeing_it(spark, medium_dir):
 
 def test_recommendations_are_new_and_beat_the_best_sellers(spark, large_dir):
     owned, later = defaultdict(set), defaultdict(set)
-    columns, known = "customer_unique_id, product_id, order_date", "customer_unique_id || product_id IS NOT NULL"
+    columns = "customer_unique_id, product_id, order_date"
+    known = "customer_unique_id IS NOT NULL AND product_id IS NOT NULL"
     for person, product, day in select(large_dir, columns, "order_lines", known):
         (owned if day < queries.PURCHASE_CUTOFF else later)[person].add(product)
     buyers = Counter(product for products in owned.values() for product in products)
@@ -158,7 +208,9 @@ def test_recommendations_are_new_and_beat_the_best_sellers(spark, large_dir):
         ranks, products, scores = zip(*entries)
         assert ranks == tuple(range(1, 11)) and list(scores) == sorted(scores, reverse=True)
         assert len({product for product in products if product in buyers} - owned[person]) == 10
-        popular = [each for each in best_sellers[: 10 + len(owned[person])] if each not in owned[person]]
+        popular = [
+            each for each in best_sellers[: 10 + len(owned[person])] if each not in owned[person]
+        ]
         hits += not later[person].isdisjoint(products)
         baseline_hits += not later[person].isdisjoint(popular[:10])
     assert hits > 2 * baseline_hits
@@ -177,22 +229,32 @@ def test_a_person_who_owns_nearly_everything_gets_the_rest(spark):
 
 def test_the_forecast_beats_the_historic_mean_without_seeing_the_future(spark, large_dir):
     end = queries.DEMAND_HISTORY_END
-    sold = Counter(select(large_dir, "category_name, order_date", "order_lines", "product_id IS NOT NULL"))
+    sold = Counter(
+        select(large_dir, "category_name, order_date", "order_lines", "product_id IS NOT NULL")
+    )
     history = Counter(category for category, day in sold.elements() if day <= end)
     history_days = (end - min(day for _, day in sold)).days + 1
     forecast = queries.category_demand_forecast(spark, large_dir).collect()
     assert Counter(row.category_name for row in forecast) == dict.fromkeys(history, 28)
     assert all(row.actual_units == sold[row[:2]] and row.forecast_units >= 0 for row in forecast)
     error = sum(abs(row.actual_units - row.forecast_units) for row in forecast)
-    baseline = sum(abs(row.actual_units - history[row.category_name] / history_days) for row in forecast)
+    baseline = sum(
+        abs(row.actual_units - history[row.category_name] / history_days) for row in forecast
+    )
     assert error < 0.95 * baseline
 
     holidays = spark.read.parquet(f"{large_dir}/holidays.parquet")
-    blind = demand.forecast_categories(without_orders_from(spark, large_dir, date(2024, 12, 2)), holidays, end)
-    assert_same_rows(blind.drop("actual_units"), [(*row[:2], row.forecast_units) for row in forecast])
+    blind = demand.forecast_categories(
+        without_orders_from(spark, large_dir, date(2024, 12, 2)), holidays, end
+    )
+    assert_same_rows(
+        blind.drop("actual_units"), [(*row[:2], row.forecast_units) for row in forecast]
+    )
 
 
 def test_a_single_person_forms_one_segment(spark):
-    star = star_of(raw_datasets(spark, orders=[order("a", "x", "2024-01-01")], customers=[customer("x", "u")]))
+    star = star_of(
+        raw_datasets(spark, orders=[order("a", "x", "2024-01-01")], customers=[customer("x", "u")])
+    )
     measures = queries.rfm_measures(star, date(2024, 1, 3))
     assert in_order(customers.segment_persons(measures)) == [("u", 2, 1, 0, 0)]

@@ -68,8 +68,13 @@ def test_medians_are_exact(spark, many_partitions):
     values = defaultdict(list)
     for key, _, value in rows:
         values[key] += [] if value is None else [value]
-    expected = [(key, len(found), statistics.median(found)) for key, found in values.items() if found]
-    assert_same_rows(exact_medians(frame(spark, "key int, place int, value int", rows), ["key"], "value"), expected)
+    expected = [
+        (key, len(found), statistics.median(found)) for key, found in values.items() if found
+    ]
+    assert_same_rows(
+        exact_medians(frame(spark, "key int, place int, value int", rows), ["key"], "value"),
+        expected,
+    )
 
 
 def test_components_follow_long_chains_hubs_and_cycles(spark):
@@ -77,7 +82,9 @@ def test_components_follow_long_chains_hubs_and_cycles(spark):
     chain, spokes, ring = nodes[:400], nodes[400:690], nodes[690:699]
     edges = [*zip(chain, chain[1:]), *((max(spokes), node) for node in spokes)]
     edges += [*zip(ring, ring[1:] + ring[:1]), (nodes[699], nodes[699])]
-    expected = [(node, min(part)) for part in (chain, spokes, ring) for node in part if node != min(part)]
+    expected = [
+        (node, min(part)) for part in (chain, spokes, ring) for node in part if node != min(part)
+    ]
     assert_same_rows(connected_components(frame(spark, "a int, b int", edges)), expected)
 
 
@@ -90,15 +97,21 @@ def contents() -> list[set[int]]:
     return [*small, *large, {90}, {91, 92}]
 
 
-@pytest.fixture(scope="module", params=[(64, 256), (6, 4), (1, 2)], ids=["plain", "wide", "full-mask"])
+@pytest.fixture(
+    scope="module", params=[(64, 256), (6, 4), (1, 2)], ids=["plain", "wide", "full-mask"]
+)
 def baskets(request, spark, contents) -> Baskets:
     rows = [(number, item) for number, items in enumerate(contents) for item in items]
-    return Baskets.of(frame(spark, "number int, thing int", rows * 2), "number", "thing", *request.param)
+    return Baskets.of(
+        frame(spark, "number int, thing int", rows * 2), "number", "thing", *request.param
+    )
 
 
 def test_frequent_sets_are_exact(baskets, contents):
     counts = Counter(
-        chosen for items in contents for size in (1, 2, 3, 4) for chosen in combinations(sorted(items), size)
+        chosen for items in contents for size in (1, 2, 3, 4) for chosen in combinations(
+            sorted(items), size
+        )
     )
     expected = [(list(chosen), count) for chosen, count in counts.items() if count >= 3]
     assert_same_rows(baskets.frequent_sets(min_baskets=3, max_size=4), expected)
@@ -126,7 +139,9 @@ def test_pagerank_equals_iterating_over_explicit_links(spark, contents):
 def test_a_basket_with_the_whole_catalogue_is_never_paired(spark):
     catalogue = 200_000
     giant = spark.range(catalogue).select(F.lit(0).alias("basket"), F.col("id").alias("item"))
-    baskets = Baskets.of(giant.union(frame(spark, "basket int, item long", [(1, 5), (1, 6)])), "basket", "item")
+    baskets = Baskets.of(
+        giant.union(frame(spark, "basket int, item long", [(1, 5), (1, 6)])), "basket", "item"
+    )
     assert_same_rows(baskets.frequent_sets(2, max_size=2), [([5], 2), ([6], 2), ([5, 6], 2)])
     neighbours = baskets.neighbour_counts().groupBy("neighbours").count()
     assert_same_rows(neighbours, [(catalogue - 1, catalogue)])

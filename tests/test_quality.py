@@ -68,13 +68,20 @@ def test_duplicates_are_surplus_rows(spark, values, expected):
 )
 def test_orphans_are_child_rows(spark, children, parents, expected):
     parent_rows = ids(spark, *parents).toDF("parent_id")
-    assert verdict(checks.check_orphans(ids(spark, *children), parent_rows, "id", "parent_id")) == expected
+    assert verdict(
+        checks.check_orphans(ids(spark, *children), parent_rows, "id", "parent_id")
+    ) == expected
 
 
 def test_bounds_are_inclusive_and_junk_never_violates(spark):
     rows = ids(spark, "0", "10", "-5", "11", "NaN", "junk", None)
     result = checks.check_ranges(rows, {"id": Bounds(0, 10)}).first()
-    assert (result.numeric_rows, result.bad_rows, result.min_value, result.max_value) == (4, 2, -5, 11)
+    assert (
+        result.numeric_rows,
+        result.bad_rows,
+        result.min_value,
+        result.max_value,
+    ) == (4, 2, -5, 11)
     assert checks.check_ranges(rows, {"id": Bounds()}).first().passed
 
 
@@ -114,7 +121,11 @@ def test_the_column_profile_is_close_to_the_truth(spark, request, folder):
         column = pq.read_table(f"{data_dir}/raw_{dataset}.parquet", columns=[name])[name]
         values = column.drop_null().to_pylist()
         lengths = [len(value) for value in values]
-        assert (filled, shortest, longest) == (len(values), min(lengths, default=None), max(lengths, default=None))
+        assert (filled, shortest, longest) == (
+            len(values),
+            min(lengths, default=None),
+            max(lengths, default=None),
+        )
         assert estimate == pytest.approx(len(set(values)), rel=0.05, abs=2)
 
 
@@ -126,7 +137,9 @@ def test_dominant_ids_miss_nothing_large_and_show_nothing_small(spark, large_dir
             counts = Counter(column.drop_null().to_pylist())
             size = counts.total()
             reported = {row.key_value: row for row in found if row.key_column == name}
-            assert {value for value, count in counts.items() if count >= size / 100} <= set(reported)
+            assert {
+                value for value, count in counts.items() if count >= size / 100
+            } <= set(reported)
             for value, row in reported.items():
                 assert counts[value] >= size / 200 and row.column_rows == size
                 assert abs(row.estimated_rows - counts[value]) <= size / 200

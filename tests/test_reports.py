@@ -114,12 +114,15 @@ def test_refreshing_twice_doubles_nothing_and_a_failure_stops_nothing(spark, rou
     assert unknown[1:5] == ("failed", None, None, None) and unknown.error
     assert len(results) == 4
     for name, result in results.items():
-        totals = f"SELECT count(*), sum(COLUMNS('^(gross|cohort|total)_revenue')) FROM ({definition(name)})"
+        money = "COLUMNS('^(gross|cohort|total)_revenue')"
+        totals = f"SELECT count(*), sum({money}) FROM ({definition(name)})"
         [(rows, revenue)] = open_duckdb(rough_dir).sql(totals).fetchall()
         assert result == (name, "success", rows, rows, revenue, None)
 
 
-def test_a_sql_report_is_upserted_and_a_faulty_one_changes_nothing(spark, store, stored_star, tmp_path):
+def test_a_sql_report_is_upserted_and_a_faulty_one_changes_nothing(
+    spark, store, stored_star, tmp_path
+):
     report = refresh.sql_report(spark, str(tmp_path), "statuses", ["order_status"])
 
     def refresh_with(text: str):
@@ -127,7 +130,9 @@ def test_a_sql_report_is_upserted_and_a_faulty_one_changes_nothing(spark, store,
         return report.refresh(store, stored_star)
 
     assert report.refresh(store, stored_star).status == "failed"
-    assert refresh_with("SELECT DISTINCT order_status, '{old}' AS tag FROM Fact_Orders;\n").rows == 2
+    assert refresh_with(
+        "SELECT DISTINCT order_status, '{old}' AS tag FROM Fact_Orders;\n"
+    ).rows == 2
     assert refresh_with("SELECT 'canceled' AS order_status, 'new' AS tag -- one key").rows == 1
     for faulty in ("SELEC 1", "DROP TABLE fact_orders", "SELECT order_status FROM fact_orders"):
         assert refresh_with(faulty).error

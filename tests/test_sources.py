@@ -24,7 +24,26 @@ HEADERS = (
     "customer_city\n",
     "",
 )
-PIECES = ("a", "é", "7", "1.5", " 8", "NA", ",", ",", '"', '""', '"x,\n"', "\n", "\n", "\r\n", "\r", " ", "\\", BOM)
+PIECES = (
+    "a",
+    "é",
+    "7",
+    "1.5",
+    " 8",
+    "NA",
+    ",",
+    ",",
+    '"',
+    '""',
+    '"x,\n"',
+    "\n",
+    "\n",
+    "\r\n",
+    "\r",
+    " ",
+    "\\",
+    BOM,
+)
 
 
 @pytest.fixture(scope="module")
@@ -111,7 +130,14 @@ def test_a_landing_folder_gives_one_row_per_file(spark, tmp_path):
 
 
 def test_an_extract_keeps_quotes_zeros_and_order(spark, tmp_path):
-    lines = [f"{BOM} Zip ,City,zip", '01234,"a ""q"", b"', 'NA,"two\nlines\\",x', "", "1,2,3,4", " 7"]
+    lines = [
+        f"{BOM} Zip ,City,zip",
+        '01234,"a ""q"", b"',
+        'NA,"two\nlines\\",x',
+        "",
+        "1,2,3,4",
+        " 7",
+    ]
     (tmp_path / "a.csv").write_text("\n".join(lines))
     records = csv_files.read_csv(spark, str(tmp_path / "a.csv"))
     assert csv_files.well_formed(records).orderBy("row_no").select("zip", "city").collect() == [
@@ -126,7 +152,9 @@ def test_written_extracts_read_back_unchanged(spark, tmp_path):
     values = [" padded\t", 'say "hi", twice', "cr\r\nlf\n", "\r", "back\\", "#7", '"', "🏠", None]
     rows = frame(spark, "row_no long, value string", list(enumerate(values)))
     csv_files.write_csv(rows, str(tmp_path / "parts.csv"))
-    assert_same_rows(csv_files.well_formed(csv_files.read_csv(spark, str(tmp_path / "parts.csv"))), rows)
+    assert_same_rows(
+        csv_files.well_formed(csv_files.read_csv(spark, str(tmp_path / "parts.csv"))), rows
+    )
 
 
 def test_row_numbers_follow_the_files_across_splits(spark, tmp_path, settings):
@@ -147,7 +175,11 @@ def test_a_missing_empty_or_keyless_extract_raises(spark, tmp_path):
 
 
 def test_types_can_be_inferred_for_a_whole_extract(spark):
-    rows = frame(spark, "a string, b string, c string, zip string", [("1", "1", "x", "01"), (None, "2.5", "1", "02")])
+    rows = frame(
+        spark,
+        "a string, b string, c string, zip string",
+        [("1", "1", "x", "01"), (None, "2.5", "1", "02")],
+    )
     typed = with_inferred_types(rows, keep_text=("zip",))
     assert [kind for _, kind in typed.dtypes] == ["bigint", "double", "string", "string"]
     assert in_order(typed) == [(None, 2.5, "1", "02"), (1, 1.0, "x", "01")]

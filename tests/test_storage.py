@@ -71,7 +71,9 @@ def test_a_second_writer_or_other_columns_are_refused(spark, store):
 def test_a_run_writes_a_table_once(spark, store):
     for run_id in ("monday", "monday", "tuesday"):
         run = store.for_run(run_id)
-        assert run.once(THINGS, lambda run=run: run.append(THINGS, things(spark, (1, run.run_id)))) == 1
+        assert run.once(
+            THINGS, lambda run=run: run.append(THINGS, things(spark, (1, run.run_id)))
+        ) == 1
     assert in_order(store.read(THINGS)) == [(1, "monday"), (1, "tuesday")]
 
 
@@ -92,7 +94,14 @@ def test_upsert_overwrites_supplied_columns_and_keeps_the_rest(spark, store):
     source = frame(
         spark,
         "id int, name string, seq int",
-        [(1, "last", 9), (1, "first", 1), (2, None, 2), (4, "d", 3), (None, "x", 4), (None, "y", 5)],
+        [
+            (1, "last", 9),
+            (1, "first", 1),
+            (2, None, 2),
+            (4, "d", 3),
+            (None, "x", 4),
+            (None, "y", 5),
+        ],
     )
     assert loading.upsert(store, THINGS, source, order_by="seq", action="action") == 6
     assert in_order(store.read(THINGS)) == [
@@ -118,7 +127,13 @@ def test_a_partitioned_upsert_moves_rows_and_leaves_other_files_alone(spark, sto
     january = {name for name in store.read(MONTHLY).inputFiles() if str(JANUARY) in name}
     loading.upsert_partitions(store, MONTHLY, monthly(spark, (2, MARCH), (3, MARCH), (5, MARCH)))
     loading.upsert_partitions(store, MONTHLY, monthly(spark))
-    assert in_order(store.read(MONTHLY)) == [(1, JANUARY), (2, MARCH), (3, MARCH), (4, None), (5, MARCH)]
+    assert in_order(store.read(MONTHLY)) == [
+        (1, JANUARY),
+        (2, MARCH),
+        (3, MARCH),
+        (4, None),
+        (5, MARCH),
+    ]
     assert store.partitions(MONTHLY) == [JANUARY, MARCH]
     assert january and january <= set(store.read(MONTHLY).inputFiles())
 
@@ -146,5 +161,7 @@ def test_a_database_upsert_can_be_repeated(spark):
     with open_database(spark) as database:
         database.load(frame(spark, "id int, price int, stock int", [(1, 10, 5), (2, 20, 6)]), "t")
         for _ in range(2):
-            assert database.upsert(frame(spark, "id int, price int", [(2, None), (3, 30)]), "t", ["id"]) == 2
+            assert database.upsert(
+                frame(spark, "id int, price int", [(2, None), (3, 30)]), "t", ["id"]
+            ) == 2
         assert in_order(database.read("t")) == [(1, 10, 5), (2, None, 6), (3, 30, None)]

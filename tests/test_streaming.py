@@ -27,8 +27,12 @@ def at(hours: float) -> datetime:
     return START + timedelta(hours=hours)
 
 
-def update(number: int, order_id: str, status: str, changed: float, sent: float | None = None) -> tuple:
-    return number, order_id, "x", status, f"2024-0{number % 3 + 1}-01", at(changed), at(sent or changed)
+def update(
+    number: int, order_id: str, status: str, changed: float, sent: float | None = None
+) -> tuple:
+    return number, order_id, "x", status, f"2024-0{number % 3 + 1}-01", at(changed), at(
+        sent or changed
+    )
 
 
 class Inbox:
@@ -86,10 +90,8 @@ def test_order_files_are_ingested_once(spark, store, medium_dir):
 def test_an_older_or_repeated_message_changes_nothing(store, feed):
     feed(ingest.order_upsert, update(5, "a", "Shipped", 5), update(1, "b", "created", 1))
     feed(ingest.order_upsert, update(4, "a", "approved", 9), *[update(6, "b", None, 0)] * 2)
-    assert in_order(store.read(ingest.CURRENT_ORDERS).select("order_id", "update_id", "order_status")) == [
-        ("a", 5, "shipped"),
-        ("b", 6, None),
-    ]
+    current = store.read(ingest.CURRENT_ORDERS).select("order_id", "update_id", "order_status")
+    assert in_order(current) == [("a", 5, "shipped"), ("b", 6, None)]
 
 
 def test_copies_in_different_batches_count_once(store, feed):
@@ -107,7 +109,12 @@ def test_rows_behind_the_watermark_are_never_lost_silently(feed):
 
 def test_an_alert_rises_with_the_clock_and_a_late_message_withdraws_it(store, feed):
     watch = shipments.stalled_shipment_watch
-    feed(watch, update(1, "a", "shipped", 0), update(2, "b", "shipped", 0), update(3, "z", "new", 336))
+    feed(
+        watch,
+        update(1, "a", "shipped", 0),
+        update(2, "b", "shipped", 0),
+        update(3, "z", "new", 336),
+    )
     assert shipments.read_alerts(store).isEmpty()
     feed(watch, update(4, None, "new", 337))
     assert shipments.read_alerts(store).count() == 2
@@ -115,8 +122,12 @@ def test_an_alert_rises_with_the_clock_and_a_late_message_withdraws_it(store, fe
     assert in_order(shipments.read_alerts(store)) == [("b", at(0), at(336), None)]
 
 
-def test_an_order_is_counted_once_when_a_crash_falls_between_the_two_tables(spark, store, tmp_path, monkeypatch):
-    raw = raw_datasets(spark, order_items=[item("a", 1, "p", "s", "10", "2"), item("b", 1, "p", "s", "5")])
+def test_an_order_is_counted_once_when_a_crash_falls_between_the_two_tables(
+    spark, store, tmp_path, monkeypatch
+):
+    raw = raw_datasets(
+        spark, order_items=[item("a", 1, "p", "s", "10", "2"), item("b", 1, "p", "s", "5")]
+    )
     inbox = Inbox(tmp_path / "orders", raw["orders"])
     job = totals.daily_revenue(inbox.stream, totals.item_totals(star_of(raw).fact_order_items))
     inbox.put(raw_dataset(spark, "orders", [order("a", "x", "2024-01-05"), order("c", "x", None)]))
@@ -137,8 +148,12 @@ def test_items_wait_only_while_their_order_can_still_land(spark, store, tmp_path
     job = orphans.orphan_item_watch(items.stream, orders.stream)
 
     def send(item_times: dict[str, float], order_times: dict[str, float]) -> list[str]:
-        new_items = [item(name, 1, "p", "s", "1", landed_at=at(time)) for name, time in item_times.items()]
-        new_orders = [order(name, "x", None, landed_at=at(time)) for name, time in order_times.items()]
+        new_items = [
+            item(name, 1, "p", "s", "1", landed_at=at(time)) for name, time in item_times.items()
+        ]
+        new_orders = [
+            order(name, "x", None, landed_at=at(time)) for name, time in order_times.items()
+        ]
         items.put(raw_dataset(spark, "order_items", new_items))
         orders.put(raw_dataset(spark, "orders", new_orders))
         drain_twice(job, store)

@@ -29,7 +29,10 @@ def test_a_reload_keeps_every_key_and_overwrites_in_place(spark, store, many_par
         Warehouse(store, run_time).load_all(clean_all(raw))
         keyed = {"order_key": FACT_ORDERS, "item_key": FACT_ORDER_ITEMS}
         keyed |= {each.key: each.table for each in (CUSTOMER, tables.PRODUCT, SELLER)}
-        return {key: dict(store.read(table).select(table.key[0], key).collect()) for key, table in keyed.items()}
+        return {
+            key: dict(store.read(table).select(table.key[0], key).collect())
+            for key, table in keyed.items()
+        }
 
     first, second = load("wxyz", "old", MONDAY), load("abcxyz", "new", TUESDAY)
     for key, given in second.items():
@@ -46,24 +49,41 @@ def test_a_reload_keeps_every_key_and_overwrites_in_place(spark, store, many_par
 
 def test_a_dimension_with_a_repeated_id_is_not_published(spark, store):
     with pytest.raises(IntegrityError, match="seller_id"):
-        Warehouse(store, MONDAY).load_dimension(SELLER, frame(spark, "seller_id string", [("a",), ("a",)]))
+        Warehouse(store, MONDAY).load_dimension(
+            SELLER, frame(spark, "seller_id string", [("a",), ("a",)])
+        )
     assert not store.exists(SELLER.table)
 
 
 @pytest.mark.parametrize(
     ("second_row", "fault"),
-    [((1, "b", 7), "seller_key"), ((2, None, 7), "seller_id"), ((None, "b", 7), "seller_key"), ((2, "b", 8), "link")],
+    [
+        ((1, "b", 7), "seller_key"),
+        ((2, None, 7), "seller_id"),
+        ((None, "b", 7), "seller_key"),
+        ((2, "b", 8), "link"),
+    ],
 )
 def test_validation_names_the_broken_rule(spark, store, second_row, fault):
-    rows = frame(spark, "seller_key long, seller_id string, link long", [(1, "a", None), second_row])
+    rows = frame(
+        spark, "seller_key long, seller_id string, link long", [(1, "a", None), second_row]
+    )
     with pytest.raises(IntegrityError, match=fault):
         validate_keys(store.draft(SELLER.table, rows), "seller_key", {"link": spark.range(8)})
 
 
 def test_a_good_later_item_beats_an_unusable_first(spark, store):
-    items = [item("a", 1, "p", "s", "99999999", "1"), item("a", 1, "p", "s", "19.995"), item("a", None, "p", "s", "1")]
-    Warehouse(store, MONDAY).load_items(clean_all(raw_datasets(spark, order_items=items))["order_items"])
-    assert in_order(store.read(FACT_ORDER_ITEMS).select("price", "product_key", "loaded_at")) == [(20, None, MONDAY)]
+    items = [
+        item("a", 1, "p", "s", "99999999", "1"),
+        item("a", 1, "p", "s", "19.995"),
+        item("a", None, "p", "s", "1"),
+    ]
+    Warehouse(store, MONDAY).load_items(
+        clean_all(raw_datasets(spark, order_items=items))["order_items"]
+    )
+    assert in_order(
+        store.read(FACT_ORDER_ITEMS).select("price", "product_key", "loaded_at")
+    ) == [(20, None, MONDAY)]
     assert in_order(store.read(UNUSABLE_ITEMS).select("row_no", "reason")) == [
         (0, "amount_too_large"),
         (2, "null_order_item_id"),
@@ -86,7 +106,14 @@ def test_exporting_one_month_again_leaves_the_others_untouched(spark, store):
     lines = export.order_lines(star_of(raw))
     export.export_order_lines(store, lines)
     before = set(store.read(tables.ORDER_LINES).inputFiles())
-    export.export_order_lines(store, lines.withColumn("order_status", F.lit("new")), [date(2024, 2, 1)])
+    export.export_order_lines(
+        store, lines.withColumn("order_status", F.lit("new")), [date(2024, 2, 1)]
+    )
     exported = store.read(tables.ORDER_LINES)
-    assert in_order(exported.select("order_id", "order_status")) == [("a", "delivered"), ("b", "new")]
-    assert ["order_month=2024-01-01" in name for name in before & set(exported.inputFiles())] == [True]
+    assert in_order(exported.select("order_id", "order_status")) == [
+        ("a", "delivered"),
+        ("b", "new"),
+    ]
+    assert [
+        "order_month=2024-01-01" in name for name in before & set(exported.inputFiles())
+    ] == [True]
