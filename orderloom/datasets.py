@@ -17,7 +17,10 @@ ID_LENGTH = 50
 
 @dataclass(frozen=True)
 class Field:
-    """A declared column. ``parent`` names the dataset in which its values must exist."""
+    """A declared column.
+
+    Its values must exist in the dataset ``parent``: under the same name, or else as its key.
+    """
 
     name: str
     type: str = "string"

@@ -43,7 +43,8 @@ def matching(text: Column | str, pattern: str) -> Column:
 
 def null_if_marker(cell: Column) -> Column:
     """Null for a CSV cell that is empty or exactly one of ``NULL_MARKERS``."""
-    return F.when(~cell.isin(*NULL_MARKERS), cell)
+    markers = F.split(F.lit(",".join(NULL_MARKERS)), ",")
+    return F.when(~F.array_contains(markers, cell), cell)
 
 
 def first_label(conditions: dict[str, Column], otherwise: str | None = None) -> Column:

@@ -13,6 +13,12 @@ _CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?"
 TIMESTAMP_PATTERN = rf"{_YEAR}-\d\d-\d\d(?:[ T]{_CLOCK})?"
 
 _EPOCH = datetime(1970, 1, 1)
+_EVENT_SHIFT_SECONDS = (datetime(3970, 1, 1) - _EPOCH).days * 24 * 3600
+
+_MONTH_NAMES = (
+    "January February March April May June July August September October November December"
+)
+_DAY_NAMES = "Monday Tuesday Wednesday Thursday Friday Saturday Sunday"
 
 
 def to_timestamp(text: Column | str) -> Column:
@@ -44,6 +50,15 @@ def hour_of(time: str) -> Column:
     return day_of(time).cast("timestamp_ntz") + hours(1) * F.hour(time)
 
 
+def month_name(day: Column) -> Column:
+    """The full English name; ``date_format`` would pass through the session's zone."""
+    return F.split_part(F.lit(_MONTH_NAMES), F.lit(" "), F.month(day))
+
+
+def day_name(day: Column) -> Column:
+    return F.split_part(F.lit(_DAY_NAMES), F.lit(" "), F.weekday(day) + 1)
+
+
 def date_key(day: Column | str) -> Column:
     """A date as the number YYYYMMDD."""
     return F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)
@@ -54,11 +69,16 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("decimal(18,6)")
 
 
-def as_instant(time: str) -> Column:
-    """A zone-less time read as UTC, since watermarks accept only instants."""
-    return F.timestamp_seconds(seconds_between(moment(_EPOCH), F.col(time)))
+def to_event_time(time: str) -> Column:
+    """A zone-less time as the instant that a watermark needs.
+
+    Watermarks start in 1970 and would drop anything older, such as a placeholder date. So event
+    time runs exactly 2000 years ahead: progress reports show 2024-03-01 as 4024-03-01.
+    """
+    return F.timestamp_seconds(seconds_between(moment(_EPOCH), F.col(time)) + _EVENT_SHIFT_SECONDS)
 
 
-def from_instant(instant: Column) -> Column:
-    """The inverse of ``as_instant``."""
-    return moment(_EPOCH) + F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(instant)
+def from_event_time(instant: Column) -> Column:
+    """The inverse of ``to_event_time``."""
+    microseconds = F.unix_micros(instant) - _EVENT_SHIFT_SECONDS * 10**6
+    return moment(_EPOCH) + F.expr("INTERVAL 1 MICROSECOND") * microseconds

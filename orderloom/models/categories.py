@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 
 from orderloom.cleaning.cleaners import UNKNOWN_CATEGORY
 from orderloom.datasets import AMOUNT, PRODUCTS
+from orderloom.operators.joins import lookup
 from orderloom.runtime import checkpoint
 
 MEASURES = PRODUCTS.columns_of_type("int", AMOUNT)
 FOLDS = 5
 MIN_LABELLED = 10
-# Categories are scored in blocks of about this many, so a row of the model stays small.
-_BLOCK_SIZE = 256
 # Up to here all the models take a few megabytes. Beyond it Spark chooses the join by their size.
 _BROADCAST_CATEGORIES = 5000
 # A category starts from one imagined product at the overall mean, with this variance.
@@ -36,67 +35,59 @@ def suggest_categories(products: DataFrame) -> DataFrame:
     )
     labelled = points.where(~F.col("category_name").isin(UNKNOWN_CATEGORY, ""))
     examples, categories = labelled.agg(F.count("*"), F.count_distinct("category_name")).first()
-    models = _fit(labelled.where(F.lit(examples >= MIN_LABELLED)), categories // _BLOCK_SIZE + 1)
+    models = checkpoint(_fit(labelled.where(F.lit(examples >= MIN_LABELLED))))
     if categories <= _BROADCAST_CATEGORIES:
         models = F.broadcast(models)
-
-    def judge(category: Column) -> Column:
-        return F.struct(
-            _likelihood(category).alias("likelihood"), category["category_name"].alias("name")
-        )
-
-    evidence = F.aggregate("judged", F.lit(0.0), lambda so_far, each: so_far + each["likelihood"])
-    best = F.max(F.array_max("judged"))
-    return (
+    # The best category is carried as a number, which keeps this a compiled hash aggregate: a
+    # product's likelihoods are folded into one row as they are computed.
+    verdicts = (
         points.join(models, "fold", "left")
-        .withColumn("judged", F.transform("categories", judge))
+        .withColumn("likelihood", _likelihood())
         .groupBy("product_id", "category_name")
         .agg(
-            best["name"].alias("suggested_category"),
-            (best["likelihood"] / F.sum(evidence)).alias("confidence"),
+            F.max_by("candidate_no", "likelihood").alias("candidate_no"),
+            (F.max("likelihood") / F.sum("likelihood")).alias("confidence"),
         )
     )
+    names = models.select("candidate_no", "suggested_category")
+    return lookup(verdicts, names, "candidate_no", "left").select(
+        "product_id", "category_name", "suggested_category", "confidence"
+    )
 
 
-def _fit(labelled: DataFrame, blocks: int) -> DataFrame:
-    """Per fold and block, each category's size and its mean and variance of every measure."""
+def _fit(labelled: DataFrame) -> DataFrame:
+    """Per fold and category: its size in the other folds, and each measure's mean and variance."""
     other_folds = F.array_remove(F.sequence(F.lit(0), F.lit(FOLDS - 1)), F.col("fold").cast("int"))
+    training = labelled.withColumn("fold", F.explode(other_folds))
+    overall = training.groupBy("fold").agg(*(F.avg(name).alias(f"all_{name}") for name in MEASURES))
     moments = [
         F.expr(f"struct(count({name}) as n, sum({name}) as sum, var_pop({name}) as var) as {name}")
         for name in MEASURES
     ]
-    summaries = (
-        labelled.withColumn("fold", F.explode(other_folds))
-        .groupBy("fold", "category_name")
-        .agg(F.count("*").alias("products"), *moments)
-    )
-    overall = summaries.groupBy("fold").agg(
-        *(
-            F.try_divide(F.sum(f"{name}.sum"), F.sum(f"{name}.n")).alias(f"all_{name}")
-            for name in MEASURES
-        )
-    )
+    summaries = training.groupBy("fold", "category_name").agg(F.count("*").alias("size"), *moments)
 
     def shrunk(name: str) -> Column:
         weight = F.col(f"{name}.n") + 1
-        mean = (F.zeroifnull(f"{name}.sum") + F.col(f"all_{name}")) / weight
+        mean = (F.zeroifnull(f"{name}.sum") + F.zeroifnull(f"all_{name}")) / weight
         variance = (F.zeroifnull(f"{name}.var") * F.col(f"{name}.n") + _PRIOR_VARIANCE) / weight
-        return F.struct(mean.alias("mean"), variance.alias("variance")).alias(name)
+        return F.struct(mean.alias("mean"), variance.alias("variance")).alias(f"usual_{name}")
 
-    category = F.struct("category_name", "products", *map(shrunk, MEASURES))
-    return (
-        summaries.join(overall, "fold")
-        .groupBy("fold", F.pmod(F.xxhash64("category_name"), F.lit(blocks)).alias("block"))
-        .agg(F.collect_list(category).alias("categories"))
+    return summaries.join(overall, "fold").select(
+        "fold",
+        F.monotonically_increasing_id().alias("candidate_no"),
+        F.col("category_name").alias("suggested_category"),
+        "size",
+        *map(shrunk, MEASURES),
     )
 
 
-def _likelihood(category: Column) -> Column:
+def _likelihood() -> Column:
     """A product's weight of evidence for a category. Missing measures say nothing."""
-    log_likelihood = F.log(category["products"])
+    log_likelihood = F.log("size")
     for name in MEASURES:
-        mean, variance = category[name]["mean"], category[name]["variance"]
+        mean, variance = F.col(f"usual_{name}.mean"), F.col(f"usual_{name}.variance")
+        distance = F.col(name) - mean
         # Beyond five standard deviations a measure is more likely a typo than evidence.
-        surprise = F.least(F.pow(F.col(name) - mean, 2) / variance, F.lit(25.0)) + F.log(variance)
+        surprise = F.least(distance * distance / variance, F.lit(25.0)) + F.log(variance)
         log_likelihood -= F.when(F.isnotnull(name), surprise / 2).otherwise(0)
     return F.exp(log_likelihood)

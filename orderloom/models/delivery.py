@@ -54,9 +54,8 @@ def purchase_features(star: Star, orders: DataFrame) -> DataFrame:
         "sellers",
         "routes",
     ]
-    described = orders.join(contents, "order_id", "left").select(
-        "order_id", *_OUTCOME, F.flatten(F.array_compact(F.array(*effects))).alias("effects")
-    )
+    all_effects = F.concat(*(F.coalesce(some, F.array()) for some in effects)).alias("effects")
+    described = orders.join(contents, "order_id", "left").select("order_id", *_OUTCOME, all_effects)
     hashed = HashingTF(inputCol="effects", outputCol="features", numFeatures=EFFECTS, binary=True)
     return hashed.transform(described).drop("effects")
 
@@ -97,4 +96,5 @@ def _effect(kind: str, *values: Column | str) -> Column:
 
 def _steps(kind: str, amount: Column) -> Column:
     """An effect for each whole step that an amount reaches, so its influence need not be linear."""
-    return F.transform(F.sequence(F.lit(0), F.floor(amount)), lambda step: _effect(kind, step))
+    first = _effect(kind)
+    return F.sequence(first, first + F.floor(amount).cast("int"))

@@ -13,25 +13,32 @@ from orderloom.operators.frames import rows_of, union_all
 from orderloom.operators.joins import flag_unmatched
 
 
-def check_constraints(datasets: Mapping[str, DataFrame]) -> DataFrame:
+def check_constraints(
+    datasets: Mapping[str, DataFrame], declared: Mapping[str, Dataset] = DATASETS
+) -> DataFrame:
     """Per dataset and rule, the rows that break it. A row counts once for each rule.
 
     The rules are 'not_null', 'unique', 'length', 'number_size' and 'foreign_key'. As in SQL, a
     null foreign key is valid and keys that hold a null never clash.
     """
     counts = union_all(
-        _count_violations(DATASETS[name], datasets) for name in DATASETS if name in datasets
+        _count_violations(name, datasets, declared) for name in declared if name in datasets
     )
     return counts.withColumn("passed", F.col("violations") == 0)
 
 
-def _count_violations(dataset: Dataset, datasets: Mapping[str, DataFrame]) -> DataFrame:
+def _count_violations(
+    name: str, datasets: Mapping[str, DataFrame], declared: Mapping[str, Dataset]
+) -> DataFrame:
     """All five rules in one scan: rows are flagged, summed per key, and the keys summed."""
-    rows = datasets[dataset.name]
+    dataset, rows = declared[name], datasets[name]
     fields = [field for field in dataset.fields if field.name in rows.columns]
     links = [field for field in fields if field.parent in datasets]
     for link in links:
-        rows = flag_unmatched(rows, datasets[link.parent], link.name, f"_unknown_{link.name}")
+        parents = datasets[link.parent]
+        if link.name not in parents.columns:
+            parents = parents.withColumnRenamed(declared[link.parent].key[0], link.name)
+        rows = flag_unmatched(rows, parents, link.name, f"_unknown_{link.name}")
 
     broken = {
         "not_null": _any(F.isnull(field.name) for field in fields if field.required),

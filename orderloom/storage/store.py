@@ -15,6 +15,7 @@ writer at a time.
 import json
 import uuid
 from collections.abc import Callable, Iterable
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from functools import cached_property
@@ -23,10 +24,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from orderloom.operators.frames import RowCounter, empty_frame
-from orderloom.runtime import new_work_folder
+from orderloom.runtime import new_work_folder, session_settings
 from orderloom.storage.files import FileSystem
 
 _LOAD = "load"
+_MANY_FOLDERS = 100
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -132,7 +134,8 @@ class TableStore:
             return empty_frame(self.spark, schema)
         location = self.location(table)
         reader = self.spark.read.schema(schema).option("basePath", location)
-        return reader.parquet(*(f"{location}/{folder}" for folder in folders)).drop(_LOAD)
+        with self._listing(folders):
+            return reader.parquet(*(f"{location}/{folder}" for folder in folders)).drop(_LOAD)
 
     def draft(self, table: Table, rows: DataFrame) -> "Draft":
         """Write rows beside the table without showing them to readers yet."""
@@ -166,6 +169,14 @@ class TableStore:
         loads = [name for name in self.files.names_in(location) if name.startswith(f"{_LOAD}=")]
         return [f"{location}/{name}" for name in loads if name not in used]
 
+    def _listing(self, folders: list[str]) -> AbstractContextManager:
+        """List very many folders with one task per core; Spark would start one per folder."""
+        if len(folders) < _MANY_FOLDERS:
+            return nullcontext()
+        setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+        cores = self.spark.sparkContext.defaultParallelism
+        return session_settings(self.spark, {setting: str(cores)})
+
 
 @dataclass
 class Draft:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from orderloom.cleaning.cleaners import clean_order_items, clean_orders
 from orderloom.datasets import LANDED_AT, ROW_NO
-from orderloom.functions.times import as_instant, hours, moment
+from orderloom.functions.times import hours, moment, to_event_time
 from orderloom.operators.frames import union_all
 from orderloom.operators.joins import lookup
 from orderloom.runtime import checkpoint, run_together
@@ -75,7 +75,7 @@ def unmatched_items(items: DataFrame, orders: DataFrame, patience_hours: int) ->
     Time is cut into periods of that length. An order in the item's own period always matches; of
     the period before only the latest can, and of the period after only the earliest.
     """
-    period = F.floor(F.unix_seconds(as_instant(LANDED_AT)) / (patience_hours * 3600))
+    period = F.floor(F.unix_seconds(to_event_time(LANDED_AT)) / (patience_hours * 3600))
     landed, shift, patience = F.col(LANDED_AT), F.col("shift"), hours(patience_hours)
     nearby = (
         orders.withColumn("shift", F.explode(F.lit([-1, 0, 1])))

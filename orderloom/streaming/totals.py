@@ -7,7 +7,7 @@ from orderloom.cleaning.cleaners import clean_orders
 from orderloom.datasets import LANDED_AT
 from orderloom.functions.numbers import total, within_percent
 from orderloom.functions.text import tidy
-from orderloom.functions.times import as_instant, from_instant, hour_of, hours
+from orderloom.functions.times import from_event_time, hour_of, hours, to_event_time
 from orderloom.operators.joins import with_keys_of
 from orderloom.quality.checks import NULL_THRESHOLD_PCT
 from orderloom.reports.standard import REVENUE
@@ -75,7 +75,7 @@ def status_counts(updates: DataFrame, disorder: str = "7 days") -> StreamJob:
     is_late = F.col("sent_at") > F.col("changed_at") + hours(LATE_AFTER_HOURS)
     messages = updates.select(
         "update_id",
-        as_instant("sent_at").alias("sent"),
+        to_event_time("sent_at").alias("sent"),
         hour_of("changed_at").alias("window_start"),
         F.coalesce(tidy("order_status"), F.lit("NONE")).alias("status_label"),
         is_late.alias("is_late"),
@@ -100,7 +100,7 @@ def null_id_monitor(
 ) -> StreamJob:
     """Count null ids over 24 hours, every 6 hours, with an ``alert`` above ``threshold_pct``."""
     windows = (
-        raw_orders.withColumn("landed", as_instant(LANDED_AT))
+        raw_orders.withColumn("landed", to_event_time(LANDED_AT))
         .withWatermark("landed", disorder)
         .groupBy(F.window("landed", "24 hours", "6 hours"))
         .agg(
@@ -111,7 +111,7 @@ def null_id_monitor(
     )
     worst = F.greatest("null_order_ids", "null_customer_ids")
     judged = windows.select(
-        from_instant(F.col("window.start")).alias("window_start"),
+        from_event_time(F.col("window.start")).alias("window_start"),
         *windows.columns[1:],
         (~within_percent(worst, F.col("total_rows"), threshold_pct)).alias("alert"),
     )

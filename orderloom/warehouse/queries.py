@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.cleaning.cleaners import (
+    clean_all,
     clean_customers,
     clean_order_items,
     clean_orders,
@@ -18,11 +19,12 @@ from orderloom.cleaning.cleaners import (
 from orderloom.datasets import ROW_NO
 from orderloom.defaults import RUN_TIME
 from orderloom.operators.merge import label_changes
+from orderloom.quality.constraints import check_constraints
 from orderloom.runtime import run_together
 from orderloom.sources.extracts import Extracts, read_table
 from orderloom.storage.store import TableStore
 from orderloom.warehouse import export, history, rows, tables
-from orderloom.warehouse.loading import Warehouse
+from orderloom.warehouse.loading import WAREHOUSE_DATASETS, Warehouse
 from orderloom.warehouse.star import star_of_extracts
 from orderloom.warehouse.tables import CUSTOMER, PRODUCT, SELLER, Dimension
 
@@ -113,6 +115,16 @@ def build_fact_order_items(
     )
 
 
+def check_warehouse_constraints(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Load the star schema, and count the rows that a relational copy of it would refuse."""
+    store, raw = TableStore.at(spark, target), Extracts(spark, data_dir)
+    Warehouse(store, RUN_TIME).load_all(clean_all({name: raw[name] for name in WAREHOUSE_DATASETS}))
+    stored = {table.name: store.read(table) for table in tables.STAR_TABLES}
+    return check_constraints(stored, tables.STAR_CONSTRAINTS)
+
+
 def dim_products_reload(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load the catalogue, reload it from ``raw_products_next`` and tell what changed."""
     store = TableStore.at(spark, target)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orderloom.cleaning.cleaners import clean_sellers
 from orderloom.datasets import AMOUNT, ORDER_ITEMS, ORDERS, ROW_NO
 from orderloom.functions.text import first_label
-from orderloom.functions.times import date_key, day_of, month_of, to_timestamp
+from orderloom.functions.times import date_key, day_name, day_of, month_name, month_of, to_timestamp
 from orderloom.operators.dedup import keep_first
 from orderloom.operators.frames import with_absent_as_null
 
@@ -60,11 +60,11 @@ def calendar_rows(days: DataFrame, holidays: DataFrame | None = None) -> DataFra
         F.year(day).alias("year"),
         F.quarter(day).alias("quarter"),
         F.month(day).alias("month"),
-        F.date_format(day, "MMMM").alias("month_name"),
+        month_name(day).alias("month_name"),
         F.weekofyear(day).alias("week"),
         F.dayofmonth(day).alias("day_of_month"),
         F.weekday(day).alias("day_of_week"),
-        F.date_format(day, "EEEE").alias("day_name"),
+        day_name(day).alias("day_name"),
         (F.weekday(day) >= 5).alias("is_weekend"),
         is_holiday.alias("is_holiday"),
     )

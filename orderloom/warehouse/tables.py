@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 
+from orderloom.datasets import ID_LENGTH, Dataset, Field
 from orderloom.storage.store import Table
 
 
@@ -47,3 +48,53 @@ STAR_TABLES = (CUSTOMER.table, PRODUCT.table, SELLER.table, DIM_DATE, FACT_ORDER
 
 CUSTOMER_HISTORY = Table("warehouse", "dim_customers_history", ("customer_id", "version_no"))
 ORDER_LINES = Table("export", "order_lines", FACT_ORDER_ITEMS.key, partition_by="order_month")
+
+
+def _key(name: str) -> Field:
+    return Field(name, "bigint", required=True)
+
+
+def _id(name: str) -> Field:
+    return Field(name, max_length=ID_LENGTH, required=True)
+
+
+def _link(name: str, parent: Table) -> Field:
+    return Field(name, "bigint", parent=parent.name)
+
+
+_ADDRESS = (
+    Field("zip_code_prefix", max_length=10),
+    Field("city", max_length=100),
+    Field("state", max_length=5),
+)
+_CONSTRAINED_FIELDS = {
+    CUSTOMER.table: (
+        _key(CUSTOMER.key),
+        _id(CUSTOMER.id),
+        Field("customer_unique_id", max_length=ID_LENGTH),
+        *_ADDRESS,
+    ),
+    PRODUCT.table: (_key(PRODUCT.key), _id(PRODUCT.id), Field("category_name", max_length=100)),
+    SELLER.table: (_key(SELLER.key), _id(SELLER.id), *_ADDRESS),
+    DIM_DATE: (Field("date_key", "int", required=True), Field("full_date", "date", required=True)),
+    FACT_ORDERS: (
+        _key("order_key"),
+        _id("order_id"),
+        Field("order_status", max_length=20),
+        _link(CUSTOMER.key, CUSTOMER.table),
+        _link("order_date_key", DIM_DATE),
+        _link("delivery_date_key", DIM_DATE),
+    ),
+    FACT_ORDER_ITEMS: (
+        _key("item_key"),
+        _id("order_id"),
+        Field("order_item_id", "int", required=True),
+        _link(PRODUCT.key, PRODUCT.table),
+        _link(SELLER.key, SELLER.table),
+    ),
+}
+# What a relational copy of the warehouse would enforce. Loading here keeps over-long text whole.
+STAR_CONSTRAINTS = {
+    table.name: Dataset(table.name, table.key, fields)
+    for table, fields in _CONSTRAINED_FIELDS.items()
+}

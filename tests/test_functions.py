@@ -111,7 +111,9 @@ def test_time_arithmetic_ignores_clock_changes(check):
     skipped = datetime(2024, 3, 10, 2, 30, 0, 7)
     check(times.hour_of, {skipped: datetime(2024, 3, 10, 2)}, "timestamp_ntz")
     check(
-        lambda name: times.from_instant(times.as_instant(name)), {skipped: skipped}, "timestamp_ntz"
+        lambda name: times.from_event_time(
+            times.to_event_time(name)
+        ), {skipped: skipped}, "timestamp_ntz"
     )
     check(
         lambda name: times.seconds_between(times.moment(datetime(2024, 3, 10)), F.col(name)),

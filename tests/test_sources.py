@@ -174,6 +174,13 @@ def test_a_missing_empty_or_keyless_extract_raises(spark, tmp_path):
             csv_files.read_csv_dataset(spark, str(tmp_path), "sellers")
 
 
+def test_a_bundle_leaves_out_what_cannot_be_opened(spark, tmp_path):
+    (tmp_path / "sellers.csv").write_text("seller_id,row_no\na,5\nb,junk\n")
+    datasets = csv_files.read_csv_datasets(spark, str(tmp_path))
+    assert list(datasets) == ["sellers"]
+    assert [row[1] for row in in_order(datasets["sellers"])] == ["a", "b"]
+
+
 def test_types_can_be_inferred_for_a_whole_extract(spark):
     rows = frame(
         spark,
