@@ -14,6 +14,7 @@ writer at a time.
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterable
 from contextlib import AbstractContextManager, nullcontext
 from dataclasses import asdict, dataclass, field
@@ -100,11 +101,21 @@ class TableStore:
 
     def version(self, table: Table) -> Version:
         """The table's current version; number 0 if it does not exist."""
-        folder = f"{self.location(table)}/_versions"
-        names = [name for name in self.files.names_in(folder) if name.endswith(".json")]
-        if not names:
+
+        def unpublished(number: int) -> bool:
+            return not self.files.exists(self.version_file(table, number))
+
+        # Numbers have no gaps, so a few probes find the last, however long a stream has run.
+        bound = 1
+        while not unpublished(bound):
+            bound *= 2
+        latest = bisect_left(range(bound), True, lo=bound // 2 + 1, key=unpublished) - 1
+        if not latest:
             return Version()
-        return Version(**json.loads(self.files.read_text(f"{folder}/{names[-1]}")))
+        return Version(**json.loads(self.files.read_text(self.version_file(table, latest))))
+
+    def version_file(self, table: Table, number: int) -> str:
+        return f"{self.location(table)}/_versions/{number:010d}.json"
 
     def exists(self, table: Table) -> bool:
         return self.version(table).number > 0
@@ -157,6 +168,14 @@ class TableStore:
         """Add ``rows`` to the table and give their number."""
         return self.draft(table, table.arrange(rows)).append(**notes)
 
+    def compact(self, table: Table) -> int:
+        """Rewrite a table that many small appends have scattered, while its writer is stopped.
+
+        The new version keeps the last run's id, so that run still counts as done if it comes again.
+        """
+        rows = self.read(table) if table.partition_by else self.read(table).hint("rebalance")
+        return self.for_run(self.version(table).run_id).replace(table, rows)
+
     def partitions(self, table: Table) -> list[date]:
         """The dates that a partitioned table has rows for, in order."""
         values = {folder.rsplit("=", 1)[1] for folder in self.version(table).folders}
@@ -220,7 +239,7 @@ class Draft:
             folders=kept + self.folders,
             notes=self.base.notes | notes,
         )
-        path = f"{self.store.location(self.table)}/_versions/{version.number:010d}.json"
+        path = self.store.version_file(self.table, version.number)
         self.store.files.create_text(path, json.dumps(asdict(version)))
         return self.row_count
 

@@ -77,6 +77,14 @@ def test_a_run_writes_a_table_once(spark, store):
     assert in_order(store.read(THINGS)) == [(1, "monday"), (1, "tuesday")]
 
 
+def test_compacting_merges_files_and_remembers_the_last_run(spark, store):
+    for run_id in "abc":
+        store.for_run(run_id).append(THINGS, things(spark, (1, run_id)))
+    assert store.compact(THINGS) == 3
+    assert len(store.read(THINGS).inputFiles()) == 1
+    assert store.for_run("c").finished(THINGS)
+
+
 def test_staging_ignores_other_names_and_survives_a_failed_table(spark, store):
     store.files.create_text(store.location(loading.staging_table("orders")), "a file in the way")
     rows = things(spark, (1, "a"))
