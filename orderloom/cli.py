@@ -21,7 +21,6 @@ from orderloom.sources.landed import read_landing_folder
 from orderloom.storage.database import BATCH_SIZE
 from orderloom.storage.store import TableStore
 from orderloom.streaming import ingest, orphans, shipments, totals
-from orderloom.streaming.job import StreamJob
 from orderloom.warehouse.star import StoredStar
 
 QUERY_PACKAGES = (
@@ -206,11 +205,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> bool:
         ]
     if args.job == "daily_revenue":
         inputs.append(materialize(totals.item_totals(StoredStar(store).fact_order_items)))
-    job: StreamJob = STREAM_JOBS[args.job](*inputs)
-    if args.every:
-        job.start(store, args.every).awaitTermination()
-    else:
-        job.drain(store)
+    STREAM_JOBS[args.job](*inputs).run(store, args.every)
     return True
 
 

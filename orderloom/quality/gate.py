@@ -49,7 +49,7 @@ def gate_orders(
         # Ranges give a small day one file and spread a large day over many tasks.
         width = shuffle_width(store.spark)
         arranged = rows.drop("passed").repartitionByRange(width, "landed_date", ROW_NO)
-        store.draft(table, arranged).replace_partitions(emptied=dates)
+        store.draft(table, arranged).replace_partitions(dates)
         return store.read(table).groupBy("landed_date").agg(F.count("*").alias(count))
 
     published, held = run_together(

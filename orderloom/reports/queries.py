@@ -31,7 +31,7 @@ from orderloom.warehouse.tables import FACT_ORDER_ITEMS
 
 BUNDLED_REPORTS = f"file:{Path(__file__).resolve().parent / 'custom'}"
 
-# A schedule that still names a report which does not exist, as schedules come to do.
+# The reports to refresh. One name is unknown, so the result also shows how a failure is recorded.
 SCHEDULE = (
     "daily_revenue",
     "category_performance",

@@ -122,10 +122,10 @@ def upsert(
 
 
 def upsert_partitions(store: TableStore, table: Table, changes: DataFrame) -> None:
-    """Insert or overwrite whole rows, one per key, rewriting only the partitions they touch.
+    """Insert or overwrite whole rows, one per key. A row may move to another partition.
 
-    A change may move a row out of its partition. Changes that carry the ``ORIGIN`` of the rows they
-    replace, from ``with_origin``, spare the search of the table for that.
+    New rows are appended, and only the partitions that lose a row are rewritten. Changes that carry
+    the ``ORIGIN`` of the rows they replace, from ``with_origin``, spare the search for those.
     """
     stored, key = store.find(table), list(table.key)
     if stored is None:
@@ -135,14 +135,12 @@ def upsert_partitions(store: TableStore, table: Table, changes: DataFrame) -> No
         changes = changes.join(with_origin(table, stored).select(*key, ORIGIN), key, "left")
     changes = checkpoint(changes)
     # Partitions are dates, so there are few of them at any data size.
-    places = changes.select(
-        F.inline(F.array_compact(F.array(F.struct(table.partition_by), ORIGIN)))
-    )
-    touched = [row[0] for row in places.distinct().collect()]
-    if touched:
-        kept = stored.where(in_partitions(table, touched)).join(changes, key, "left_anti")
+    origins = [row[0] for row in changes.select(ORIGIN).distinct().collect()]
+    if origins:
+        rewritten = [origin[0] for origin in origins if origin is not None]
+        kept = stored.where(in_partitions(table, rewritten)).join(changes, key, "left_anti")
         rows = table.arrange(kept.unionByName(changes.drop(ORIGIN)))
-        store.draft(table, rows).replace_partitions(emptied=touched)
+        store.draft(table, rows).replace_partitions(rewritten)
 
 
 def with_origin(table: Table, stored: DataFrame) -> DataFrame:

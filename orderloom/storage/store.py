@@ -220,10 +220,9 @@ class Draft:
         """Publish in addition to the stored rows."""
         return self._publish(self.base.folders, notes)
 
-    def replace_partitions(self, emptied: Iterable[date | None] = (), **notes) -> int:
-        """Publish in place of the partitions that the draft holds, and of those in ``emptied``."""
-        replaced = {folder.split("/")[-1] for folder in self.folders}
-        replaced |= {f"{self.table.partition_by}={day or _NULL_PARTITION}" for day in emptied}
+    def replace_partitions(self, partitions: Iterable[date | None], **notes) -> int:
+        """Publish in place of the stored rows of some partitions, and in addition to the rest."""
+        replaced = {f"{self.table.partition_by}={day or _NULL_PARTITION}" for day in partitions}
         kept = [folder for folder in self.base.folders if folder.split("/")[-1] not in replaced]
         return self._publish(kept, notes)
 

@@ -13,6 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 from orderloom.runtime import session_settings, shuffle_width
 from orderloom.storage.store import Table, TableStore
 
+_WATCH_SECONDS = 10
+
 
 class LateRowsError(RuntimeError):
     """Rows arrived further out of order than a job's watermark allows, and were not counted."""
@@ -52,17 +54,17 @@ class StreamJob:
         with session_settings(store.spark, settings):
             return writer.start()
 
-    def drain(self, store: TableStore) -> None:
-        """Process everything that has arrived, then stop. Raises rather than lose a late row."""
-        query = self.start(store)
-        query.awaitTermination()
-        dropped = sum(
-            operator.numRowsDroppedByWatermark
-            for progress in query.recentProgress
-            for operator in progress.stateOperators
-        )
-        if dropped:
-            raise LateRowsError(f"{self.name} met rows behind its watermark; allow more disorder")
+    def run(self, store: TableStore, every: str | None = None) -> None:
+        """``start`` the job and wait for its end. Raises rather than lose a late row unnoticed."""
+        query, ended = self.start(store, every), False
+        try:
+            while not ended:
+                ended = query.awaitTermination(_WATCH_SECONDS)
+                states = [state for batch in query.recentProgress for state in batch.stateOperators]
+                if any(state.numRowsDroppedByWatermark for state in states):
+                    raise LateRowsError(f"{self.name} met rows behind its watermark")
+        finally:
+            query.stop()
 
 
 def append_once(store: TableStore, table: Table, rows: DataFrame) -> int:

@@ -36,7 +36,7 @@ def replay(
     for number in range(slices):
         for feed in feeds:
             feed.deliver(number)
-        job.drain(store)
+        job.run(store)
 
 
 class _Feed:

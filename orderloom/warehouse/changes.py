@@ -1,7 +1,7 @@
 """Merging new rows and changes into a loaded warehouse.
 
-Facts are rewritten only in the months that a change touches. Every merge can be repeated, so a run
-that stops between two of them is simply started again.
+New rows are appended, and facts are rewritten only in the months in which a stored row changes.
+Every merge can be repeated, so a run that stops between two of them is simply started again.
 """
 
 from pyspark.sql import DataFrame
@@ -39,10 +39,13 @@ def order_changes(updates: DataFrame) -> DataFrame:
 def merge_customers(warehouse: Warehouse, customers: DataFrame) -> None:
     """Add newly landed accounts. A stored one is overwritten only by a lower ``row_no``."""
     stored = warehouse.store.read(CUSTOMER.table)
-    landed = rows.customer_rows(customers)
-    warehouse.load_dimension(
-        CUSTOMER, superseding(stored, landed, [CUSTOMER.id], ROW_NO, lowest_wins=True)
+    held, landed = with_keys_of(stored, customers, [CUSTOMER.id]), rows.customer_rows(customers)
+    winners = checkpoint(
+        superseding(held, landed, [CUSTOMER.id], ROW_NO, lowest_wins=True, carry=[CUSTOMER.key])
     )
+    all_new = winners.where(F.isnotnull(CUSTOMER.key)).isEmpty()
+    load = warehouse.extend_dimension if all_new else warehouse.load_dimension
+    load(CUSTOMER, winners.drop(CUSTOMER.key))
 
 
 def extend_calendar(warehouse: Warehouse, orders: DataFrame, holidays: DataFrame | None) -> None:

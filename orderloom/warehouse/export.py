@@ -45,4 +45,4 @@ def export_order_lines(
     if months is None:
         return store.replace(ORDER_LINES, lines)
     chosen = ORDER_LINES.arrange(lines.where(in_partitions(ORDER_LINES, months)))
-    return store.draft(ORDER_LINES, chosen).replace_partitions(emptied=months)
+    return store.draft(ORDER_LINES, chosen).replace_partitions(months)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.times import moment
+from orderloom.operators.frames import present
 from orderloom.operators.merge import merge_rows
 from orderloom.runtime import run_together
 from orderloom.storage.loading import quarantine_table
@@ -33,7 +34,7 @@ UNUSABLE_ITEMS = quarantine_table(FACT_ORDER_ITEMS.name)
 class Warehouse:
     """Loads the star schema in ``store``, stamping new rows with ``run_time``.
 
-    Each load gives the number of rows in its table.
+    Each load gives the number of rows that it wrote.
     """
 
     store: TableStore
@@ -73,18 +74,17 @@ class Warehouse:
     def load_dimension(self, dimension: Dimension, members: DataFrame) -> int:
         """Overwrite known members in place and add new ones. Keys last and nothing is deleted."""
         stored = self.store.find(dimension.table)
-        valid_from = moment(self.run_time)
         if stored is not None:
             members = merge_rows(stored, members, [dimension.id])
-            valid_from = F.coalesce("valid_from", valid_from)
-        if dimension.dated:
-            members = members.withColumns(
-                {"valid_from": valid_from, "valid_to": moment(None), "is_current": F.lit(True)}
-            )
-        draft = self.store.draft(dimension.table, fill_keys(members, dimension.key, stored))
+        draft = self.store.draft(dimension.table, self._completed(dimension, members, stored))
         validate_keys(draft, dimension.key, parents={})
         return draft.replace()
 
+    def extend_dimension(self, dimension: Dimension, members: DataFrame) -> int:
+        """Append members that are known to be new, which spares rewriting the stored ones."""
+        stored = self.store.read(dimension.table)
+        return self.store.append(dimension.table, self._completed(dimension, members, stored))
+
     def load_calendar(self, days: DataFrame, holidays: DataFrame | None = None) -> int:
         """Replace the calendar with one that spans ``days``. Without a list, holidays stay."""
         if holidays is None and self.store.exists(DIM_DATE):
@@ -121,6 +121,17 @@ class Warehouse:
             facts = attach_key(facts, dimension, self.store.find(dimension.table))
         return facts.withColumn("loaded_at", moment(self.run_time))
 
+    def _completed(
+        self, dimension: Dimension, members: DataFrame, stored: DataFrame | None
+    ) -> DataFrame:
+        """Give members that lack them a key and, in a dated dimension, their validity."""
+        if dimension.dated:
+            since = F.coalesce(*present(members, ["valid_from"]), moment(self.run_time))
+            members = members.withColumns(
+                {"valid_from": since, "valid_to": moment(None), "is_current": F.lit(True)}
+            )
+        return fill_keys(members, dimension.key, stored)
+
     def _draft_fact(
         self, table: Table, key: str, facts: DataFrame, parents: dict[str, tuple[Table, str]]
     ) -> Draft:

@@ -47,7 +47,7 @@ class Inbox:
         rows.write.parquet(self._folder, mode="append")
 
 
-def drain_twice(job: StreamJob, store: TableStore) -> None:
+def run_twice(job: StreamJob, store: TableStore) -> None:
     """Fail after the batch is applied but before Spark records it, then restart."""
 
     def apply_and_crash(batch_store: TableStore, batch: DataFrame) -> None:
@@ -55,8 +55,8 @@ def drain_twice(job: StreamJob, store: TableStore) -> None:
         raise InterruptedError("made-up crash")
 
     with pytest.raises(StreamingQueryException, match="made-up crash"):
-        StreamJob(job.name, job.stream, apply_and_crash, job.output_mode).drain(store)
-    job.drain(store)
+        StreamJob(job.name, job.stream, apply_and_crash, job.output_mode).run(store)
+    job.run(store)
 
 
 @pytest.fixture
@@ -64,9 +64,9 @@ def feed(spark, store, tmp_path):
     """A function that sends a batch of order updates through the job that ``make_job`` builds."""
     inbox = Inbox(tmp_path / "updates", frame(spark, UPDATES, []))
 
-    def send(make_job, *messages: tuple, drain=drain_twice) -> None:
+    def send(make_job, *messages: tuple, run=run_twice) -> None:
         inbox.put(frame(spark, UPDATES, list(messages)))
-        drain(make_job(inbox.stream), store)
+        run(make_job(inbox.stream), store)
 
     return send
 
@@ -101,10 +101,19 @@ def test_copies_in_different_batches_count_once(store, feed):
     assert in_order(store.read(totals.STATUS_COUNTS)) == [(START, "new", 1, 1)]
 
 
-def test_rows_behind_the_watermark_are_never_lost_silently(feed):
-    feed(totals.status_counts, update(1, "a", "new", 1000), drain=StreamJob.drain)
+def test_rows_out_of_order_are_either_counted_or_raise(store, feed):
+    feed(totals.status_counts, update(1, "a", "new", 1000), run=StreamJob.run)
+    # A watermark starts to refuse rows one batch after it has moved.
+    feed(totals.status_counts, update(2, "a", "new", 1), run=StreamJob.run)
+    assert store.read(totals.STATUS_COUNTS).count() == 2
     with pytest.raises(LateRowsError):
-        feed(totals.status_counts, update(2, "a", "new", 1), drain=StreamJob.drain)
+        feed(totals.status_counts, update(3, "a", "new", 2), run=StreamJob.run)
+
+
+def test_times_before_1970_are_counted(store, feed):
+    long_ago = -100 * 365 * 24
+    feed(totals.status_counts, update(1, "a", "new", long_ago), run=StreamJob.run)
+    assert in_order(store.read(totals.STATUS_COUNTS)) == [(at(long_ago), "new", 1, 0)]
 
 
 def test_an_alert_rises_with_the_clock_and_a_late_message_withdraws_it(store, feed):
@@ -131,14 +140,14 @@ def test_an_order_is_counted_once_when_a_crash_falls_between_the_two_tables(
     inbox = Inbox(tmp_path / "orders", raw["orders"])
     job = totals.daily_revenue(inbox.stream, totals.item_totals(star_of(raw).fact_order_items))
     inbox.put(raw_dataset(spark, "orders", [order("a", "x", "2024-01-05"), order("c", "x", None)]))
-    drain_twice(job, store)
+    run_twice(job, store)
 
     later = [order(name, "x", "2024-01-05", "canceled", row_no=9) for name in "abc"]
     inbox.put(raw_dataset(spark, "orders", later))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.delattr(Draft, "append")
-        job.drain(store)
-    job.drain(store)
+        job.run(store)
+    job.run(store)
     assert in_order(totals.read_daily_revenue(store)) == [(date(2024, 1, 5), 2, 1, 1, 17, 2, 15)]
 
 
@@ -156,7 +165,7 @@ def test_items_wait_only_while_their_order_can_still_land(spark, store, tmp_path
         ]
         items.put(raw_dataset(spark, "order_items", new_items))
         orders.put(raw_dataset(spark, "orders", new_orders))
-        drain_twice(job, store)
+        run_twice(job, store)
         return sorted(row.order_id for row in store.read(orphans.ORPHAN_ITEMS).collect())
 
     assert send({"on_time": 0, "too_late": 0}, {"early": 1, "too_early": 0.5}) == []
