@@ -1,6 +1,6 @@
 """Full loads of the star schema. Every table is written, then checked, and only then published."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -32,7 +32,7 @@ UNUSABLE_ITEMS = quarantine_table(FACT_ORDER_ITEMS.name)
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Loads the star schema in ``store``, stamping new rows with ``run_time``.
+    """Loads the star schema in ``store`` from staged datasets, stamping rows with ``run_time``.
 
     Each load gives the number of rows that it wrote.
     """
@@ -45,32 +45,37 @@ class Warehouse:
     ) -> dict[str, int]:
         """Load all six tables, each after those that it points to. A restarted run resumes."""
         orders = rows.order_rows(staged["orders"])
-        loads = {
-            CUSTOMER.table: lambda: self.load_dimension(
-                CUSTOMER, rows.customer_rows(staged["customers"])
-            ),
-            PRODUCT.table: lambda: self.load_dimension(
-                PRODUCT, rows.product_rows(staged["products"])
-            ),
-            SELLER.table: lambda: self.load_dimension(SELLER, rows.seller_rows(staged["sellers"])),
-            DIM_DATE: lambda: self.load_calendar(rows.order_days(orders), holidays),
-            FACT_ORDER_ITEMS: lambda: self.load_items(staged["order_items"]),
-            FACT_ORDERS: lambda: self.load_orders(orders, self.store.read(FACT_ORDER_ITEMS)),
-        }
-        sizes = {}
+        spark, sizes = self.store.spark, {}
 
-        def load(*tables: Table) -> None:
-            jobs = [lambda table=table: self.store.once(table, loads[table]) for table in tables]
-            sizes.update(zip(tables, run_together(self.store.spark, *jobs)))
+        def load(table: Table, write: Callable[..., int], *inputs: DataFrame | None) -> None:
+            sizes[table] = self.store.once(table, lambda: write(*inputs))
 
         def load_item_side() -> None:
-            load(PRODUCT.table, SELLER.table)
-            load(FACT_ORDER_ITEMS)
+            run_together(
+                spark,
+                lambda: load(PRODUCT.table, self.load_products, staged["products"]),
+                lambda: load(SELLER.table, self.load_sellers, staged["sellers"]),
+            )
+            load(FACT_ORDER_ITEMS, self.load_items, staged["order_items"])
 
-        run_together(self.store.spark, load_item_side, lambda: load(CUSTOMER.table, DIM_DATE))
-        load(FACT_ORDERS)
+        run_together(
+            spark,
+            load_item_side,
+            lambda: load(CUSTOMER.table, self.load_customers, staged["customers"]),
+            lambda: load(DIM_DATE, self.load_calendar, rows.order_days(orders), holidays),
+        )
+        load(FACT_ORDERS, self.load_orders, orders, self.store.read(FACT_ORDER_ITEMS))
         return {table.name: sizes[table] for table in STAR_TABLES}
 
+    def load_customers(self, customers: DataFrame) -> int:
+        return self.load_dimension(CUSTOMER, rows.customer_rows(customers))
+
+    def load_products(self, products: DataFrame) -> int:
+        return self.load_dimension(PRODUCT, rows.product_rows(products))
+
+    def load_sellers(self, sellers: DataFrame) -> int:
+        return self.load_dimension(SELLER, rows.seller_rows(sellers))
+
     def load_dimension(self, dimension: Dimension, members: DataFrame) -> int:
         """Overwrite known members in place and add new ones. Keys last and nothing is deleted."""
         stored = self.store.find(dimension.table)

@@ -35,7 +35,7 @@ def build_dim_customers(
     """The customer dimension: one row per account, with a lasting integer key."""
     store = TableStore.at(spark, target)
     customers = clean_customers(Extracts(spark, data_dir)["customers"])
-    Warehouse(store, run_time).load_dimension(CUSTOMER, rows.customer_rows(customers))
+    Warehouse(store, run_time).load_customers(customers)
     return store.read(CUSTOMER.table).drop(ROW_NO)
 
 
@@ -45,15 +45,14 @@ def build_dim_products(
     """The product dimension: category, weight and volume, with a lasting integer key."""
     store = TableStore.at(spark, target)
     products = clean_products(Extracts(spark, data_dir)["products"])
-    Warehouse(store, run_time).load_dimension(PRODUCT, rows.product_rows(products))
+    Warehouse(store, run_time).load_products(products)
     return store.read(PRODUCT.table)
 
 
 def build_dim_sellers(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The seller dimension: tidy addresses, with a lasting integer key."""
     store = TableStore.at(spark, target)
-    sellers = rows.seller_rows(Extracts(spark, data_dir)["sellers"])
-    Warehouse(store, RUN_TIME).load_dimension(SELLER, sellers)
+    Warehouse(store, RUN_TIME).load_sellers(Extracts(spark, data_dir)["sellers"])
     return store.read(SELLER.table)
 
 
