@@ -2,8 +2,7 @@
 
 Spark's CSV reader applies one header to all files, so it cannot read these. Here each file is a
 row (``file_id``, ``dataset``, ``content``) and is taken apart by built-in string functions, without
-Python. Parsing costs far more than moving the text, and stored sizes say little about it, so the
-files are first dealt out evenly. A fault in one file only ever affects that file's rows.
+Python. A fault in one file only ever affects that file's rows.
 """
 
 from dataclasses import dataclass
@@ -22,6 +21,8 @@ from orderloom.storage.store import Table, TableStore
 
 READ = "read"
 QUARANTINE = quarantine_table("landed_records")
+_FILE_COLUMNS = ("file_id", "dataset", "status", "header")
+_CHUNK_RECORDS = 1000
 
 # A quote opens a quoted field only as the field's first character. All repeats are possessive,
 # so matching takes linear time and no stack, however long a file or field is.
@@ -55,40 +56,13 @@ def parse_files(files: DataFrame) -> DataFrame:
     Only files that are read have records. A record is ``malformed`` if it has more ``fields`` than
     the ``header``. ``text`` keeps what was written, for malformed records and unusable files.
     """
-    declared = F.col("dataset").isin(*DATASETS)
-    lines = F.when(declared, F.regexp_extract_all("content", F.lit(_RECORD), 1))
-    complete = (F.try_element_at("lines", F.lit(-1)) == "") & (F.get("lines", 0) != "")
-    status = (
-        F.when(~declared, "ignored")
-        .when(~F.coalesce(complete, F.lit(False)), "unreadable")
-        .when(~F.array_contains("header", _declared_columns()[0]), "no_key")
-        .otherwise(READ)
-    )
-    is_read = F.col("status") == READ
-    records = F.when(is_read, F.array_remove("lines", "")).otherwise(
-        F.array(F.when(declared, F.col("content")))
-    )
     is_record = F.col("record_no") > 0
+    keeps_text = F.col("malformed") | (F.col("status") != READ)
     return (
-        files.repartition(shuffle_width(files.sparkSession), "file_id")
-        .withColumn("lines", lines)
-        .withColumn("header", F.transform(_split_fields(F.get("lines", 0)), tidy))
-        .withColumn("status", status)
-        .select(
-            "file_id",
-            "dataset",
-            "status",
-            "header",
-            F.posexplode(records).alias("record_no", "text"),
-        )
+        _deal_out_records(_split_into_records(files))
         .withColumn("fields", F.when(is_record, _split_fields(F.col("text"))))
         .withColumn("malformed", is_record & (F.size("fields") > F.size("header")))
-        .withColumns(
-            {
-                "record_no": F.col("record_no").cast("bigint"),
-                "text": F.when(F.col("malformed") | ~is_read, F.col("text")),
-            }
-        )
+        .withColumn("text", F.when(keeps_text, F.col("text")))
     )
 
 
@@ -167,6 +141,40 @@ class LandedExtract:
         run_together(store.spark, *writes, lambda: self.quarantine(store))
 
 
+def _split_into_records(files: DataFrame) -> DataFrame:
+    """Judge each file, and give its ``records``, header first; an unusable file stays whole."""
+    declared = F.col("dataset").isin(*DATASETS)
+    lines = F.when(declared, F.regexp_extract_all("content", F.lit(_RECORD), 1))
+    complete = (F.try_element_at("lines", F.lit(-1)) == "") & (F.get("lines", 0) != "")
+    status = (
+        F.when(~declared, "ignored")
+        .when(~F.coalesce(complete, F.lit(False)), "unreadable")
+        .when(~F.array_contains("header", _declared_columns()[0]), "no_key")
+        .otherwise(READ)
+    )
+    whole = F.array(F.when(declared, F.col("content")))
+    records = F.when(F.col("status") == READ, F.array_remove("lines", "")).otherwise(whole)
+    return (
+        files.withColumn("lines", lines)
+        .withColumn("header", F.transform(_split_fields(F.get("lines", 0)), tidy))
+        .withColumn("status", status)
+        .select(*_FILE_COLUMNS, records.alias("records"))
+    )
+
+
+def _deal_out_records(files: DataFrame) -> DataFrame:
+    """One row per record. Records travel in chunks, so a large file is shared among tasks."""
+    starts = F.sequence(F.lit(0), F.size("records") - 1, F.lit(_CHUNK_RECORDS))
+    chunks = F.transform(starts, lambda start: F.slice("records", start + 1, _CHUNK_RECORDS))
+    record_no = F.col("chunk_no").cast("bigint") * _CHUNK_RECORDS + F.col("place")
+    return (
+        files.select(*_FILE_COLUMNS, F.posexplode(chunks).alias("chunk_no", "chunk"))
+        .repartition(shuffle_width(files.sparkSession), "file_id", "chunk_no")
+        .select(*_FILE_COLUMNS, "chunk_no", F.posexplode("chunk").alias("place", "text"))
+        .select(*_FILE_COLUMNS, record_no.alias("record_no"), "text")
+    )
+
+
 def _is_good_record() -> Column:
     return (F.col("record_no") > 0) & ~F.col("malformed")
 

@@ -19,8 +19,8 @@ def fill_keys(rows: DataFrame, key: str, stored: DataFrame | None) -> DataFrame:
     """Give each row whose ``key`` is null or absent a positive number above all stored ones.
 
     Every task numbers its own rows from a block of its own, so there is no sort and no extra pass;
-    keys have gaps. The numbers depend on the execution, so this must be the last step before a
-    write or a checkpoint, and keys must be read back from there.
+    keys have gaps. A task that is redone may number its rows differently, but only one attempt is
+    kept. So no shuffle may follow before the write or checkpoint, and keys are read from there.
     """
     highest = 0 if stored is None else stored.agg(F.max(key)).first()[0] or 0
     fresh = F.monotonically_increasing_id() + (highest + 1)
