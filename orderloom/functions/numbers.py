@@ -23,7 +23,9 @@ def to_number(text: Column | str) -> Column:
 def to_integer(text: Column | str) -> Column:
     """A whole number within 32 bits, however it is written (``3``, ``3.0``, ``30e-1``), or null."""
     value = to_number(text)
-    return F.when(value == F.rint(value), value.try_cast("int"))
+    is_whole = (value == F.rint(value)).cast("int")
+    # Dividing by 0 gives the null, again without a branch.
+    return F.try_divide(value, is_whole).try_cast("int")
 
 
 def to_amount(text: Column | str, unreadable: int | None = None) -> Column:

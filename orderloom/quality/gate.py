@@ -40,16 +40,18 @@ def gate_orders(
     """
     # One row per calendar day, so the verdicts can be broadcast and listed at any data size.
     days = checkpoint(judge_days(raw_orders, threshold_pct))
-    dates = [row.landed_date for row in days.select("landed_date").collect()]
+    sizes = dict(days.select("landed_date", "total_rows").collect())
+    # A small day goes to one task and makes one file; a large day is salted into fair shares.
+    width = shuffle_width(store.spark)
+    shares = F.ceil(F.col("total_rows") * width / max(sum(sizes.values()), 1))
     judged = raw_orders.withColumn("landed_date", day_of(LANDED_AT)).join(
-        F.broadcast(days.select("landed_date", "passed")), "landed_date"
+        F.broadcast(days.select("landed_date", "passed", shares.alias("shares"))), "landed_date"
     )
 
     def store_days(table: Table, rows: DataFrame, count: str) -> DataFrame:
-        # Ranges give a small day one file and spread a large day over many tasks.
-        width = shuffle_width(store.spark)
-        arranged = rows.drop("passed").repartitionByRange(width, "landed_date", ROW_NO)
-        store.draft(table, arranged).replace_partitions(dates)
+        salt = F.pmod(F.xxhash64(ROW_NO), F.col("shares"))
+        arranged = rows.repartition(width, "landed_date", salt).drop("passed", "shares")
+        store.draft(table, arranged).replace_partitions(sizes)
         return store.read(table).groupBy("landed_date").agg(F.count("*").alias(count))
 
     published, held = run_together(

@@ -69,14 +69,17 @@ def parse_files(files: DataFrame) -> DataFrame:
 def dataset_rows(parsed: DataFrame, name: str) -> DataFrame:
     """A dataset's good records under its declared columns, which are found by header name."""
     dataset = DATASETS[name]
-
-    def cell(column: str) -> Column:
-        slot = F.array_position("header", column).cast("int") - 1
-        value = null_if_marker(F.get("fields", slot))
-        return (to_integer(value) if column in dataset.counters else value).alias(column)
-
-    good = parsed.where((F.col("dataset") == name) & _is_good_record())
-    return good.select("file_id", "record_no", *map(cell, dataset.columns))
+    fields = [
+        f"get(fields, int(array_position(header, '{column}')) - 1) as {column}"
+        for column in dataset.columns
+    ]
+    # Step by step, each field is looked up once, which keeps the generated code small and fast.
+    return (
+        parsed.where((F.col("dataset") == name) & _is_good_record())
+        .selectExpr("file_id", "record_no", *fields)
+        .withColumns({column: null_if_marker(F.col(column)) for column in dataset.columns})
+        .withColumns({column: to_integer(column) for column in dataset.counters})
+    )
 
 
 def set_aside(parsed: DataFrame) -> DataFrame:

@@ -10,6 +10,11 @@ from orderloom.definitions import definition
 from tests.support import assert_same_rows, open_duckdb
 
 
+@pytest.fixture(params=["rough_dir", "large_dir"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 def grouped(data_dir: str, name: str, key: str, value: str) -> dict[object, list]:
     query = f"SELECT {key}, {value} FROM ({definition(name)}) WHERE {value} IS NOT NULL"
     groups = defaultdict(list)
@@ -18,9 +23,9 @@ def grouped(data_dir: str, name: str, key: str, value: str) -> dict[object, list
     return groups
 
 
-def test_active_persons_are_within_five_percent(spark, large_dir):
-    buyers = grouped(large_dir, "dated_orders", "order_date", "customer_unique_id")
-    estimates = queries.approx_active_customers(spark, large_dir).collect()
+def test_active_persons_are_within_five_percent(spark, data_dir):
+    buyers = grouped(data_dir, "dated_orders", "order_date", "customer_unique_id")
+    estimates = queries.approx_active_customers(spark, data_dir).collect()
     assert {row[:2] for row in estimates} == {(day, len(names)) for day, names in buyers.items()}
     for row in estimates:
         for span in (1, 7, 30):
@@ -29,9 +34,9 @@ def test_active_persons_are_within_five_percent(spark, large_dir):
             assert row[f"active_{span}d"] == pytest.approx(exact, rel=0.05, abs=2)
 
 
-def test_order_value_quantiles_are_close_in_rank(spark, large_dir):
-    values = grouped(large_dir, "dated_orders", "order_month", "total_order_value")
-    months = queries.approx_order_value_quantiles(spark, large_dir).collect()
+def test_order_value_quantiles_are_close_in_rank(spark, data_dir):
+    values = grouped(data_dir, "dated_orders", "order_month", "total_order_value")
+    months = queries.approx_order_value_quantiles(spark, data_dir).collect()
     assert {row[:2] for row in months} == {(month, len(found)) for month, found in values.items()}
     for month, count, *estimates in months:
         ranked = list(enumerate(sorted(values[month]), start=1))

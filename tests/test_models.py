@@ -12,6 +12,7 @@ from orderloom.cleaning.cleaners import clean_products
 from orderloom.definitions import definition
 from orderloom.models import categories, customers, delivery, demand, queries, recommendations
 from orderloom.models.freight import FreightModel
+from orderloom.runtime import run_together
 from orderloom.sources.extracts import Extracts
 from tests.shop import customer, order, raw_datasets, star_of
 from tests.support import assert_same_rows, frame, in_order, open_duckdb
@@ -95,20 +96,7 @@ def test_delivery_models_work_without_training_rows(spark, rough_dir):
 
 
 def test_expected_freight_is_the_least_squares_fit(spark, rough_dir):
-    query = f"""
-        SELECT order_id, order_item_id, seller_state <> customer_state,
-            freight_value, weight_g, volume_cm3
-        FROM ({definition("fact_order_items")})
-        JOIN ({definition("fact_orders")}) USING (order_id)
-        JOIN ({definition("dim_products")}) USING (product_id)
-        JOIN (SELECT seller_id, state AS seller_state FROM ({definition("dim_sellers")}))
-            USING (seller_id)
-        JOIN (SELECT customer_id, state AS customer_state FROM ({definition("dim_customers")}))
-            USING (customer_id)
-        WHERE freight_value > 0 AND weight_g > 0 AND weight_g <= 40000 AND volume_cm3 > 0
-            AND seller_state IS NOT NULL AND customer_state IS NOT NULL
-    """
-    items = open_duckdb(rough_dir).sql(query).fetchall()
+    items = open_duckdb(rough_dir).sql(definition("charged_items")).fetchall()
     terms = np.array([(1, row[2], *row[4:]) for row in items], dtype=float)
     terms /= np.linalg.norm(terms, axis=0)
     fitted = terms @ np.linalg.lstsq(terms, [float(row[3]) for row in items])[0]
@@ -177,11 +165,7 @@ def test_segments_are_compact(spark, medium_dir):
 
 def test_propensity_predicts_the_future_without_seeing_it(spark, medium_dir):
     persons = queries.repeat_purchase_propensity(spark, medium_dir).collect()
-    outcome = """customer_unique_id, count(*) FILTER (order_date < '2024-10-01') AS past,
-        bool_or(order_date BETWEEN '2024-10-01' AND '2024-12-29')"""
-    expected = select(
-        medium_dir, outcome, "dated_orders", "customer_id IS NOT NULL GROUP BY 1 HAVING past > 0"
-    )
+    expected = open_duckdb(medium_dir).sql(definition("repeat_purchase_outcomes")).fetchall()
     assert_same_rows([row[:3] for row in persons], expected)
     assert area_under_curve(persons, "ordered_again", "propensity") > 0.8
 
@@ -252,6 +236,25 @@ def test_the_forecast_beats_the_historic_mean_without_seeing_the_future(spark, l
     )
 
 
+@pytest.mark.parametrize("folder", ["rough_dir", "empty_dir"])
+def test_every_model_gives_a_finite_answer_for_odd_rows(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    models = [
+        queries.late_delivery_risk,
+        queries.delivery_days_estimate,
+        queries.freight_cost_model,
+        queries.product_category_suggestions,
+        queries.customer_segments,
+        queries.repeat_purchase_propensity,
+        queries.product_recommendations,
+        queries.category_demand_forecast,
+    ]
+    jobs = [lambda model=model: model(spark, data_dir).collect() for model in models]
+    for rows in run_together(spark, *jobs):
+        assert bool(rows) == (folder == "rough_dir")
+        assert all(np.isfinite(row[-1]) for row in rows)
+
+
 def test_a_single_person_forms_one_segment(spark):
     star = star_of(
         raw_datasets(spark, orders=[order("a", "x", "2024-01-01")], customers=[customer("x", "u")])

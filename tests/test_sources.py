@@ -174,6 +174,16 @@ def test_a_missing_empty_or_keyless_extract_raises(spark, tmp_path):
             csv_files.read_csv_dataset(spark, str(tmp_path), "sellers")
 
 
+@pytest.mark.parametrize("multiline", [True, False])
+@pytest.mark.parametrize("odd_part", [0, 11, 23])
+def test_a_part_with_another_column_order_is_refused(spark, tmp_path, multiline, odd_part):
+    for number in range(24):
+        header = "b,a" if number == odd_part else "a,b"
+        (tmp_path / f"{number:02}.csv").write_text(f"{header}\n" + "1,2\n" * (number + 1))
+    with pytest.raises(Exception, match="header does not conform"):
+        csv_files.read_csv(spark, str(tmp_path), multiline=multiline)
+
+
 def test_a_bundle_leaves_out_what_cannot_be_opened(spark, tmp_path):
     (tmp_path / "sellers.csv").write_text("seller_id,row_no\na,5\nb,junk\n")
     datasets = csv_files.read_csv_datasets(spark, str(tmp_path))
