@@ -18,6 +18,7 @@ STAGES = {
     "transit": ("order_delivered_carrier_date", "order_delivered_customer_date"),
 }
 _SECONDS_PER_HOUR = 3600
+_BACKLOG_TYPES = {"open_orders": "bigint", "open_value": TOTAL, "overdue_orders": "bigint"}
 
 
 def delivery_lanes(star: Star) -> DataFrame:
@@ -105,50 +106,23 @@ def open_order_backlog(star: Star) -> DataFrame:
     An order is not spread over its open days. It adds to the backlog on one day and takes away on
     another, and a running sum over the calendar does the rest.
     """
-    status, delivered = F.col("order_status"), F.col("delivery_date")
-    untracked = status.isin("canceled", "unavailable") | (
-        (status == "delivered") & delivered.isNull()
-    )
-    orders = star.fact_orders.where(F.isnotnull("order_date") & ~untracked.eqNullSafe(True))
-
-    def if_still_open(day: Column) -> Column:
-        return F.when(delivered.isNull() | (delivered > day), day)
-
-    def change(start: Column, **amounts: Column) -> list[dict]:
-        zeros = dict.fromkeys(("open_orders", "open_value", "overdue_orders"), F.lit(0))
-        leaving = {name: -amount for name, amount in amounts.items()}
-        end = F.when(start.isNotNull(), delivered)
-        return [
-            {"report_date": start, **zeros, **amounts},
-            {"report_date": end, **zeros, **leaving},
-        ]
-
-    past_estimate = F.greatest("order_date", F.date_add("estimated_date", 1))
-    overdue_from = F.when(F.isnotnull("estimated_date"), past_estimate)
-    events = rows_of(
-        change(
-            if_still_open(F.col("order_date")),
-            open_orders=F.lit(1),
-            open_value=F.col("total_revenue"),
-        )
-        + change(if_still_open(overdue_from), overdue_orders=F.lit(1))
-    )
-    types = {"open_orders": "bigint", "open_value": TOTAL, "overdue_orders": "bigint"}
-    daily = orders.select(events).groupBy("report_date").agg(
-        *(F.sum(name).alias(name) for name in types)
+    status = F.coalesce("order_status", F.lit(""))
+    ended_undated = (status == "delivered") & F.isnull("delivery_date")
+    tracked = F.isnotnull("order_date") & ~status.isin("canceled", "unavailable") & ~ended_undated
+    daily = (
+        star.fact_orders.where(tracked)
+        .select(rows_of(_backlog_changes()))
+        .groupBy("report_date")
+        .agg(*(F.sum(name).alias(name) for name in _BACKLOG_TYPES))
     )
     # One row per calendar day, so a single window partition is small at any data size.
     so_far = Window.orderBy("report_date")
-    return (
-        star.dim_date.selectExpr("full_date as report_date")
-        .join(daily, "report_date", "left")
-        .withColumns(
-            {
-                name: F.zeroifnull(F.sum(name).over(so_far)).try_cast(kind)
-                for name, kind in types.items()
-            }
-        )
-    )
+    running = {
+        name: F.zeroifnull(F.sum(name).over(so_far)).try_cast(data_type)
+        for name, data_type in _BACKLOG_TYPES.items()
+    }
+    days = star.dim_date.selectExpr("full_date as report_date")
+    return days.join(daily, "report_date", "left").withColumns(running)
 
 
 def status_transitions(updates: DataFrame) -> DataFrame:
@@ -167,5 +141,26 @@ def status_transitions(updates: DataFrame) -> DataFrame:
     )
 
 
+def _backlog_changes() -> list[dict[str, Column]]:
+    """What an order adds on opening and on becoming overdue, and takes back on delivery."""
+    delivered = F.col("delivery_date")
+    nothing = dict.fromkeys(_BACKLOG_TYPES, F.lit(0))
+
+    def from_then_on(start: Column, **amounts: Column) -> list[dict[str, Column]]:
+        still_open = delivered.isNull() | (delivered > start)
+        undone = {name: -amount for name, amount in amounts.items()}
+        return [
+            {"report_date": F.when(still_open, start)} | nothing | amounts,
+            {"report_date": F.when(still_open, delivered)} | nothing | undone,
+        ]
+
+    past_estimate = F.greatest("order_date", F.date_add("estimated_date", 1))
+    overdue_from = F.when(F.isnotnull("estimated_date"), past_estimate)
+    return [
+        *from_then_on(F.col("order_date"), open_orders=F.lit(1), open_value=F.col("total_revenue")),
+        *from_then_on(overdue_from, overdue_orders=F.lit(1)),
+    ]
+
+
 def _mean_hours(seconds: str) -> Column:
     return ratio(F.sum(seconds), F.count(seconds) * _SECONDS_PER_HOUR)

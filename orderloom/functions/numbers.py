@@ -15,8 +15,12 @@ TOTAL = "decimal(18,2)"
 
 def to_number(text: Column | str) -> Column:
     """A finite double, or null. A plain cast would also accept ``NaN``, ``1d`` and ``0x1p3``."""
-    value = matching(text, NUMBER_PATTERN).try_cast("double")
-    # Infinity times 0 is NaN. Without a branch, Spark runs the pattern once for both uses.
+    return finite(matching(text, NUMBER_PATTERN).try_cast("double"))
+
+
+def finite(value: Column) -> Column:
+    """Null in place of NaN and the infinities."""
+    # Infinity times 0 is NaN. Without a branch, Spark computes the value once for both uses.
     return F.nanvl(value + value * 0, F.lit(None))
 
 

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from orderloom.models.freight import MAX_WEIGHT_G
 from orderloom.models.linear import fit_classifier, fit_regressor, with_probability
-from orderloom.operators.joins import lookup
 from orderloom.warehouse.star import Star
 
 # Everything known about an order is hashed into this many effects. That bounds both the model
@@ -26,38 +25,33 @@ def purchase_features(star: Star, orders: DataFrame) -> DataFrame:
 
     Their outcome columns come along for training and evaluation, but never enter the vector.
     """
-    orders = star.with_customer(orders, "left")
-    lines = (
-        lookup(star.fact_order_items, orders.select("order_id", "customer_state"), "order_id")
-        .transform(star.with_seller, "left")
-        .transform(star.with_product, "left")
-    )
+    lines = star.with_product(star.with_seller(star.fact_order_items, "left"), "left")
     weight = F.when(F.col("weight_g").between(0, MAX_WEIGHT_G), F.col("weight_g"))
     contents = lines.groupBy("order_id").agg(
         F.count("*").alias("items"),
         F.max(weight).alias("heaviest_g"),
-        F.bool_or(F.col("seller_state") != F.col("customer_state")).alias("crosses_border"),
         F.collect_set(_effect("seller", "seller_id")).alias("sellers"),
-        F.collect_set(_effect("route", "seller_state", "customer_state")).alias("routes"),
+        F.collect_set(_effect("state", "seller_state")).alias("origins"),
     )
     promised_days = F.datediff("estimated_date", "order_date")
+    destination = _effect("state", "customer_state")
     effects = [
         F.array(
-            _effect("state", "customer_state"),
+            destination,
             _effect("week", F.weekofyear("order_date")),
-            _effect("border", "crosses_border"),
+            _effect("border", F.col("origins") != F.array(destination)),
         ),
         _steps("promise", F.when(promised_days.between(0, 365), promised_days / 2)),
         _steps("items", F.log2("items")),
-        _steps("routes", F.log2(F.array_size("routes")) * 2),
+        _steps("routes", F.log2(F.array_size("origins")) * 2),
         _steps("weight", F.log2(F.col("heaviest_g") / 250 + 1)),
         "sellers",
-        "routes",
+        F.transform("origins", lambda origin: _effect("route", origin, destination)),
     ]
     all_effects = F.concat(*(F.coalesce(some, F.array()) for some in effects)).alias("effects")
-    described = orders.join(contents, "order_id", "left").select("order_id", *_OUTCOME, all_effects)
+    described = star.with_customer(orders.join(contents, "order_id", "left"), "left")
     hashed = HashingTF(inputCol="effects", outputCol="features", numFeatures=EFFECTS, binary=True)
-    return hashed.transform(described).drop("effects")
+    return hashed.transform(described.select("order_id", *_OUTCOME, all_effects)).drop("effects")
 
 
 def fit_late_risk(
