@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.plans.backfill import run_backfill
 from orderloom.plans.batch import DATABASE_LAYERS, RunOptions, RunResult, run_from_csv
-from orderloom.plans.incremental import run_incremental
+from orderloom.plans.incremental import FEEDS, run_incremental
 from orderloom.plans.summaries import run_statuses
 from orderloom.quality.checks import NULL_THRESHOLD_PCT
 from orderloom.reports.refresh import refresh_reports, sql_report, standard_reports
@@ -98,11 +98,13 @@ def build_parser() -> argparse.ArgumentParser:
     incremental = command("incremental", _incremental)
     incremental.add_argument("--data-dir", required=True, help="folder with Parquet extracts")
     incremental.add_argument("--cutoff", type=datetime.fromisoformat, help="leave later rows")
+    incremental.add_argument("--feeds-only", action="store_true", help="keep products and sellers")
     incremental.add_argument("--holidays", help="Parquet table with a holiday_date column")
 
     report = command("report", _report)
     report.add_argument("names", nargs="*", help="the reports; by default the four standard ones")
     report.add_argument("--as-of", type=date.fromisoformat, default=date.today())
+    report.add_argument("--changed-only", action="store_true", help="skip unchanged months")
     report.add_argument("--sql-dir", help="take the named reports from <name>.sql in this folder")
     report.add_argument("--key", action="append", default=[], help="a SQL report's key column")
 
@@ -176,7 +178,8 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> bool:
 def _incremental(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Merge the rows that have landed since the last run into the warehouse."""
     store, raw = TableStore(spark, args.target), Extracts(spark, args.data_dir)
-    taken = run_incremental(store, raw, datetime.now(), args.cutoff, _holidays(spark, args))
+    datasets = {name: raw[name] for name in FEEDS} if args.feeds_only else raw
+    taken = run_incremental(store, datasets, datetime.now(), args.cutoff, _holidays(spark, args))
     for name, rows in taken.items():
         print(f"{name}: {rows} new rows")
     return True
@@ -187,7 +190,7 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> bool:
     store, reports = TableStore(spark, args.target), standard_reports(args.as_of, datetime.now())
     if args.sql_dir:
         reports = {name: sql_report(spark, args.sql_dir, name, args.key) for name in args.names}
-    outcomes = refresh_reports(store, StoredStar(store), reports, args.names or None)
+    outcomes = refresh_reports(store, reports, args.names or None, args.changed_only)
     for name, outcome in outcomes.items():
         print(f"{name}: {outcome.status}, {outcome.error or f'{outcome.rows} rows'}")
     return all(outcome.succeeded for outcome in outcomes.values())

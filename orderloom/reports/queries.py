@@ -136,10 +136,10 @@ def refresh_all_reports(
     """
     store, raw = TableStore.at(spark, target), Extracts(spark, data_dir)
     Warehouse(store, RUN_TIME).load_all(clean_all({name: raw[name] for name in WAREHOUSE_DATASETS}))
-    star, reports = StoredStar(store), refresh.standard_reports(AS_OF, RUN_TIME)
+    reports = refresh.standard_reports(AS_OF, RUN_TIME)
     outcomes = {}
     for _ in range(passes):
-        outcomes = refresh.refresh_reports(store, star, reports, schedule)
+        outcomes = refresh.refresh_reports(store, reports, schedule)
     records = [
         {
             "name": name,

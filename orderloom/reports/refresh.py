@@ -13,8 +13,8 @@ from orderloom.runtime import checkpoint, run_for_each
 from orderloom.storage.files import FileSystem
 from orderloom.storage.loading import SUCCESS, Outcome, upsert
 from orderloom.storage.store import Table, TableStore
-from orderloom.warehouse.star import Star
-from orderloom.warehouse.tables import STAR_TABLES
+from orderloom.warehouse.star import Star, StoredStar
+from orderloom.warehouse.tables import FACT_ORDERS, PRODUCT, SELLER, STAR_TABLES
 
 DAILY_REVENUE = Table("metrics", "daily_revenue", ("report_date",))
 CATEGORY_PERFORMANCE = Table("metrics", "category_performance", ("report_month", "category_name"))
@@ -26,26 +26,43 @@ STANDARD_TABLES = (DAILY_REVENUE, CATEGORY_PERFORMANCE, CUSTOMER_COHORT, SELLER_
 
 @dataclass(frozen=True)
 class Report:
-    """A report's table, and how its rows, one per key, follow from the warehouse."""
+    """A report's table, and how its rows, one per key, follow from the warehouse.
+
+    In a ``monthly`` report each row depends only on the orders of one purchase month.
+    """
 
     table: Table
     compute: Callable[[Star], DataFrame]
+    monthly: bool = False
 
-    def refresh(self, store: TableStore, star: Star) -> Outcome:
+    def refresh(self, store: TableStore, star: Star, **notes) -> Outcome:
         """Recompute and upsert. A failure is recorded and leaves the table as it was."""
         try:
-            return Outcome(SUCCESS, upsert(store, self.table, self.compute(star)))
+            return Outcome(SUCCESS, upsert(store, self.table, self.compute(star), **notes))
         except Exception as error:
             return Outcome.failure(f"refresh of {self.table}", error)
 
+    def catch_up(self, store: TableStore) -> Outcome:
+        """Refresh from the warehouse in ``store``, leaving out months that cannot have changed.
+
+        The report notes the versions that it was computed from. A change to an item always rewrites
+        its order, so only the order fact's months count, unless products or sellers were reloaded.
+        """
+        seen, star = store.version(self.table).notes, StoredStar(store)
+        orders = store.version(FACT_ORDERS).number
+        catalogue = [store.version(dimension.table).number for dimension in (PRODUCT, SELLER)]
+        if self.monthly and seen.get("catalogue") == catalogue:
+            star = star.in_months(store.changed_partitions(FACT_ORDERS, since=seen["orders"]))
+        return self.refresh(store, star, orders=orders, catalogue=catalogue)
+
 
 def standard_reports(as_of: date, run_time: datetime) -> dict[str, Report]:
     """The four reports that every run refreshes, by name."""
     reports = (
         Report(DAILY_REVENUE, lambda star: standard.daily_revenue(star, as_of, run_time)),
-        Report(CATEGORY_PERFORMANCE, standard.category_performance),
+        Report(CATEGORY_PERFORMANCE, standard.category_performance, monthly=True),
         Report(CUSTOMER_COHORT, standard.customer_cohort),
-        Report(SELLER_PERFORMANCE, standard.seller_performance),
+        Report(SELLER_PERFORMANCE, standard.seller_performance, monthly=True),
     )
     return {report.table.name: report for report in reports}
 
@@ -74,16 +91,21 @@ def sql_report(spark: SparkSession, folder: str, name: str, key: Iterable[str])
 
 
 def refresh_reports(
-    store: TableStore, star: Star, reports: Mapping[str, Report], names: Iterable[str] | None = None
+    store: TableStore,
+    reports: Mapping[str, Report],
+    names: Iterable[str] | None = None,
+    changed_only: bool = False,
 ) -> dict[str, Outcome]:
-    """Refresh the named reports, or all. An unknown name or a failure does not stop the others.
+    """Refresh the named reports, or all, from the warehouse in ``store``.
 
-    No report reads another, so they are submitted in order and run side by side.
+    An unknown name or a failure does not stop the others. No report reads another, so they are
+    submitted in order and run side by side. For ``changed_only`` see ``Report.catch_up``.
     """
+    star = StoredStar(store)
 
     def refresh(name: str) -> Outcome:
         if name not in reports:
             return Outcome.failure(f"refresh of {name}", LookupError(f"no report named {name}"))
-        return reports[name].refresh(store, star)
+        return reports[name].catch_up(store) if changed_only else reports[name].refresh(store, star)
 
     return run_for_each(store.spark, refresh, dict.fromkeys(reports if names is None else names))

@@ -99,6 +99,7 @@ def upsert(
     source: DataFrame,
     order_by: str | None = None,
     action: str | None = None,
+    **notes,
 ) -> int:
     """Merge ``source`` into the table on its key, all or nothing, and give the source's size.
 
@@ -115,7 +116,7 @@ def upsert(
     elif action:
         winners = winners.withColumn(action, F.lit("inserted"))
     counter = RowCounter(table.arrange(winners), weight=_TAKEN)
-    store.draft(table, counter.rows.drop(_TAKEN)).replace()
+    store.draft(table, counter.rows.drop(_TAKEN)).replace(**notes)
     taken = counter.result()
     log.info("merged %s rows into %s", taken, table)
     return taken

@@ -110,9 +110,7 @@ class TableStore:
         while not unpublished(bound):
             bound *= 2
         latest = bisect_left(range(bound), True, lo=bound // 2 + 1, key=unpublished) - 1
-        if not latest:
-            return Version()
-        return Version(**json.loads(self.files.read_text(self.version_file(table, latest))))
+        return self._read_version(table, latest)
 
     def version_file(self, table: Table, number: int) -> str:
         return f"{self.location(table)}/_versions/{number:010d}.json"
@@ -178,8 +176,12 @@ class TableStore:
 
     def partitions(self, table: Table) -> list[date]:
         """The dates that a partitioned table has rows for, in order."""
-        values = {folder.rsplit("=", 1)[1] for folder in self.version(table).folders}
-        return sorted(map(date.fromisoformat, values - {_NULL_PARTITION}))
+        return _partition_dates(self.version(table).folders)
+
+    def changed_partitions(self, table: Table, since: int) -> list[date]:
+        """The dates whose rows were added to, replaced or removed after version ``since``."""
+        before, now = self._read_version(table, since), self.version(table)
+        return _partition_dates(set(before.folders) ^ set(now.folders))
 
     def unused_folders(self, table: Table) -> list[str]:
         """Load folders that the current version does not use: superseded or never published."""
@@ -188,6 +190,11 @@ class TableStore:
         loads = [name for name in self.files.names_in(location) if name.startswith(f"{_LOAD}=")]
         return [f"{location}/{name}" for name in loads if name not in used]
 
+    def _read_version(self, table: Table, number: int) -> Version:
+        if not number:
+            return Version()
+        return Version(**json.loads(self.files.read_text(self.version_file(table, number))))
+
     def _listing(self, folders: list[str]) -> AbstractContextManager:
         """List very many folders with one task per core; Spark would start one per folder."""
         if len(folders) < _MANY_FOLDERS:
@@ -243,5 +250,10 @@ class Draft:
         return self.row_count
 
 
+def _partition_dates(folders: Iterable[str]) -> list[date]:
+    values = {folder.rsplit("=", 1)[1] for folder in folders}
+    return sorted(map(date.fromisoformat, values - {_NULL_PARTITION}))
+
+
 def _column_types(schema: dict) -> dict[str, str]:
     return {column.name: column.dataType.simpleString() for column in StructType.fromJson(schema)}

@@ -137,7 +137,6 @@ def _upsert_orders(
     warehouse: Warehouse, orders: DataFrame, order_ids: DataFrame, stored: DataFrame
 ) -> None:
     items = with_keys_of(warehouse.store.read(FACT_ORDER_ITEMS), order_ids, ORDERS.key)
-    facts = warehouse.with_keys(
-        rows.with_item_totals(orders.drop(*rows.ITEM_TOTALS), items), CUSTOMER
-    )
+    totalled = rows.with_item_totals(orders.drop(*rows.ITEM_TOTALS, rows.ITEM_MONTHS), items)
+    facts = warehouse.with_keys(totalled, CUSTOMER)
     upsert_partitions(warehouse.store, FACT_ORDERS, fill_keys(facts, "order_key", stored))

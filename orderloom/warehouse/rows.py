@@ -13,6 +13,8 @@ from orderloom.operators.frames import with_absent_as_null
 CUSTOMER_ATTRIBUTES = ("customer_unique_id", "zip_code_prefix", "city", "state")
 PRODUCT_ATTRIBUTES = ("category_name", "weight_g", "volume_cm3", "photos_qty")
 ITEM_TOTALS = ("total_items", "total_revenue", "total_freight", "total_order_value")
+# The first and last partition of the item fact in which an order has items.
+ITEM_MONTHS = "item_months"
 ORDER_TOTAL = "decimal(12,2)"
 
 
@@ -134,6 +136,7 @@ def with_item_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
         F.count("*").alias("total_items"),
         F.sum("total_value").try_cast(ORDER_TOTAL).alias("total_revenue"),
         F.sum("freight_value").try_cast(ORDER_TOTAL).alias("total_freight"),
+        F.array(F.min("shipping_month"), F.max("shipping_month")).alias(ITEM_MONTHS),
     )
     return orders.join(totals, "order_id", "left").withColumns(
         {

@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from orderloom.cleaning.cleaners import clean_dataset
 from orderloom.operators.joins import lookup
 from orderloom.runtime import materialize, run_together
 from orderloom.sources.extracts import Extracts
+from orderloom.storage.loading import in_partitions
 from orderloom.storage.store import TableStore
 from orderloom.warehouse import rows, tables
 from orderloom.warehouse.tables import CUSTOMER, PRODUCT, SELLER
@@ -78,6 +80,18 @@ class StoredStar(Star):
     def blank_unknown_customers(self, orders: DataFrame) -> DataFrame:
         return orders
 
+    def in_months(self, months: list[date]) -> "StoredStar":
+        """Only the orders bought in some months. Files without any of their items are skipped."""
+        star = StoredStar(self._store)
+        star.fact_orders = self.fact_orders.where(in_partitions(tables.FACT_ORDERS, months))
+        spans = star.fact_orders.select(F.col(rows.ITEM_MONTHS).alias("span")).distinct()
+        covered = spans.selectExpr("explode(sequence(span[0], span[1], interval 1 month))")
+        shipped = [row[0] for row in covered.distinct().collect()]
+        star.fact_order_items = self.fact_order_items.where(
+            in_partitions(tables.FACT_ORDER_ITEMS, [None, *shipped])
+        )
+        return star
+
 
 class DerivedStar(Star):
     """The same tables as lazy views of the staged datasets, for questions asked only once.

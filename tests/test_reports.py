@@ -6,6 +6,7 @@ import pytest
 
 from orderloom.cleaning.cleaners import clean_all
 from orderloom.definitions import definition
+from orderloom.plans.incremental import FEEDS, run_incremental
 from orderloom.reports import queries, refresh, standard
 from orderloom.storage.store import TableStore
 from orderloom.warehouse.loading import Warehouse
@@ -120,6 +121,36 @@ def test_refreshing_twice_doubles_nothing_and_a_failure_stops_nothing(spark, rou
         assert result == (name, "success", rows, rows, revenue, None)
 
 
+def test_catching_up_recomputes_only_the_months_that_changed(spark, store):
+    def sale(name: str, month: str, shipped: str | None) -> tuple[dict, dict]:
+        return order(name, "x", f"2024-{month}-05"), item(
+            name, 1, "p", "s", "1", shipping_limit_date=shipped
+        )
+
+    sales = [sale("a", "01", "2024-01-09"), sale("b", "02", "2024-03-01"), sale("c", "02", None)]
+    late = item(
+        "b", 2, "p", "s", "5", shipping_limit_date="2024-05-01", landed_at=datetime(2024, 6, 1)
+    )
+    raw = raw_datasets(
+        spark,
+        orders=[placed for placed, _ in sales],
+        order_items=[*(sold for _, sold in sales), late],
+        products=[product("p", "toys")],
+    )
+    report = refresh.standard_reports(date(2024, 6, 1), RUN_TIME)["category_performance"]
+    run_incremental(store, raw, RUN_TIME, cutoff=datetime(2024, 6, 1))
+    assert [report.catch_up(store).rows for _ in range(2)] == [2, 0]
+
+    run_incremental(store, {name: raw[name] for name in FEEDS}, RUN_TIME)
+    assert report.catch_up(store).rows == 1
+    assert_same_rows(store.read(report.table), standard.category_performance(star_of(raw)))
+    assert StoredStar(store).in_months([date(2024, 2, 1)]).fact_order_items.count() == 3
+
+    renamed = clean_all(raw_datasets(spark, products=[product("p", "games")]))["products"]
+    Warehouse(store, RUN_TIME).load_products(renamed)
+    assert report.catch_up(store).rows == 2
+
+
 def test_a_sql_report_is_upserted_and_a_faulty_one_changes_nothing(
     spark, store, stored_star, tmp_path
 ):
