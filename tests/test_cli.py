@@ -31,12 +31,14 @@ def test_a_run_from_plain_csv_files_and_a_later_refresh(store, tmp_path):
         (tmp_path / f"{name}.csv").write_text(content)
     target = ["--target", store.root]
     assert main(["run", "--data-dir", str(tmp_path), "--batch-size", "5", *target]) == 0
-    assert in_order(
-        store.read(CUSTOMER.table).select("customer_unique_id", "zip_code_prefix")
-    ) == [("u", "00123")]
-    assert in_order(
-        store.read(CATEGORY_PERFORMANCE).select("category_name", "gross_revenue")
-    ) == [("toys", 10)]
+    assert (
+        in_order(store.read(CUSTOMER.table).select("customer_unique_id", "zip_code_prefix"))
+        == [("u", "00123")]
+    )
+    assert (
+        in_order(store.read(CATEGORY_PERFORMANCE).select("category_name", "gross_revenue"))
+        == [("toys", 10)]
+    )
     assert store.read(quarantine_table("malformed_orders")).first().order_id == "b"
     assert store.read(DAILY_REVENUE).isEmpty()
 
@@ -54,9 +56,9 @@ def test_a_stream_picks_up_only_new_files(store, tmp_path):
         (tmp_path / "landing" / file_id).mkdir(parents=True)
         for name in ("orders", "sellers"):
             (tmp_path / "landing" / file_id / f"{name}.csv").write_text(FILES[name])
-        assert main(
-            ["stream", "order_files", str(tmp_path / "landing"), "--target", store.root]
-        ) == 0
+        assert (
+            main(["stream", "order_files", str(tmp_path / "landing"), "--target", store.root]) == 0
+        )
     staged = store.read(staging_table("orders")).select("file_id", "record_no")
     assert in_order(staged) == [(1, 1), (1, 2), (2, 1), (2, 2)]
 

@@ -127,9 +127,10 @@ def test_category_suggestions_beat_the_commonest_category(spark, medium_dir):
         row.category_name for row in suggestions if row.category_name not in ("", "unknown")
     )
     assert all(row.suggested_category in labels and 0 <= row.confidence <= 1 for row in suggestions)
-    assert sum(
-        row.suggested_category == row.category_name for row in suggestions
-    ) > 5 * max(labels.values())
+    assert (
+        sum(row.suggested_category == row.category_name for row in suggestions)
+        > 5 * max(labels.values())
+    )
 
 
 def test_a_suggestion_does_not_depend_on_the_products_own_label(spark, rough_dir):

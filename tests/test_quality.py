@@ -68,9 +68,10 @@ def test_duplicates_are_surplus_rows(spark, values, expected):
 )
 def test_orphans_are_child_rows(spark, children, parents, expected):
     parent_rows = ids(spark, *parents).toDF("parent_id")
-    assert verdict(
-        checks.check_orphans(ids(spark, *children), parent_rows, "id", "parent_id")
-    ) == expected
+    assert (
+        verdict(checks.check_orphans(ids(spark, *children), parent_rows, "id", "parent_id"))
+        == expected
+    )
 
 
 def test_bounds_are_inclusive_and_junk_never_violates(spark):
@@ -137,9 +138,9 @@ def test_dominant_ids_miss_nothing_large_and_show_nothing_small(spark, large_dir
             counts = Counter(column.drop_null().to_pylist())
             size = counts.total()
             reported = {row.key_value: row for row in found if row.key_column == name}
-            assert {
-                value for value, count in counts.items() if count >= size / 100
-            } <= set(reported)
+            assert (
+                {value for value, count in counts.items() if count >= size / 100} <= set(reported)
+            )
             for value, row in reported.items():
                 assert counts[value] >= size / 200 and row.column_rows == size
                 assert abs(row.estimated_rows - counts[value]) <= size / 200

@@ -71,9 +71,10 @@ def test_a_second_writer_or_other_columns_are_refused(spark, store):
 def test_a_run_writes_a_table_once(spark, store):
     for run_id in ("monday", "monday", "tuesday"):
         run = store.for_run(run_id)
-        assert run.once(
-            THINGS, lambda run=run: run.append(THINGS, things(spark, (1, run.run_id)))
-        ) == 1
+        assert (
+            run.once(THINGS, lambda run=run: run.append(THINGS, things(spark, (1, run.run_id))))
+            == 1
+        )
     assert in_order(store.read(THINGS)) == [(1, "monday"), (1, "tuesday")]
 
 

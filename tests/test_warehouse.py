@@ -81,9 +81,10 @@ def test_a_good_later_item_beats_an_unusable_first(spark, store):
     Warehouse(store, MONDAY).load_items(
         clean_all(raw_datasets(spark, order_items=items))["order_items"]
     )
-    assert in_order(
-        store.read(FACT_ORDER_ITEMS).select("price", "product_key", "loaded_at")
-    ) == [(20, None, MONDAY)]
+    assert (
+        in_order(store.read(FACT_ORDER_ITEMS).select("price", "product_key", "loaded_at"))
+        == [(20, None, MONDAY)]
+    )
     assert in_order(store.read(UNUSABLE_ITEMS).select("row_no", "reason")) == [
         (0, "amount_too_large"),
         (2, "null_order_item_id"),
@@ -114,6 +115,6 @@ def test_exporting_one_month_again_leaves_the_others_untouched(spark, store):
         ("a", "delivered"),
         ("b", "new"),
     ]
-    assert [
-        "order_month=2024-01-01" in name for name in before & set(exported.inputFiles())
-    ] == [True]
+    assert (
+        ["order_month=2024-01-01" in name for name in before & set(exported.inputFiles())] == [True]
+    )
