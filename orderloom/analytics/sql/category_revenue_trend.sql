@@ -1,6 +1,7 @@
 WITH grid AS (
     SELECT category_name, CAST(unnest((
-        SELECT generate_series(min(order_date), max(order_date), INTERVAL 1 DAY) FROM delivered_sales
+        SELECT generate_series(min(order_date), max(order_date), INTERVAL 1 DAY)
+        FROM delivered_sales
     )) AS DATE) AS order_date
     FROM (SELECT DISTINCT category_name FROM delivered_sales)
 ),
@@ -11,8 +12,10 @@ daily AS (
 )
 SELECT
     *,
-    CAST(sum(revenue) OVER (by_day RANGE INTERVAL 6 DAYS PRECEDING) AS DECIMAL(18, 2)) AS revenue_7d,
-    CAST(sum(revenue) OVER (by_day RANGE INTERVAL 27 DAYS PRECEDING) AS DECIMAL(18, 2)) AS revenue_28d,
+    CAST(sum(revenue) OVER (by_day RANGE INTERVAL 6 DAYS PRECEDING) AS DECIMAL(18, 2))
+        AS revenue_7d,
+    CAST(sum(revenue) OVER (by_day RANGE INTERVAL 27 DAYS PRECEDING) AS DECIMAL(18, 2))
+        AS revenue_28d,
     CAST(sum(revenue) OVER in_month AS DECIMAL(18, 2)) AS month_to_date,
     revenue_28d / nullif(sum(revenue) OVER (
         by_day RANGE BETWEEN INTERVAL 55 DAYS PRECEDING AND INTERVAL 28 DAYS PRECEDING

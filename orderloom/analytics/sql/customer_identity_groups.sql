@@ -12,7 +12,8 @@ reached (person, account) AS (
     FROM reached JOIN links USING (person) JOIN links AS other USING (customer_id)
 ),
 named AS (
-    SELECT customer_id, person, min(account) AS group_id FROM links JOIN reached USING (person) GROUP BY ALL
+    SELECT customer_id, person, min(account) AS group_id
+    FROM links JOIN reached USING (person) GROUP BY ALL
 )
 SELECT DISTINCT
     customer_id,

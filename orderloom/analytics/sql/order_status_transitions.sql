@@ -1,5 +1,6 @@
 WITH messages AS (
-    SELECT DISTINCT order_id, changed_at, update_id, coalesce(@tidy(order_status), 'NONE') AS to_status
+    SELECT DISTINCT order_id, changed_at, update_id,
+        coalesce(@tidy(order_status), 'NONE') AS to_status
     FROM order_updates
     WHERE order_id IS NOT NULL
 ),

@@ -1,5 +1,6 @@
 WITH products AS (
-    SELECT product_id, @total(total_value) AS revenue FROM delivered_sales GROUP BY ALL HAVING revenue > 0
+    SELECT product_id, @total(total_value) AS revenue
+    FROM delivered_sales GROUP BY ALL HAVING revenue > 0
 ),
 ranked AS (
     SELECT

@@ -5,7 +5,8 @@ SELECT
     count(*) AS orders_both,
     a.baskets AS orders_a,
     b.baskets AS orders_b,
-    count(*) * (SELECT count(DISTINCT order_id) FROM basket_members) / (a.baskets * b.baskets) AS lift
+    count(*) * (SELECT count(DISTINCT order_id) FROM basket_members) / (a.baskets * b.baskets)
+        AS lift
 FROM counted AS a JOIN counted AS b ON a.order_id = b.order_id AND a.product_id < b.product_id
 GROUP BY a.product_id, b.product_id, a.baskets, b.baskets
 HAVING count(*) >= 2

@@ -3,7 +3,8 @@ WITH counts (dataset, not_null, "unique", length, number_size, foreign_key) AS (
         'orders',
         count(*) FILTER (order_id IS NULL OR customer_id IS NULL),
         count(order_id) - count(DISTINCT order_id),
-        count(*) FILTER (length(order_id) > 50 OR length(customer_id) > 50 OR length(order_status) > 20),
+        count(*) FILTER (length(order_id) > 50 OR length(customer_id) > 50
+            OR length(order_status) > 20),
         0,
         count(*) FILTER (customer_id NOT IN (SELECT customer_id FROM clean_customers))
     FROM clean_orders
@@ -12,7 +13,8 @@ WITH counts (dataset, not_null, "unique", length, number_size, foreign_key) AS (
         'order_items',
         count(*) FILTER (order_id IS NULL OR order_item_id IS NULL OR product_id IS NULL),
         count(order_item_id || ' ' || order_id) - count(DISTINCT order_item_id || ' ' || order_id),
-        count(*) FILTER (length(order_id) > 50 OR length(product_id) > 50 OR length(seller_id) > 50),
+        count(*) FILTER (length(order_id) > 50 OR length(product_id) > 50
+            OR length(seller_id) > 50),
         count(*) FILTER (greatest(abs(price), abs(freight_value)) >= 99999999.995),
         count(*) FILTER (
             product_id NOT IN (SELECT product_id FROM dim_products)
@@ -39,7 +41,8 @@ WITH counts (dataset, not_null, "unique", length, number_size, foreign_key) AS (
         count(product_id) - count(DISTINCT product_id),
         count(*) FILTER (length(product_id) > 50 OR length(product_category_name) > 100),
         count(*) FILTER (greatest(
-            abs(product_weight_g), abs(product_length_cm), abs(product_height_cm), abs(product_width_cm)
+            abs(product_weight_g), abs(product_length_cm), abs(product_height_cm),
+            abs(product_width_cm)
         ) >= 99999999.995),
         0
     FROM clean_products

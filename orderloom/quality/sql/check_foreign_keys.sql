@@ -13,13 +13,15 @@ WITH links (layer, relation, is_child, id) AS (
         'clean', unnest(['items_orders', 'items_products', 'items_sellers']), true,
         unnest([order_id, product_id, seller_id])
     FROM clean_order_items
-    UNION ALL SELECT 'raw', unnest(['items_orders', 'payments_orders']), false, order_id FROM raw_orders
+    UNION ALL
+    SELECT 'raw', unnest(['items_orders', 'payments_orders']), false, order_id FROM raw_orders
     UNION ALL
     SELECT 'clean', unnest(['items_orders', 'payments_orders']), false, order_id FROM clean_orders
     UNION ALL SELECT 'raw', 'items_products', false, product_id FROM raw_products
     UNION ALL SELECT 'clean', 'items_products', false, product_id FROM clean_products
     UNION ALL SELECT unnest(['raw', 'clean']), 'items_sellers', false, seller_id FROM raw_sellers
-    UNION ALL SELECT unnest(['raw', 'clean']), 'payments_orders', true, order_id FROM raw_order_payments
+    UNION ALL
+    SELECT unnest(['raw', 'clean']), 'payments_orders', true, order_id FROM raw_order_payments
 ),
 children AS (
     SELECT *, bool_and(is_child) OVER (PARTITION BY layer, relation, id) AS orphaned
@@ -33,7 +35,8 @@ planned AS (
     FROM (VALUES ('raw'), ('clean')) AS layers (layer)
 ),
 counts AS (
-    SELECT layer, relation, count(is_child) AS child_rows, count(*) FILTER (orphaned) AS orphan_count
+    SELECT layer, relation, count(is_child) AS child_rows,
+        count(*) FILTER (orphaned) AS orphan_count
     FROM planned LEFT JOIN children USING (layer, relation)
     GROUP BY ALL
 )

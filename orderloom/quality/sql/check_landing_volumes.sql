@@ -7,7 +7,8 @@ WITH arrivals (dataset, landed_date) AS (
 days AS (
     SELECT
         dataset,
-        unnest(generate_series(min(landed_date), max(landed_date), INTERVAL 1 DAY))::DATE AS landed_date
+        unnest(generate_series(min(landed_date), max(landed_date), INTERVAL 1 DAY))::DATE
+            AS landed_date
     FROM arrivals
     GROUP BY dataset
 ),

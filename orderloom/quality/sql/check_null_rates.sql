@@ -5,7 +5,8 @@ WITH filled AS (
         ON * EXCLUDE (dataset, row_no, landed_at)
     UNION ALL UNPIVOT (SELECT 'customers' AS dataset, count(COLUMNS(*)) FROM raw_customers)
         ON * EXCLUDE (dataset, row_no, landed_at)
-    UNION ALL UNPIVOT (SELECT 'order_payments' AS dataset, count(COLUMNS(*)) FROM raw_order_payments)
+    UNION ALL
+    UNPIVOT (SELECT 'order_payments' AS dataset, count(COLUMNS(*)) FROM raw_order_payments)
         ON * EXCLUDE (dataset, row_no, landed_at)
     UNION ALL BY NAME UNPIVOT (SELECT 'products' AS dataset, count(COLUMNS(*)) FROM raw_products)
         ON * EXCLUDE (dataset, row_no)

@@ -11,7 +11,8 @@ flags (layer, dataset, check_name, bad) AS (
     SELECT layer, 'orders', 'null_order_id', order_id IS NULL FROM heads
     UNION ALL SELECT layer, 'orders', 'null_customer_id', customer_id IS NULL FROM heads
     UNION ALL
-    SELECT layer, 'orders', 'duplicate_order_id', row_number() OVER (PARTITION BY layer, order_id) > 1
+    SELECT layer, 'orders', 'duplicate_order_id',
+        row_number() OVER (PARTITION BY layer, order_id) > 1
     FROM heads
     UNION ALL SELECT layer, 'order_items', 'null_order_id', order_id IS NULL FROM items
     UNION ALL SELECT layer, 'order_items', 'null_product_id', product_id IS NULL FROM items
@@ -35,12 +36,14 @@ planned AS (
 ),
 counts AS (
     SELECT
-        layer, dataset, check_name, count(flags.layer) AS total_rows, count(*) FILTER (bad) AS bad_rows
+        layer, dataset, check_name, count(flags.layer) AS total_rows,
+        count(*) FILTER (bad) AS bad_rows
     FROM planned LEFT JOIN flags USING (layer, dataset, check_name)
     GROUP BY ALL
 )
 SELECT
     *,
     @percent(bad_rows, total_rows) AS bad_pct,
-    if(check_name LIKE 'null%', total_rows > 0 AND 20 * bad_rows <= total_rows, bad_rows = 0) AS passed
+    if(check_name LIKE 'null%', total_rows > 0 AND 20 * bad_rows <= total_rows, bad_rows = 0)
+        AS passed
 FROM counts

@@ -6,11 +6,13 @@ WITH steps (order_id, rule, earlier, later) AS (
     FROM first_orders
     UNION ALL
     SELECT
-        order_id, 'delivered_before_carrier', order_delivered_carrier_date, order_delivered_customer_date
+        order_id, 'delivered_before_carrier', order_delivered_carrier_date,
+        order_delivered_customer_date
     FROM first_orders
     UNION ALL
     SELECT
-        order_id, 'delivered_before_purchase', order_purchase_timestamp, order_delivered_customer_date
+        order_id, 'delivered_before_purchase', order_purchase_timestamp,
+        order_delivered_customer_date
     FROM first_orders
 )
 SELECT order_id, rule, (epoch_us(earlier) - epoch_us(later)) // 1000000 AS gap_seconds

@@ -7,7 +7,8 @@ WITH daily AS (
 SELECT
     year,
     quarter,
-    CASE WHEN is_holiday THEN 'holiday' WHEN is_weekend THEN 'weekend' ELSE 'workday' END AS day_kind,
+    CASE WHEN is_holiday THEN 'holiday' WHEN is_weekend THEN 'weekend' ELSE 'workday' END
+        AS day_kind,
     count(*) AS day_count,
     coalesce(sum(orders), 0) AS total_orders,
     try_cast(coalesce(sum(revenue), 0) AS DECIMAL(18, 2)) AS revenue,

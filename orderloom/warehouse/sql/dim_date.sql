@@ -1,6 +1,7 @@
 WITH days AS (
     SELECT CAST(unnest(generate_series(
-        min(least(order_date, delivery_date)), max(greatest(order_date, delivery_date)), INTERVAL 1 DAY
+        min(least(order_date, delivery_date)), max(greatest(order_date, delivery_date)),
+        INTERVAL 1 DAY
     )) AS DATE) AS full_date
     FROM first_orders
 )

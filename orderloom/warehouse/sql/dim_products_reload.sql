@@ -4,7 +4,8 @@ WITH measured AS (
         product_id,
         coalesce(@tidy(product_category_name), 'unknown') AS category_name,
         @number(product_weight_g) AS weight,
-        @number(product_length_cm) * @number(product_height_cm) * @number(product_width_cm) AS volume,
+        @number(product_length_cm) * @number(product_height_cm) * @number(product_width_cm)
+            AS volume,
         @number(product_photos_qty) AS photos
     FROM raw_products_next
     WHERE product_id IS NOT NULL
