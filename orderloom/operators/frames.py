@@ -22,6 +22,14 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def unused_name(name: str, *frames: DataFrame) -> str:
+    """A name like ``name`` for a working column, which none of the frames has in any case."""
+    taken = {other.lower() for rows in frames for other in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def normalize_columns(rows: DataFrame) -> DataFrame:
     """Lower-case and strip the column names."""
     names = [name.strip().lower() for name in rows.columns]

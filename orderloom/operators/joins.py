@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_KEY_HASH = "_key_hash"
+from orderloom.operators.frames import unused_name
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
@@ -18,11 +18,11 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "i
     key. Joining on the key's hash as well gives the join a shuffle of its own in every plan.
     """
     key = [on] if isinstance(on, str) else list(on)
-    key_hash = F.xxhash64(*key)
+    name, key_hash = unused_name("_key_hash", rows, table), F.xxhash64(*key)
     return (
-        rows.withColumn(_KEY_HASH, key_hash)
-        .join(table.withColumn(_KEY_HASH, key_hash), [_KEY_HASH, *key], how)
-        .drop(_KEY_HASH)
+        rows.withColumn(name, key_hash)
+        .join(table.withColumn(name, key_hash), [name, *key], how)
+        .drop(name)
     )
 
 
