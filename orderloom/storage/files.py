@@ -15,6 +15,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """The path in full, with its scheme and authority."""
+        return self._hadoop.makeQualified(self._path(path)).toString()
+
     def names_in(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if there is no such folder."""
         if not self.exists(folder):
@@ -45,11 +49,14 @@ class FileSystem:
             stream.close()
 
     def create_text(self, path: str, text: str) -> None:
+        self.create(path, text.encode())
+
+    def create(self, path: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all."""
         draft = f"{path}.{uuid.uuid4().hex}.draft"
         stream = self._hadoop.create(self._path(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, path)
