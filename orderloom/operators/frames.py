@@ -30,6 +30,11 @@ def unused_name(name: str, *frames: DataFrame) -> str:
     return name
 
 
+def integer_array(values: Iterable[int]) -> Column:
+    """A constant array of at least one integer. ``lit`` would make a plan node of each element."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<int>")
+
+
 def normalize_columns(rows: DataFrame) -> DataFrame:
     """Lower-case and strip the column names."""
     names = [name.strip().lower() for name in rows.columns]
