@@ -41,6 +41,12 @@ class Extracts(Mapping):
         return len(DATASETS)
 
 
+def with_late_rows(rows: DataFrame, late: DataFrame) -> DataFrame:
+    """An extract with the rows that were held up. On equal ``row_no`` those come second."""
+    place = F.col(ROW_NO).cast("decimal(19,0)") * 2
+    return rows.withColumn(ROW_NO, place).unionByName(late.withColumn(ROW_NO, place + 1))
+
+
 def landed_before(rows: DataFrame, cutoff: datetime | None) -> DataFrame:
     """The rows that had arrived before ``cutoff``; all of them without one."""
     return rows if cutoff is None else rows.where(F.col(LANDED_AT) < moment(cutoff))

@@ -16,6 +16,7 @@ from orderloom.functions.text import null_if_marker, tidy
 from orderloom.operators.joins import lookup
 from orderloom.runtime import checkpoint, materialize, run_together, shuffle_width
 from orderloom.sources.csv_files import place_number
+from orderloom.sources.csv_records import FIELD, QUOTED, RECORD
 from orderloom.storage.loading import quarantine_table
 from orderloom.storage.store import Table, TableStore
 
@@ -24,25 +25,17 @@ QUARANTINE = quarantine_table("landed_records")
 _FILE_COLUMNS = ("file_id", "dataset", "status", "header")
 _CHUNK_RECORDS = 1000
 
-# A quote opens a quoted field only as the field's first character. All repeats are possessive,
-# so matching takes linear time and no stack, however long a file or field is.
-_QUOTED = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_QUOTED}"|(?!"))(?:[^,\r\n]++|\r(?!\n))*+'
-_LINE_END = r"(?:\r?\n|\z)"
-# Each match skips blank lines and takes one record. An empty record can only match at the very
-# end, so it shows that the file did not break off inside quotes.
-_RECORD = (
-    rf"\G(?:\A\x{{FEFF}})?+(?:[ \t]*+{_LINE_END})*+({_FIELD}(?:,{_FIELD})*+){_LINE_END}"
-)
-
 
 def read_landing_folder(spark: SparkSession, folder: str, as_stream: bool = False) -> DataFrame:
-    """Files laid out as ``<folder>/<file_id>/<dataset>.csv``, one row per file."""
+    """Files laid out as ``<folder>/<file_id>/<dataset>.csv``, one row per file.
+
+    A file in a folder whose name is no number has a null ``file_id``.
+    """
     reader = spark.readStream if as_stream else spark.read
     schema = "path string, modificationTime timestamp, length long, content binary"
     files = reader.format("binaryFile").schema(schema).load(f"{folder}/*/*.csv")
     return files.select(
-        F.regexp_extract("path", r"/(\d+)/[^/]+\z", 1).cast("bigint").alias("file_id"),
+        F.regexp_extract("path", r"/(\d+)/[^/]+\z", 1).try_cast("bigint").alias("file_id"),
         F.regexp_extract("path", r"/([^/]+)\.csv\z", 1).alias("dataset"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
     )
@@ -51,8 +44,10 @@ def read_landing_folder(spark: SparkSession, folder: str, as_stream: bool = Fals
 def parse_files(files: DataFrame) -> DataFrame:
     """One row per record of each file, and one for the file itself, with ``record_no`` 0.
 
-    ``status`` is the file's: 'ignored' for an undeclared dataset, 'unreadable' if it has no record
-    or ends inside quotes, 'no_key' if the header lacks the dataset's first column, else 'read'.
+    ``status`` is the file's: 'ignored' for an undeclared dataset, 'no_file_id' without an id to
+    order it by, 'unreadable' if it has no record or ends inside quotes, 'no_key' if the header
+    lacks the dataset's first column, else 'read'.
+
     Only files that are read have records. A record is ``malformed`` if it has more ``fields`` than
     the ``header``. ``text`` keeps what was written, for malformed records and unusable files.
     """
@@ -84,7 +79,7 @@ def dataset_rows(parsed: DataFrame, name: str) -> DataFrame:
 
 def set_aside(parsed: DataFrame) -> DataFrame:
     """Malformed records and unusable files (``record_no`` 0), with their text and a reason."""
-    unusable = F.col("status").isin("unreadable", "no_key")
+    unusable = F.col("status").isin("no_file_id", "unreadable", "no_key")
     reason = F.when(unusable, F.col("status")).otherwise("too_many_fields")
     return parsed.where(unusable | F.col("malformed")).select(
         "file_id", "dataset", "record_no", reason.alias("reason"), "text"
@@ -147,10 +142,11 @@ class LandedExtract:
 def _split_into_records(files: DataFrame) -> DataFrame:
     """Judge each file, and give its ``records``, header first; an unusable file stays whole."""
     declared = F.col("dataset").isin(*DATASETS)
-    lines = F.when(declared, F.regexp_extract_all("content", F.lit(_RECORD), 1))
+    lines = F.when(declared, F.regexp_extract_all("content", F.lit(RECORD), 1))
     complete = (F.try_element_at("lines", F.lit(-1)) == "") & (F.get("lines", 0) != "")
     status = (
         F.when(~declared, "ignored")
+        .when(F.isnull("file_id"), "no_file_id")
         .when(~F.coalesce(complete, F.lit(False)), "unreadable")
         .when(~F.array_contains("header", _declared_columns()[0]), "no_key")
         .otherwise(READ)
@@ -191,14 +187,14 @@ def _declared_columns() -> Column:
 
 def _split_fields(record: Column) -> Column:
     """A record's values, unquoted. Most records have no quote and are simply split."""
-    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({FIELD})"), 1)
     return F.when(record.contains('"'), F.transform(fields, _unquote)).otherwise(
         F.split(record, ",")
     )
 
 
 def _unquote(field: Column) -> Column:
-    quoted = rf'\A"({_QUOTED})"'
+    quoted = rf'\A"({QUOTED})"'
     inside = F.replace(F.regexp_extract(field, quoted, 1), F.lit('""'), F.lit('"'))
     after = F.regexp_replace(field, quoted, "")
     return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)

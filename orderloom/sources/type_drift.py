@@ -4,9 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.numbers import to_number
-from orderloom.functions.text import matches, matching, null_if_marker
+from orderloom.functions.text import matches, null_if_marker
 from orderloom.operators.dedup import keep_first
-from orderloom.operators.frames import column
 from orderloom.operators.joins import lookup
 from orderloom.runtime import checkpoint
 from orderloom.sources.landed import READ
@@ -26,22 +25,6 @@ def type_rank(cell: Column) -> Column:
     )
 
 
-def with_inferred_types(rows: DataFrame, keep_text: tuple[str, ...] = ()) -> DataFrame:
-    """Convert the text columns whose values are all integers or all numbers, judging every row."""
-    names = [name for name, kind in rows.dtypes if kind == "string" and name not in keep_text]
-    if not names:
-        return rows
-    ranks = rows.agg(*(F.max(type_rank(column(name))) for name in names)).first()
-    readers = {
-        "integer": lambda cell: matching(cell, _INTEGER_PATTERN).cast("bigint"),
-        "number": to_number,
-    }
-    inferred = {name: TYPES[rank or 0] for name, rank in zip(names, ranks)}
-    return rows.withColumns(
-        {name: readers[kind](column(name)) for name, kind in inferred.items() if kind in readers}
-    )
-
-
 def file_column_types(parsed: DataFrame) -> DataFrame:
     """Per landed file and header name, the null cells and the type of the others."""
     is_record = F.col("record_no") > 0

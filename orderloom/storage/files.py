@@ -26,11 +26,6 @@ class FileSystem:
         entries = self._hadoop.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def count_and_size(self, path: str) -> tuple[int, int]:
-        """The number of files at or under a path, and their bytes."""
-        summary = self._hadoop.getContentSummary(self._path(path))
-        return summary.getFileCount(), summary.getLength()
-
     def make_folder(self, folder: str) -> None:
         self._hadoop.mkdirs(self._path(folder))
 

@@ -1,5 +1,6 @@
 """Reading CSV extracts and landed files. All file contents here are made up, faults included."""
 
+import csv
 import random
 from collections import Counter, defaultdict
 
@@ -7,10 +8,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from orderloom.datasets import CUSTOMERS, DATASETS
-from orderloom.sources import csv_files, landed, queries
-from orderloom.sources.type_drift import with_inferred_types
+from orderloom.sources import csv_files, csv_records, landed, queries
 from orderloom.storage.store import Table
 from tests import plain_csv
 from tests.support import assert_same_rows, frame, in_order
@@ -161,7 +162,7 @@ def test_row_numbers_follow_the_files_across_splits(spark, tmp_path, settings):
     settings({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"})
     for name, numbers in {"a part.csv": range(300), "b.csv": range(300, 1500)}.items():
         (tmp_path / name).write_text("n\n" + "".join(f"{number}\n" for number in numbers))
-    rows = csv_files.read_csv(spark, str(tmp_path), {"n": "int"}, multiline=False)
+    rows = csv_files.read_csv(spark, str(tmp_path), {"n": "int"})
     assert [row.n for row in rows.orderBy("row_no").collect()] == list(range(1500))
 
 
@@ -174,29 +175,50 @@ def test_a_missing_empty_or_keyless_extract_raises(spark, tmp_path):
             csv_files.read_csv_dataset(spark, str(tmp_path), "sellers")
 
 
-@pytest.mark.parametrize("multiline", [True, False])
 @pytest.mark.parametrize("odd_part", [0, 11, 23])
-def test_a_part_with_another_column_order_is_refused(spark, tmp_path, multiline, odd_part):
+def test_a_part_with_another_column_order_is_refused(spark, tmp_path, odd_part):
     for number in range(24):
         header = "b,a" if number == odd_part else "a,b"
         (tmp_path / f"{number:02}.csv").write_text(f"{header}\n" + "1,2\n" * (number + 1))
     with pytest.raises(Exception, match="header does not conform"):
-        csv_files.read_csv(spark, str(tmp_path), multiline=multiline)
+        csv_files.read_csv(spark, str(tmp_path))
 
 
-def test_a_bundle_leaves_out_what_cannot_be_opened(spark, tmp_path):
-    (tmp_path / "sellers.csv").write_text("seller_id,row_no\na,5\nb,junk\n")
-    datasets = csv_files.read_csv_datasets(spark, str(tmp_path))
-    assert list(datasets) == ["sellers"]
-    assert [row[1] for row in in_order(datasets["sellers"])] == ["a", "b"]
+def test_an_unreadable_row_number_loses_to_every_other(spark, tmp_path):
+    (tmp_path / "sellers.csv").write_text("seller_id,row_no\nb,junk\na,5\n")
+    sellers = csv_files.read_csv_dataset(spark, str(tmp_path), "sellers")
+    assert [row[1] for row in in_order(sellers)] == ["a", "b"]
 
 
-def test_types_can_be_inferred_for_a_whole_extract(spark):
-    rows = frame(
-        spark,
-        "a string, b string, c string, zip string",
-        [("1", "1", "x", "01"), (None, "2.5", "1", "02")],
-    )
-    typed = with_inferred_types(rows, keep_text=("zip",))
-    assert [kind for _, kind in typed.dtypes] == ["bigint", "double", "string", "string"]
-    assert in_order(typed) == [(None, 2.5, "1", "02"), (1, 1.0, "x", "01")]
+@pytest.mark.parametrize("chunk_lines", [1, 7])
+def test_quoted_line_breaks_are_read_exactly_by_many_tasks(
+    spark, tmp_path, settings, monkeypatch, many_partitions, chunk_lines
+):
+    settings({"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "1"})
+    monkeypatch.setattr(csv_records, "_CHUNK_LINES", chunk_lines)
+    chance, pieces = random.Random(4), ["x", "🏠", ",", '"', "\n", "\n\n", "\r\n", "\r", " "]
+    rows = [
+        (str(number), *("".join(chance.choices(pieces, k=chance.randint(1, 6))) for _ in "ab"))
+        for number in range(600)
+    ]
+    rows[50] = ("50", "long\n" * 2000, "x")
+    for name, part, line_end in (("1.csv", rows[:400], "\r\n"), ("2.csv", rows[400:], "\n")):
+        with open(tmp_path / name, "w", newline="") as file:
+            csv.writer(file, lineterminator=line_end).writerows([("n", "a", "b"), *part])
+    with open(tmp_path / "2.csv", "a") as file:
+        file.write('\n600,5" nail,no line end')
+    records = csv_files.read_csv(spark, str(tmp_path))
+    assert records.orderBy("row_no").select("n", "a", "b").collect() == [
+        *rows,
+        ("600", '5" nail', "no line end"),
+    ]
+    assert records.select(F.spark_partition_id()).distinct().count() > 4
+
+
+def test_a_file_in_a_stray_landing_folder_is_set_aside(spark, tmp_path):
+    for folder in ("1", "retry", "9" * 30):
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "sellers.csv").write_text(f"seller_id\n{folder}\n")
+    parsed = landed.parse_files(landed.read_landing_folder(spark, str(tmp_path)))
+    assert in_order(landed.dataset_rows(parsed, "sellers").select("seller_id")) == [("1",)]
+    assert in_order(landed.set_aside(parsed).select("reason")) == [("no_file_id",)] * 2
