@@ -40,6 +40,11 @@ def day_of(time: str) -> Column:
     return F.col(time).cast("date")
 
 
+def week_of(day: Column | str) -> Column:
+    """The Monday of a date's week."""
+    return F.trunc(day, "week")
+
+
 def month_of(day: Column | str) -> Column:
     """The first day of a date's month."""
     return F.trunc(day, "month")

@@ -52,6 +52,12 @@ def with_absent_as_null(rows: DataFrame, names: Iterable[str], data_type: str) -
     return rows.withColumns(absent) if absent else rows
 
 
+def shaped_like(rows: DataFrame, model: DataFrame) -> DataFrame:
+    """``rows`` with exactly the columns and types of ``model``; those that it lacks are null."""
+    filled = with_absent_as_null(rows, model.columns, "void")
+    return filled.select(*(column(name).cast(data_type) for name, data_type in model.dtypes))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

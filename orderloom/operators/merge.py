@@ -8,14 +8,12 @@ from pyspark.sql import functions as F
 from orderloom.operators.frames import column
 
 
-def merge_rows(
-    stored: DataFrame, source: DataFrame, key: Sequence[str], action: str | None = None
-) -> DataFrame:
+def merge_rows(stored: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
     """Insert the source's new keys and overwrite the supplied columns of known ones.
 
     An incoming null overwrites, a column that the source lacks keeps its stored value, and
     nothing is deleted. Null keys never match. The source must hold one row per key; see
-    ``keep_last``. ``action`` names a column to fill with 'kept', 'inserted' or 'updated'.
+    ``keep_last``.
     """
     values = [name for name in dict.fromkeys(stored.columns + source.columns) if name not in key]
     old, new = F.col("_old"), F.col("_new")
@@ -28,10 +26,6 @@ def merge_rows(
         return F.when(new.isNull(), old[name]).otherwise(new[name])
 
     columns = {name: merged(name) for name in values}
-    if action:
-        columns[action] = (
-            F.when(new.isNull(), "kept").when(old.isNull(), "inserted").otherwise("updated")
-        )
     return _side_by_side(stored, source, key).withColumns(columns).drop("_old", "_new")
 
 

@@ -1,17 +1,19 @@
 """Loading tables: write modes, the staging layer and upserts."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderloom.datasets import DATASETS
 from orderloom.operators.frames import RowCounter
+from orderloom.operators.joins import with_keys_of
 from orderloom.operators.merge import merge_rows
-from orderloom.runtime import checkpoint, describe_error, run_for_each
+from orderloom.runtime import checkpoint, describe_error, materialize, run_for_each
 from orderloom.storage.store import Draft, Table, TableStore
 
 log = logging.getLogger(__name__)
@@ -46,6 +48,13 @@ class Outcome:
         return self.status == SUCCESS
 
 
+def require_success(outcomes: Mapping[str, Outcome]) -> None:
+    """Raise if any step failed, for callers that cannot go on without all of them."""
+    errors = [f"{name}: {step.error}" for name, step in outcomes.items() if not step.succeeded]
+    if errors:
+        raise RuntimeError("; ".join(errors))
+
+
 def staging_table(dataset: str) -> Table:
     return Table("raw", dataset, DATASETS[dataset].key)
 
@@ -94,54 +103,73 @@ def load_staging(store: TableStore, datasets: Mapping[str, DataFrame]) -> dict[s
 
 
 def upsert(
-    store: TableStore,
-    table: Table,
-    source: DataFrame,
-    order_by: str | None = None,
-    action: str | None = None,
-    **notes,
+    store: TableStore, table: Table, source: DataFrame, order_by: str | None = None, **notes
 ) -> int:
     """Merge ``source`` into the table on its key, all or nothing, and give the source's size.
 
-    Columns merge as in ``merge_rows``. With ``order_by`` a key may come several times and its
-    highest row wins; that column is not stored. The table is rewritten, which suits dimensions
-    and reports; ``upsert_partitions`` is for large tables with few changes.
+    Columns merge as in ``merge_rows``. Of several source rows with one key the last wins: the one
+    with the highest ``order_by``, a column that is not stored, or else the last as the rows stand.
+
+    An unpartitioned table is rewritten. Of a partitioned one, only the partitions that hold one of
+    the source's keys are.
     """
-    winners = source.withColumn(_TAKEN, F.lit(1))
-    if order_by:
-        winners = _last_of_each_key(source, table, order_by)
-    stored = store.find(table)
-    if stored is not None:
-        winners = merge_rows(stored, winners, table.key, action)
-    elif action:
-        winners = winners.withColumn(action, F.lit("inserted"))
-    counter = RowCounter(table.arrange(winners), weight=_TAKEN)
-    store.draft(table, counter.rows.drop(_TAKEN)).replace(**notes)
+    stored, winners = store.find(table), _last_of_each_key(source, table, order_by)
+    if stored is not None and table.partition_by:
+        counter = RowCounter(winners, weight=_TAKEN)
+        latest = materialize(counter.rows.drop(_TAKEN))
+        held = with_origin(table, with_keys_of(stored, latest, table.key))
+        upsert_partitions(store, table, merge_rows(held, latest, table.key), **notes)
+    else:
+        merged = winners if stored is None else merge_rows(stored, winners, table.key)
+        counter = RowCounter(table.arrange(merged), weight=_TAKEN)
+        store.draft(table, counter.rows.drop(_TAKEN)).replace(**notes)
     taken = counter.result()
     log.info("merged %s rows into %s", taken, table)
     return taken
 
 
-def upsert_partitions(store: TableStore, table: Table, changes: DataFrame) -> None:
+def upsert_partitions(
+    store: TableStore,
+    table: Table,
+    changes: DataFrame,
+    validate: Callable[[Draft], None] | None = None,
+    **notes,
+) -> None:
     """Insert or overwrite whole rows, one per key. A row may move to another partition.
 
     New rows are appended, and only the partitions that lose a row are rewritten. Changes that carry
     the ``ORIGIN`` of the rows they replace, from ``with_origin``, spare the search for those.
+    ``validate`` sees what was written, and may raise to keep it from being published.
     """
-    stored, key = store.find(table), list(table.key)
-    if stored is None:
-        store.replace(table, changes.drop(ORIGIN))
-        return
+    key = list(table.key)
     if ORIGIN not in changes.columns:
-        changes = changes.join(with_origin(table, stored).select(*key, ORIGIN), key, "left")
+        stored = with_origin(table, store.read_or_empty(table, like=changes))
+        changes = changes.join(stored.select(*key, ORIGIN), key, "left")
     changes = checkpoint(changes)
-    # Partitions are dates, so there are few of them at any data size.
-    origins = [row[0] for row in changes.select(ORIGIN).distinct().collect()]
-    if origins:
+    origins = dates_of(changes, ORIGIN)
+    if origins or notes or not store.exists(table):
         rewritten = [origin[0] for origin in origins if origin is not None]
-        kept = stored.where(in_partitions(table, rewritten)).join(changes, key, "left_anti")
-        rows = table.arrange(kept.unionByName(changes.drop(ORIGIN)))
-        store.draft(table, rows).replace_partitions(rewritten)
+        held = read_partitions(store, table, rewritten, like=changes.drop(ORIGIN))
+        kept = held.join(changes, key, "left_anti").select(*held.columns)
+        draft = store.draft(table, table.arrange(kept.unionByName(changes.drop(ORIGIN))))
+        if validate:
+            validate(draft)
+        draft.replace_partitions(rewritten, **notes)
+
+
+def read_partitions(
+    store: TableStore, table: Table, partitions: Collection[date | None], like: DataFrame
+) -> DataFrame:
+    """Some partitions of a table, whose other folders are not even listed. It need not exist."""
+    version, wanted = store.version(table), set(map(table.folder_name, partitions))
+    folders = [folder for folder in version.folders if folder.split("/")[-1] in wanted]
+    schema = StructType.fromJson(version.schema) if version.number else like.schema
+    return store.scan(table, schema, folders)
+
+
+def dates_of(rows: DataFrame, day: Column | str) -> list:
+    """The distinct values of a date column, of which there are few at any data size."""
+    return [row[0] for row in rows.select(day).distinct().collect()]
 
 
 def with_origin(table: Table, stored: DataFrame) -> DataFrame:
@@ -149,19 +177,21 @@ def with_origin(table: Table, stored: DataFrame) -> DataFrame:
     return stored.withColumn(ORIGIN, F.struct(table.partition_by))
 
 
-def in_partitions(table: Table, partitions: list[date | None]) -> Column:
+def in_partitions(table: Table, partitions: Collection[date | None]) -> Column:
     """A filter that lets Spark skip every other partition's files."""
     value = F.col(table.partition_by)
     listed = value.isin([day.isoformat() for day in partitions if day])
     return listed | value.isNull() if None in partitions else listed
 
 
-def _last_of_each_key(source: DataFrame, table: Table, order_by: str) -> DataFrame:
-    """Each key's winning row, and how many rows it stands for. A null key meets no other."""
+def _last_of_each_key(source: DataFrame, table: Table, order_by: str | None) -> DataFrame:
+    """Each key's winning row, and how many rows it stands for. A null key meets only its copies."""
     keyless = F.expr(" or ".join(f"{name} is null" for name in table.key))
+    turn = F.col(order_by) if order_by else F.monotonically_increasing_id()
     return (
-        source.groupBy(*table.key, F.when(keyless, F.col(order_by)))
-        .agg(F.max_by(F.struct("*"), order_by).alias("_last"), F.count("*").alias(_TAKEN))
+        source.select(*table.key, F.struct("*").alias("_row"), turn.alias("_turn"))
+        .groupBy(*table.key, F.when(keyless, F.col("_row")))
+        .agg(F.max_by("_row", "_turn").alias("_last"), F.count("*").alias(_TAKEN))
         .select("_last.*", _TAKEN)
-        .drop(order_by)
+        .drop(order_by or "_turn")
     )

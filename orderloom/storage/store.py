@@ -24,7 +24,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from orderloom.operators.frames import RowCounter, empty_frame
+from orderloom.operators.frames import RowCounter, empty_frame, quoted
 from orderloom.runtime import new_work_folder, session_settings
 from orderloom.storage.files import FileSystem
 
@@ -49,6 +49,9 @@ class Table:
     def __str__(self) -> str:
         return f"{self.layer}.{self.name}"
 
+    def folder_name(self, partition: date | None) -> str:
+        return f"{self.partition_by}={partition or _NULL_PARTITION}"
+
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Gather each partition's rows into well-sized files; a large one spans many tasks."""
         return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
@@ -118,9 +121,9 @@ class TableStore:
     def exists(self, table: Table) -> bool:
         return self.version(table).number > 0
 
-    def find(self, table: Table) -> DataFrame | None:
-        """The table as it stands now, or None. Later writes do not change the returned frame."""
-        version = self.version(table)
+    def find(self, table: Table, number: int | None = None) -> DataFrame | None:
+        """The table now or at an earlier version, or None. Later writes do not change the frame."""
+        version = self.version(table) if number is None else self._read_version(table, number)
         if not version.number:
             return None
         return self.scan(table, StructType.fromJson(version.schema), version.folders)
@@ -144,7 +147,8 @@ class TableStore:
         location = self.location(table)
         reader = self.spark.read.schema(schema).option("basePath", location)
         with self._listing(folders):
-            return reader.parquet(*(f"{location}/{folder}" for folder in folders)).drop(_LOAD)
+            rows = reader.parquet(*(f"{location}/{folder}" for folder in folders))
+        return rows.selectExpr(*map(quoted, schema.names))
 
     def draft(self, table: Table, rows: DataFrame) -> "Draft":
         """Write rows beside the table without showing them to readers yet."""
@@ -229,7 +233,7 @@ class Draft:
 
     def replace_partitions(self, partitions: Iterable[date | None], **notes) -> int:
         """Publish in place of the stored rows of some partitions, and in addition to the rest."""
-        replaced = {f"{self.table.partition_by}={day or _NULL_PARTITION}" for day in partitions}
+        replaced = set(map(self.table.folder_name, partitions))
         kept = [folder for folder in self.base.folders if folder.split("/")[-1] not in replaced]
         return self._publish(kept, notes)
 

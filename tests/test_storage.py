@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from orderloom.storage import loading
 from orderloom.storage.database import open_database
+from orderloom.storage.publishing import publish_folder
 from orderloom.storage.store import MissingTableError, Table
 from tests.support import assert_same_rows, frame, in_order
 
@@ -112,18 +113,48 @@ def test_upsert_overwrites_supplied_columns_and_keeps_the_rest(spark, store):
             (None, "y", 5),
         ],
     )
-    assert loading.upsert(store, THINGS, source, order_by="seq", action="action") == 6
+    assert loading.upsert(store, THINGS, source, order_by="seq") == 6
     assert in_order(store.read(THINGS)) == [
-        (None, "n", "keep", "kept"),
-        (None, "x", None, "inserted"),
-        (None, "y", None, "inserted"),
-        (1, "last", "keep", "updated"),
-        (2, None, "keep", "updated"),
-        (3, "c", "keep", "kept"),
-        (4, "d", None, "inserted"),
+        (None, "n", "keep"),
+        (None, "x", None),
+        (None, "y", None),
+        (1, "last", "keep"),
+        (2, None, "keep"),
+        (3, "c", "keep"),
+        (4, "d", None),
     ]
 
 
+def test_a_repeated_source_key_gives_one_row_without_an_order_too(spark, store):
+    store.replace(THINGS, things(spark, (1, "stored")))
+    for _ in range(2):
+        assert loading.upsert(store, THINGS, things(spark, (1, "z"), (1, "last"))) == 2
+        assert in_order(store.read(THINGS)) == [(1, "last")]
+
+
+def test_an_upsert_rewrites_only_the_months_of_its_keys(spark, store):
+    stored = monthly(spark, (1, JANUARY), (2, FEBRUARY), (3, FEBRUARY))
+    store.replace(MONTHLY, stored.withColumn("note", F.lit("keep")))
+    january = {name for name in store.read(MONTHLY).inputFiles() if str(JANUARY) in name}
+    assert loading.upsert(store, MONTHLY, monthly(spark, (2, None), (2, MARCH), (4, JANUARY))) == 3
+    assert in_order(store.read(MONTHLY)) == [
+        (1, JANUARY, "keep"),
+        (2, MARCH, "keep"),
+        (3, FEBRUARY, "keep"),
+        (4, JANUARY, None),
+    ]
+    assert january and january <= set(store.read(MONTHLY).inputFiles())
+
+
+def test_a_failed_publication_leaves_the_folder_as_it_was(spark, tmp_path):
+    folder = str(tmp_path / "things")
+    for name in ("old", "new"):
+        publish_folder(things(spark, (1, name)), folder)
+    with pytest.raises(PySparkException):
+        publish_folder(spark.range(1).select(F.raise_error("made-up fault").cast("int")), folder)
+    assert in_order(spark.read.parquet(folder)) == [(1, "new")]
+
+
 def test_upserting_bare_keys_inserts_only_the_missing(spark, store):
     store.replace(THINGS, things(spark, (1, "a")))
     for _ in range(2):
@@ -174,3 +205,14 @@ def test_a_database_upsert_can_be_repeated(spark):
                 frame(spark, "id int, price int", [(2, None), (3, 30)]), "t", ["id"]
             ) == 2
         assert in_order(database.read("t")) == [(1, 10, 5), (2, None, 6), (3, 30, None)]
+
+
+def test_a_database_upsert_creates_its_table_with_a_primary_key_of_text(spark):
+    names = ["", "é🏠 " * 900 + "x", "a", "A", *map(str, range(300))]
+    with open_database(spark) as database:
+        for note in ("first", None):
+            rows = frame(spark, "name string, note string", [(name, note) for name in names])
+            database.upsert(rows, "t", ["name"])
+            assert_same_rows(database.read("t"), rows)
+        with pytest.raises(Exception, match="duplicate key"):
+            database.execute("INSERT INTO t VALUES ('a', 'again')")
