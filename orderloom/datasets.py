@@ -12,6 +12,7 @@ LANDED_AT = "landed_at"
 ARRIVAL_COLUMNS = (ROW_NO, LANDED_AT)
 
 AMOUNT = "decimal(10,2)"
+ORDER_TOTAL = "decimal(12,2)"
 ID_LENGTH = 50
 
 
@@ -31,12 +32,16 @@ class Field:
 
 @dataclass(frozen=True)
 class Dataset:
-    """A declared dataset. Values arrive as text, except the ``counters``, which are integers."""
+    """A declared dataset. Values arrive as text, except the ``counters``, which are integers.
+
+    Like its ``key``, each of the ``other_keys`` is unique.
+    """
 
     name: str
     key: tuple[str, ...]
     fields: tuple[Field, ...]
     counters: tuple[str, ...] = ()
+    other_keys: tuple[tuple[str, ...], ...] = ()
 
     @property
     def columns(self) -> list[str]:

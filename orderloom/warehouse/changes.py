@@ -10,18 +10,16 @@ from pyspark.sql import functions as F
 from orderloom.cleaning.cleaners import clean_orders
 from orderloom.datasets import ORDERS, ROW_NO
 from orderloom.operators.dedup import keep_last
-from orderloom.operators.frames import present, union_all
+from orderloom.operators.frames import present, shaped_like, union_all
 from orderloom.operators.joins import lookup, with_keys_of
 from orderloom.operators.merge import merge_rows, superseding
 from orderloom.runtime import checkpoint, run_together
-from orderloom.storage.loading import ORIGIN, upsert_partitions, with_origin
-from orderloom.storage.store import Table
+from orderloom.storage.loading import ORIGIN, with_origin
+from orderloom.storage.store import Table, TableStore
 from orderloom.warehouse import rows
-from orderloom.warehouse.keys import fill_keys
 from orderloom.warehouse.loading import UNUSABLE_ITEMS, Warehouse
 from orderloom.warehouse.tables import (
     CUSTOMER,
-    DIM_DATE,
     FACT_ORDER_ITEMS,
     FACT_ORDERS,
     PRODUCT,
@@ -39,7 +37,8 @@ def order_changes(updates: DataFrame) -> DataFrame:
 def merge_customers(warehouse: Warehouse, customers: DataFrame) -> None:
     """Add newly landed accounts. A stored one is overwritten only by a lower ``row_no``."""
     stored = warehouse.store.read(CUSTOMER.table)
-    held, landed = with_keys_of(stored, customers, [CUSTOMER.id]), rows.customer_rows(customers)
+    held = with_keys_of(stored, customers, [CUSTOMER.id])
+    landed = _numbered_like(rows.customer_rows(customers), stored)
     winners = checkpoint(
         superseding(held, landed, [CUSTOMER.id], ROW_NO, lowest_wins=True, carry=[CUSTOMER.key])
     )
@@ -48,19 +47,13 @@ def merge_customers(warehouse: Warehouse, customers: DataFrame) -> None:
     load(CUSTOMER, winners.drop(CUSTOMER.key))
 
 
-def extend_calendar(warehouse: Warehouse, orders: DataFrame, holidays: DataFrame | None) -> None:
-    """Make the calendar cover more order rows."""
-    calendar = warehouse.store.read(DIM_DATE)
-    warehouse.load_calendar(rows.order_days(orders).union(calendar.select("full_date")), holidays)
-
-
 def merge_items(warehouse: Warehouse, items: DataFrame) -> None:
     """Add newly landed, cleaned items. A stored one is overwritten only by a lower ``row_no``."""
     store, key = warehouse.store, FACT_ORDER_ITEMS.key
     stored = _stored(warehouse, FACT_ORDER_ITEMS)
     winners = superseding(
         with_keys_of(stored, items, key),
-        rows.item_rows(items),
+        _numbered_like(rows.item_rows(items), stored),
         key,
         ROW_NO,
         lowest_wins=True,
@@ -68,10 +61,8 @@ def merge_items(warehouse: Warehouse, items: DataFrame) -> None:
     )
     run_together(
         store.spark,
-        lambda: _upsert_items(warehouse, winners, stored),
-        lambda: store.once(
-            UNUSABLE_ITEMS, lambda: store.append(UNUSABLE_ITEMS, rows.unusable_items(items))
-        ),
+        lambda: warehouse.upsert_facts(FACT_ORDER_ITEMS, winners),
+        lambda: _quarantine_items(store, items),
     )
 
 
@@ -79,13 +70,15 @@ def repair_item_keys(warehouse: Warehouse) -> None:
     """Fill the empty product and seller keys whose dimension row has arrived since."""
     stored = _stored(warehouse, FACT_ORDER_ITEMS)
     repairable = union_all(_now_known(warehouse, stored, member) for member in (PRODUCT, SELLER))
-    _upsert_items(warehouse, repairable.distinct(), stored)
+    warehouse.upsert_facts(FACT_ORDER_ITEMS, repairable.distinct())
 
 
-def merge_orders(warehouse: Warehouse, orders: DataFrame, new_items: DataFrame) -> None:
+def merge_orders(
+    warehouse: Warehouse, orders: DataFrame, new_items: DataFrame, holidays: DataFrame | None = None
+) -> None:
     """Add newly landed ``order_rows``, and repair stored orders whose items or customer came late.
 
-    Customers and items must have been merged first.
+    Customers and items must have been merged first. The calendar is fitted to the result.
     """
     stored = _stored(warehouse, FACT_ORDERS)
     affected = union_all(
@@ -93,9 +86,10 @@ def merge_orders(warehouse: Warehouse, orders: DataFrame, new_items: DataFrame)
         for source in (orders, new_items, _now_known(warehouse, stored, CUSTOMER))
     )
     current = checkpoint(with_keys_of(stored, affected, ORDERS.key))
+    orders = _numbered_like(orders, stored)
     winners = superseding(current, orders, ORDERS.key, ROW_NO, lowest_wins=True)
     order_ids = current.select("order_id").union(orders.select("order_id"))
-    _upsert_orders(warehouse, merge_rows(current, winners, ORDERS.key), order_ids, stored)
+    _upsert_orders(warehouse, merge_rows(current, winners, ORDERS.key), order_ids, holidays)
 
 
 def apply_order_updates(warehouse: Warehouse, updates: DataFrame) -> None:
@@ -112,9 +106,7 @@ def apply_order_updates(warehouse: Warehouse, updates: DataFrame) -> None:
     )
     current = with_keys_of(stored, latest, ORDERS.key)
     changed = checkpoint(rows.with_delivery_measures(merge_rows(current, latest, ORDERS.key)))
-    if warehouse.store.exists(DIM_DATE):
-        extend_calendar(warehouse, changed, holidays=None)
-    _upsert_orders(warehouse, changed, changed.select("order_id"), stored)
+    _upsert_orders(warehouse, changed, changed.select("order_id"), holidays=None)
 
 
 def _stored(warehouse: Warehouse, table: Table) -> DataFrame:
@@ -128,15 +120,22 @@ def _now_known(warehouse: Warehouse, facts: DataFrame, dimension: Dimension) ->
     return lookup(facts.where(F.isnull(dimension.key)), ids, dimension.source_id)
 
 
-def _upsert_items(warehouse: Warehouse, items: DataFrame, stored: DataFrame) -> None:
-    facts = warehouse.with_keys(items, PRODUCT, SELLER)
-    upsert_partitions(warehouse.store, FACT_ORDER_ITEMS, fill_keys(facts, "item_key", stored))
+def _numbered_like(landed: DataFrame, stored: DataFrame) -> DataFrame:
+    """Give ``row_no`` the stored type, which is wider if it came from places in CSV files."""
+    return landed.withColumn(ROW_NO, F.col(ROW_NO).cast(stored.schema[ROW_NO].dataType))
+
+
+def _quarantine_items(store: TableStore, items: DataFrame) -> None:
+    """Add the unusable items that an earlier load or attempt has not set aside already."""
+    held = store.read(UNUSABLE_ITEMS)
+    store.append(UNUSABLE_ITEMS, shaped_like(rows.unusable_items(items), held).subtract(held))
 
 
 def _upsert_orders(
-    warehouse: Warehouse, orders: DataFrame, order_ids: DataFrame, stored: DataFrame
+    warehouse: Warehouse, orders: DataFrame, order_ids: DataFrame, holidays: DataFrame | None
 ) -> None:
-    items = with_keys_of(warehouse.store.read(FACT_ORDER_ITEMS), order_ids, ORDERS.key)
+    store = warehouse.store
+    items = with_keys_of(store.read(FACT_ORDER_ITEMS), order_ids, ORDERS.key)
     totalled = rows.with_item_totals(orders.drop(*rows.ITEM_TOTALS, rows.ITEM_MONTHS), items)
-    facts = warehouse.with_keys(totalled, CUSTOMER)
-    upsert_partitions(warehouse.store, FACT_ORDERS, fill_keys(facts, "order_key", stored))
+    warehouse.upsert_facts(FACT_ORDERS, totalled)
+    warehouse.load_calendar(rows.order_days(store.read(FACT_ORDERS)), holidays)

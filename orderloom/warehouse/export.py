@@ -2,12 +2,13 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.storage.loading import in_partitions
-from orderloom.storage.store import TableStore
+from orderloom.storage.files import FileSystem
+from orderloom.storage.publishing import publish_folder
 from orderloom.warehouse.star import Star
-from orderloom.warehouse.tables import ORDER_LINES
+
+MONTH = "order_month"
 
 
 def order_lines(star: Star) -> DataFrame:
@@ -38,11 +39,13 @@ def order_lines(star: Star) -> DataFrame:
     )
 
 
-def export_order_lines(
-    store: TableStore, lines: DataFrame, months: list[date] | None = None
-) -> int:
-    """Write all of ``order_lines``, or only some months, leaving the other folders alone."""
-    if months is None:
-        return store.replace(ORDER_LINES, lines)
-    chosen = ORDER_LINES.arrange(lines.where(in_partitions(ORDER_LINES, months)))
-    return store.draft(ORDER_LINES, chosen).replace_partitions(months)
+def export_order_lines(star: Star, folder: str, months: list[date] | None = None) -> int:
+    """Publish ``order_lines`` as plain Parquet: all of it, or only the folders of some months."""
+    lines = order_lines(star if months is None else star.in_months(months))
+    return publish_folder(lines, folder, MONTH, months)
+
+
+def exported_months(spark: SparkSession, folder: str) -> list[date]:
+    """The months that an export has, in order."""
+    names = FileSystem(spark, folder).names_in(folder)
+    return [date.fromisoformat(name.partition("=")[2]) for name in names if name.startswith(MONTH)]

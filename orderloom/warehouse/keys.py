@@ -2,10 +2,10 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.frames import union_all
+from orderloom.operators.frames import rows_of, union_all
 from orderloom.operators.joins import lookup
 from orderloom.storage.store import Draft
 from orderloom.warehouse.tables import Dimension
@@ -40,23 +40,30 @@ def validate_keys(draft: Draft, key: str, parents: Mapping[str, DataFrame]) -> N
     """Raise unless ``key`` and the table's natural key are unique and never null.
 
     ``parents`` maps a column to the one-column frame in which its non-null values must be. The
-    values of all these columns are stacked, so that a single shuffle checks them.
+    values of all these columns are stacked, so that one scan and one shuffle check them.
     """
     rows, natural_key = draft.rows, draft.table.key
-    incomplete = " or ".join(f"{name} is null" for name in natural_key)
-    stacked = [
-        rows.selectExpr(f"'{key}' as checked", f"{key} as number", f"{key} is null as has_null"),
-        rows.selectExpr(
-            f"'{', '.join(natural_key)}' as checked", *natural_key, f"{incomplete} as has_null"
-        ),
+    types = dict(rows.dtypes)
+    blanks = {name: F.lit(None).cast(types[name]) for name in natural_key}
+
+    def entry(checked: str, number: Column, has_null: Column, **values: Column) -> dict:
+        start = {"checked": F.lit(checked), "number": number.cast("bigint"), "has_null": has_null}
+        return start | blanks | values
+
+    incomplete = F.expr(" or ".join(f"{name} is null" for name in natural_key))
+    natural = {name: F.col(name) for name in natural_key}
+    entries = [
+        entry(", ".join(natural_key), F.lit(None), incomplete, **natural),
+        *(entry(name, F.col(name), F.isnull(name)) for name in (key, *parents)),
+    ]
+    is_link = F.col("checked").isin(list(parents))
+    stacked = [rows.select(rows_of(entries)).where(~(is_link & F.col("has_null")))]
+    stacked += [
+        parent.toDF("number").selectExpr(f"'{name}' as checked", "number", "true as is_parent")
+        for name, parent in parents.items()
     ]
-    for name, parent in parents.items():
-        checked = f"'{name}' as checked"
-        stacked.append(rows.where(F.isnotnull(name)).selectExpr(checked, f"{name} as number"))
-        stacked.append(parent.toDF("number").selectExpr(checked, "number", "true as is_parent"))
     is_bad = (F.count("*") > 1) | F.bool_or("has_null")
     if parents:
-        is_link = F.col("checked").isin(*parents)
         is_bad = F.when(is_link, F.count("is_parent") == 0).otherwise(is_bad)
     values = union_all(stacked).groupBy("checked", "number", *natural_key).agg(is_bad.alias("bad"))
     faults = [

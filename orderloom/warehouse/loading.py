@@ -11,7 +11,7 @@ from orderloom.functions.times import moment
 from orderloom.operators.frames import present
 from orderloom.operators.merge import merge_rows
 from orderloom.runtime import run_together
-from orderloom.storage.loading import quarantine_table
+from orderloom.storage.loading import quarantine_table, upsert_partitions
 from orderloom.storage.store import Draft, Table, TableStore
 from orderloom.warehouse import rows
 from orderloom.warehouse.keys import attach_key, fill_keys, validate_keys
@@ -28,6 +28,11 @@ from orderloom.warehouse.tables import (
 
 WAREHOUSE_DATASETS = ("orders", "order_items", "customers", "products", "sellers")
 UNUSABLE_ITEMS = quarantine_table(FACT_ORDER_ITEMS.name)
+# Each fact's own key, and the dimensions that it points to.
+_FACT_KEYS = {
+    FACT_ORDERS: ("order_key", (CUSTOMER,)),
+    FACT_ORDER_ITEMS: ("item_key", (PRODUCT, SELLER)),
+}
 
 
 @dataclass(frozen=True)
@@ -62,9 +67,9 @@ class Warehouse:
             spark,
             load_item_side,
             lambda: load(CUSTOMER.table, self.load_customers, staged["customers"]),
-            lambda: load(DIM_DATE, self.load_calendar, rows.order_days(orders), holidays),
         )
-        load(FACT_ORDERS, self.load_orders, orders, self.store.read(FACT_ORDER_ITEMS))
+        load(FACT_ORDERS, self.load_orders, orders, self.store.read(FACT_ORDER_ITEMS), holidays)
+        sizes[DIM_DATE] = self.store.version(DIM_DATE).rows_written
         return {table.name: sizes[table] for table in STAR_TABLES}
 
     def load_customers(self, customers: DataFrame) -> int:
@@ -88,39 +93,55 @@ class Warehouse:
     def extend_dimension(self, dimension: Dimension, members: DataFrame) -> int:
         """Append members that are known to be new, which spares rewriting the stored ones."""
         stored = self.store.read(dimension.table)
-        return self.store.append(dimension.table, self._completed(dimension, members, stored))
+        draft = self.store.draft(dimension.table, self._completed(dimension, members, stored))
+        validate_keys(draft, dimension.key, parents={})
+        return draft.append()
 
     def load_calendar(self, days: DataFrame, holidays: DataFrame | None = None) -> int:
         """Replace the calendar with one that spans ``days``. Without a list, holidays stay."""
-        if holidays is None and self.store.exists(DIM_DATE):
-            known = self.store.read(DIM_DATE).where("is_holiday")
-            holidays = known.selectExpr("full_date as holiday_date")
-        return self.store.replace(DIM_DATE, rows.calendar_rows(days, holidays))
+        return self._draft_calendar(days, holidays).replace()
 
     def load_items(self, items: DataFrame) -> int:
         """Replace the item fact from cleaned items, and quarantine those that it cannot hold."""
-        facts = self.with_keys(rows.item_rows(items), PRODUCT, SELLER)
-        parents = {
-            dimension.key: (dimension.table, dimension.key) for dimension in (PRODUCT, SELLER)
-        }
         draft, _ = run_together(
             self.store.spark,
-            lambda: self._draft_fact(FACT_ORDER_ITEMS, "item_key", facts, parents),
+            lambda: self._draft_fact(FACT_ORDER_ITEMS, rows.item_rows(items)),
             lambda: self.store.replace(UNUSABLE_ITEMS, rows.unusable_items(items)),
         )
+        self._validate_fact(draft)
+        return draft.replace()
+
+    def load_orders(
+        self, orders: DataFrame, items: DataFrame, holidays: DataFrame | None = None
+    ) -> int:
+        """Replace the order fact from ``order_rows`` and the item fact's rows, and the calendar.
+
+        The calendar spans the dates of the fact as written, so every date key has its day.
+        """
+        draft = self._draft_fact(FACT_ORDERS, rows.with_item_totals(orders, items))
+        calendar, _ = run_together(
+            self.store.spark,
+            lambda: self._draft_calendar(rows.order_days(draft.rows), holidays),
+            lambda: self._validate_fact(draft),
+        )
+        calendar.replace()
         return draft.replace()
 
-    def load_orders(self, orders: DataFrame, items: DataFrame) -> int:
-        """Replace the order fact from ``order_rows`` and the rows of the item fact."""
-        facts = self.with_keys(rows.with_item_totals(orders, items), CUSTOMER)
-        parents = {
-            CUSTOMER.key: (CUSTOMER.table, CUSTOMER.key),
-            "order_date_key": (DIM_DATE, "date_key"),
-            "delivery_date_key": (DIM_DATE, "date_key"),
-        }
-        return self._draft_fact(FACT_ORDERS, "order_key", facts, parents).replace()
-
-    def with_keys(self, facts: DataFrame, *dimensions: Dimension) -> DataFrame:
+    def upsert_facts(self, table: Table, facts: DataFrame) -> None:
+        """Give new and changed rows of a fact their keys, check them and merge them in."""
+        key, dimensions = _FACT_KEYS[table]
+        keyed = fill_keys(self._with_keys(facts, *dimensions), key, self.store.read(table))
+        upsert_partitions(self.store, table, keyed, self._validate_fact)
+
+    def _validate_fact(self, draft: Draft) -> None:
+        """Raise unless the written rows have sound keys and point to stored members."""
+        key, dimensions = _FACT_KEYS[draft.table]
+        stored = (dimension for dimension in dimensions if self.store.exists(dimension.table))
+        validate_keys(
+            draft, key, {one.key: self.store.read(one.table).select(one.key) for one in stored}
+        )
+
+    def _with_keys(self, facts: DataFrame, *dimensions: Dimension) -> DataFrame:
         """Add the keys of stored dimensions and the load time to fact rows."""
         for dimension in dimensions:
             facts = attach_key(facts, dimension, self.store.find(dimension.table))
@@ -137,17 +158,15 @@ class Warehouse:
             )
         return fill_keys(members, dimension.key, stored)
 
-    def _draft_fact(
-        self, table: Table, key: str, facts: DataFrame, parents: dict[str, tuple[Table, str]]
-    ) -> Draft:
-        stored = self.store.find(table)
+    def _draft_calendar(self, days: DataFrame, holidays: DataFrame | None) -> Draft:
+        if holidays is None and self.store.exists(DIM_DATE):
+            known = self.store.read(DIM_DATE).where("is_holiday")
+            holidays = known.selectExpr("full_date as holiday_date")
+        return self.store.draft(DIM_DATE, rows.calendar_rows(days, holidays))
+
+    def _draft_fact(self, table: Table, facts: DataFrame) -> Draft:
+        key, dimensions = _FACT_KEYS[table]
+        facts, stored = self._with_keys(facts, *dimensions), self.store.find(table)
         if stored is not None:
             facts = facts.join(stored.select(*table.key, key), list(table.key), "left")
-        draft = self.store.draft(table, fill_keys(table.arrange(facts), key, stored))
-        parent_keys = {
-            name: self.store.read(parent).select(parent_key)
-            for name, (parent, parent_key) in parents.items()
-            if self.store.exists(parent)
-        }
-        validate_keys(draft, key, parent_keys)
-        return draft
+        return self.store.draft(table, fill_keys(table.arrange(facts), key, stored))

@@ -69,14 +69,10 @@ def build_fact_orders(
 ) -> DataFrame:
     """The order fact: customer and date keys, item totals and delivery measures per order."""
     store, raw = TableStore.at(spark, target), Extracts(spark, data_dir)
-    warehouse = Warehouse(store, run_time)
+    build_dim_customers(spark, data_dir, store.root, run_time)
     orders = rows.order_rows(clean_orders(raw["orders"]))
-    run_together(
-        spark,
-        lambda: build_dim_customers(spark, data_dir, store.root, run_time),
-        lambda: warehouse.load_calendar(rows.order_days(orders)),
-    )
-    warehouse.load_orders(orders, rows.item_rows(clean_order_items(raw["order_items"])))
+    items = rows.item_rows(clean_order_items(raw["order_items"]))
+    Warehouse(store, run_time).load_orders(orders, items)
     return store.read(tables.FACT_ORDERS).select(
         "order_key",
         "order_id",
@@ -155,11 +151,12 @@ def revenue_by_state_at_purchase(spark: SparkSession, data_dir: str) -> DataFram
 
 def order_lines_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Export the wide item table by month, then refresh the latest month, which is still open."""
-    store = TableStore.at(spark, target)
-    lines = export.order_lines(star_of_extracts(spark, data_dir))
-    export.export_order_lines(store, lines)
-    export.export_order_lines(store, lines, months=store.partitions(tables.ORDER_LINES)[-1:])
-    return store.read(tables.ORDER_LINES).select(*lines.columns)
+    folder = f"{TableStore.at(spark, target).root}/export/order_lines"
+    star = star_of_extracts(spark, data_dir)
+    export.export_order_lines(star, folder)
+    export.export_order_lines(star, folder, months=export.exported_months(spark, folder)[-1:])
+    layout = export.order_lines(star).schema
+    return spark.read.schema(layout).parquet(folder).select(*layout.names)
 
 
 def _account_states(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.cleaning.cleaners import clean_sellers
-from orderloom.datasets import AMOUNT, ORDER_ITEMS, ORDERS, ROW_NO
+from orderloom.datasets import AMOUNT, ORDER_ITEMS, ORDER_TOTAL, ORDERS, ROW_NO
 from orderloom.functions.text import first_label
 from orderloom.functions.times import date_key, day_name, day_of, month_name, month_of, to_timestamp
 from orderloom.operators.dedup import keep_first
@@ -15,7 +15,6 @@ PRODUCT_ATTRIBUTES = ("category_name", "weight_g", "volume_cm3", "photos_qty")
 ITEM_TOTALS = ("total_items", "total_revenue", "total_freight", "total_order_value")
 # The first and last partition of the item fact in which an order has items.
 ITEM_MONTHS = "item_months"
-ORDER_TOTAL = "decimal(12,2)"
 
 
 def customer_rows(customers: DataFrame, carry: tuple[str, ...] = (ROW_NO,)) -> DataFrame:

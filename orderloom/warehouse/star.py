@@ -1,7 +1,7 @@
 """The star schema as reports see it: either the stored tables or a view derived on the fly."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from datetime import date
 from functools import cached_property
 
@@ -12,7 +12,7 @@ from orderloom.cleaning.cleaners import clean_dataset
 from orderloom.operators.joins import lookup
 from orderloom.runtime import materialize, run_together
 from orderloom.sources.extracts import Extracts
-from orderloom.storage.loading import in_partitions
+from orderloom.storage.loading import dates_of, in_partitions
 from orderloom.storage.store import TableStore
 from orderloom.warehouse import rows, tables
 from orderloom.warehouse.tables import CUSTOMER, PRODUCT, SELLER
@@ -37,6 +37,14 @@ class Star(ABC):
     def blank_unknown_customers(self, orders: DataFrame) -> DataFrame:
         """Make sure that ``customer_key`` is null wherever the customer is not known."""
 
+    @abstractmethod
+    def with_orders(self, orders: DataFrame) -> "Star":
+        """The star with only some of its ``orders``. Items of other orders may be left out."""
+
+    def in_months(self, months: Collection[date | None]) -> "Star":
+        """The star with only the orders bought in some months."""
+        return self.with_orders(self.orders.where(in_partitions(tables.FACT_ORDERS, months)))
+
     def dated_items(self, status: str | None = None) -> DataFrame:
         """Items beside their order, for orders with a purchase date and, if given, a status."""
         orders = self.orders.where(F.isnotnull("order_date"))
@@ -67,30 +75,35 @@ class StoredStar(Star):
     """The warehouse in a store. Each table is fixed at the version it has when first used."""
 
     def __init__(self, store: TableStore):
-        self._store = store
-
-    dim_customers = cached_property(lambda self: self._store.read(CUSTOMER.table))
-    dim_products = cached_property(lambda self: self._store.read(PRODUCT.table))
-    dim_sellers = cached_property(lambda self: self._store.read(SELLER.table))
-    dim_date = cached_property(lambda self: self._store.read(tables.DIM_DATE))
-    fact_orders = cached_property(lambda self: self._store.read(tables.FACT_ORDERS))
-    fact_order_items = cached_property(lambda self: self._store.read(tables.FACT_ORDER_ITEMS))
+        self.store = store
+
+    dim_customers = cached_property(lambda self: self.store.read(CUSTOMER.table))
+    dim_products = cached_property(lambda self: self.store.read(PRODUCT.table))
+    dim_sellers = cached_property(lambda self: self.store.read(SELLER.table))
+    dim_date = cached_property(lambda self: self.store.read(tables.DIM_DATE))
+    fact_orders = cached_property(lambda self: self.store.read(tables.FACT_ORDERS))
+    fact_order_items = cached_property(lambda self: self.store.read(tables.FACT_ORDER_ITEMS))
     orders = property(lambda self: self.fact_orders)
 
     def blank_unknown_customers(self, orders: DataFrame) -> DataFrame:
         return orders
 
-    def in_months(self, months: list[date]) -> "StoredStar":
-        """Only the orders bought in some months. Files without any of their items are skipped."""
-        star = StoredStar(self._store)
-        star.fact_orders = self.fact_orders.where(in_partitions(tables.FACT_ORDERS, months))
-        spans = star.fact_orders.select(F.col(rows.ITEM_MONTHS).alias("span")).distinct()
-        covered = spans.selectExpr("explode(sequence(span[0], span[1], interval 1 month))")
-        shipped = [row[0] for row in covered.distinct().collect()]
-        star.fact_order_items = self.fact_order_items.where(
-            in_partitions(tables.FACT_ORDER_ITEMS, [None, *shipped])
-        )
-        return star
+    def with_orders(self, orders: DataFrame) -> "StoredStar":
+        return _PartOfStoredStar(self.store, orders)
+
+
+class _PartOfStoredStar(StoredStar):
+    def __init__(self, store: TableStore, orders: DataFrame):
+        super().__init__(store)
+        self.fact_orders = orders
+
+    @cached_property
+    def fact_order_items(self) -> DataFrame:
+        """The item fact without the months in which none of the orders has an item."""
+        spans = self.fact_orders.select(F.col(rows.ITEM_MONTHS).alias("span")).distinct()
+        shipped = dates_of(spans, F.expr("explode(sequence(span[0], span[1], interval 1 month))"))
+        items = self.store.read(tables.FACT_ORDER_ITEMS)
+        return items.where(in_partitions(tables.FACT_ORDER_ITEMS, [None, *shipped]))
 
 
 class DerivedStar(Star):
@@ -133,14 +146,22 @@ class DerivedStar(Star):
 
     @cached_property
     def fact_order_items(self) -> DataFrame:
-        keys = {dimension.key: F.col(dimension.source_id) for dimension in (PRODUCT, SELLER)}
-        return rows.item_rows(self._staged("order_items")).withColumns(keys)
+        return _keyed_items(self._staged("order_items"))
 
     def blank_unknown_customers(self, orders: DataFrame) -> DataFrame:
         known = self.dim_customers.select(CUSTOMER.key, CUSTOMER.id)
         matched = lookup(orders, known, CUSTOMER.key, "left")
         return matched.drop(CUSTOMER.key).withColumnRenamed(CUSTOMER.id, CUSTOMER.key)
 
+    def with_orders(self, orders: DataFrame) -> "DerivedStar":
+        """The orders are computed once, and the others' items go before they are deduplicated."""
+        star = DerivedStar(self._staged, self._holidays)
+        star.orders, star.dim_date = materialize(orders), self.dim_date
+        wanted = star.orders.select("order_id")
+        items = lookup(self._staged("order_items"), wanted, "order_id", "left_semi")
+        star.fact_order_items = _keyed_items(items)
+        return star
+
     def materialized(self) -> "DerivedStar":
         """A copy whose orders and items are computed once, for a query that reads them often."""
         star = DerivedStar(self._staged, self._holidays)
@@ -158,3 +179,8 @@ def star_of_extracts(
     """The star schema derived straight from an extract folder."""
     raw = Extracts(spark, data_dir)
     return DerivedStar(lambda name: clean_dataset(name, raw[name]), holidays)
+
+
+def _keyed_items(items: DataFrame) -> DataFrame:
+    keys = {dimension.key: F.col(dimension.source_id) for dimension in (PRODUCT, SELLER)}
+    return rows.item_rows(items).withColumns(keys)

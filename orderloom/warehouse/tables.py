@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from orderloom.datasets import ID_LENGTH, Dataset, Field
+from orderloom.datasets import AMOUNT, ID_LENGTH, ORDER_TOTAL, Dataset, Field
 from orderloom.storage.store import Table
 
 
@@ -47,7 +47,6 @@ FACT_ORDER_ITEMS = Table(
 STAR_TABLES = (CUSTOMER.table, PRODUCT.table, SELLER.table, DIM_DATE, FACT_ORDERS, FACT_ORDER_ITEMS)
 
 CUSTOMER_HISTORY = Table("warehouse", "dim_customers_history", ("customer_id", "version_no"))
-ORDER_LINES = Table("export", "order_lines", FACT_ORDER_ITEMS.key, partition_by="order_month")
 
 
 def _key(name: str) -> Field:
@@ -67,6 +66,7 @@ _ADDRESS = (
     Field("city", max_length=100),
     Field("state", max_length=5),
 )
+# Each table's primary key comes first. Its other required fields are unique together.
 _CONSTRAINED_FIELDS = {
     CUSTOMER.table: (
         _key(CUSTOMER.key),
@@ -84,6 +84,7 @@ _CONSTRAINED_FIELDS = {
         _link(CUSTOMER.key, CUSTOMER.table),
         _link("order_date_key", DIM_DATE),
         _link("delivery_date_key", DIM_DATE),
+        *(Field(f"total_{name}", ORDER_TOTAL) for name in ("revenue", "freight", "order_value")),
     ),
     FACT_ORDER_ITEMS: (
         _key("item_key"),
@@ -91,10 +92,16 @@ _CONSTRAINED_FIELDS = {
         Field("order_item_id", "int", required=True),
         _link(PRODUCT.key, PRODUCT.table),
         _link(SELLER.key, SELLER.table),
+        *(Field(name, AMOUNT) for name in ("price", "freight_value", "total_value")),
     ),
 }
 # What a relational copy of the warehouse would enforce. Loading here keeps over-long text whole.
 STAR_CONSTRAINTS = {
-    table.name: Dataset(table.name, table.key, fields)
+    table.name: Dataset(
+        table.name,
+        (fields[0].name,),
+        fields,
+        other_keys=(tuple(field.name for field in fields[1:] if field.required),),
+    )
     for table, fields in _CONSTRAINED_FIELDS.items()
 }

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from orderloom import runtime
 from orderloom.cli import ready_made_queries
+from orderloom.defaults import AS_OF, RUN_TIME
 from orderloom.operators.joins import lookup
 from orderloom.operators.ordered import OrderedRows
 from orderloom.reports import standard
+from orderloom.warehouse.loading import Warehouse
 from orderloom.warehouse.star import star_of_extracts
 from tests.shop import star_of
 from tests.support import executed_plan
@@ -83,6 +85,24 @@ def test_scans_read_only_the_needed_columns_and_get_the_filters(spark, small_dir
     assert sorted(widths) == [3, 5, 6]
 
 
+def test_items_outside_the_daily_window_go_before_they_are_deduplicated(spark, small_dir):
+    report = standard.daily_revenue(star_of_extracts(spark, small_dir), AS_OF, RUN_TIME)
+    steps = re.findall(r"partial_min_by\(price|LeftSemi|raw_order_items", executed_plan(report))
+    assert list(dict.fromkeys(steps)) == ["partial_min_by(price", "LeftSemi", "raw_order_items"]
+
+
+def test_a_load_reads_the_orders_once_and_validates_in_one_scan(spark, store, small_dir):
+    executions = spark._jsparkSession.sharedState().statusStore()
+    star = star_of_extracts(spark, small_dir)
+    Warehouse(store, RUN_TIME).load_orders(star.orders, star.fact_order_items)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    recent = executions.executionsList()
+    plans = [recent.apply(at).physicalPlanDescription() for at in range(recent.size())]
+    scans = [re.findall(r"Location: .*", plan) for plan in plans[-3:]]
+    assert sorted(map(len, scans)) == [1, 1, 2]
+    assert sum("raw_orders" in scan for plan in scans for scan in plan) == 1
+
+
 def test_top_products_are_thinned_before_the_shuffle(spark, small_dir):
     plan = executed_plan(ready_made_queries()["top_products_per_category"](spark, small_dir))
     assert re.search(r"WindowGroupLimit .* Partial", plan)

@@ -104,17 +104,16 @@ def test_exporting_one_month_again_leaves_the_others_untouched(spark, store):
         orders=[order("a", "x", "2024-01-05"), order("b", "x", "2024-02-05")],
         order_items=[item("a", 1, "p", "s", "1"), item("b", 1, "p", "s", "1")],
     )
-    lines = export.order_lines(star_of(raw))
-    export.export_order_lines(store, lines)
-    before = set(store.read(tables.ORDER_LINES).inputFiles())
-    export.export_order_lines(
-        store, lines.withColumn("order_status", F.lit("new")), [date(2024, 2, 1)]
-    )
-    exported = store.read(tables.ORDER_LINES)
+    folder = f"{store.root}/lines"
+    export.export_order_lines(star_of(raw), folder)
+    before = set(spark.read.parquet(folder).inputFiles())
+    raw["orders"] = raw["orders"].withColumn("order_status", F.lit("new"))
+    assert export.export_order_lines(star_of(raw), folder, [date(2024, 2, 1)]) == 1
+    exported = spark.read.parquet(folder)
     assert in_order(exported.select("order_id", "order_status")) == [
         ("a", "delivered"),
         ("b", "new"),
     ]
-    assert (
-        ["order_month=2024-01-01" in name for name in before & set(exported.inputFiles())] == [True]
-    )
+    assert export.exported_months(spark, folder) == [date(2024, 1, 1), date(2024, 2, 1)]
+    untouched = before & set(exported.inputFiles())
+    assert ["order_month=2024-01-01" in name for name in untouched] == [True]
