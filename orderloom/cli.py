@@ -4,6 +4,7 @@ import argparse
 import importlib
 import inspect
 import logging
+import os
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
@@ -15,6 +16,7 @@ from orderloom.plans.incremental import FEEDS, run_incremental
 from orderloom.plans.summaries import run_statuses
 from orderloom.quality.checks import NULL_THRESHOLD_PCT
 from orderloom.reports.refresh import refresh_reports, sql_report, standard_reports
+from orderloom.reports.user_sql import try_select
 from orderloom.runtime import build_session, materialize
 from orderloom.sources.extracts import Extracts
 from orderloom.sources.landed import read_landing_folder
@@ -44,6 +46,9 @@ STREAM_JOBS = {
     "orphan_items": orphans.orphan_item_watch,
     "stalled_shipments": shipments.stalled_shipment_watch,
 }
+PASSWORD_VARIABLE = "ORDERLOOM_DATABASE_PASSWORD"
+_PUBLISH_HELP = "also publish each report as a plain Parquet folder under this one"
+_OUTPUT_HELP = "a new folder for the result; by default it is previewed"
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -84,11 +89,6 @@ def build_parser() -> argparse.ArgumentParser:
 
     run = command("run", _run)
     run.add_argument("--data-dir", required=True, help="folder with the <dataset>.csv extracts")
-    run.add_argument(
-        "--single-line",
-        action="store_true",
-        help="no value holds a line break, so large files can be split among tasks",
-    )
     _add_run_options(run)
 
     backfill = command("backfill", _backfill)
@@ -107,6 +107,11 @@ def build_parser() -> argparse.ArgumentParser:
     report.add_argument("--changed-only", action="store_true", help="skip unchanged months")
     report.add_argument("--sql-dir", help="take the named reports from <name>.sql in this folder")
     report.add_argument("--key", action="append", default=[], help="a SQL report's key column")
+    report.add_argument("--publish-to", help=_PUBLISH_HELP)
+
+    sql = command("sql", _sql)
+    sql.add_argument("file", help="one query over raw.*, warehouse.* and metrics.*")
+    sql.add_argument("--output", help=_OUTPUT_HELP)
 
     stream = command("stream", _stream)
     stream.add_argument("job", choices=STREAM_JOBS)
@@ -118,7 +123,7 @@ def build_parser() -> argparse.ArgumentParser:
     query = command("query", _query, stores=False)
     query.add_argument("name", choices=ready_made_queries(), metavar="name")
     query.add_argument("--data-dir", required=True, help="folder with Parquet extracts")
-    query.add_argument("--output", help="a new folder for the result; by default it is previewed")
+    query.add_argument("--output", help=_OUTPUT_HELP)
 
     commands.add_parser("list", help="List the ready-made queries.")
     return parser
@@ -141,8 +146,10 @@ def _add_run_options(parser: argparse.ArgumentParser) -> None:
         help="tolerated nulls, in percent",
     )
     add("--database-url", help="JDBC address of a database to copy tables to")
+    add("--database-user", help=f"its user; the password is taken from ${PASSWORD_VARIABLE}")
     add("--database-layers", nargs="+", default=DATABASE_LAYERS, help="the layers to copy")
     add("--batch-size", type=int, default=BATCH_SIZE, help="rows per database batch")
+    add("--publish-to", help=_PUBLISH_HELP)
     add("--run-id", help="give a restart the same id to skip the tables that are done")
 
 
@@ -153,18 +160,19 @@ def _run_options(args: argparse.Namespace) -> dict:
         "fail_on_quality": args.fail_on_quality,
         "null_threshold_pct": args.null_threshold,
         "database_url": args.database_url,
+        "database_user": args.database_user,
+        "database_password": os.environ.get(PASSWORD_VARIABLE),
         "database_layers": tuple(args.database_layers),
         "batch_size": args.batch_size,
+        "publish_to": args.publish_to,
         "run_id": args.run_id,
     }
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Run the batch job from six CSV extracts to the reports."""
-    holidays, multiline = _holidays(spark, args), not args.single_line
-    result = run_from_csv(
-        spark, args.data_dir, args.target, holidays, multiline, **_run_options(args)
-    )
+    holidays = _holidays(spark, args)
+    result = run_from_csv(spark, args.data_dir, args.target, holidays, **_run_options(args))
     return _show_run(spark, result)
 
 
@@ -189,8 +197,9 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Refresh reports from the stored warehouse."""
     store, reports = TableStore(spark, args.target), standard_reports(args.as_of, datetime.now())
     if args.sql_dir:
-        reports = {name: sql_report(spark, args.sql_dir, name, args.key) for name in args.names}
-    outcomes = refresh_reports(store, reports, args.names or None, args.changed_only)
+        reports = {name: sql_report(args.sql_dir, name, args.key) for name in args.names}
+    names = args.names or None
+    outcomes = refresh_reports(store, reports, names, args.changed_only, args.publish_to)
     for name, outcome in outcomes.items():
         print(f"{name}: {outcome.status}, {outcome.error or f'{outcome.rows} rows'}")
     return all(outcome.succeeded for outcome in outcomes.values())
@@ -214,7 +223,16 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Run one ready-made query."""
-    result = ready_made_queries()[args.name](spark, args.data_dir)
+    return _deliver(ready_made_queries()[args.name](spark, args.data_dir), args)
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Run a SQL file on the stored tables."""
+    outcome, rows = try_select(TableStore(spark, args.target), args.file)
+    return outcome.succeeded and _deliver(rows, args)
+
+
+def _deliver(result: DataFrame, args: argparse.Namespace) -> bool:
     if args.output:
         result.write.parquet(args.output)
     else:

@@ -5,7 +5,7 @@ describes what it finds there afterwards.
 """
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,21 +14,28 @@ from orderloom.cleaning.cleaners import clean_all, clean_order_items, clean_orde
 from orderloom.datasets import DATASETS, LANDED_AT, ORDERS, ROW_NO
 from orderloom.defaults import AS_OF, RUN_TIME
 from orderloom.functions.numbers import total
-from orderloom.functions.times import moment
+from orderloom.functions.text import first_label
+from orderloom.functions.times import day_of, moment, month_of
 from orderloom.operators.dedup import keep_first
 from orderloom.operators.frames import status_frame, union_all
+from orderloom.operators.joins import flag_unmatched
 from orderloom.plans.backfill import run_backfill
-from orderloom.plans.batch import RunOptions
+from orderloom.plans.batch import RunOptions, run_batch
 from orderloom.plans.incremental import FEEDS, LISTS, run_incremental
-from orderloom.reports.refresh import CATEGORY_PERFORMANCE
+from orderloom.reports import refresh
+from orderloom.reports.overview import side_by_side
+from orderloom.reports.refresh import CATEGORY_PERFORMANCE, STANDARD_TABLES
 from orderloom.runtime import checkpoint
-from orderloom.sources.extracts import Extracts, read_table
+from orderloom.sources.extracts import Extracts, landed_before, read_table, with_late_rows
 from orderloom.storage.database import BATCH_SIZE, open_database
-from orderloom.storage.loading import load_staging, staging_table, try_load, upsert
-from orderloom.storage.store import TableStore
+from orderloom.storage.loading import load_staging, require_success, staging_table, try_load, upsert
+from orderloom.storage.store import Table, TableStore
 from orderloom.warehouse.changes import order_changes
 from orderloom.warehouse.tables import FACT_ORDERS
 
+CUTOFFS = (datetime(2024, 7, 1), datetime(2024, 12, 1))
+LATEST_ORDERS = Table("raw", "latest_orders", ORDERS.key, partition_by="purchase_month")
+
 
 def etl_csv_files_to_report(
     spark: SparkSession, data_dir: str, target: str | None = None
@@ -36,9 +43,7 @@ def etl_csv_files_to_report(
     """Backfill from the landed CSV files to the stored monthly category report."""
     store = TableStore.at(spark, target)
     options = RunOptions(RUN_TIME, AS_OF, reports=(CATEGORY_PERFORMANCE.name,))
-    result = run_backfill(store, read_table(spark, data_dir, "landed_files"), options=options)
-    if not result.success:
-        raise RuntimeError(f"the backfill failed: {result.error}")
+    run_backfill(store, read_table(spark, data_dir, "landed_files"), options=options).require()
     return store.read(CATEGORY_PERFORMANCE)
 
 
@@ -46,7 +51,7 @@ def etl_incremental_run(
     spark: SparkSession,
     data_dir: str,
     target: str | None = None,
-    cutoffs: Sequence[datetime] = (datetime(2024, 7, 1), datetime(2024, 12, 1)),
+    cutoffs: Sequence[datetime] = CUTOFFS,
 ) -> DataFrame:
     """Load the warehouse up to each cutoff and then to the end, with monthly totals after each."""
     store, raw = TableStore.at(spark, target), Extracts(spark, data_dir)
@@ -68,6 +73,65 @@ def etl_incremental_run(
     )
 
 
+def etl_incremental_reports(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    cutoffs: Sequence[datetime] = CUTOFFS,
+) -> DataFrame:
+    """Load in increments, held-up rows included, and give the reports as caught up after each."""
+    store, raw = TableStore.at(spark, target), Extracts(spark, data_dir)
+    feeds = {
+        name: with_late_rows(raw[name], read_table(spark, data_dir, f"raw_{name}_late"))
+        for name in FEEDS
+    }
+    states = []
+    for run_no, cutoff in enumerate([*cutoffs, None], start=1):
+        lists = {name: raw[name] for name in LISTS if not store.exists(FACT_ORDERS)}
+        run_time, as_of = (cutoff, _day_before(cutoff)) if cutoff else (RUN_TIME, AS_OF)
+        run_incremental(store, feeds | lists, run_time, cutoff)
+        reports = refresh.standard_reports(as_of, run_time)
+        require_success(refresh.refresh_reports(store, reports, changed_only=True))
+        stored = {table.name: refresh.read_report(store, table) for table in STANDARD_TABLES}
+        states.append(side_by_side(stored).select(F.lit(run_no).alias("run_no"), "*"))
+    return union_all(states).drop("updated_at")
+
+
+def etl_reports_to_database(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    url: str | None = None,
+    user: str | None = None,
+    password: str | None = None,
+    batch_size: int = BATCH_SIZE,
+    first_run_time: datetime = datetime(2024, 11, 1),
+) -> DataFrame:
+    """Run the job on early rows and then on all, upserting its reports into a database each time.
+
+    The result is what the database holds afterwards.
+    """
+    store, raw = TableStore.at(spark, target), Extracts(spark, data_dir)
+    whole = {name: raw[name] for name in FEEDS + LISTS}
+    early = whole | {name: landed_before(raw[name], first_run_time) for name in FEEDS}
+    runs = [(early, first_run_time, _day_before(first_run_time)), (whole, RUN_TIME, AS_OF)]
+    with open_database(spark, url, batch_size, user, password) as database:
+        for datasets, run_time, as_of in runs:
+            options = RunOptions(
+                run_time,
+                as_of,
+                batch_size,
+                skip_quality_checks=True,
+                database_url=database.url,
+                database_user=user,
+                database_password=password,
+                database_layers=("metrics",),
+            )
+            run_batch(store, datasets.__getitem__, options=options).require()
+        arrived = {table.name: database.read(str(table)) for table in STANDARD_TABLES}
+        return checkpoint(side_by_side(arrived))
+
+
 def load_staging_tables(
     spark: SparkSession, data_dir: str, target: str | None = None, passes: int = 2
 ) -> DataFrame:
@@ -159,9 +223,18 @@ def load_to_database(
 
 def upsert_orders(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge the order change feed into the stored orders, and tell what happened to each order."""
-    store, table = TableStore.at(spark, target), staging_table("orders")
+    store, month = TableStore.at(spark, target), month_of(day_of("order_purchase_timestamp"))
     orders = keep_first(clean_orders(Extracts(spark, data_dir)["orders"]), ORDERS.key, ROW_NO)
-    store.replace(table, orders.select(*ORDERS.columns))
+    store.replace(LATEST_ORDERS, orders.select(*ORDERS.columns, month.alias("purchase_month")))
+    before = store.read(LATEST_ORDERS)
     changes = order_changes(read_table(spark, data_dir, "order_updates"))
-    upsert(store, table, changes, order_by="update_id", action="action")
-    return store.read(table)
+    upsert(store, LATEST_ORDERS, changes.withColumn("purchase_month", month), order_by="update_id")
+    after = flag_unmatched(store.read(LATEST_ORDERS), changes, "order_id", "is_kept")
+    action = first_label({"kept": F.col("is_kept"), "inserted": F.col("is_new")}, "updated")
+    return flag_unmatched(after, before, "order_id", "is_new").select(
+        *ORDERS.columns, action.alias("action")
+    )
+
+
+def _day_before(time: datetime) -> date:
+    return time.date() - timedelta(days=1)

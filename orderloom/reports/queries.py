@@ -9,18 +9,22 @@ from datetime import date, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderloom.cleaning.cleaners import clean_all, clean_dataset, clean_order_items, clean_orders
 from orderloom.defaults import AS_OF, RUN_TIME
 from orderloom.operators.frames import status_frame
 from orderloom.operators.joins import lookup
 from orderloom.operators.merge import label_changes
+from orderloom.plans.batch import RunOptions, run_batch
 from orderloom.reports import refresh, standard
+from orderloom.reports.overview import monthly_totals, side_by_side
 from orderloom.reports.reconciliation import reconcile_reports
+from orderloom.reports.user_sql import try_select
 from orderloom.runtime import checkpoint
 from orderloom.sources.extracts import Extracts, landed_before, read_table
 from orderloom.storage.inventory import inventory
-from orderloom.storage.loading import upsert
+from orderloom.storage.loading import Outcome, require_success
 from orderloom.storage.store import Table, TableStore
 from orderloom.warehouse import rows
 from orderloom.warehouse.changes import apply_order_updates
@@ -79,9 +83,10 @@ def seller_performance(spark: SparkSession, data_dir: str, target: str | None =
     """The monthly seller scorecard: orders, revenue, delivery days and on-time rate."""
     store = TableStore.at(spark, target)
     keys = build_dim_sellers(spark, data_dir, store.root).select("seller_id", "seller_key")
-    report = standard.seller_performance(star_of_extracts(spark, data_dir))
-    keyed = lookup(report.drop("seller_key"), keys, "seller_id").select(*report.columns)
-    return _stored(store, refresh.SELLER_PERFORMANCE, keyed)
+    months = standard.seller_months(star_of_extracts(spark, data_dir))
+    keyed = lookup(months.withColumnRenamed("seller_key", "seller_id"), keys, "seller_id")
+    report = keyed.select("report_month", "seller_id", *months.columns[1:])
+    return _stored(store, refresh.SELLER_PERFORMANCE, report)
 
 
 def daily_revenue_second_refresh(
@@ -97,7 +102,8 @@ def daily_revenue_second_refresh(
     """
     store, raw = TableStore.at(spark, target), Extracts(spark, data_dir)
     early = DerivedStar(lambda name: clean_dataset(name, landed_before(raw[name], first_run_time)))
-    upsert(store, refresh.DAILY_REVENUE, standard.daily_revenue(early, first_as_of, first_run_time))
+    first = standard.daily_revenue(early, first_as_of, first_run_time)
+    refresh.upsert_report(store, refresh.DAILY_REVENUE, first)
     return daily_revenue(spark, data_dir, store.root)
 
 
@@ -134,8 +140,8 @@ def refresh_all_reports(
 
     Refreshing again doubles nothing, and a report that fails does not hold up the others.
     """
-    store, raw = TableStore.at(spark, target), Extracts(spark, data_dir)
-    Warehouse(store, RUN_TIME).load_all(clean_all({name: raw[name] for name in WAREHOUSE_DATASETS}))
+    store = TableStore.at(spark, target)
+    _load_warehouse(store, data_dir)
     reports = refresh.standard_reports(AS_OF, RUN_TIME)
     outcomes = {}
     for _ in range(passes):
@@ -171,14 +177,53 @@ def custom_report_refresh(
     key: Sequence[str] = ("year", "quarter", "day_kind"),
     sql_dir: str = BUNDLED_REPORTS,
 ) -> DataFrame:
-    """Refresh a report from a SQL file; by default, sales on holidays, weekends and workdays."""
+    """Refresh a report from a SQL file; by default, sales on holidays, weekends and workdays.
+
+    After a missing file or a SQL error, the result is one row with the failed status instead.
+    """
     store = TableStore.at(spark, target)
-    star = star_of_extracts(spark, data_dir, read_table(spark, data_dir, "holidays"))
-    report = refresh.sql_report(spark, sql_dir, name, key)
-    outcome = report.refresh(store, star)
-    if not outcome.succeeded:
-        raise RuntimeError(f"report {name} failed: {outcome.error}")
-    return store.read(report.table)
+    _load_warehouse(store, data_dir, read_table(spark, data_dir, "holidays"))
+    report = refresh.sql_report(sql_dir, name, key)
+    outcome = report.refresh(store, StoredStar(store))
+    return store.read(report.table) if outcome.succeeded else _failed(spark, name, outcome)
+
+
+def sql_across_layers(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    name: str = "orders_across_layers",
+    sql_dir: str = BUNDLED_REPORTS,
+) -> DataFrame:
+    """Run the job, then a SQL file on all its tables; by default, one that traces daily orders.
+
+    After a missing file or a SQL error, the result is one row with the failed status instead.
+    """
+    store, raw = TableStore.at(spark, target), Extracts(spark, data_dir)
+    options = RunOptions(RUN_TIME, AS_OF, skip_quality_checks=True)
+    run_batch(store, raw.__getitem__, read_table(spark, data_dir, "holidays"), options).require()
+    outcome, selected = try_select(store, f"{sql_dir}/{name}.sql")
+    return selected if outcome.succeeded else _failed(spark, name, outcome)
+
+
+def publish_reports(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Publish the reports as plain Parquet, restate them from the change feed and publish again.
+
+    The folders are ``<target>/export/<report>``. The result sums up, per refresh and month, what a
+    reader who knows only the path finds there.
+    """
+    store = TableStore.at(spark, target)
+    warehouse, folder = _load_warehouse(store, data_dir), f"{store.root}/export"
+    reports = refresh.standard_reports(AS_OF, RUN_TIME)
+
+    def publish(refresh_no: int) -> DataFrame:
+        require_success(refresh.refresh_reports(store, reports, publish_to=folder))
+        found = side_by_side({name: spark.read.parquet(f"{folder}/{name}") for name in reports})
+        return checkpoint(monthly_totals(found).select(F.lit(refresh_no).alias("refresh_no"), "*"))
+
+    first = publish(1)
+    apply_order_updates(warehouse, read_table(spark, data_dir, "order_updates"))
+    return first.union(publish(2))
 
 
 def report_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,6 +237,19 @@ def report_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _load_warehouse(
+    store: TableStore, data_dir: str, holidays: DataFrame | None = None
+) -> Warehouse:
+    raw, warehouse = Extracts(store.spark, data_dir), Warehouse(store, RUN_TIME)
+    warehouse.load_all(clean_all({name: raw[name] for name in WAREHOUSE_DATASETS}), holidays)
+    return warehouse
+
+
+def _failed(spark: SparkSession, name: str, outcome: Outcome) -> DataFrame:
+    record = {"report": name, "status": outcome.status, "error": outcome.error}
+    return status_frame(spark, [record], "report string, status string, error string")
+
+
 def _stored(store: TableStore, table: Table, report: DataFrame) -> DataFrame:
-    upsert(store, table, report)
-    return store.read(table).select(*report.columns)
+    refresh.upsert_report(store, table, report)
+    return refresh.read_report(store, table)

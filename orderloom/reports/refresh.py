@@ -1,88 +1,139 @@
 """Refreshing report tables by upsert: recomputed keys are overwritten and all others stay."""
 
-import re
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from orderloom.datasets import Dataset, Field
+from orderloom.functions.times import month_of
+from orderloom.operators.joins import with_keys_of
 from orderloom.quality.checks import check_duplicates
 from orderloom.reports import standard
-from orderloom.runtime import checkpoint, run_for_each
-from orderloom.storage.files import FileSystem
-from orderloom.storage.loading import SUCCESS, Outcome, upsert
+from orderloom.reports.user_sql import select_from_store
+from orderloom.runtime import run_for_each
+from orderloom.storage.loading import SUCCESS, Outcome, dates_of, in_partitions, upsert
+from orderloom.storage.publishing import publish_folder
 from orderloom.storage.store import Table, TableStore
-from orderloom.warehouse.star import Star, StoredStar
-from orderloom.warehouse.tables import FACT_ORDERS, PRODUCT, SELLER, STAR_TABLES
-
-DAILY_REVENUE = Table("metrics", "daily_revenue", ("report_date",))
-CATEGORY_PERFORMANCE = Table("metrics", "category_performance", ("report_month", "category_name"))
-CUSTOMER_COHORT = Table("metrics", "customer_cohort", ("cohort_month", "order_month"))
-PERSON_COHORT = Table("metrics", "customer_cohort_by_person", CUSTOMER_COHORT.key)
-SELLER_PERFORMANCE = Table("metrics", "seller_performance", ("report_month", "seller_key"))
+from orderloom.warehouse.star import StoredStar
+from orderloom.warehouse.tables import CUSTOMER, FACT_ORDERS, PRODUCT, SELLER
+
+MONTH = "report_month"
+DAILY_REVENUE = Table("metrics", "daily_revenue", ("report_date",), MONTH)
+CATEGORY_PERFORMANCE = Table("metrics", "category_performance", (MONTH, "category_name"), MONTH)
+SELLER_PERFORMANCE = Table("metrics", "seller_performance", (MONTH, SELLER.key), MONTH)
+_COHORT_KEY = ("cohort_month", "order_month")
+CUSTOMER_COHORT = Table("metrics", "customer_cohort", _COHORT_KEY, "cohort_month")
+PERSON_COHORT = Table("metrics", "customer_cohort_by_person", _COHORT_KEY)
 STANDARD_TABLES = (DAILY_REVENUE, CATEGORY_PERFORMANCE, CUSTOMER_COHORT, SELLER_PERFORMANCE)
 
+_KEY_FIELDS = {
+    "category_name": Field("category_name", max_length=100, required=True),
+    SELLER.key: Field(SELLER.key, "bigint", required=True, parent=SELLER.table.name),
+}
+# What a relational copy of the reports would enforce.
+REPORT_CONSTRAINTS = {
+    table.name: Dataset(
+        table.name,
+        table.key,
+        tuple(_KEY_FIELDS.get(name, Field(name, "date", required=True)) for name in table.key),
+    )
+    for table in STANDARD_TABLES
+}
+
+
+@dataclass(frozen=True)
+class Change:
+    """What a report last saw: its ``stored`` rows, the order fact ``before``, and which ``months``
+    of that have been written to since."""
+
+    stored: DataFrame
+    before: DataFrame
+    months: list[date]
+
 
 @dataclass(frozen=True)
 class Report:
     """A report's table, and how its rows, one per key, follow from the warehouse.
 
-    In a ``monthly`` report each row depends only on the orders of one purchase month.
+    ``update``, if there is one, gives only the rows that a change may have affected. The report
+    covers no day before ``first_day``.
     """
 
     table: Table
-    compute: Callable[[Star], DataFrame]
-    monthly: bool = False
+    compute: Callable[[StoredStar], DataFrame]
+    update: Callable[[StoredStar, Change], DataFrame] | None = None
+    first_day: date = date.min
 
-    def refresh(self, store: TableStore, star: Star, **notes) -> Outcome:
+    def refresh(self, store: TableStore, star: StoredStar) -> Outcome:
         """Recompute and upsert. A failure is recorded and leaves the table as it was."""
-        try:
-            return Outcome(SUCCESS, upsert(store, self.table, self.compute(star), **notes))
-        except Exception as error:
-            return Outcome.failure(f"refresh of {self.table}", error)
+        return self._upsert(store, lambda: self.compute(star))
 
     def catch_up(self, store: TableStore) -> Outcome:
-        """Refresh from the warehouse in ``store``, leaving out months that cannot have changed.
+        """Refresh from the warehouse in ``store``, leaving out what cannot have changed.
 
         The report notes the versions that it was computed from. A change to an item always rewrites
         its order, so only the order fact's months count, unless products or sellers were reloaded.
         """
         seen, star = store.version(self.table).notes, StoredStar(store)
-        orders = store.version(FACT_ORDERS).number
-        catalogue = [store.version(dimension.table).number for dimension in (PRODUCT, SELLER)]
-        if self.monthly and seen.get("catalogue") == catalogue:
-            star = star.in_months(store.changed_partitions(FACT_ORDERS, since=seen["orders"]))
-        return self.refresh(store, star, orders=orders, catalogue=catalogue)
+        now = {
+            "orders": store.version(FACT_ORDERS).number,
+            "catalogue": [store.version(member.table).number for member in (PRODUCT, SELLER)],
+            "first_day": self.first_day.isoformat(),
+        }
+        looks_further_back = now["first_day"] < seen.get("first_day", date.max.isoformat())
+        if not self.update or looks_further_back or seen["catalogue"] != now["catalogue"]:
+            return self._upsert(store, lambda: self.compute(star), **now)
+        if seen == now:
+            return Outcome(SUCCESS)
+        change = Change(
+            store.read(self.table),
+            store.find(FACT_ORDERS, seen["orders"]),
+            store.changed_partitions(FACT_ORDERS, since=seen["orders"]),
+        )
+        return self._upsert(store, lambda: self.update(star, change), **now)
+
+    def _upsert(self, store: TableStore, rows: Callable[[], DataFrame], **notes) -> Outcome:
+        try:
+            return Outcome(SUCCESS, upsert_report(store, self.table, rows(), **notes))
+        except Exception as error:
+            return Outcome.failure(f"refresh of {self.table}", error)
 
 
 def standard_reports(as_of: date, run_time: datetime) -> dict[str, Report]:
     """The four reports that every run refreshes, by name."""
+    first_day = as_of - timedelta(days=standard.LOOKBACK_DAYS)
+
+    def daily(star: StoredStar) -> DataFrame:
+        return standard.daily_revenue(star, as_of, run_time)
+
+    def touched_or_new_days(star: StoredStar, change: Change) -> DataFrame:
+        days = star.dim_date.where(F.col("full_date") >= first_day.isoformat()).select("full_date")
+        new = days.subtract(change.stored.select("report_date"))
+        months = [*change.months, *dates_of(new, month_of("full_date"))]
+        days = daily(star.in_months(months)).withColumn(MONTH, month_of("report_date"))
+        return days.where(in_partitions(DAILY_REVENUE, months))
+
+    def monthly(table: Table, compute: Callable[[StoredStar], DataFrame]) -> Report:
+        return Report(table, compute, lambda star, change: compute(star.in_months(change.months)))
+
     reports = (
-        Report(DAILY_REVENUE, lambda star: standard.daily_revenue(star, as_of, run_time)),
-        Report(CATEGORY_PERFORMANCE, standard.category_performance, monthly=True),
-        Report(CUSTOMER_COHORT, standard.customer_cohort),
-        Report(SELLER_PERFORMANCE, standard.seller_performance, monthly=True),
+        Report(DAILY_REVENUE, daily, touched_or_new_days, first_day),
+        monthly(CATEGORY_PERFORMANCE, standard.category_performance),
+        Report(CUSTOMER_COHORT, standard.customer_cohort, _touched_cohorts),
+        monthly(SELLER_PERFORMANCE, standard.seller_performance),
     )
     return {report.table.name: report for report in reports}
 
 
-def sql_report(spark: SparkSession, folder: str, name: str, key: Iterable[str]) -> Report:
-    """The report that the Spark SQL query in ``<folder>/<name>.sql`` defines.
-
-    The query sees the warehouse tables under their names. It runs as a subquery, so it can only
-    read, and no view is left in the session.
-    """
+def sql_report(folder: str, name: str, key: Iterable[str]) -> Report:
+    """The report that the query in ``<folder>/<name>.sql`` defines; see ``select_from_store``."""
     table = Table("metrics", name, tuple(key))
 
-    def compute(star: Star) -> DataFrame:
-        text = FileSystem(spark, folder).read_text(f"{folder}/{name}.sql")
-        words = set(re.findall(r"\w+", text.lower()))
-        used = {each.name: getattr(star, each.name) for each in STAR_TABLES if each.name in words}
-        query = text.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
-        bindings = [f"{each} AS (SELECT * FROM {{{each}}})" for each in used]
-        bindings.append(f"report AS (\n{query}\n)")
-        rows = checkpoint(spark.sql(f"WITH {', '.join(bindings)} SELECT * FROM report", **used))
+    def compute(star: StoredStar) -> DataFrame:
+        rows = select_from_store(star.store, f"{folder}/{name}.sql")
         if not check_duplicates(rows, table.key).first().passed:
             raise ValueError(f"{name}.sql gives several rows for one {', '.join(table.key)}")
         return rows
@@ -95,17 +146,64 @@ def refresh_reports(
     reports: Mapping[str, Report],
     names: Iterable[str] | None = None,
     changed_only: bool = False,
+    publish_to: str | None = None,
 ) -> dict[str, Outcome]:
-    """Refresh the named reports, or all, from the warehouse in ``store``.
+    """Refresh the named reports in that order, or all side by side, from the stored warehouse.
 
-    An unknown name or a failure does not stop the others. No report reads another, so they are
-    submitted in order and run side by side. For ``changed_only`` see ``Report.catch_up``.
+    An unknown name or a failure does not stop the others. For ``changed_only`` see
+    ``Report.catch_up``. With ``publish_to``, each report that was refreshed is also published as
+    the plain Parquet folder ``<publish_to>/<name>``.
     """
     star = StoredStar(store)
 
     def refresh(name: str) -> Outcome:
-        if name not in reports:
-            return Outcome.failure(f"refresh of {name}", LookupError(f"no report named {name}"))
-        return reports[name].catch_up(store) if changed_only else reports[name].refresh(store, star)
+        try:
+            if name not in reports:
+                raise LookupError(f"no report named {name}")
+            report = reports[name]
+            outcome = report.catch_up(store) if changed_only else report.refresh(store, star)
+            if publish_to and outcome.succeeded:
+                publish_folder(read_report(store, report.table), f"{publish_to}/{name}")
+        except Exception as error:
+            return Outcome.failure(f"refresh of {name}", error)
+        return outcome
+
+    if names is None:
+        return run_for_each(store.spark, refresh, reports)
+    return {name: refresh(name) for name in dict.fromkeys(names)}
 
-    return run_for_each(store.spark, refresh, dict.fromkeys(reports if names is None else names))
+
+def upsert_report(store: TableStore, table: Table, rows: DataFrame, **notes) -> int:
+    """Upsert a report's rows. Those of the daily report are filed under their month."""
+    filed = rows.withColumn(MONTH, month_of("report_date")) if table == DAILY_REVENUE else rows
+    return upsert(store, table, filed, **notes)
+
+
+def read_report(store: TableStore, table: Table) -> DataFrame:
+    """A stored report, with the columns that it was computed with."""
+    return store.read(table).drop(MONTH) if table == DAILY_REVENUE else store.read(table)
+
+
+def _touched_cohorts(star: StoredStar, change: Change) -> DataFrame:
+    """The rows of the cohorts that an account with a changed order was in, or is in now."""
+    account, facts = [CUSTOMER.key], (change.before, star.fact_orders)
+    old, new = (
+        orders.where(in_partitions(FACT_ORDERS, change.months)).select(
+            *account, "order_month", "total_revenue", F.lit(sign).alias("sign")
+        )
+        for orders, sign in zip(facts, (-1, 1))
+    )
+    balance = old.union(new).groupBy(*old.columns[:-1]).agg(F.sum("sign").alias("gained"))
+    cohorts = {
+        month
+        for orders in facts
+        for month in dates_of(
+            with_keys_of(orders, balance.where("gained != 0"), account)
+            .groupBy(*account)
+            .agg(F.min("order_month").alias("cohort_month")),
+            "cohort_month",
+        )
+    }
+    buyers = star.fact_orders.where(in_partitions(FACT_ORDERS, cohorts))
+    theirs = star.with_orders(with_keys_of(star.fact_orders, buyers, account))
+    return standard.customer_cohort(theirs).where(in_partitions(CUSTOMER_COHORT, cohorts))

@@ -21,7 +21,7 @@ def daily_revenue(
     """Orders and revenue of every status for each calendar day since ``as_of - lookback_days``."""
     since = as_of - timedelta(days=lookback_days)
     # The month is the fact's partition column: naming it lets Spark skip older months' files.
-    recent = star.fact_orders.where(
+    recent = star.orders.where(
         (F.col("order_month") >= since.replace(day=1).isoformat())
         & (F.col("order_date") >= since.isoformat())
     )
@@ -37,7 +37,7 @@ def daily_revenue(
         "net_revenue": F.sum(F.col("total_revenue") - F.col("total_freight")),
     }
     busy_days = (
-        star.blank_unknown_customers(recent)
+        star.blank_unknown_customers(star.with_orders(recent).fact_orders)
         .groupBy(F.col("order_date").alias("report_date"))
         .agg(
             *(measure.alias(name) for name, measure in (counts | sums).items()),
@@ -113,6 +113,12 @@ def seller_performance(star: Star) -> DataFrame:
 
     An order whose punctuality is unknown counts as not on time.
     """
+    months = seller_months(star)
+    return star.with_seller(months).select("report_month", "seller_id", *months.columns[1:])
+
+
+def seller_months(star: Star) -> DataFrame:
+    """The measures of ``seller_performance`` by month and ``seller_key``, known or not."""
     on_time_rate = exact_ratio(F.count_if("is_delivered_on_time"), F.count("*"), RATE)
     measures = {
         "total_orders": F.count_distinct("order_id"),
@@ -120,12 +126,11 @@ def seller_performance(star: Star) -> DataFrame:
         "avg_delivery_days": _mean("delivery_days", "decimal(6,2)"),
         "on_time_rate": on_time_rate,
     }
-    months = (
+    return (
         star.dated_items("delivered")
         .groupBy(F.col("order_month").alias("report_month"), "seller_key")
         .agg(*(measure.alias(name) for name, measure in measures.items()))
     )
-    return star.with_seller(months).select("report_month", "seller_id", "seller_key", *measures)
 
 
 def _mean(name: str, result_type: str) -> Column:

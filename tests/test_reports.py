@@ -8,6 +8,7 @@ from orderloom.cleaning.cleaners import clean_all
 from orderloom.definitions import definition
 from orderloom.plans.incremental import FEEDS, run_incremental
 from orderloom.reports import queries, refresh, standard
+from orderloom.reports.user_sql import try_select
 from orderloom.storage.store import TableStore
 from orderloom.warehouse.loading import Warehouse
 from orderloom.warehouse.star import Star, StoredStar
@@ -151,10 +152,50 @@ def test_catching_up_recomputes_only_the_months_that_changed(spark, store):
     assert report.catch_up(store).rows == 2
 
 
+def test_catching_up_leaves_other_cohorts_and_days_alone(spark, store):
+    later = {"landed_at": datetime(2024, 6, 1), "row_no": -1}
+    raw = raw_datasets(
+        spark,
+        orders=[
+            order("a", "x", "2024-01-31"),
+            order("b", "y", "2024-02-05"),
+            order("c", "z", "2024-02-06"),
+            order("c", "z", "2024-03-02", **later),
+        ],
+        customers=[customer(name, name) for name in "xyz"],
+    )
+    reports = refresh.standard_reports(date(2024, 3, 31), RUN_TIME)
+    names = ["daily_revenue", "customer_cohort"]
+
+    def january_files() -> set[str]:
+        refresh.refresh_reports(store, reports, names, changed_only=True)
+        files = (file for name in names for file in store.read(reports[name].table).inputFiles())
+        return {file for file in files if "month=2024-01-01" in file}
+
+    run_incremental(store, raw, RUN_TIME, cutoff=later["landed_at"])
+    before = january_files()
+    run_incremental(store, {name: raw[name] for name in FEEDS}, RUN_TIME)
+    assert january_files() == before and len(before) == 2
+    for name in names:
+        stored = refresh.read_report(store, reports[name].table)
+        assert_same_rows(stored, reports[name].compute(StoredStar(store)))
+
+
+def test_sql_sees_stored_keys_under_qualified_names(stored_star, tmp_path):
+    (tmp_path / "keys.sql").write_text(
+        """WITH fact_orders AS (SELECT 1 AS decoy)
+        SELECT count(order_key), count(DISTINCT customer_key), 'warehouse.fact_orders'
+        FROM Warehouse.`fact_orders`"""
+    )
+    outcome, rows = try_select(stored_star.store, f"{tmp_path}/keys.sql")
+    assert outcome.succeeded and in_order(rows) == [(4, 3, "warehouse.fact_orders")]
+    assert try_select(stored_star.store, f"{tmp_path}/missing.sql")[0].status == "failed"
+
+
 def test_a_sql_report_is_upserted_and_a_faulty_one_changes_nothing(
     spark, store, stored_star, tmp_path
 ):
-    report = refresh.sql_report(spark, str(tmp_path), "statuses", ["order_status"])
+    report = refresh.sql_report(str(tmp_path), "statuses", ["order_status"])
 
     def refresh_with(text: str):
         (tmp_path / "statuses.sql").write_text(text)
