@@ -126,15 +126,19 @@ def open_order_backlog(star: Star) -> DataFrame:
 
 
 def status_transitions(updates: DataFrame) -> DataFrame:
-    """How often orders go from one status to another in the change feed, and after how long."""
+    """How often orders go from one status to another in the change feed, and after how long.
+
+    A step is timed from entering the status, however often that status was sent again since.
+    """
     status = F.coalesce(tidy("order_status"), F.lit("NONE")).alias("status")
     messages = updates.where(F.isnotnull("order_id")).select(
         "order_id", "changed_at", "update_id", status
     )
     in_time = OrderedRows.of(messages.distinct(), ["order_id"], ["changed_at", "update_id"])
+    entered = in_time.last_before(previous=F.col("status")).where(F.expr("not previous <=> status"))
     return (
-        in_time.last_before(before=F.struct("status", "changed_at"))
-        .rows.where("before.status != status")
+        entered.last_before(before=F.struct("status", "changed_at"))
+        .rows.where("before is not null")
         .withColumn("seconds", seconds_between(F.col("before.changed_at"), F.col("changed_at")))
         .groupBy(F.col("before.status").alias("from_status"), F.col("status").alias("to_status"))
         .agg(F.count("*").alias("transitions"), _mean_hours("seconds").alias("avg_hours"))

@@ -7,7 +7,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.datasets import AMOUNT, DATASETS, Dataset
+from orderloom.datasets import AMOUNT, DATASETS, Dataset, Field
 from orderloom.functions.numbers import to_amount, total
 from orderloom.operators.frames import rows_of, union_all
 from orderloom.operators.joins import flag_unmatched
@@ -19,19 +19,41 @@ def check_constraints(
     """Per dataset and rule, the rows that break it. A row counts once for each rule.
 
     The rules are 'not_null', 'unique', 'length', 'number_size' and 'foreign_key'. As in SQL, a
-    null foreign key is valid and keys that hold a null never clash.
+    null foreign key is valid and keys that hold a null never clash. 'unique' adds up the surplus
+    rows of all of a dataset's keys.
     """
     counts = union_all(
-        _count_violations(name, datasets, declared) for name in declared if name in datasets
+        _count_violations(declared[name], datasets, declared)
+        for name in declared
+        if name in datasets
     )
-    return counts.withColumn("passed", F.col("violations") == 0)
+    return counts.drop("total_rows")
+
+
+def check_primary_keys(
+    datasets: Mapping[str, DataFrame], declared: Mapping[str, Dataset]
+) -> DataFrame:
+    """The same for only the rules that bear on each primary key, and with the ``total_rows``."""
+
+    def check(dataset: Dataset) -> DataFrame:
+        fields = tuple(field for field in dataset.fields if field.name in dataset.key)
+        rules = ["not_null", "unique"]
+        rules += ["length" for field in fields if field.max_length]
+        rules += ["foreign_key" for field in fields if field.parent]
+        counts = _count_violations(Dataset(dataset.name, dataset.key, fields), datasets, declared)
+        return counts.where(F.col("rule").isin(rules))
+
+    return union_all(check(declared[name]) for name in declared if name in datasets)
 
 
 def _count_violations(
-    name: str, datasets: Mapping[str, DataFrame], declared: Mapping[str, Dataset]
+    dataset: Dataset, datasets: Mapping[str, DataFrame], declared: Mapping[str, Dataset]
 ) -> DataFrame:
-    """All five rules in one scan: rows are flagged, summed per key, and the keys summed."""
-    dataset, rows = declared[name], datasets[name]
+    """All five rules in one scan: rows are flagged, summed per key, and the keys summed.
+
+    Each further unique key takes a scan of its own columns.
+    """
+    rows = datasets[dataset.name]
     fields = [field for field in dataset.fields if field.name in rows.columns]
     links = [field for field in fields if field.parent in datasets]
     for link in links:
@@ -45,29 +67,42 @@ def _count_violations(
         "length": _any(
             F.length(field.name) > field.max_length for field in fields if field.max_length
         ),
-        "number_size": _any(
-            to_amount(field.name, unreadable=0).isNull() for field in fields if field.type == AMOUNT
-        ),
+        "number_size": _any(_is_too_large(field) for field in fields if "decimal" in field.type),
         "foreign_key": _any(
             F.isnotnull(link.name) & F.col(f"_unknown_{link.name}") for link in links
         ),
     }
-    whole_key = ~_any(map(F.isnull, dataset.key))
     per_key = {rule: F.count_if(condition) for rule, condition in broken.items()}
-    per_key["unique"] = F.when(whole_key, F.count("*") - 1)
-
-    keys = rows.groupBy(*dataset.key).agg(*(count.alias(rule) for rule, count in per_key.items()))
-    return keys.select(
+    per_key["unique"] = _surplus(dataset.key)
+    sums = [count.alias(rule) for rule, count in per_key.items()]
+    keys = [rows.groupBy(*dataset.key).agg(F.count("*").alias("rows"), *sums)]
+    keys += [
+        datasets[dataset.name].groupBy(*key).agg(_surplus(key).alias("unique"))
+        for key in dataset.other_keys
+    ]
+    return union_all(keys).select(
         rows_of(
             {
                 "dataset": F.lit(dataset.name),
                 "rule": F.lit(rule),
+                "total_rows": total("rows", "bigint"),
                 "violations": total(rule, "bigint"),
+                "passed": total(rule, "bigint") == 0,
             }
             for rule in per_key
         )
     )
 
 
+def _surplus(key: Iterable[str]) -> Column:
+    return F.when(~_any(map(F.isnull, key)), F.count("*") - 1)
+
+
+def _is_too_large(field: Field) -> Column:
+    if field.type == AMOUNT:
+        return to_amount(field.name, unreadable=0).isNull()
+    return F.isnotnull(field.name) & F.col(field.name).try_cast(field.type).isNull()
+
+
 def _any(conditions: Iterable[Column]) -> Column:
     return reduce(or_, conditions, F.lit(False))

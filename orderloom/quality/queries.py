@@ -1,12 +1,14 @@
 """Ready-made quality queries over an extract folder."""
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.cleaning.cleaners import clean_all, clean_order_items, clean_orders
-from orderloom.datasets import ARRIVAL_COLUMNS, DATASETS
+from orderloom.datasets import ARRIVAL_COLUMNS, DATASETS, LANDED_AT
+from orderloom.functions.times import day_of
 from orderloom.operators.frames import status_frame, union_all
 from orderloom.quality import anomalies, checks, profiling, suite
 from orderloom.quality.checks import NULL_THRESHOLD_PCT, Bounds
@@ -156,11 +158,18 @@ def orphan_id_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def check_landing_volumes(spark: SparkSession, data_dir: str, factor: float = 2.0) -> DataFrame:
-    """Each feed's rows per day against its usual volume, to notice lost or doubled loads."""
+def check_landing_volumes(
+    spark: SparkSession, data_dir: str, factor: float = 2.0, as_of: date | None = None
+) -> DataFrame:
+    """Each feed's rows per day against its usual volume, to notice lost or doubled loads.
+
+    All feeds are judged up to ``as_of``, by default the last day on which any of them had a row.
+    """
     raw = Extracts(spark, data_dir)
+    arrivals = union_all(raw[name].select(LANDED_AT) for name in LANDING_FEEDS)
+    as_of = as_of or arrivals.agg(F.max(day_of(LANDED_AT))).first()[0]
     return union_all(
-        judge_volumes(raw[name], factor).select(F.lit(name).alias("dataset"), "*")
+        judge_volumes(raw[name], as_of, factor).select(F.lit(name).alias("dataset"), "*")
         for name in LANDING_FEEDS
     )
 

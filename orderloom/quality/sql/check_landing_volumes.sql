@@ -7,8 +7,9 @@ WITH arrivals (dataset, landed_date) AS (
 days AS (
     SELECT
         dataset,
-        unnest(generate_series(min(landed_date), max(landed_date), INTERVAL 1 DAY))::DATE
-            AS landed_date
+        unnest(generate_series(
+            min(landed_date), (SELECT max(landed_date) FROM arrivals), INTERVAL 1 DAY
+        ))::DATE AS landed_date
     FROM arrivals
     GROUP BY dataset
 ),
@@ -22,8 +23,9 @@ SELECT
     CASE WHEN count(*) OVER earlier >= 4 THEN median(row_count) OVER earlier END AS usual_rows,
     CASE
         WHEN usual_rows IS NULL THEN 'new'
-        WHEN usual_rows >= 20 AND 2 * row_count < usual_rows THEN 'low'
-        WHEN row_count >= 20 AND row_count > 2 * usual_rows THEN 'high'
+        WHEN abs(sqrt(row_count) - sqrt(usual_rows)) <= 1.5 THEN 'normal'
+        WHEN 2 * row_count < usual_rows THEN 'low'
+        WHEN row_count > 2 * usual_rows THEN 'high'
         ELSE 'normal'
     END AS verdict
 FROM counts

@@ -3,36 +3,44 @@
 Every other check looks at the rows that came. This one notices those that did not.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.datasets import LANDED_AT
 from orderloom.functions.text import first_label
-from orderloom.functions.times import day_of
+from orderloom.functions.times import day_of, moment
 
 COMPARED_WEEKS = 8
 MIN_WEEKS = 4
-# With fewer rows than this, halving or doubling is ordinary chance.
-MIN_ROWS = 20
 
 
-def judge_volumes(feed: DataFrame, factor: float = 2.0) -> DataFrame:
+def judge_volumes(
+    feed: DataFrame, as_of: date | None, factor: float = 2.0, deviations: float = 3.0
+) -> DataFrame:
     """Each landing day's rows against the median of the same weekday in the weeks before.
 
-    Days without rows are included. The ``verdict`` is 'low' or 'high' beyond ``factor`` times the
+    Days without rows are included, up to ``as_of``, so a feed that has stopped shows as low until
+    silence is its usual volume. The ``verdict`` is 'low' or 'high' beyond ``factor`` times the
     usual, 'new' while there is too little history, and else 'normal'.
+
+    A gap must also be more than chance. The square root of a count of independent arrivals has a
+    standard deviation of one half at any volume, and it must be off by over ``deviations`` of them.
     """
     counts = feed.groupBy(day_of(LANDED_AT).alias("landed_date")).count()
-    days = counts.select(F.explode(F.sequence(F.min("landed_date"), F.max("landed_date"))))
+    first, last = F.min("landed_date"), moment(as_of).cast("date")
+    days = counts.select(F.explode(F.when(first <= last, F.sequence(first, last))))
     # One row per calendar day, so this window is small at any data size.
     same_weekday = Window.partitionBy(F.weekday("landed_date")).orderBy("landed_date")
     earlier = same_weekday.rowsBetween(-COMPARED_WEEKS, -1)
     rows, usual = F.col("row_count"), F.col("usual_rows")
     median = F.when(F.count(rows).over(earlier) >= MIN_WEEKS, F.percentile(rows, 0.5).over(earlier))
+    beyond_chance = 2 * F.abs(F.sqrt(rows) - F.sqrt(usual)) > deviations
     verdicts = {
         "new": usual.isNull(),
-        "low": (usual >= MIN_ROWS) & (rows * factor < usual),
-        "high": (rows >= MIN_ROWS) & (rows > usual * factor),
+        "low": beyond_chance & (rows * factor < usual),
+        "high": beyond_chance & (rows > usual * factor),
     }
     return (
         days.toDF("landed_date")
