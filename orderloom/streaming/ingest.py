@@ -1,5 +1,7 @@
 """Streaming rows into staging: good rows are cleaned, bad ones quarantined, changes merged."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from orderloom.sources import landed
 from orderloom.storage.loading import (
     ORIGIN,
     quarantine_table,
+    read_partitions,
     staging_table,
     upsert_partitions,
     with_origin,
@@ -75,15 +78,12 @@ def item_outcomes(store: TableStore) -> DataFrame:
 def order_upsert(updates: DataFrame) -> StreamJob:
     """Keep each order's latest message. Repeated or overtaken messages change nothing."""
 
-    def apply_batch(store: TableStore, batch: DataFrame) -> None:
+    def apply_batch(store: TableStore, batch: DataFrame, months: list[date | None]) -> None:
+        stored = read_partitions(store, CURRENT_ORDERS, months, like=batch)
+        held = with_origin(CURRENT_ORDERS, with_keys_of(stored, batch, ORDERS.key))
         latest = keep_last(batch, ORDERS.key, "update_id")
-        stored = store.find(CURRENT_ORDERS)
-        if stored is not None:
-            held = with_origin(CURRENT_ORDERS, with_keys_of(stored, batch, ORDERS.key))
-            latest = superseding(
-                held, latest, ORDERS.key, "update_id", lowest_wins=False, carry=[ORIGIN]
-            )
-        upsert_partitions(store, CURRENT_ORDERS, latest)
+        news = superseding(held, latest, ORDERS.key, "update_id", lowest_wins=False, carry=[ORIGIN])
+        upsert_partitions(store, CURRENT_ORDERS, news)
 
     cleaned = clean_orders(updates)
     messages = cleaned.select(
@@ -92,4 +92,6 @@ def order_upsert(updates: DataFrame) -> StreamJob:
         *present(cleaned, ORDERS.columns),
         month_of(day_of("order_purchase_timestamp")).alias("purchase_month"),
     )
-    return StreamJob("order_upsert", messages, apply_batch)
+    return StreamJob.tracking_dates(
+        "order_upsert", messages, "order_id", "purchase_month", apply_batch
+    )

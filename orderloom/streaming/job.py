@@ -2,22 +2,29 @@
 
 After a crash Spark hands over the last batch again. Every batch therefore writes under a run id of
 its own, which lets a job skip the tables that the batch has already reached.
+
+No job has a watermark, so none drops a row for being late.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderloom.runtime import session_settings, shuffle_width
+from orderloom.runtime import checkpoint, session_settings, shuffle_width
+from orderloom.storage.loading import dates_of
 from orderloom.storage.store import Table, TableStore
 
-_WATCH_SECONDS = 10
-
-
-class LateRowsError(RuntimeError):
-    """Rows arrived further out of order than a job's watermark allows, and were not counted."""
+# State lives on disk, not in the executors' heap, and a batch saves only what it has changed.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -29,6 +36,30 @@ class StreamJob:
     apply_batch: Callable[[TableStore, DataFrame], object]
     output_mode: str = "append"
 
+    @classmethod
+    def tracking_dates(
+        cls,
+        name: str,
+        stream: DataFrame,
+        key: str,
+        day: str,
+        apply_batch: Callable[[TableStore, DataFrame, list[date | None]], object],
+    ) -> "StreamJob":
+        """A job that gets, with each batch, every ``day`` that the batch's keys have ever had.
+
+        Spark's state store remembers those for each non-null key. A job that files rows by that
+        date can then find a key's earlier rows without reading its whole history.
+        """
+        known = stream.where(F.isnotnull(key)).groupBy(key).agg(F.collect_set(F.struct(day)))
+        both = stream.unionByName(known.toDF(key, "_dates"), allowMissingColumns=True)
+
+        def apply_with_dates(store: TableStore, batch: DataFrame) -> None:
+            batch = checkpoint(batch)
+            dates = dates_of(batch, F.inline("_dates"))
+            apply_batch(store, batch.where("_dates is null").drop("_dates"), dates)
+
+        return cls(name, both, apply_with_dates, "update")
+
     def start(self, store: TableStore, every: str | None = None) -> StreamingQuery:
         """Resume from the job's checkpoint in ``store``.
 
@@ -46,23 +77,15 @@ class StreamJob:
             .option("checkpointLocation", f"{store.root}/_checkpoints/{self.name}")
             .trigger(**trigger)
         )
-        # No job emits rows just because its watermark moved, so batches without data are waste.
-        settings = {
-            "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-            "spark.sql.shuffle.partitions": str(shuffle_width(store.spark)),
-        }
-        with session_settings(store.spark, settings):
+        width = {"spark.sql.shuffle.partitions": str(shuffle_width(store.spark))}
+        with session_settings(store.spark, _STATE_SETTINGS | width):
             return writer.start()
 
     def run(self, store: TableStore, every: str | None = None) -> None:
-        """``start`` the job and wait for its end. Raises rather than lose a late row unnoticed."""
-        query, ended = self.start(store, every), False
+        """``start`` the job and wait for its end."""
+        query = self.start(store, every)
         try:
-            while not ended:
-                ended = query.awaitTermination(_WATCH_SECONDS)
-                states = [state for batch in query.recentProgress for state in batch.stateOperators]
-                if any(state.numRowsDroppedByWatermark for state in states):
-                    raise LateRowsError(f"{self.name} met rows behind its watermark")
+            query.awaitTermination()
         finally:
             query.stop()
 

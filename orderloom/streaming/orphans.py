@@ -1,25 +1,29 @@
 """Checking on two live streams that every item's order lands within some hours of the item.
 
 A stream-to-stream join would keep all rows of one order id in one task's state, and pair each of
-its items with each copy of the order. Here the rows that can still match wait in a table, and each
-item is looked up once.
+its items with each copy of the order. Here both sides wait in tables, by day of landing. A day of
+items is judged once, when the orders have moved past it, and whole days expire. No waiting row is
+ever rewritten, and a batch in which no day falls due reads none.
 """
 
-from datetime import datetime
+import math
+from collections.abc import Collection
+from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.cleaning.cleaners import clean_order_items, clean_orders
 from orderloom.datasets import LANDED_AT, ROW_NO
-from orderloom.functions.times import hours, moment, to_event_time
+from orderloom.functions.times import day_of, hours, to_event_time
 from orderloom.operators.frames import union_all
 from orderloom.operators.joins import lookup
-from orderloom.runtime import checkpoint, run_together
+from orderloom.storage.loading import dates_of, in_partitions, read_partitions
 from orderloom.storage.store import Table, TableStore
 from orderloom.streaming.job import StreamJob, append_once
 
-WAITING = Table("live", "awaiting_match")
+WAITING_ITEMS = Table("live", "waiting_items", partition_by="landed_date")
+WAITING_ORDERS = Table("live", "waiting_orders", partition_by="landed_date")
 ORPHAN_ITEMS = Table("live", "orphan_items", (ROW_NO,))
 PATIENCE_HOURS = 720
 
@@ -27,46 +31,36 @@ PATIENCE_HOURS = 720
 def orphan_item_watch(
     raw_items: DataFrame, raw_orders: DataFrame, patience_hours: int = PATIENCE_HOURS
 ) -> StreamJob:
-    """Report an item once the order stream has passed the last moment its order could land.
+    """Report a day's items once the order stream has passed the last day their orders could land.
 
     Each stream must arrive in ``landed_at`` order; one may lag behind the other by any amount.
     """
+    reach = timedelta(days=math.ceil(patience_hours / 24))
 
     def apply_batch(store: TableStore, batch: DataFrame) -> None:
-        if store.finished(WAITING):
-            return
-        clocks = _advance_clocks(store.version(WAITING).notes, batch)
-
-        def expired(other_side: str) -> Column:
-            reached = clocks.get(other_side)
-            clock = moment(reached and datetime.fromisoformat(reached))
-            return (F.col(LANDED_AT) + hours(patience_hours) < clock).eqNullSafe(True)
-
-        rows = store.read_or_empty(WAITING, like=batch).unionByName(batch)
-        orders = rows.where("side = 'order'")
-        items = checkpoint(unmatched_items(rows.where("side = 'item'"), orders, patience_hours))
-        waiting = items.where(~expired("order")).unionByName(orders.where(~expired("item")))
-        draft, _ = run_together(
-            store.spark,
-            lambda: store.draft(WAITING, waiting),
-            lambda: _report(store, items.where(expired("order"))),
-        )
-        draft.replace(**clocks)
-
-    sides = {"item": clean_order_items(raw_items), "order": clean_orders(raw_orders)}
+        items, orders = (_Side(store, table, batch) for table in (WAITING_ITEMS, WAITING_ORDERS))
+        due = {day for day in items.days if day + reach < max(orders.days, default=date.min)}
+        near = {day for day in orders.days if due and min(due) - reach <= day <= max(due) + reach}
+        _report(store, unmatched_items(items.on(due), orders.on(near), patience_hours))
+        items.keep_all_but(due)
+        oldest_open = min(items.days - due, default=max(items.days, default=date.min))
+        orders.keep_all_but({day for day in orders.days if day + reach < oldest_open})
+
+    sides = {WAITING_ITEMS: clean_order_items(raw_items), WAITING_ORDERS: clean_orders(raw_orders)}
     arrivals = union_all(
-        rows.select(F.lit(side).alias("side"), ROW_NO, "order_id", LANDED_AT)
-        for side, rows in sides.items()
+        rows.select(F.lit(table.name).alias("side"), ROW_NO, "order_id", LANDED_AT)
+        for table, rows in sides.items()
     )
-    return StreamJob("orphan_item_watch", arrivals, apply_batch)
+    dated = arrivals.withColumn("landed_date", day_of(LANDED_AT))
+    return StreamJob("orphan_item_watch", dated, apply_batch)
 
 
-def stop_waiting(store: TableStore) -> None:
-    """Declare that both streams have ended: every item that is still waiting is an orphan."""
-    store = store.for_run(f"stop_waiting-{store.version(WAITING).number}")
-    waiting = store.read(WAITING)
-    _report(store, waiting.where("side = 'item'"))
-    store.replace(WAITING, waiting.where(F.lit(False)))
+def stop_waiting(store: TableStore, patience_hours: int = PATIENCE_HOURS) -> None:
+    """Declare that both streams have ended, and judge every item that is still waiting."""
+    store = store.for_run(f"stop_waiting-{store.version(WAITING_ITEMS).number}")
+    items = store.read(WAITING_ITEMS)
+    _report(store, unmatched_items(items, store.read(WAITING_ORDERS), patience_hours))
+    store.replace(WAITING_ITEMS, items.where(F.lit(False)))
 
 
 def unmatched_items(items: DataFrame, orders: DataFrame, patience_hours: int) -> DataFrame:
@@ -95,10 +89,22 @@ def unmatched_items(items: DataFrame, orders: DataFrame, patience_hours: int) ->
     return candidates.where(~matched.eqNullSafe(True)).select(*items.columns)
 
 
-def _advance_clocks(clocks: dict[str, str], batch: DataFrame) -> dict[str, str]:
-    """How far each side has got, as ISO text, which sorts like the time itself."""
-    newest = batch.groupBy("side").agg(F.max(LANDED_AT)).collect()
-    return clocks | {side: max(time.isoformat(), clocks.get(side, "")) for side, time in newest}
+class _Side:
+    """One stream's waiting rows, together with those of the current batch."""
+
+    def __init__(self, store: TableStore, table: Table, batch: DataFrame):
+        self._store, self._table = store, table
+        self._new = batch.where(F.col("side") == table.name).drop("side")
+        self.days = {*store.partitions(table), *dates_of(self._new, table.partition_by)}
+
+    def on(self, days: Collection[date]) -> DataFrame:
+        waiting = read_partitions(self._store, self._table, days, like=self._new)
+        return waiting.unionByName(self._new.where(in_partitions(self._table, days)))
+
+    def keep_all_but(self, days: Collection[date]) -> None:
+        if not self._store.finished(self._table):
+            staying = self._table.arrange(self._new.where(~in_partitions(self._table, days)))
+            self._store.draft(self._table, staying).replace_partitions(days)
 
 
 def _report(store: TableStore, items: DataFrame) -> int:

@@ -1,7 +1,7 @@
 """Backfilling a streaming job from archived tables.
 
-History is handed to the job in slices of bounded share, oldest first, so its state and watermarks
-develop as they would have live. The job stops after each slice and resumes from its checkpoint.
+History is handed to the job in slices of bounded share, oldest first, so its state
+develops as it would have live. The job stops after each slice and resumes from its checkpoint.
 """
 
 from collections.abc import Callable, Sequence

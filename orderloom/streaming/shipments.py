@@ -1,66 +1,62 @@
 """Alerts for orders that were shipped but neither delivered nor canceled in time.
 
-A message of any age may raise or withdraw an alert, so a watermark, which drops late rows, cannot
-drive the deadlines. Each order's milestones are kept in a table instead, and a short watch list of
-the orders without a timely end is checked against the feed's clock after every batch.
+A message of any age may raise or withdraw an alert. Each order's milestones are therefore kept, by
+week, and a batch judges its orders anew from the weeks in which they have any. The orders without a
+timely end form a watch list, and an alert stands for each whose deadline the feed has passed.
 """
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.text import tidy
-from orderloom.functions.times import hours, moment
-from orderloom.operators.joins import lookup
-from orderloom.runtime import run_together
+from orderloom.functions.times import day_of, hours, moment, week_of
+from orderloom.operators.joins import lookup, with_keys_of
+from orderloom.storage.loading import read_partitions
 from orderloom.storage.store import Table, TableStore
 from orderloom.streaming.job import StreamJob, append_once
 
-MILESTONES = Table("live", "shipment_milestones")
-WATCH_LIST = Table("live", "watched_shipments", ("order_id",))
+MILESTONES = Table("live", "shipment_milestones", partition_by="week")
+WATCH_LIST = Table("live", "watched_shipments", ("order_id",), partition_by="week")
 DEADLINE_HOURS = 336
 
 
 def stalled_shipment_watch(updates: DataFrame, deadline_hours: int = DEADLINE_HOURS) -> StreamJob:
-    """Keep the watch list current; ``is_stalled`` marks the orders whose deadline has passed."""
-
-    def apply_batch(store: TableStore, batch: DataFrame) -> None:
-        milestones = _milestones(batch)
-        newest, _ = run_together(
-            store.spark,
-            lambda: batch.agg(F.max("changed_at")).first()[0],
-            lambda: append_once(store, MILESTONES, milestones.distinct()),
-        )
-        reached = store.version(WATCH_LIST).notes.get("clock", datetime.min.isoformat())
-        clock = max(datetime.fromisoformat(reached), newest or datetime.min)
-
-        changed = milestones.select("order_id").distinct()
-        history = lookup(store.read(MILESTONES), changed, "order_id")
-        overdue = _without_timely_end(history, deadline_hours)
-        others = store.read_or_empty(WATCH_LIST, like=overdue).join(
-            changed, "order_id", "left_anti"
+    """Keep the watch list current, and note with it the latest change that the feed has shown."""
+
+    def apply_batch(store: TableStore, batch: DataFrame, weeks: list[date]) -> None:
+        milestones = batch.where(F.isnotnull("order_id"))
+        append_once(store, MILESTONES, milestones.distinct())
+        stored = read_partitions(store, MILESTONES, weeks, like=milestones)
+        unended = _without_timely_end(with_keys_of(stored, batch, ["order_id"]), deadline_hours)
+        watched = unended.withColumn("week", week_of(day_of("shipped_at")))
+        others = read_partitions(store, WATCH_LIST, weeks, like=watched).join(
+            milestones.select("order_id").distinct(), "order_id", "left_anti"
         )
-        watched = others.select(*overdue.columns).unionByName(overdue)
-        is_stalled = F.col("deadline") < moment(clock)
-        store.replace(
-            WATCH_LIST, watched.withColumn("is_stalled", is_stalled), clock=clock.isoformat()
-        )
-
-    messages = updates.select("order_id", tidy("order_status").alias("status"), "changed_at")
-    return StreamJob("stalled_shipment_watch", messages, apply_batch)
+        newest = batch.agg(F.max("changed_at")).first()[0] or datetime.min
+        reached = max(newest.isoformat(), store.version(WATCH_LIST).notes.get("reached", ""))
+        draft = store.draft(WATCH_LIST, WATCH_LIST.arrange(others.unionByName(watched)))
+        draft.replace_partitions(weeks, reached=reached)
+
+    status = tidy("order_status")
+    is_milestone = status.isin("shipped", "delivered", "canceled")
+    messages = updates.select(
+        F.when(is_milestone, F.col("order_id")).alias("order_id"),
+        (status == "shipped").alias("is_shipment"),
+        "changed_at",
+        week_of(day_of("changed_at")).alias("week"),
+    )
+    return StreamJob.tracking_dates(
+        "stalled_shipment_watch", messages, "order_id", "week", apply_batch
+    )
 
 
 def read_alerts(store: TableStore) -> DataFrame:
     """The standing alerts. ``resolved_at`` is set if the order did end, but after its deadline."""
-    return store.read(WATCH_LIST).where("is_stalled").drop("is_stalled")
-
-
-def _milestones(messages: DataFrame) -> DataFrame:
-    relevant = F.isnotnull("order_id") & F.col("status").isin("shipped", "delivered", "canceled")
-    return messages.where(relevant).select(
-        "order_id", (F.col("status") == "shipped").alias("is_shipment"), "changed_at"
-    )
+    version = store.version(WATCH_LIST)
+    is_due = F.col("deadline") < moment(datetime.fromisoformat(version.notes["reached"]))
+    return store.find(WATCH_LIST, version.number).where(is_due).drop("week")
 
 
 def _without_timely_end(milestones: DataFrame, deadline_hours: int) -> DataFrame:

@@ -4,25 +4,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.cleaning.cleaners import clean_orders
-from orderloom.datasets import LANDED_AT
+from orderloom.datasets import LANDED_AT, ROW_NO
 from orderloom.functions.numbers import total, within_percent
 from orderloom.functions.text import tidy
-from orderloom.functions.times import from_event_time, hour_of, hours, to_event_time
+from orderloom.functions.times import (
+    day_of,
+    from_event_time,
+    hour_of,
+    hours,
+    to_event_time,
+    week_of,
+)
 from orderloom.operators.joins import with_keys_of
 from orderloom.quality.checks import NULL_THRESHOLD_PCT
 from orderloom.reports.standard import REVENUE
-from orderloom.storage.loading import upsert
+from orderloom.runtime import checkpoint
+from orderloom.storage.loading import dates_of, read_partitions, upsert
 from orderloom.storage.store import Table, TableStore
 from orderloom.streaming.job import StreamJob
-from orderloom.warehouse.rows import order_rows
 
-COUNTED_ORDERS = Table("live", "counted_orders", ("order_id",))
+COUNTED_UPDATES = Table("live", "counted_updates", ("update_id",), partition_by="sent_week")
 DAILY_TOTALS = Table("live", "daily_revenue", ("report_date",))
 STATUS_COUNTS = Table("live", "status_counts", ("window_start", "status_label"))
 NULL_ID_WINDOWS = Table("live", "null_id_windows", ("window_start",))
 
 LATE_AFTER_HOURS = 24
-_ORDER_COUNTS = ("total_orders", "delivered_orders", "cancelled_orders")
 _ORDER_SUMS = ("gross_revenue", "total_freight")
 # Wide enough that a running sum never overflows; reading narrows it to the report's type.
 _RUNNING_SUM = "decimal(28,2)"
@@ -38,23 +44,32 @@ def item_totals(items: DataFrame) -> DataFrame:
 def daily_revenue(raw_orders: DataFrame, totals: DataFrame) -> StreamJob:
     """Add each order to its purchase day once, by its first copy, however late it arrives.
 
-    A copy may come at any distance, so the orders already counted are kept in a table instead of
-    in executors' state. That table is published last: a batch that is tried again finds the same
-    new orders, and skips the report if that has been done.
+    A copy may come at any distance, so Spark's state store remembers the batch in which each order
+    first came. It holds a few numbers per order, and a batch touches only its own orders there.
     """
+    # In a stream the current time is the batch's, and stays the same when the batch is redone.
+    copies = clean_orders(raw_orders).withColumns(
+        {"order_date": day_of("order_purchase_timestamp"), "batch_time": F.current_timestamp()}
+    )
+    orders = copies.groupBy("order_id").agg(
+        F.min_by(F.struct("order_date", "order_status"), ROW_NO).alias("first"),
+        (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+    )
 
     def apply_batch(store: TableStore, batch: DataFrame) -> None:
-        if store.finished(COUNTED_ORDERS):
-            return
-        orders = order_rows(batch).select("order_id", "order_date", "order_status")
-        counted = with_keys_of(store.read_or_empty(COUNTED_ORDERS, orders), batch, ["order_id"])
-        money = with_keys_of(totals, batch, ["order_id"])
-        fresh = orders.join(counted, "order_id", "left_anti")
-        draft = store.draft(COUNTED_ORDERS, fresh.join(money, "order_id", "left"))
-        store.once(DAILY_TOTALS, lambda: _add_to_days(store, draft.rows))
-        draft.append()
+        new = checkpoint(batch.where("is_new").select("order_id", "first.*"))
+        money = with_keys_of(totals, new, ["order_id"])
+        status = F.col("order_status")
+        additions = new.join(money, "order_id", "left").select(
+            F.col("order_date").alias("report_date"),
+            F.lit(1).alias("total_orders"),
+            (status == "delivered").cast("int").alias("delivered_orders"),
+            (status == "canceled").cast("int").alias("cancelled_orders"),
+            *_ORDER_SUMS,
+        )
+        _add_once(store, DAILY_TOTALS, additions.where(F.isnotnull("report_date")))
 
-    return StreamJob("daily_revenue", clean_orders(raw_orders), apply_batch)
+    return StreamJob("daily_revenue", orders, apply_batch, "update")
 
 
 def read_daily_revenue(store: TableStore) -> DataFrame:
@@ -66,42 +81,41 @@ def read_daily_revenue(store: TableStore) -> DataFrame:
     )
 
 
-def status_counts(updates: DataFrame, disorder: str = "7 days") -> StreamJob:
+def status_counts(updates: DataFrame) -> StreamJob:
     """Count status changes per hour in which they happened, telling late messages from timely ones.
 
-    The watermark follows ``sent_at``, the order of the feed, and only limits how long a message is
-    remembered in case it comes again. A change counts towards its hour however long ago that was.
+    A message counts once, whenever it or a copy arrives. Copies share their ``sent_at``, so the ids
+    are filed by its week and a batch reads only its own weeks. They are published last: a batch
+    that is tried again finds the same new messages, and skips the counts if those are done.
     """
     is_late = F.col("sent_at") > F.col("changed_at") + hours(LATE_AFTER_HOURS)
     messages = updates.select(
         "update_id",
-        to_event_time("sent_at").alias("sent"),
+        week_of(day_of("sent_at")).alias("sent_week"),
         hour_of("changed_at").alias("window_start"),
         F.coalesce(tidy("order_status"), F.lit("NONE")).alias("status_label"),
-        is_late.alias("is_late"),
+        (~is_late).cast("int").alias("timely_updates"),
+        is_late.cast("int").alias("late_updates"),
     )
-    counts = (
-        messages.withWatermark("sent", disorder)
-        # Streams have no map-side step for this, so a flood of copies is first thinned in shares.
-        .withColumn("share", F.spark_partition_id())
-        .dropDuplicates(["update_id", "sent", "share"])
-        .dropDuplicates(["update_id", "sent"])
-        .groupBy(*STATUS_COUNTS.key)
-        .agg(
-            F.count_if(~F.col("is_late")).alias("timely_updates"),
-            F.count_if("is_late").alias("late_updates"),
-        )
-    )
-    return _upserting("status_counts", counts, STATUS_COUNTS)
 
+    def apply_batch(store: TableStore, batch: DataFrame) -> None:
+        if store.finished(COUNTED_UPDATES):
+            return
+        counted = read_partitions(store, COUNTED_UPDATES, dates_of(batch, "sent_week"), like=batch)
+        new = checkpoint(batch.distinct().join(counted, "update_id", "left_anti"))
+        _add_once(store, STATUS_COUNTS, new.drop("update_id", "sent_week"))
+        store.append(COUNTED_UPDATES, new.select("update_id", "sent_week"))
 
-def null_id_monitor(
-    raw_orders: DataFrame, threshold_pct: float = NULL_THRESHOLD_PCT, disorder: str = "1 day"
-) -> StreamJob:
-    """Count null ids over 24 hours, every 6 hours, with an ``alert`` above ``threshold_pct``."""
+    return StreamJob("status_counts", messages, apply_batch)
+
+
+def null_id_monitor(raw_orders: DataFrame, threshold_pct: float = NULL_THRESHOLD_PCT) -> StreamJob:
+    """Count null ids over 24 hours, every 6 hours, with an ``alert`` above ``threshold_pct``.
+
+    Windows stay open for ever, which takes four small rows of state a day.
+    """
     windows = (
         raw_orders.withColumn("landed", to_event_time(LANDED_AT))
-        .withWatermark("landed", disorder)
         .groupBy(F.window("landed", "24 hours", "6 hours"))
         .agg(
             F.count("*").alias("total_rows"),
@@ -115,31 +129,19 @@ def null_id_monitor(
         *windows.columns[1:],
         (~within_percent(worst, F.col("total_rows"), threshold_pct)).alias("alert"),
     )
-    return _upserting("null_id_monitor", judged, NULL_ID_WINDOWS)
 
+    def apply_batch(store: TableStore, changed: DataFrame) -> None:
+        upsert(store, NULL_ID_WINDOWS, changed)
 
-def _upserting(name: str, aggregates: DataFrame, table: Table) -> StreamJob:
-    """Store the rows that each batch changes. They hold totals, so a repeat does no harm."""
-    return StreamJob(name, aggregates, lambda store, rows: upsert(store, table, rows), "update")
+    return StreamJob("null_id_monitor", judged, apply_batch, "update")
 
 
-def _add_to_days(store: TableStore, orders: DataFrame) -> int:
-    status = F.col("order_status")
-    additions = orders.where(F.isnotnull("order_date")).select(
-        F.col("order_date").alias("report_date"),
-        F.lit(1).alias("total_orders"),
-        (status == "delivered").cast("int").alias("delivered_orders"),
-        (status == "canceled").cast("int").alias("cancelled_orders"),
-        *_ORDER_SUMS,
-    )
-    stored = store.read_or_empty(DAILY_TOTALS, like=additions)
-    so_far = with_keys_of(stored, additions, DAILY_TOTALS.key)
-    days = (
-        additions.unionByName(so_far)
-        .groupBy("report_date")
-        .agg(
-            *(total(name, "bigint").alias(name) for name in _ORDER_COUNTS),
-            *(total(name, _RUNNING_SUM).alias(name) for name in _ORDER_SUMS),
-        )
-    )
-    return upsert(store, DAILY_TOTALS, days)
+def _add_once(store: TableStore, table: Table, additions: DataFrame) -> None:
+    """Add a batch's counts and amounts to the stored ones of their keys."""
+    so_far = with_keys_of(store.read_or_empty(table, like=additions), additions, table.key)
+    sums = [
+        total(name, _RUNNING_SUM if name in _ORDER_SUMS else "bigint").alias(name)
+        for name in additions.drop(*table.key).columns
+    ]
+    changed = additions.unionByName(so_far).groupBy(*table.key).agg(*sums)
+    store.once(table, lambda: upsert(store, table, changed))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from orderloom.sources import landed
 from orderloom.storage.store import Draft, TableStore
 from orderloom.streaming import ingest, orphans, queries, shipments, totals
-from orderloom.streaming.job import LateRowsError, StreamJob
+from orderloom.streaming.job import StreamJob
 from tests import plain_csv
 from tests.shop import item, order, raw_dataset, raw_datasets, star_of
 from tests.support import assert_same_rows, frame, in_order
@@ -101,13 +101,40 @@ def test_copies_in_different_batches_count_once(store, feed):
     assert in_order(store.read(totals.STATUS_COUNTS)) == [(START, "new", 1, 1)]
 
 
-def test_rows_out_of_order_are_either_counted_or_raise(store, feed):
-    feed(totals.status_counts, update(1, "a", "new", 1000), run=StreamJob.run)
-    # A watermark starts to refuse rows one batch after it has moved.
-    feed(totals.status_counts, update(2, "a", "new", 1), run=StreamJob.run)
-    assert store.read(totals.STATUS_COUNTS).count() == 2
-    with pytest.raises(LateRowsError):
-        feed(totals.status_counts, update(3, "a", "new", 2), run=StreamJob.run)
+def test_a_message_sixty_days_late_is_counted_once(store, feed):
+    for number in (1, 2):
+        feed(totals.status_counts, update(number, "a", "new", 1440), run=StreamJob.run)
+    for _ in range(2):
+        feed(totals.status_counts, update(3, "a", "new", 0))
+    counts = in_order(store.read(totals.STATUS_COUNTS))
+    assert counts == [(at(0), "new", 1, 0), (at(1440), "new", 2, 0)]
+
+
+def test_an_order_sixty_days_late_is_monitored_once(spark, store, tmp_path):
+    inbox = Inbox(tmp_path / "orders", raw_dataset(spark, "orders", []))
+    for hour, run in ((1440, StreamJob.run), (1441, StreamJob.run), (0, run_twice)):
+        inbox.put(raw_dataset(spark, "orders", [order("a", None, None, landed_at=at(hour))]))
+        run(totals.null_id_monitor(inbox.stream), store)
+    windows = in_order(store.read(totals.NULL_ID_WINDOWS))
+    assert [window[1] for window in windows] == [1] * 4 + [2] * 4
+
+
+@pytest.mark.parametrize(
+    "job", [ingest.order_upsert, totals.status_counts, shipments.stalled_shipment_watch]
+)
+def test_a_batch_opens_no_folder_of_unrelated_history(feed, monkeypatch, job):
+    history = [update(3 * n, f"old{n}", "shipped", -9000 - n) for n in range(1, 200)]
+    feed(job, *history, update(1, "a", "shipped", 0), run=StreamJob.run)
+    opened, scan = [], TableStore.scan
+
+    def recording_scan(store, table, schema, folders):
+        opened.extend(folders)
+        return scan(store, table, schema, folders)
+
+    monkeypatch.setattr(TableStore, "scan", recording_scan)
+    feed(job, update(4, "a", "delivered", 1), run=StreamJob.run)
+    dates = {folder[-10:] for folder in opened if "/" in folder}
+    assert len(dates) == 1 and dates <= {"2024-02-01", "2024-02-26"}
 
 
 def test_times_before_1970_are_counted(store, feed):
@@ -131,7 +158,7 @@ def test_an_alert_rises_with_the_clock_and_a_late_message_withdraws_it(store, fe
     assert in_order(shipments.read_alerts(store)) == [("b", at(0), at(336), None)]
 
 
-def test_an_order_is_counted_once_when_a_crash_falls_between_the_two_tables(
+def test_an_order_is_counted_once_when_a_crash_falls_between_state_and_report(
     spark, store, tmp_path, monkeypatch
 ):
     raw = raw_datasets(
@@ -145,7 +172,7 @@ def test_an_order_is_counted_once_when_a_crash_falls_between_the_two_tables(
     later = [order(name, "x", "2024-01-05", "canceled", row_no=9) for name in "abc"]
     inbox.put(raw_dataset(spark, "orders", later))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.delattr(Draft, "append")
+        patch.delattr(Draft, "replace")
         job.run(store)
     job.run(store)
     assert in_order(totals.read_daily_revenue(store)) == [(date(2024, 1, 5), 2, 1, 1, 17, 2, 15)]
@@ -169,8 +196,10 @@ def test_items_wait_only_while_their_order_can_still_land(spark, store, tmp_path
         return sorted(row.order_id for row in store.read(orphans.ORPHAN_ITEMS).collect())
 
     assert send({"on_time": 0, "too_late": 0}, {"early": 1, "too_early": 0.5}) == []
-    assert send({}, {"on_time": 720, "too_late": 720.5}) == ["too_late"]
+    assert send({}, {"on_time": 720, "too_late": 720.5, "next_day": 744}) == ["too_late"]
     assert send({"early": 721, "too_early": 721, "last": 3000}, {}) == ["too_late"]
-    assert in_order(store.read(orphans.WAITING).select("order_id")) == [("last",), ("too_early",)]
+    assert send({}, {"recent": 2990}) == ["too_early", "too_late"]
+    assert in_order(store.read(orphans.WAITING_ITEMS).select("order_id")) == [("last",)]
+    assert in_order(store.read(orphans.WAITING_ORDERS).select("order_id")) == [("recent",)]
     orphans.stop_waiting(store)
     assert store.read(orphans.ORPHAN_ITEMS).count() == 3
