@@ -1,35 +1,38 @@
 """Exact statistics of items that share baskets, when a basket may be of any size.
 
-Pairing the members of a huge basket is quadratic, so the largest baskets are not paired. Each of
-these *wide* baskets gets one bit, and each item a ``mask`` of the wide baskets that hold it. How
-many of them hold a set of items is then the bit count of the items' masks ANDed together. Where
-members must be paired, a basket is cut into tiles of bounded size that go to different tasks.
+Pairing the members of a huge basket is quadratic, so the largest baskets are not paired. Each item
+instead has the list of these *wide* baskets that hold it, and intersecting lists tells how many of
+them hold a set of items. Where members must be paired, a basket is cut into tiles of bounded size
+that go to different tasks.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.frames import rows_of, union_all
 from orderloom.operators.joins import lookup
-from orderloom.runtime import checkpoint
+from orderloom.operators.ordered import OrderedRows
+from orderloom.runtime import checkpoint, materialize
 
 WIDE_SIZE = 64
 TILE_SIZE = 256
-_MASK_BITS = 63
 
 
 @dataclass(frozen=True)
 class Baskets:
     """Distinct memberships of items in baskets.
 
-    ``members`` has ``basket``, ``item``, the basket's ``size`` and its ``bit``: 0 unless it is
-    wide, and the lower the larger it is. ``items`` has each ``item``, its ``baskets`` and ``mask``.
+    ``members`` has ``basket``, ``item``, the basket's ``size`` and, if it is wide, its ``wide_no``,
+    which is the lower the larger it is. ``items`` has each ``item`` and its number of ``baskets``.
+    ``in_wide`` has each item of a wide basket, with the sorted ``wide_nos`` of all that hold it.
     """
 
     members: DataFrame
     items: DataFrame
+    in_wide: DataFrame
     tile_size: int = TILE_SIZE
 
     @classmethod
@@ -41,25 +44,20 @@ class Baskets:
         wide_size: int = WIDE_SIZE,
         tile_size: int = TILE_SIZE,
     ) -> "Baskets":
-        """Gather baskets from non-null pairs. The two sizes affect speed only, never results."""
+        """Gather baskets from non-null pairs. The two sizes affect speed only, never results.
+
+        A basket over ``wide_size`` is wide if it has more members than there are larger baskets;
+        otherwise pairing it is the cheaper way. So no list outgrows the root of all memberships.
+        """
         pairs = checkpoint(rows.select(basket, item).toDF("basket", "item").distinct())
         sizes = pairs.groupBy("basket").agg(F.count("*").alias("size"))
-        largest_first = [F.desc("size"), "basket"]
-        place = F.row_number().over(Window.orderBy(*largest_first)) - 1
-        wide = (
-            sizes.where(F.col("size") > wide_size)
-            .orderBy(*largest_first)
-            .limit(_MASK_BITS)
-            .select(
-                "basket", F.call_function("shiftleft", F.lit(1).cast("long"), place).alias("bit")
-            )
-        )
-        described = sizes.join(F.broadcast(wide), "basket", "left").fillna(0, ["bit"])
-        members = checkpoint(lookup(pairs, described, "basket"))
-        items = members.groupBy("item").agg(
-            F.count("*").alias("baskets"), F.bit_or("bit").alias("mask")
-        )
-        return cls(members, items, tile_size)
+        large = sizes.where(F.col("size") > wide_size).withColumn("descending", -F.col("size"))
+        ranked = OrderedRows.of(large, [], ["descending", "basket"]).sum_before(wide_no=F.lit(1))
+        wide = ranked.rows.where("wide_no < size").select("basket", "wide_no")
+        members = checkpoint(lookup(pairs, sizes.join(wide, "basket", "left"), "basket"))
+        lists = members.dropna().groupBy("item").agg(F.sort_array(F.collect_list("wide_no")))
+        items = members.groupBy("item").agg(F.count("*").alias("baskets"))
+        return cls(members, items, materialize(lists.toDF("item", "wide_nos")), tile_size)
 
     def count(self) -> Column:
         """The number of baskets, as a scalar subquery."""
@@ -74,21 +72,26 @@ class Baskets:
         frequent = self.items.where(F.col("baskets") >= min_baskets)
         # A set that no narrow basket holds must be in enough wide ones, and is found in the
         # smallest of them. So a wide basket keeps only the items that enough larger ones hold too.
-        in_larger = F.bit_count(F.col("mask").bitwiseAND(F.col("bit") - 1))
+        enough_from = frequent.join(self.in_wide, "item", "left").select(
+            "item", F.get("wide_nos", min_baskets - 1).alias("enough_from")
+        )
         occurrences = (
-            lookup(self.members.where("size > 1"), frequent.drop("baskets"), "item")
-            .where((F.col("bit") == 0) | (in_larger >= min_baskets - 1))
-            .withColumn("item", F.array("item"))
+            lookup(self.members.where("size > 1"), enough_from, "item")
+            .where("wide_no is null or wide_no >= enough_from")
+            .select("basket", "size", "wide_no", F.array("item").alias("item"))
         )
         levels = [frequent.select(F.array("item").alias("item"), "baskets")]
         for set_size in range(2, max_size + 1):
+            is_last = set_size == max_size
             grown = self._grow(occurrences, set_size)
+            grown = grown if is_last else checkpoint(grown)
+            narrow = grown.groupBy("item").agg(F.count_if(F.isnull("wide_no")).alias("narrow"))
             counted = (
-                grown.groupBy("item")
-                .agg((F.count_if(F.col("bit") == 0) + F.bit_count(F.max("mask"))).alias("baskets"))
+                self._with_wide_count(narrow, set_size)
+                .selectExpr("item", "narrow + wide as baskets")
                 .where(F.col("baskets") >= min_baskets)
             )
-            if set_size < max_size:
+            if not is_last:
                 counted = checkpoint(counted)
                 occurrences = checkpoint(lookup(grown, counted, "item", "left_semi"))
             levels.append(counted)
@@ -96,39 +99,44 @@ class Baskets:
 
     def neighbour_counts(self) -> DataFrame:
         """Per ``item`` with any, its number of ``neighbours``: items it shares a basket with."""
-        masked = lookup(self.members.where("size > 1"), self.items.drop("baskets"), "item")
-        shared_bits = F.col("a.mask").bitwiseAND(F.col("b.mask"))
+        narrow = self._pairs(self.members.where("size > 1 and wide_no is null"))
         narrow_only = (
-            self._pairs(masked.where("bit = 0"))
-            .where(shared_bits == 0)
-            .select(F.array("a.item", "b.item").alias("pair"))
-            .distinct()
-            .select(F.explode("pair").alias("item"), F.lit(1).alias("neighbours"))
+            self._with_wide_count(narrow.selectExpr("array(a.item, b.item) as item").distinct(), 2)
+            .where("wide = 0")
+            .select(F.explode("item").alias("item"), F.lit(1).alias("neighbours"))
         )
-        # Items with equal masks meet the same items in wide baskets, so they are counted as a
-        # class. Two classes are paired only in the basket of the lowest bit that they share.
-        classes = (
-            masked.where("bit != 0")
-            .groupBy("basket", "size", "bit", "mask", F.col("mask").alias("item"))
-            .agg(F.count("*").alias("members"))
+        # Items with equal lists meet the same items in wide baskets, so the smallest of them stands
+        # for their whole class there.
+        classes = self.in_wide.groupBy("wide_nos").agg(
+            F.min("item").alias("class"), F.count("*").alias("members")
         )
+        standing = classes.selectExpr("class as item", "members")
         other_classes = (
-            self._pairs(classes)
-            .where(shared_bits.bitwiseAND(-shared_bits) == F.col("a.bit"))
+            self._pairs(lookup(self.members.dropna(), standing, "item"))
+            .selectExpr("a.item as a", "b.item as b", "a.members as in_a", "b.members as in_b")
+            .distinct()
             .select(
                 rows_of(
-                    {"mask": F.col(f"{one}.mask"), "neighbours": F.col(f"{other}.members")}
+                    {"class": F.col(one), "neighbours": F.col(f"in_{other}")}
                     for one, other in ("ab", "ba")
                 )
             )
         )
-        in_wide = self.items.where("mask != 0")
-        own_class = in_wide.groupBy("mask").agg((F.count("*") - 1).alias("neighbours"))
+        own_class = classes.selectExpr("class", "members - 1 as neighbours")
         neighbours = F.sum("neighbours").alias("neighbours")
-        per_class = other_classes.unionByName(own_class).groupBy("mask").agg(neighbours)
-        through_wide = lookup(in_wide, per_class, "mask").select("item", "neighbours")
-        counts = narrow_only.unionByName(through_wide).groupBy("item").agg(neighbours)
-        return counts.where("neighbours > 0")
+        per_class = other_classes.unionByName(own_class).groupBy("class").agg(neighbours)
+        through_wide = lookup(self.in_wide, classes.join(per_class, "class"), "wide_nos")
+        counts = narrow_only.union(through_wide.select("item", "neighbours"))
+        return counts.groupBy("item").agg(neighbours).where("neighbours > 0")
+
+    def _with_wide_count(self, sets: DataFrame, set_size: int) -> DataFrame:
+        """Add ``wide``: how many wide baskets hold all of the array ``item``."""
+        lists = [f"list_{place}" for place in range(set_size)]
+        for place, name in enumerate(lists):
+            members = sets.withColumn("member", F.col("item")[place])
+            sets = lookup(members, self.in_wide.toDF("member", name), "member", "left")
+        wide = F.zeroifnull(F.array_size(reduce(F.array_intersect, lists)))
+        return sets.withColumn("wide", wide).drop("member", *lists)
 
     def _grow(self, occurrences: DataFrame, set_size: int) -> DataFrame:
         """Occurrences of sets of ``set_size``, from those of the sets that are one smaller."""
@@ -136,9 +144,8 @@ class Baskets:
         return self._pairs(stems, also_on=("stem",)).select(
             "a.basket",
             "a.size",
-            "a.bit",
+            "a.wide_no",
             F.array_append("a.item", F.element_at("b.item", -1)).alias("item"),
-            F.col("a.mask").bitwiseAND(F.col("b.mask")).alias("mask"),
         )
 
     def _pairs(self, rows: DataFrame, also_on: tuple[str, ...] = ()) -> DataFrame:

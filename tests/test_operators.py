@@ -98,7 +98,7 @@ def contents() -> list[set[int]]:
 
 
 @pytest.fixture(
-    scope="module", params=[(64, 256), (6, 4), (1, 2)], ids=["plain", "wide", "full-mask"]
+    scope="module", params=[(64, 256), (6, 4), (1, 2)], ids=["plain", "wide", "nearly-all-wide"]
 )
 def baskets(request, spark, contents) -> Baskets:
     rows = [(number, item) for number, items in enumerate(contents) for item in items]
@@ -145,3 +145,19 @@ def test_a_basket_with_the_whole_catalogue_is_never_paired(spark):
     assert_same_rows(baskets.frequent_sets(2, max_size=2), [([5], 2), ([6], 2), ([5, 6], 2)])
     neighbours = baskets.neighbour_counts().groupBy("neighbours").count()
     assert_same_rows(neighbours, [(catalogue - 1, catalogue)])
+
+
+def test_hundreds_of_large_baskets_need_no_pairing(spark, monkeypatch):
+    paired, pairs_of = [], Baskets._pairs
+
+    def counting_pairs(baskets, *args, **options):
+        pairs = pairs_of(baskets, *args, **options)
+        paired.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(Baskets, "_pairs", counting_pairs)
+    rows = spark.range(200 * 500).selectExpr("id div 500 as basket", "id as item")
+    baskets = Baskets.of(rows, "basket", "item")
+    assert baskets.frequent_sets(2, max_size=2).isEmpty()
+    assert_same_rows(baskets.neighbour_counts().groupBy("neighbours").count(), [(499, 100_000)])
+    assert paired == [0, 0, 0]
