@@ -10,38 +10,37 @@ from pyspark.sql import functions as F
 from orderloom.cleaning.cleaners import UNKNOWN_CATEGORY
 from orderloom.datasets import AMOUNT, PRODUCTS
 from orderloom.operators.joins import lookup
-from orderloom.runtime import checkpoint
+from orderloom.runtime import checkpoint, shuffle_width
 
 MEASURES = PRODUCTS.columns_of_type("int", AMOUNT)
 FOLDS = 5
 MIN_LABELLED = 10
-# Up to here all the models take a few megabytes. Beyond it Spark chooses the join by their size.
-_BROADCAST_CATEGORIES = 5000
-# A category starts from one imagined product at the overall mean, with this variance.
+# A category starts from one imagined product at the overall median, with this variance.
 _PRIOR_VARIANCE = 0.5
-_LARGEST_MEASURE = 1e6
+# The distance between the quartiles of a normal distribution, in standard deviations.
+_QUARTILE_SPAN = 1.349
 
 
 def suggest_categories(products: DataFrame) -> DataFrame:
     """For each cleaned product with an id: its likeliest category and that one's probability."""
-    logs = {name: F.log(F.when(F.col(name) <= _LARGEST_MEASURE, F.col(name))) for name in MEASURES}
     points = checkpoint(
         products.where(F.isnotnull("product_id")).select(
             "product_id",
             F.col("product_category_name").alias("category_name"),
             F.pmod(F.xxhash64("product_id"), F.lit(FOLDS)).alias("fold"),
-            *(value.alias(name) for name, value in logs.items()),
+            *(F.log(name).alias(name) for name in MEASURES),
         )
     )
     labelled = points.where(~F.col("category_name").isin(UNKNOWN_CATEGORY, ""))
-    examples, categories = labelled.agg(F.count("*"), F.count_distinct("category_name")).first()
-    models = checkpoint(_fit(labelled.where(F.lit(examples >= MIN_LABELLED))))
-    if categories <= _BROADCAST_CATEGORIES:
-        models = F.broadcast(models)
+    models = checkpoint(_fit(labelled.where(F.lit(labelled.count() >= MIN_LABELLED))))
+    # There are only a few folds, so each is dealt into shares that get their own copy of its model.
+    shares = shuffle_width(products.sparkSession)
+    dealt = points.withColumn("share", F.pmod(F.hash("product_id"), F.lit(shares)))
+    copies = models.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
     # The best category is carried as a number, which keeps this a compiled hash aggregate: a
     # product's likelihoods are folded into one row as they are computed.
     verdicts = (
-        points.join(models, "fold", "left")
+        dealt.join(copies, ["fold", "share"], "left")
         .withColumn("likelihood", _likelihood())
         .groupBy("product_id", "category_name")
         .agg(
@@ -59,17 +58,23 @@ def _fit(labelled: DataFrame) -> DataFrame:
     """Per fold and category: its size in the other folds, and each measure's mean and variance."""
     other_folds = F.array_remove(F.sequence(F.lit(0), F.lit(FOLDS - 1)), F.col("fold").cast("int"))
     training = labelled.withColumn("fold", F.explode(other_folds))
-    overall = training.groupBy("fold").agg(*(F.avg(name).alias(f"all_{name}") for name in MEASURES))
+    overall = training.groupBy("fold").agg(
+        *(F.percentile_approx(name, 0.5).alias(f"all_{name}") for name in MEASURES)
+    )
+    # Quartiles describe a category, so a mistyped measure of any size cannot distort it.
     moments = [
-        F.expr(f"struct(count({name}) as n, sum({name}) as sum, var_pop({name}) as var) as {name}")
+        F.struct(
+            F.count(name).alias("n"), F.percentile_approx(name, [0.25, 0.5, 0.75]).alias("at")
+        ).alias(name)
         for name in MEASURES
     ]
     summaries = training.groupBy("fold", "category_name").agg(F.count("*").alias("size"), *moments)
 
     def shrunk(name: str) -> Column:
-        weight = F.col(f"{name}.n") + 1
-        mean = (F.zeroifnull(f"{name}.sum") + F.zeroifnull(f"all_{name}")) / weight
-        variance = (F.zeroifnull(f"{name}.var") * F.col(f"{name}.n") + _PRIOR_VARIANCE) / weight
+        count = F.col(f"{name}.n")
+        low, middle, high = (F.zeroifnull(F.col(f"{name}.at")[place]) for place in range(3))
+        mean = (middle * count + F.zeroifnull(f"all_{name}")) / (count + 1)
+        variance = (((high - low) / _QUARTILE_SPAN) ** 2 * count + _PRIOR_VARIANCE) / (count + 1)
         return F.struct(mean.alias("mean"), variance.alias("variance")).alias(f"usual_{name}")
 
     return summaries.join(overall, "fold").select(

@@ -4,54 +4,98 @@ import math
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import HashingTF, VectorAssembler, VectorSizeHint
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.models.freight import MAX_WEIGHT_G
 from orderloom.models.linear import fit_classifier, fit_regressor, with_probability
+from orderloom.operators.joins import lookup
 from orderloom.warehouse.star import Star
 
-# Everything known about an order is hashed into this many effects. That bounds both the model
-# and what is gathered per order, however many items an order has.
-EFFECTS = 2**14
 TYPICAL_DAYS = 14
+# States and routes are hashed into columns of their own. Their number does not grow with sales.
+_PLACE_COLUMNS = 2**13
+# Each amount enters as its logarithm and by the steps that it reaches, so its influence need not be
+# linear and no value is too large.
+_AMOUNT_STEPS = {
+    "promised_days": range(2, 62, 2),
+    "items": (2, 4, 8, 16),
+    "routes": (2, 3, 4),
+    "heaviest_g": (250, 750, 1750, 3750, 7750, 15750),
+}
+# What a settled order says about its sellers.
+_RECORD = {
+    "days": "log1p(delivery_days)",
+    "late": "double(is_delivered_on_time is false)",
+    "handover": "log1p(greatest(datediff(date(order_delivered_carrier_date), order_date), 0))",
+}
+# Imagined ordinary orders, which make the record of a seller with few real ones cautious.
+_SHRINKAGE = 5
 _OUTCOME = ("order_date", "delivery_date", "delivery_days", "is_delivered_on_time")
 
 
-def purchase_features(star: Star, orders: DataFrame) -> DataFrame:
+def seller_records(star: Star, cutoff: date) -> DataFrame:
+    """Per seller, the ``orders`` delivered before ``cutoff`` with totals and overall means."""
+    dated = star.orders.withColumn("cutoff", F.lit(cutoff.isoformat()).cast("date"))
+    settled = dated.where(_is_on_record())
+    means = settled.agg(*(F.avg(F.expr(measure)) for measure in _RECORD.values())).first()
+    sellers = star.with_seller(star.fact_order_items).select("order_id", "seller_id").distinct()
+    return (
+        lookup(sellers, settled, "order_id")
+        .groupBy("seller_id", "cutoff")
+        .agg(
+            F.count("*").alias("orders"),
+            *(F.sum(F.expr(measure)).alias(f"total_{name}") for name, measure in _RECORD.items()),
+            *(F.lit(mean or 0.0).alias(f"usual_{name}") for name, mean in zip(_RECORD, means)),
+        )
+    )
+
+
+def purchase_features(star: Star, orders: DataFrame, records: DataFrame) -> DataFrame:
     """Give some of ``star.orders`` a ``features`` vector of only what is known at purchase.
 
-    Their outcome columns come along for training and evaluation, but never enter the vector.
+    Sellers are described by their ``seller_records``, so the vector's size does not depend on their
+    number. Outcome columns come along for training and evaluation, but never enter the vector.
     """
     lines = star.with_product(star.with_seller(star.fact_order_items, "left"), "left")
-    weight = F.when(F.col("weight_g").between(0, MAX_WEIGHT_G), F.col("weight_g"))
-    contents = lines.groupBy("order_id").agg(
-        F.count("*").alias("items"),
-        F.max(weight).alias("heaviest_g"),
-        F.collect_set(_effect("seller", "seller_id")).alias("sellers"),
-        F.collect_set(_effect("state", "seller_state")).alias("origins"),
+    parcels = lines.groupBy("order_id", "seller_id", "seller_state").agg(
+        F.count("*").alias("items"), F.max("weight_g").alias("heaviest_g")
+    )
+    contents = (
+        lookup(lookup(parcels, records, "seller_id", "left"), orders, "order_id")
+        .groupBy("order_id")
+        .agg(
+            F.sum("items").alias("items"),
+            F.max("heaviest_g").alias("heaviest_g"),
+            F.collect_set(_place("seller_state")).alias("origins"),
+            *(F.max(_standing(name)).alias(f"worst_{name}") for name in _RECORD),
+        )
     )
-    promised_days = F.datediff("estimated_date", "order_date")
-    destination = _effect("state", "customer_state")
-    effects = [
-        F.array(
-            destination,
-            _effect("week", F.weekofyear("order_date")),
-            _effect("border", F.col("origins") != F.array(destination)),
-        ),
-        _steps("promise", F.when(promised_days.between(0, 365), promised_days / 2)),
-        _steps("items", F.log2("items")),
-        _steps("routes", F.log2(F.array_size("origins")) * 2),
-        _steps("weight", F.log2(F.col("heaviest_g") / 250 + 1)),
-        "sellers",
-        F.transform("origins", lambda origin: _effect("route", origin, destination)),
-    ]
-    all_effects = F.concat(*(F.coalesce(some, F.array()) for some in effects)).alias("effects")
-    described = star.with_customer(orders.join(contents, "order_id", "left"), "left")
-    hashed = HashingTF(inputCol="effects", outputCol="features", numFeatures=EFFECTS, binary=True)
-    return hashed.transform(described.select("order_id", *_OUTCOME, all_effects)).drop("effects")
+    destination = _place("customer_state")
+    routes = F.transform("origins", lambda origin: F.hash(origin, destination))
+    numbers = [f"worst_{name}" for name in _RECORD] + ["crosses_border"]
+    numbers += [f"weekofyear(order_date) = {week}" for week in range(1, 54)]
+    for name, steps in _AMOUNT_STEPS.items():
+        numbers += [f"log1p(greatest({name}, 0)) / 4", *(f"{name} >= {step}" for step in steps)]
+    values = ", ".join(f"coalesce(double({number}), 0)" for number in numbers)
+    described = (
+        star.with_customer(orders.join(contents, "order_id", "left"), "left")
+        .withColumn("promised_days", F.datediff("estimated_date", "order_date"))
+        .withColumn("routes", F.array_size("origins"))
+        .withColumn("crosses_border", F.col("origins") != F.array(destination))
+        .withColumn("places", F.array_append(F.coalesce(routes, F.array()), destination))
+        .withColumn("numbers", array_to_vector(F.expr(f"array({values})")))
+    )
+    for step in (
+        HashingTF(inputCol="places", outputCol="hashed", numFeatures=_PLACE_COLUMNS, binary=True),
+        VectorSizeHint(inputCol="numbers", size=len(numbers), handleInvalid="optimistic"),
+        VectorAssembler(inputCols=["numbers", "hashed"], outputCol="features"),
+    ):
+        described = step.transform(described)
+    width = {"ml_attr": {"num_attrs": len(numbers) + _PLACE_COLUMNS}}
+    return described.select("order_id", *_OUTCOME, "features").withMetadata("features", width)
 
 
 def fit_late_risk(
@@ -76,7 +120,7 @@ def fit_delivery_days(
 
 
 def score_delivery_days(model: LinearRegressionModel, orders: DataFrame) -> DataFrame:
-    days = F.least(F.greatest(F.expm1("prediction"), F.lit(0.0)), F.lit(365.0))
+    days = F.greatest(F.expm1("prediction"), F.lit(0.0))
     return model.transform(orders).select(*orders.columns, days.alias("predicted_days"))
 
 
@@ -84,11 +128,16 @@ def _settled_before(orders: DataFrame, cutoff: date) -> DataFrame:
     return orders.where(F.greatest("order_date", "delivery_date") < cutoff.isoformat())
 
 
-def _effect(kind: str, *values: Column | str) -> Column:
-    return F.pmod(F.hash(F.lit(kind), *values), F.lit(EFFECTS))
+def _is_on_record() -> Column:
+    return F.expr("order_status = 'delivered' and delivery_days >= 0 and delivery_date < cutoff")
+
+
+def _standing(name: str) -> Column:
+    """How far a seller's other orders are from the usual. An order is never judged by itself."""
+    others = F.col("orders") - F.when(_is_on_record(), 1).otherwise(0)
+    total = F.col(f"total_{name}") - F.when(_is_on_record(), F.expr(_RECORD[name])).otherwise(0)
+    return F.round((total - others * F.col(f"usual_{name}")) / (others + _SHRINKAGE), 6)
 
 
-def _steps(kind: str, amount: Column) -> Column:
-    """An effect for each whole step that an amount reaches, so its influence need not be linear."""
-    first = _effect(kind)
-    return F.sequence(first, first + F.floor(amount).cast("int"))
+def _place(state: str) -> Column:
+    return F.pmod(F.hash(state), F.lit(_PLACE_COLUMNS))

@@ -13,7 +13,7 @@ from orderloom.analytics.customers import rfm_measures
 from orderloom.cleaning.cleaners import clean_products
 from orderloom.defaults import AS_OF
 from orderloom.models import categories, customers, delivery, demand, freight, recommendations
-from orderloom.runtime import checkpoint
+from orderloom.runtime import checkpoint, new_work_folder
 from orderloom.sources.extracts import Extracts, read_table
 from orderloom.warehouse.star import star_of_extracts
 
@@ -27,10 +27,12 @@ def late_delivery_risk(
 ) -> DataFrame:
     """The risk, as seen at purchase, that each order since ``cutoff`` misses its promised date.
 
-    The model is saved in the new folder ``model_dir``, for ``LogisticRegressionModel.load``.
+    The new folder ``model_dir`` gets the ``model``, for ``LogisticRegressionModel.load``, and the
+    records of the ``sellers``, which ``delivery.purchase_features`` needs for new orders.
     """
-    orders = _delivered_orders(spark, data_dir, "is_delivered_on_time is not null")
-    model = delivery.fit_late_risk(orders, cutoff, model_dir)
+    model_dir, known = model_dir or new_work_folder(spark), "is_delivered_on_time is not null"
+    orders = _delivered_orders(spark, data_dir, known, cutoff, model_dir)
+    model = delivery.fit_late_risk(orders, cutoff, f"{model_dir}/model")
     scored = delivery.score_late_risk(
         model, orders.where(F.col("order_date") >= cutoff.isoformat())
     )
@@ -42,10 +44,12 @@ def delivery_days_estimate(
 ) -> DataFrame:
     """The days that delivery would take, as seen at purchase, for each order since ``cutoff``.
 
-    The model is saved in the new folder ``model_dir``, for ``LinearRegressionModel.load``.
+    The new folder ``model_dir`` gets the ``model``, for ``LinearRegressionModel.load``, and the
+    records of the ``sellers``, which ``delivery.purchase_features`` needs for new orders.
     """
-    orders = _delivered_orders(spark, data_dir, "delivery_days >= 0")
-    model = delivery.fit_delivery_days(orders, cutoff, model_dir)
+    model_dir, known = model_dir or new_work_folder(spark), "delivery_days >= 0"
+    orders = _delivered_orders(spark, data_dir, known, cutoff, model_dir)
+    model = delivery.fit_delivery_days(orders, cutoff, f"{model_dir}/model")
     recent = orders.where(F.col("order_date") >= cutoff.isoformat())
     scored = delivery.score_delivery_days(model, recent)
     return scored.select("order_id", "delivery_days", "predicted_days")
@@ -91,7 +95,11 @@ def category_demand_forecast(
     return demand.forecast_categories(star_of_extracts(spark, data_dir), holidays, history_end)
 
 
-def _delivered_orders(spark: SparkSession, data_dir: str, with_outcome: str) -> DataFrame:
-    star = star_of_extracts(spark, data_dir)
+def _delivered_orders(
+    spark: SparkSession, data_dir: str, with_outcome: str, cutoff: date, model_dir: str
+) -> DataFrame:
+    star, folder = star_of_extracts(spark, data_dir).materialized(), f"{model_dir}/sellers"
+    delivery.seller_records(star, cutoff).write.parquet(folder)
     delivered = star.orders.where("order_status = 'delivered' and order_date is not null")
-    return checkpoint(delivery.purchase_features(star, delivered.where(with_outcome)))
+    records = spark.read.parquet(folder)
+    return checkpoint(delivery.purchase_features(star, delivered.where(with_outcome), records))

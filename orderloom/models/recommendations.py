@@ -1,7 +1,8 @@
 """Recommending products from what is bought together, with best sellers to fill the list.
 
-Persons are never scored against the whole catalogue. A product that no rule points to scores by
-popularity alone, so of those only the most popular that the person lacks can make the list.
+Persons are never scored against the whole catalogue. Each product has a ranked list of partners,
+and best sellers are the list that applies to everyone. Whoever owns n products finds the best k new
+ones within the first n + k places of their lists, so reading no further loses nothing.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -12,12 +13,9 @@ from orderloom.operators.baskets import Baskets
 from orderloom.operators.frames import rows_of, union_all
 from orderloom.operators.joins import lookup
 from orderloom.operators.ordered import OrderedRows
-from orderloom.runtime import checkpoint, run_together
+from orderloom.runtime import checkpoint, shuffle_width
 from orderloom.warehouse.star import Star
 
-# A rule must rest on this many orders, and hold this often, to be more than chance.
-MIN_SHARED_ORDERS = 2
-MIN_CONFIDENCE = 0.02
 # Imagined orders without the partner, which make rules about rarely sold products cautious.
 _SHRINKAGE = 5
 _BLOCK_SIZE = 16
@@ -29,37 +27,36 @@ def purchases(star: Star) -> DataFrame:
     return items.select(PERSON, "order_id", "product_id", "order_date")
 
 
-def recommend(history: DataFrame, count: int = 10) -> DataFrame:
+def recommend(history: DataFrame, count: int = 10, min_shared_orders: int = 2) -> DataFrame:
     """The ``count`` best products for each person in some ``purchases`` that they have not bought.
 
-    A product's score is the sum of the confidences of the rules that lead to it from the person's
-    products. Without a rule it is a small number that falls with the product's popularity rank.
+    A product's score is the highest confidence of a rule that leads to it from one of the person's
+    products, or else its share of all purchases. A rule rests on ``min_shared_orders`` or more.
     """
     history = checkpoint(history)
     owned = history.select(PERSON, "product_id").distinct()
-    rules, best_sellers = run_together(
-        history.sparkSession,
-        lambda: checkpoint(_rules(Baskets.of(history, "order_id", "product_id"))),
-        lambda: checkpoint(_best_sellers(owned)),
+    rules = _rules(Baskets.of(history, "order_id", "product_id"), min_shared_orders)
+    blocks = checkpoint(_in_blocks(rules.unionByName(_best_sellers(owned))))
+    persons = owned.groupBy(PERSON).agg(
+        F.floor((F.count("*") + count - 1) / _BLOCK_SIZE).alias("reads_to")
     )
-    # Whoever owns n products finds enough new ones among the n + count most popular.
-    last_block = F.floor((F.count("*") + count - 1) / _BLOCK_SIZE)
-    needed = owned.groupBy(PERSON).agg(F.explode(F.sequence(F.lit(0), last_block)).alias("block"))
-    evidence = union_all(
-        [
-            owned.join(rules, "product_id").selectExpr(
-                PERSON, "partner as product_id", "confidence"
-            ),
-            lookup(needed, best_sellers, "block").select(PERSON, F.inline("products")),
-            owned.withColumn("is_owned", F.lit(True)),
-        ]
+    ends = blocks.groupBy("given").agg(F.max("block").alias("ends_at"))
+    own_lists = lookup(owned, persons, PERSON).withColumn("given", F.array("product_id"))
+    readers = union_all([lookup(own_lists, ends, "given"), persons.withColumn("given", F.array())])
+    # Everyone reads the best sellers, so readers are dealt into shares with a copy of their own.
+    share = F.pmod(F.hash(PERSON), F.lit(shuffle_width(history.sparkSession)))
+    needed = readers.select(
+        PERSON,
+        "given",
+        F.explode(F.sequence(F.lit(0), F.least("reads_to", "ends_at"))).alias("block"),
+        F.when(F.size("given") == 0, share).otherwise(0).alias("share"),
     )
+    copies = lookup(needed.drop(PERSON).distinct(), blocks, ["given", "block"])
+    offers = lookup(needed, copies, ["given", "block", "share"]).select(PERSON, F.inline("offers"))
     scores = (
-        evidence.groupBy(PERSON, "product_id")
-        .agg(
-            F.coalesce(F.sum("confidence"), F.max("popularity")).alias("score"),
-            F.count("is_owned").alias("owned"),
-        )
+        union_all([offers, owned.withColumn("is_owned", F.lit(True))])
+        .groupBy(PERSON, "product_id")
+        .agg(F.max("score").alias("score"), F.count("is_owned").alias("owned"))
         .where("owned = 0")
     )
     # With the rank as the window's only use, Spark keeps each task's best rows before shuffling.
@@ -68,31 +65,34 @@ def recommend(history: DataFrame, count: int = 10) -> DataFrame:
     return ranked.where(F.col("recommendation_rank") <= count)
 
 
-def _rules(baskets: Baskets) -> DataFrame:
-    """How surely an order with ``product_id`` also holds ``partner``."""
-    pairs = baskets.frequent_sets(MIN_SHARED_ORDERS, max_size=2).where("size(items) = 2")
+def _rules(baskets: Baskets, min_shared_orders: int) -> DataFrame:
+    """How surely an order with the ``given`` product also holds ``product_id``."""
+    pairs = baskets.frequent_sets(min_shared_orders, max_size=2).where("size(items) = 2")
     both_ways = rows_of(
         {
             "item": F.col("items")[one],
-            "partner": F.col("items")[1 - one],
+            "product_id": F.col("items")[1 - one],
             "shared": F.col("baskets"),
         }
         for one in (0, 1)
     )
     confidence = F.col("shared") / (F.col("baskets") + _SHRINKAGE)
-    return (
-        lookup(pairs.select(both_ways), baskets.items, "item")
-        .select(F.col("item").alias("product_id"), "partner", confidence.alias("confidence"))
-        .where(F.col("confidence") >= MIN_CONFIDENCE)
+    return lookup(pairs.select(both_ways), baskets.items, "item").select(
+        F.array("item").alias("given"), "product_id", confidence.alias("score")
     )
 
 
 def _best_sellers(owned: DataFrame) -> DataFrame:
-    """All products by number of buyers, in numbered blocks. Their scores are below any rule's."""
-    buyers = owned.groupBy("product_id").agg((-F.count("*")).alias("descending"))
-    ordered = OrderedRows.of(buyers, group=[], order=["descending", "product_id"])
+    """Each product's share of all purchases, as rules for which nothing is ``given``."""
+    share = (F.count("*") / max(owned.count(), 1)).alias("score")
+    return owned.groupBy("product_id").agg(share).withColumn("given", F.array())
+
+
+def _in_blocks(rules: DataFrame) -> DataFrame:
+    """Each list of rules, best first, in numbered blocks of ``offers``."""
+    falling = checkpoint(rules.withColumn("descending", -F.col("score")))
+    ordered = OrderedRows.of(falling, ["given"], ["descending", "product_id"])
     ranked = ordered.sum_before(ahead=F.lit(1)).rows
-    popularity = (MIN_CONFIDENCE / (F.col("ahead") + 2)).alias("popularity")
-    return ranked.groupBy(F.floor(F.col("ahead") / _BLOCK_SIZE).alias("block")).agg(
-        F.collect_list(F.struct("product_id", popularity)).alias("products")
+    return ranked.groupBy("given", F.floor(F.col("ahead") / _BLOCK_SIZE).alias("block")).agg(
+        F.collect_list(F.struct("product_id", "score")).alias("offers")
     )

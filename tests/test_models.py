@@ -62,8 +62,9 @@ def test_late_risk_ranks_late_orders_higher_and_its_model_scores_new_ones(
         ),
     ]
     star = star_of(raw_datasets(spark, orders=twins))
-    model = LogisticRegressionModel.load(str(tmp_path / "model"))
-    risks = delivery.score_late_risk(model, delivery.purchase_features(star, star.orders))
+    model = LogisticRegressionModel.load(f"{tmp_path}/model/model")
+    records = spark.read.parquet(f"{tmp_path}/model/sellers")
+    risks = delivery.score_late_risk(model, delivery.purchase_features(star, star.orders, records))
     first, second = (row.risk for row in risks.select("risk").collect())
     assert 0 < first == second < 1
 

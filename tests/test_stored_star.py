@@ -28,7 +28,9 @@ ANALYSES = {
     "purchases": recommendations.purchases,
     "lifetime": lambda star: customers.lifetime_value(star, AS_OF),
     "baskets": lambda star: copurchases.order_baskets(star).members,
-    "features": lambda star: delivery.purchase_features(star, star.orders),
+    "features": lambda star: delivery.purchase_features(
+        star, star.orders, delivery.seller_records(star, date(2024, 7, 1))
+    ),
     "forecast": lambda star: demand.forecast_categories(star, None, date(2024, 12, 1)),
 }
 
