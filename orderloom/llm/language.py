@@ -36,7 +36,7 @@ from orderloom.operators.frames import unused_name
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
-MIN_SCORE = 0.5
+MIN_SCORE = 0.65
 
 _ORDERS = (2, 3, 4)
 _BUCKET_BITS = 17
@@ -112,7 +112,10 @@ class LanguageModel:
         languages: Collection[str] | None = None,
         min_score: float = MIN_SCORE,
     ) -> DataFrame:
-        """The rows, unchanged, that are mostly in one learned language, or one of ``languages``."""
+        """The rows, unchanged, that have ``min_score`` or more in one learned language.
+
+        If ``languages`` are given, it must be one of those.
+        """
         name = unused_name("_language", docs)
         wanted = F.col(name)["lang"].isin(*(self.languages if languages is None else languages))
         accepted = wanted & (F.col(name)["score"] >= min_score)

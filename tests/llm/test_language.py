@@ -41,6 +41,7 @@ def test_proportions_are_recovered(spark, model):
         assert [part.lang for part in found.mixture] == list(recipe)
         assert dict(found.mixture) == pytest.approx(recipe, abs=0.02)
         assert (found.lang, found.score) == found.mixture[0]
+    assert corpus.by_id(model.keep_identified(corpus.documents(spark, texts)), "text") == texts[:2]
 
 
 def test_a_language_joins_only_if_it_pays_its_penalty():
