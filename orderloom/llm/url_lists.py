@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from orderloom.llm.blobs import attach
 from orderloom.llm.execution import stage
 from orderloom.llm.spans import let
-from orderloom.operators.joins import lookup
+from orderloom.operators.joins import with_keys_of
 from orderloom.operators.ordered import OrderedRows, as_of_join
 
 # Of a pattern's entries at one moment, the first in this order wins.
@@ -79,18 +79,17 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     events = (
         captures.select("url", "fetched_at")
         .dropna()
-        .distinct()
         .withColumn("pattern", F.explode(_covering_patterns(F.col("url"), intervals)))
     )
-    listed = stage(lookup(events, intervals.select("pattern").distinct(), "pattern", "left_semi"))
+    listed = stage(with_keys_of(events, intervals, ["pattern"]).distinct())
     specificity = F.array(*map(F.size, _parts(F.col("pattern"))))
     listings = (
         as_of_join(listed, intervals, "pattern", "fetched_at", "valid_from", "listing")
         .where("listing is not null and coalesce(fetched_at < listing.valid_to, true)")
-        .groupBy("url", "fetched_at")
+        .groupBy(capture.alias("capture"))
         .agg(F.max_by(F.struct("pattern", "listing.*"), specificity).alias("listing"))
     )
-    judged = attach(captures, capture, listings.select(capture, "listing"), "listing")
+    judged = attach(captures, capture, stage(listings), "listing")
     return judged.withColumn("blocked", F.col("listing.action").eqNullSafe("block"))
 
 
