@@ -9,6 +9,7 @@ chunk's edge are moved.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderloom.functions.text import first_label
 from orderloom.runtime import checkpoint, materialize
 
 # A quote opens a quoted field only as the field's first character. All repeats are possessive,
@@ -32,7 +33,8 @@ def join_into_records(lines: DataFrame) -> DataFrame:
     """The ``record`` texts after each file's header, with a rising ``place``.
 
     ``lines`` has each line's ``value``, its ``file`` and its ``place``, which rises by one within a
-    split. A file that ends inside quotes raises a ``ValueError``, as its records cannot be told.
+    split. A file whose records cannot be told raises a ``ValueError``: one that ends inside quotes,
+    or whose lines end in bare carriage returns.
     """
     in_order = F.sort_array(F.collect_list(F.struct("place", "value")))
     chunks = checkpoint(
@@ -41,8 +43,8 @@ def join_into_records(lines: DataFrame) -> DataFrame:
         .selectExpr("file", "place", r"array_join(lines.value, '\n') || '\n' as text")
     )
     seams = materialize(_seams(chunks))
-    if broken := seams.where("breaks_off").first():
-        raise ValueError(f"{broken.file} ends inside quotes")
+    if broken := seams.where("fault is not null").first():
+        raise ValueError(f"{broken.file} {broken.fault}")
     heads = chunks.join(seams.where("owner is not null"), "place").selectExpr(
         "owner", "struct(place, left(text, head) as text) as head"
     )
@@ -65,7 +67,7 @@ def _ends_in_quotes(text: Column) -> Column:
 
 
 def _seams(chunks: DataFrame) -> DataFrame:
-    """The few chunks that hold a header, start inside quotes or end their file inside them.
+    """The few chunks that hold a header, start inside quotes or show a file's fault.
 
     The first ``head`` characters of a chunk that starts inside quotes belong to the ``owner``.
     """
@@ -76,6 +78,7 @@ def _seams(chunks: DataFrame) -> DataFrame:
         "place",
         F.length(text).alias("length"),
         text.rlike(r"[^ \t\r\n]").alias("is_filled"),
+        text.rlike(r"\A\s*+[^\r\n]*+\r(?!\n)").alias("starts_with_bare_return"),
         _ends_in_quotes(text).cast("int").alias("from_outside"),
         _ends_in_quotes(reopened).cast("int").alias("from_inside"),
         (F.length(F.regexp_substr(reopened, F.lit(rf"\A{_FIELDS}\r?\n"))) - 1).alias("head"),
@@ -87,8 +90,13 @@ def _seams(chunks: DataFrame) -> DataFrame:
     last_set = F.last(F.expr("if(from_outside = from_inside, from_inside + flips, null)"), True)
     ends_inside = (F.zeroifnull(last_set.over(in_file)) + F.col("flips")) % 2 == 1
     begins_record = F.expr("if(not starts_inside or head is not null, place, null)")
+    faults = {
+        "ends inside quotes": F.col("ends_inside") & F.lead("place").over(in_file).isNull(),
+        "has no line feed after its header": F.expr("has_header and starts_with_bare_return"),
+    }
     return (
         summaries.withColumn("flips", flips)
+        .withColumn("has_header", F.col("is_filled") & (F.count_if("is_filled").over(earlier) == 0))
         .withColumn("ends_inside", ends_inside)
         .withColumn("starts_inside", F.lag("ends_inside", default=False).over(in_file))
         .select(
@@ -96,8 +104,8 @@ def _seams(chunks: DataFrame) -> DataFrame:
             "place",
             F.when(F.col("starts_inside"), F.max(begins_record).over(earlier)).alias("owner"),
             F.expr("if(starts_inside, coalesce(head, length), 0) as head"),
-            (F.col("is_filled") & (F.count_if("is_filled").over(earlier) == 0)).alias("has_header"),
-            (F.col("ends_inside") & F.lead("place").over(in_file).isNull()).alias("breaks_off"),
+            "has_header",
+            first_label(faults).alias("fault"),
         )
-        .where("owner is not null or has_header or breaks_off")
+        .where("owner is not null or has_header or fault is not null")
     )

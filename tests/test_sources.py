@@ -169,7 +169,7 @@ def test_row_numbers_follow_the_files_across_splits(spark, tmp_path, settings):
 def test_a_missing_empty_or_keyless_extract_raises(spark, tmp_path):
     with pytest.raises(AnalysisException):
         csv_files.read_csv_dataset(spark, str(tmp_path), "orders")
-    for content in ("", "<html>Not found</html>"):
+    for content in ("", "<html>Not found</html>", "seller_id\ra\rb\r"):
         (tmp_path / "sellers.csv").write_text(content)
         with pytest.raises((ValueError, AnalysisException)):
             csv_files.read_csv_dataset(spark, str(tmp_path), "sellers")
