@@ -17,7 +17,7 @@ from orderloom.plans.summaries import run_statuses
 from orderloom.quality.checks import NULL_THRESHOLD_PCT
 from orderloom.reports.refresh import refresh_reports, sql_report, standard_reports
 from orderloom.reports.user_sql import try_select
-from orderloom.runtime import build_session, materialize
+from orderloom.runtime import build_session
 from orderloom.sources.extracts import Extracts
 from orderloom.sources.landed import read_landing_folder
 from orderloom.storage.database import BATCH_SIZE
@@ -216,7 +216,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> bool:
             for folder in args.inputs
         ]
     if args.job == "daily_revenue":
-        inputs.append(materialize(totals.item_totals(StoredStar(store).fact_order_items)))
+        inputs.append(totals.item_totals(StoredStar(store).fact_order_items))
     STREAM_JOBS[args.job](*inputs).run(store, args.every)
     return True
 

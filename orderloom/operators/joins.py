@@ -35,6 +35,17 @@ def with_keys_of(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> Dat
     return lookup(stored, batch.select(*key).distinct(), list(key), "left_semi")
 
 
+def seek(stored: DataFrame, batch: DataFrame, key: str, few: int = 1000) -> DataFrame:
+    """``with_keys_of`` for a Parquet table that is sorted by ``key``.
+
+    Up to a ``few`` keys are handed to the scan, which then reads only the pages that may hold them.
+    """
+    keys = batch.select(key).take(few + 1)
+    if len(keys) > few:
+        return with_keys_of(stored, batch, [key])
+    return stored.where(F.col(key).isin([row[0] for row in keys]))
+
+
 def flag_unmatched(rows: DataFrame, parents: DataFrame, on: str, flag: str) -> DataFrame:
     """Add ``flag``: true where ``on`` is null or in no parent row. Parents may repeat."""
     known = parents.select(on).distinct().withColumn(flag, F.lit(False))

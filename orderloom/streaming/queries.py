@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.datasets import LANDED_AT, ORDERS, ROW_NO
-from orderloom.runtime import materialize
 from orderloom.sources.extracts import Extracts, read_table
 from orderloom.storage.store import TableStore
 from orderloom.streaming import ingest, orphans, shipments, totals
@@ -63,7 +62,7 @@ def stream_daily_revenue(
 ) -> DataFrame:
     """Daily order counts and revenue, kept current as orders stream in, however late."""
     store = TableStore.at(spark, target)
-    money = materialize(totals.item_totals(star_of_extracts(spark, data_dir).fact_order_items))
+    money = totals.item_totals(star_of_extracts(spark, data_dir).fact_order_items)
     orders = Extracts(spark, data_dir)["orders"]
     replay(store, lambda stream: totals.daily_revenue(stream, money), [orders], ROW_NO, slices)
     return totals.read_daily_revenue(store)

@@ -15,10 +15,10 @@ from orderloom.functions.times import (
     to_event_time,
     week_of,
 )
-from orderloom.operators.joins import with_keys_of
+from orderloom.operators.joins import seek, with_keys_of
 from orderloom.quality.checks import NULL_THRESHOLD_PCT
 from orderloom.reports.standard import REVENUE
-from orderloom.runtime import checkpoint
+from orderloom.runtime import checkpoint, materialize
 from orderloom.storage.loading import dates_of, read_partitions, upsert
 from orderloom.storage.store import Table, TableStore
 from orderloom.streaming.job import StreamJob
@@ -35,10 +35,11 @@ _RUNNING_SUM = "decimal(28,2)"
 
 
 def item_totals(items: DataFrame) -> DataFrame:
-    """The item fact summed per order: the static side of ``daily_revenue``."""
-    return items.groupBy("order_id").agg(
+    """The static side of ``daily_revenue``: the item fact summed per order, and stored by id."""
+    sums = items.groupBy("order_id").agg(
         F.sum("total_value").alias("gross_revenue"), F.sum("freight_value").alias("total_freight")
     )
+    return materialize(sums.orderBy("order_id"))
 
 
 def daily_revenue(raw_orders: DataFrame, totals: DataFrame) -> StreamJob:
@@ -58,7 +59,7 @@ def daily_revenue(raw_orders: DataFrame, totals: DataFrame) -> StreamJob:
 
     def apply_batch(store: TableStore, batch: DataFrame) -> None:
         new = checkpoint(batch.where("is_new").select("order_id", "first.*"))
-        money = with_keys_of(totals, new, ["order_id"])
+        money = seek(totals, new, "order_id")
         status = F.col("order_status")
         additions = new.join(money, "order_id", "left").select(
             F.col("order_date").alias("report_date"),
