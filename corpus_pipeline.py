@@ -20,7 +20,7 @@ from orderloom.storage.store import TableStore
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents of which 65 percent or more is in one of the languages that ``lang`` names.
+    """Keep the documents of which 65 percent or more is in one language that ``lang`` names.
 
     The text decides, so a document with a null or wrong label stays. Texts that are null or have no
     letter go, and so does everything if there is no label to learn from.
