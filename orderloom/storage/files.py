@@ -36,6 +36,10 @@ class FileSystem:
         if not self._hadoop.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {source} to {target}")
 
+    def remove(self, folder: str) -> None:
+        """Delete a work folder that this run has made, with all that is in it."""
+        self._hadoop.delete(self._path(folder), True)
+
     def read_text(self, path: str) -> str:
         stream = self._hadoop.open(self._path(path))
         try:
