@@ -21,6 +21,8 @@ _LINE_END = r"(?:\r?\n|\z)"
 # Each match skips blank lines and takes one record. An empty record can only match at the very
 # end, so it shows that the text did not break off inside quotes.
 RECORD = rf"\G(?:\A\x{{FEFF}})?+(?:[ \t]*+{_LINE_END})*+({_FIELDS}){_LINE_END}"
+# A field that spans lines must end at its closing quote. Otherwise the opening one was a stray.
+_SOUND_FIELD = rf'(?>"{QUOTED}"(?=,|\z)|(?:"(?:[^"\n]++|"")*+"|(?!"))[^,\n]*+)'
 _CHUNK_LINES = 2048
 
 
@@ -34,7 +36,8 @@ def join_into_records(lines: DataFrame) -> DataFrame:
 
     ``lines`` has each line's ``value``, its ``file`` and its ``place``, which rises by one within a
     split. A file whose records cannot be told raises a ``ValueError``: one that ends inside quotes,
-    or whose lines end in bare carriage returns.
+    or whose lines end in bare carriage returns. A stray quote that a later one happens to close
+    fails the read of the result.
     """
     in_order = F.sort_array(F.collect_list(F.struct("place", "value")))
     chunks = checkpoint(
@@ -53,11 +56,14 @@ def join_into_records(lines: DataFrame) -> DataFrame:
     )
     own_text = F.expr("substring(text, coalesce(head, 0) + 1) || coalesce(tail, '')")
     records = F.posexplode(F.regexp_extract_all(own_text, F.lit(RECORD))).alias("number", "record")
+    record = F.col("record")
+    is_sound = ~record.contains("\n") | record.rlike(rf"\A{_SOUND_FIELD}(?:,{_SOUND_FIELD})*+\z")
     return (
         chunks.join(seams, "place", "left")
         .join(materialize(tails), "place", "left")
         .select("place", "has_header", records)
         .where("record != '' and (number > 0 or has_header is not true)")
+        .where(F.assert_true(is_sound, "a stray quote joins several lines").isNull())
         .select((F.col("place") + F.col("number")).alias("place"), "record")
     )
 

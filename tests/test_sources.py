@@ -215,6 +215,15 @@ def test_quoted_line_breaks_are_read_exactly_by_many_tasks(
     assert records.select(F.spark_partition_id()).distinct().count() > 4
 
 
+@pytest.mark.parametrize(
+    ("last_value", "fault"), [("x", "ends inside quotes"), ('"x"', "stray quote")]
+)
+def test_a_stray_quote_never_swallows_rows_silently(spark, tmp_path, last_value, fault):
+    (tmp_path / "a.csv").write_text('n,value\n1,"open\n' + "2,x\n" * 5000 + f"3,{last_value}\n")
+    with pytest.raises(Exception, match=fault):
+        csv_files.read_csv(spark, str(tmp_path / "a.csv")).count()
+
+
 def test_a_file_in_a_stray_landing_folder_is_set_aside(spark, tmp_path):
     for folder in ("1", "retry", "9" * 30):
         (tmp_path / folder).mkdir()
