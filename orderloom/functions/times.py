@@ -13,7 +13,6 @@ _CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?"
 TIMESTAMP_PATTERN = rf"{_YEAR}-\d\d-\d\d(?:[ T]{_CLOCK})?"
 
 _EPOCH = datetime(1970, 1, 1)
-_EVENT_SHIFT_SECONDS = (datetime(3970, 1, 1) - _EPOCH).days * 24 * 3600
 
 _MONTH_NAMES = (
     "January February March April May June July August September October November December"
@@ -75,15 +74,10 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 
 def to_event_time(time: str) -> Column:
-    """A zone-less time as the instant that a watermark needs.
-
-    Watermarks start in 1970 and would drop anything older, such as a placeholder date. So event
-    time runs exactly 2000 years ahead: progress reports show 2024-03-01 as 4024-03-01.
-    """
-    return F.timestamp_seconds(seconds_between(moment(_EPOCH), F.col(time)) + _EVENT_SHIFT_SECONDS)
+    """A zone-less time as the instant that Spark's time windows need, as if it were in UTC."""
+    return F.timestamp_seconds(seconds_between(moment(_EPOCH), F.col(time)))
 
 
 def from_event_time(instant: Column) -> Column:
     """The inverse of ``to_event_time``."""
-    microseconds = F.unix_micros(instant) - _EVENT_SHIFT_SECONDS * 10**6
-    return moment(_EPOCH) + F.expr("INTERVAL 1 MICROSECOND") * microseconds
+    return moment(_EPOCH) + F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(instant)

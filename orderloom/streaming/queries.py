@@ -74,7 +74,7 @@ def stream_status_counts(
     """Status changes per hour of event time, without repeats, split into timely and late ones."""
     store = TableStore.at(spark, target)
     replay(store, totals.status_counts, [_order_updates(spark, data_dir)], "sent_at", slices)
-    return store.read(totals.STATUS_COUNTS)
+    return totals.read_status_counts(store)
 
 
 def stream_quality_monitor(

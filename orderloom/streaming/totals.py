@@ -1,4 +1,4 @@
-"""Running totals over streams, upserted into small report tables."""
+"""Running totals over streams, kept in small report tables."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,10 +12,11 @@ from orderloom.functions.times import (
     from_event_time,
     hour_of,
     hours,
+    month_of,
     to_event_time,
     week_of,
 )
-from orderloom.operators.joins import seek, with_keys_of
+from orderloom.operators.joins import seek
 from orderloom.quality.checks import NULL_THRESHOLD_PCT
 from orderloom.reports.standard import REVENUE
 from orderloom.runtime import checkpoint, materialize
@@ -24,8 +25,8 @@ from orderloom.storage.store import Table, TableStore
 from orderloom.streaming.job import StreamJob
 
 COUNTED_UPDATES = Table("live", "counted_updates", ("update_id",), partition_by="sent_week")
-DAILY_TOTALS = Table("live", "daily_revenue", ("report_date",))
-STATUS_COUNTS = Table("live", "status_counts", ("window_start", "status_label"))
+DAILY_TOTALS = Table("live", "daily_revenue", ("report_date",), "month")
+STATUS_COUNTS = Table("live", "status_counts", ("window_start", "status_label"), "month")
 NULL_ID_WINDOWS = Table("live", "null_id_windows", ("window_start",))
 
 LATE_AFTER_HOURS = 24
@@ -77,9 +78,8 @@ def read_daily_revenue(store: TableStore) -> DataFrame:
     """The live daily report: order counts, gross revenue, freight and net revenue."""
     sums = {name: F.col(name) for name in _ORDER_SUMS}
     sums["net_revenue"] = F.col("gross_revenue") - F.col("total_freight")
-    return store.read(DAILY_TOTALS).withColumns(
-        {name: amount.try_cast(REVENUE) for name, amount in sums.items()}
-    )
+    narrowed = {name: amount.try_cast(REVENUE) for name, amount in sums.items()}
+    return store.read(DAILY_TOTALS).drop("month").withColumns(narrowed)
 
 
 def status_counts(updates: DataFrame) -> StreamJob:
@@ -110,6 +110,11 @@ def status_counts(updates: DataFrame) -> StreamJob:
     return StreamJob("status_counts", messages, apply_batch)
 
 
+def read_status_counts(store: TableStore) -> DataFrame:
+    """The timely and the late status changes per hour and status."""
+    return store.read(STATUS_COUNTS).drop("month")
+
+
 def null_id_monitor(raw_orders: DataFrame, threshold_pct: float = NULL_THRESHOLD_PCT) -> StreamJob:
     """Count null ids over 24 hours, every 6 hours, with an ``alert`` above ``threshold_pct``.
 
@@ -138,11 +143,14 @@ def null_id_monitor(raw_orders: DataFrame, threshold_pct: float = NULL_THRESHOLD
 
 
 def _add_once(store: TableStore, table: Table, additions: DataFrame) -> None:
-    """Add a batch's counts and amounts to the stored ones of their keys."""
-    so_far = with_keys_of(store.read_or_empty(table, like=additions), additions, table.key)
+    """Add a batch's counts and amounts to the stored ones, in the months that it has any for."""
     sums = [
         total(name, _RUNNING_SUM if name in _ORDER_SUMS else "bigint").alias(name)
         for name in additions.drop(*table.key).columns
     ]
-    changed = additions.unionByName(so_far).groupBy(*table.key).agg(*sums)
-    store.once(table, lambda: upsert(store, table, changed))
+    filed = additions.withColumn("month", month_of(day_of(table.key[0])))
+    added = checkpoint(filed.groupBy(*table.key, "month").agg(*sums))
+    months = dates_of(added, "month")
+    both = added.unionByName(read_partitions(store, table, months, like=added))
+    changed = table.arrange(both.groupBy(*table.key, "month").agg(*sums))
+    store.once(table, lambda: store.draft(table, changed).replace_partitions(months))

@@ -98,7 +98,7 @@ def test_copies_in_different_batches_count_once(store, feed):
     timely, late = update(1, "a", "NEW", 0.5, sent=24.5), update(2, "b", "new ", 0.25, sent=900)
     feed(totals.status_counts, timely, timely)
     feed(totals.status_counts, timely, late)
-    assert in_order(store.read(totals.STATUS_COUNTS)) == [(START, "new", 1, 1)]
+    assert in_order(totals.read_status_counts(store)) == [(START, "new", 1, 1)]
 
 
 def test_a_message_sixty_days_late_is_counted_once(store, feed):
@@ -106,7 +106,7 @@ def test_a_message_sixty_days_late_is_counted_once(store, feed):
         feed(totals.status_counts, update(number, "a", "new", 1440), run=StreamJob.run)
     for _ in range(2):
         feed(totals.status_counts, update(3, "a", "new", 0))
-    counts = in_order(store.read(totals.STATUS_COUNTS))
+    counts = in_order(totals.read_status_counts(store))
     assert counts == [(at(0), "new", 1, 0), (at(1440), "new", 2, 0)]
 
 
@@ -140,7 +140,7 @@ def test_a_batch_opens_no_folder_of_unrelated_history(feed, monkeypatch, job):
 def test_times_before_1970_are_counted(store, feed):
     long_ago = -100 * 365 * 24
     feed(totals.status_counts, update(1, "a", "new", long_ago), run=StreamJob.run)
-    assert in_order(store.read(totals.STATUS_COUNTS)) == [(at(long_ago), "new", 1, 0)]
+    assert in_order(totals.read_status_counts(store)) == [(at(long_ago), "new", 1, 0)]
 
 
 def test_an_alert_rises_with_the_clock_and_a_late_message_withdraws_it(store, feed):
@@ -172,7 +172,7 @@ def test_an_order_is_counted_once_when_a_crash_falls_between_state_and_report(
     later = [order(name, "x", "2024-01-05", "canceled", row_no=9) for name in "abc"]
     inbox.put(raw_dataset(spark, "orders", later))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.delattr(Draft, "replace")
+        patch.delattr(Draft, "replace_partitions")
         job.run(store)
     job.run(store)
     assert in_order(totals.read_daily_revenue(store)) == [(date(2024, 1, 5), 2, 1, 1, 17, 2, 15)]
