@@ -91,7 +91,8 @@ def test_items_outside_the_daily_window_go_before_they_are_deduplicated(spark, s
     assert list(dict.fromkeys(steps)) == ["partial_min_by(price", "LeftSemi", "raw_order_items"]
 
 
-def test_a_load_reads_the_orders_once_and_validates_in_one_scan(spark, store, small_dir):
+def test_a_load_reads_the_orders_once_and_validates_in_one_scan(spark, store, small_dir, settings):
+    settings({"spark.sql.ui.explainMode": "formatted"})
     executions = spark._jsparkSession.sharedState().statusStore()
     star = star_of_extracts(spark, small_dir)
     Warehouse(store, RUN_TIME).load_orders(star.orders, star.fact_order_items)
