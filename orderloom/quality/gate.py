@@ -7,6 +7,7 @@ from orderloom.cleaning.cleaners import clean_orders
 from orderloom.datasets import LANDED_AT, ROW_NO
 from orderloom.functions.numbers import within_percent
 from orderloom.functions.times import day_of, to_timestamp
+from orderloom.operators.frames import column
 from orderloom.quality.checks import NULL_THRESHOLD_PCT
 from orderloom.runtime import checkpoint, run_together, shuffle_width
 from orderloom.storage.store import Table, TableStore
@@ -50,7 +51,10 @@ def gate_orders(
 
     def store_days(table: Table, rows: DataFrame, count: str) -> DataFrame:
         salt = F.pmod(F.xxhash64(ROW_NO), F.col("shares"))
-        arranged = rows.repartition(width, "landed_date", salt).drop("passed", "shares")
+        own = rows.drop("landed_date", "passed", "shares").columns
+        arranged = rows.repartition(width, "landed_date", salt).select(
+            *map(column, own), "landed_date"
+        )
         store.draft(table, arranged).replace_partitions(sizes)
         return store.read(table).groupBy("landed_date").agg(F.count("*").alias(count))
 

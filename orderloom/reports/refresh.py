@@ -174,9 +174,9 @@ def refresh_reports(
 
 
 def upsert_report(store: TableStore, table: Table, rows: DataFrame, **notes) -> int:
-    """Upsert a report's rows. Those of the daily report are filed under their month."""
+    """Upsert a report's rows, one per key. Daily ones are filed under their month."""
     filed = rows.withColumn(MONTH, month_of("report_date")) if table == DAILY_REVENUE else rows
-    return upsert(store, table, filed, **notes)
+    return upsert(store, table, filed, one_per_key=True, **notes)
 
 
 def read_report(store: TableStore, table: Table) -> DataFrame:

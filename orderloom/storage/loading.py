@@ -103,17 +103,25 @@ def load_staging(store: TableStore, datasets: Mapping[str, DataFrame]) -> dict[s
 
 
 def upsert(
-    store: TableStore, table: Table, source: DataFrame, order_by: str | None = None, **notes
+    store: TableStore,
+    table: Table,
+    source: DataFrame,
+    order_by: str | None = None,
+    one_per_key: bool = False,
+    **notes,
 ) -> int:
     """Merge ``source`` into the table on its key, all or nothing, and give the source's size.
 
     Columns merge as in ``merge_rows``. Of several source rows with one key the last wins: the one
     with the highest ``order_by``, a column that is not stored, or else the last as the rows stand.
+    A source that was just grouped by the key may say ``one_per_key``, which saves a shuffle.
 
     An unpartitioned table is rewritten. Of a partitioned one, only the partitions that hold one of
     the source's keys are.
     """
-    stored, winners = store.find(table), _last_of_each_key(source, table, order_by)
+    stored, winners = store.find(table), source.withColumn(_TAKEN, F.lit(1))
+    if not one_per_key:
+        winners = _last_of_each_key(source, table, order_by)
     if stored is not None and table.partition_by:
         counter = RowCounter(winners, weight=_TAKEN)
         latest = materialize(counter.rows.drop(_TAKEN))

@@ -20,8 +20,7 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.ui.retainedExecutions": "10",
-            # Plan reports and checksum files cost the many small jobs more than their data does.
-            "spark.sql.ui.explainMode": "simple",
+            # Checksum files cost the many small jobs more than their data does.
             "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
