@@ -6,17 +6,18 @@ import zipfile
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager
 from pathlib import Path
-from weakref import WeakSet
+from weakref import WeakKeyDictionary, WeakSet
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.llm.text_batches import in_slices
-from orderloom.runtime import materialize, new_work_folder, session_settings
+from orderloom.runtime import new_work_folder, session_settings
 from orderloom.storage.files import FileSystem
 
 _PACKAGE = Path(__file__).resolve().parents[1]
+_staged_folders = WeakKeyDictionary()
 _supplied_contexts = WeakSet()
 
 
@@ -32,9 +33,20 @@ def stage(rows: DataFrame) -> DataFrame:
 
     The shuffles behind them are freed, so a job of many steps needs only its largest step's disk.
     """
-    spark, compact = rows.sparkSession, {"spark.sql.parquet.compression.codec": "zstd"}
-    with freeing_shuffles(spark), session_settings(spark, compact):
-        return materialize(rows)
+    spark = rows.sparkSession
+    folder = new_work_folder(spark)
+    with freeing_shuffles(spark):
+        rows.write.parquet(folder, compression="zstd")
+    staged = spark.read.schema(rows.schema).parquet(folder)
+    _staged_folders[staged] = folder
+    return staged
+
+
+def discard(*staged: DataFrame) -> None:
+    """Remove the folders that ``stage`` made for these results, once nothing reads them again."""
+    for rows in staged:
+        folder = _staged_folders.pop(rows)
+        FileSystem(rows.sparkSession, folder).remove(folder)
 
 
 def supply_package(spark: SparkSession) -> None:

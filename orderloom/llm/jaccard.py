@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.llm.blobs import blob_of, one_row_each
-from orderloom.llm.execution import stage
+from orderloom.llm.execution import discard, stage
 from orderloom.llm.index_lists import LINK_TYPE, could_link, links_in_tile
 from orderloom.llm.shingles import shingle_set
 from orderloom.operators.components import connected_components
@@ -61,7 +61,8 @@ class JaccardJoin:
         """
         texts = self._distinct_texts(docs)
         sets = self._sets(docs, texts)
-        roots = connected_components(self._links(sets, spanning=True).select("left", "right"))
+        families = self._families(sets)
+        roots = connected_components(self._links(families, spanning=True).select("left", "right"))
         members = stage(
             sets.join(roots, F.col("set_id") == F.col("node"), "left").select(
                 "blob", "doc_id", F.coalesce("root", "set_id").alias("root")
@@ -69,9 +70,12 @@ class JaccardJoin:
         )
         lowest = members.groupBy("root").agg(F.min("doc_id").alias("lowest"))
         linked = lookup(members, lowest, "root").select("blob", "lowest")
-        per_text = texts.join(linked, "blob", "left").select(
-            "blob", "size", F.coalesce("lowest", "doc_id").alias("lowest")
+        per_text = stage(
+            texts.join(linked, "blob", "left").select(
+                "blob", "size", F.coalesce("lowest", "doc_id").alias("lowest")
+            )
         )
+        discard(texts, sets, families, members)
         rows = docs.select("doc_id", blob_of("text").alias("blob"))
         return lookup(rows, per_text, "blob").selectExpr(
             "doc_id", "size as n_shingles", "if(size > 0, lowest, doc_id) as component_id", "blob"
@@ -89,7 +93,7 @@ class JaccardJoin:
         grows with the square of a group's size; ``groups`` does not.
         """
         sets = self._sets(docs, self._distinct_texts(docs))
-        links = self._links(sets, spanning=False).distinct()
+        links = self._links(self._families(sets), spanning=False).distinct()
         for side in ("left", "right"):
             named = sets.selectExpr(
                 f"set_id as {side}", f"doc_id as {side}_id", f"size as {side}_size"
@@ -190,13 +194,14 @@ class JaccardJoin:
             F.array_except("tokens", "pivot_tokens"), F.array_except("pivot_tokens", "tokens")
         )
         compared = lookup(members, pivots, "pivot").withColumn("difference", difference)
-        return stage(compared.drop("tokens", "pivot_tokens"))
+        families = stage(compared.drop("tokens", "pivot_tokens"))
+        discard(entries)
+        return families
 
-    def _links(self, sets: DataFrame, spanning: bool) -> DataFrame:
+    def _links(self, families: DataFrame, spanning: bool) -> DataFrame:
         """All links between sets or, if ``spanning``, enough of them to give the same groups."""
         shared = F.expr("(size + pivot_size - size(difference)) div 2")
         linked = could_link(shared, F.col("size"), F.col("pivot_size"), self.percent)
-        families = self._families(sets)
         to_pivots = families.where(linked & (F.col("set_id") != F.col("pivot"))).select(
             F.least("set_id", "pivot").alias("left"),
             F.greatest("set_id", "pivot").alias("right"),

@@ -5,10 +5,12 @@ import zipfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from urllib.parse import urlparse
 
+import pytest
 from pyspark import SparkFiles
 
-from orderloom.llm.execution import stage, supply_package
+from orderloom.llm.execution import discard, stage, supply_package
 from orderloom.llm.jaccard import JaccardJoin
 from orderloom.llm.packing import pack_documents
 from orderloom.runtime import materialize, shared_folder
@@ -56,6 +58,17 @@ def test_a_staged_result_lies_in_the_shared_folder_and_frees_its_shuffle(spark):
         assert bool(tracker.getNumAvailableOutputs(shuffle)) == keeps_shuffle
 
 
+def test_only_staged_results_can_be_discarded(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/given")
+    given = spark.read.parquet(f"{tmp_path}/given")
+    staged = stage(given)
+    discard(staged)
+    assert not any(Path(urlparse(name).path).exists() for name in staged.inputFiles())
+    with pytest.raises(KeyError):
+        discard(given)
+    assert given.count() == 3
+
+
 def test_the_package_is_sent_to_the_executors_once(spark):
     for _ in range(2):
         supply_package(spark)
