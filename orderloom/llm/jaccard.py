@@ -29,11 +29,14 @@ from orderloom.llm.index_lists import LINK_TYPE, could_link, links_in_tile
 from orderloom.llm.shingles import shingle_set
 from orderloom.operators.components import connected_components
 from orderloom.operators.joins import lookup
+from orderloom.runtime import shuffle_width
 
 # How many times as many shingles are looked up as a set needs of its own to be set aside.
 _SCREEN_MARGIN = 1.5
 # What a set weighs in a tile beyond its tokens, so that a tile of tiny differences is bounded too.
 _SET_WEIGHT = 100
+# A slab of fewer than about a hundred sets is not worth a task.
+_LIGHTEST_SLAB = 100 * _SET_WEIGHT
 
 
 @dataclass(frozen=True)
@@ -43,7 +46,7 @@ class JaccardJoin:
     Two documents link if their sets of ``words``-word shingles share at least ``percent`` of their
     union. A null or wordless text has the empty set and links with nothing, not even its copies.
     Rows are judged by their text alone, so ids may repeat or be null. Other columns are ignored,
-    and an empty table gives empty results. A task holds about twice ``slab_tokens`` at a time.
+    and an empty table gives empty results. A task holds at most twice ``slab_tokens`` at a time.
     """
 
     words: int = 5
@@ -218,12 +221,15 @@ class JaccardJoin:
     def _tiles(self, families: DataFrame) -> DataFrame:
         """Cut each family into slabs, and copy its sets into the pairs of slabs that must meet.
 
-        Settled sets have slabs of their own, numbered last. Two such slabs need not meet.
+        Settled sets have slabs of their own, numbered last. Two such slabs need not meet. The work
+        in a tile is quadratic, so slabs grow to their limit only once a family fills every task.
         """
         weight = F.size("difference") + F.size("entries") + _SET_WEIGHT
+        even_share = F.sum(weight) / shuffle_width(families.sparkSession) ** 0.5
+        capacity = F.least(F.greatest(even_share, F.lit(_LIGHTEST_SLAB)), F.lit(self.slab_tokens))
 
         def slabs(chosen: Column) -> Column:
-            return F.ceil(F.sum(F.when(chosen, weight).otherwise(0)) / self.slab_tokens)
+            return F.ceil(F.sum(F.when(chosen, weight).otherwise(0)) / capacity)
 
         counts = families.groupBy("pivot").agg(
             slabs(~F.col("settled")).alias("open"), slabs(F.col("settled")).alias("closed")
