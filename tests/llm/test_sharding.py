@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 
 from orderloom.llm import queries
+from orderloom.llm.execution import stage
 from orderloom.llm.sharding import SlotMap, edit_map, rebalance
 from tests.llm import corpus
 from tests.support import assert_same_rows
@@ -21,7 +22,7 @@ def imbalance(rows: list, shards: int) -> float:
 
 def test_copies_stay_together_unless_they_would_overfill_a_shard(spark, store, many_partitions):
     texts = [corpus.prose(n // 2, 5 + n // 2 % 30) for n in range(4000)] + ["hot " * 25] * 2000
-    docs = corpus.documents(spark, texts)
+    docs = stage(corpus.documents(spark, texts))
     rows = rebalance(docs, store, shards=8).manifest(docs).orderBy("doc_id").collect()
     assert imbalance(rows, 8) < 0.01
     assert all(rows[n].shard == rows[n + 1].shard for n in range(0, 4000, 2))
@@ -32,7 +33,7 @@ def test_copies_stay_together_unless_they_would_overfill_a_shard(spark, store, m
 
 
 def test_rebalancing_edits_the_map_and_keeps_its_versions(spark, store):
-    docs = corpus.documents(spark, [corpus.prose(n, 5 + n % 30) for n in range(5000)])
+    docs = stage(corpus.documents(spark, [corpus.prose(n, 5 + n % 30) for n in range(5000)]))
     first = rebalance(docs, store, shards=9)
     assert rebalance(docs, store, shards=9) == first and first.version == 1
     grown = rebalance(docs, store, shards=10)
