@@ -120,9 +120,14 @@ def test_an_order_sixty_days_late_is_monitored_once(spark, store, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "job", [ingest.order_upsert, totals.status_counts, shipments.stalled_shipment_watch]
+    ("job", "own_dates"),
+    [
+        (ingest.order_upsert, {"2024-02-01"}),
+        (totals.status_counts, {"2024-02-26", "2024-03-01"}),
+        (shipments.stalled_shipment_watch, {"2024-02-26"}),
+    ],
 )
-def test_a_batch_opens_no_folder_of_unrelated_history(feed, monkeypatch, job):
+def test_a_batch_opens_no_folder_of_unrelated_history(feed, monkeypatch, job, own_dates):
     history = [update(3 * n, f"old{n}", "shipped", -9000 - n) for n in range(1, 200)]
     feed(job, *history, update(1, "a", "shipped", 0), run=StreamJob.run)
     opened, scan = [], TableStore.scan
@@ -133,8 +138,7 @@ def test_a_batch_opens_no_folder_of_unrelated_history(feed, monkeypatch, job):
 
     monkeypatch.setattr(TableStore, "scan", recording_scan)
     feed(job, update(4, "a", "delivered", 1), run=StreamJob.run)
-    dates = {folder[-10:] for folder in opened if "/" in folder}
-    assert len(dates) == 1 and dates <= {"2024-02-01", "2024-02-26"}
+    assert {folder[-10:] for folder in opened} == own_dates
 
 
 def test_times_before_1970_are_counted(store, feed):
