@@ -140,14 +140,14 @@ def upsert_partitions(
     store: TableStore,
     table: Table,
     changes: DataFrame,
-    validate: Callable[[Draft], None] | None = None,
+    validate: Callable[[Draft], dict] | None = None,
     **notes,
-) -> None:
-    """Insert or overwrite whole rows, one per key. A row may move to another partition.
+) -> DataFrame:
+    """Insert or overwrite whole rows, one per key, and give them. A row may change its partition.
 
     New rows are appended, and only the partitions that lose a row are rewritten. Changes that carry
     the ``ORIGIN`` of the rows they replace, from ``with_origin``, spare the search for those.
-    ``validate`` sees what was written, and may raise to keep it from being published.
+    ``validate`` sees what was written, and either raises or gives more notes to publish with it.
     """
     key = list(table.key)
     if ORIGIN not in changes.columns:
@@ -161,8 +161,9 @@ def upsert_partitions(
         kept = held.join(changes, key, "left_anti").select(*held.columns)
         draft = store.draft(table, table.arrange(kept.unionByName(changes.drop(ORIGIN))))
         if validate:
-            validate(draft)
+            notes |= validate(draft)
         draft.replace_partitions(rewritten, **notes)
+    return changes.drop(ORIGIN)
 
 
 def read_partitions(

@@ -13,13 +13,15 @@ from orderloom.operators.dedup import keep_last
 from orderloom.operators.frames import present, shaped_like, union_all
 from orderloom.operators.joins import lookup, with_keys_of
 from orderloom.operators.merge import merge_rows, superseding
-from orderloom.runtime import checkpoint, run_together
-from orderloom.storage.loading import ORIGIN, with_origin
-from orderloom.storage.store import Table, TableStore
+from orderloom.runtime import checkpoint, materialize, run_together
+from orderloom.storage.loading import ORIGIN, dates_of, in_partitions, with_origin
+from orderloom.storage.store import TableStore
 from orderloom.warehouse import rows
 from orderloom.warehouse.loading import UNUSABLE_ITEMS, Warehouse
+from orderloom.warehouse.reach import Reach, loose_ends
 from orderloom.warehouse.tables import (
     CUSTOMER,
+    DIM_DATE,
     FACT_ORDER_ITEMS,
     FACT_ORDERS,
     PRODUCT,
@@ -47,12 +49,18 @@ def merge_customers(warehouse: Warehouse, customers: DataFrame) -> None:
     load(CUSTOMER, winners.drop(CUSTOMER.key))
 
 
-def merge_items(warehouse: Warehouse, items: DataFrame) -> None:
+def reach_of(warehouse: Warehouse, orders: DataFrame, items: DataFrame) -> Reach:
+    """What newly landed rows can touch, with the orders whose customer has been merged since."""
+    waiting = loose_ends(warehouse.store)
+    sources = (orders, items, _now_known(warehouse, waiting, CUSTOMER))
+    return Reach(warehouse.store, union_all(source.select("order_id") for source in sources))
+
+
+def merge_items(warehouse: Warehouse, reach: Reach, items: DataFrame) -> None:
     """Add newly landed, cleaned items. A stored one is overwritten only by a lower ``row_no``."""
-    store, key = warehouse.store, FACT_ORDER_ITEMS.key
-    stored = _stored(warehouse, FACT_ORDER_ITEMS)
+    store, key, stored = warehouse.store, FACT_ORDER_ITEMS.key, reach.items()
     winners = superseding(
-        with_keys_of(stored, items, key),
+        stored,
         _numbered_like(rows.item_rows(items), stored),
         key,
         ROW_NO,
@@ -68,28 +76,27 @@ def merge_items(warehouse: Warehouse, items: DataFrame) -> None:
 
 def repair_item_keys(warehouse: Warehouse) -> None:
     """Fill the empty product and seller keys whose dimension row has arrived since."""
-    stored = _stored(warehouse, FACT_ORDER_ITEMS)
-    repairable = union_all(_now_known(warehouse, stored, member) for member in (PRODUCT, SELLER))
-    warehouse.upsert_facts(FACT_ORDER_ITEMS, repairable.distinct())
+    stored = with_origin(FACT_ORDER_ITEMS, warehouse.store.read(FACT_ORDER_ITEMS))
+    repairable = union_all(
+        _now_known(warehouse, stored.where(F.isnull(dimension.key)), dimension)
+        for dimension in (PRODUCT, SELLER)
+    )
+    # Finding the months reads only the key columns; whole rows are then read in those months alone.
+    if months := dates_of(repairable, FACT_ORDER_ITEMS.partition_by):
+        repaired = repairable.where(in_partitions(FACT_ORDER_ITEMS, months)).distinct()
+        warehouse.upsert_facts(FACT_ORDER_ITEMS, repaired)
 
 
 def merge_orders(
-    warehouse: Warehouse, orders: DataFrame, new_items: DataFrame, holidays: DataFrame | None = None
+    warehouse: Warehouse, reach: Reach, orders: DataFrame, holidays: DataFrame | None = None
 ) -> None:
-    """Add newly landed ``order_rows``, and repair stored orders whose items or customer came late.
+    """Add newly landed, cleaned orders, and repair stored ones whose items or customer came late.
 
     Customers and items must have been merged first. The calendar is fitted to the result.
     """
-    stored = _stored(warehouse, FACT_ORDERS)
-    affected = union_all(
-        source.select("order_id")
-        for source in (orders, new_items, _now_known(warehouse, stored, CUSTOMER))
-    )
-    current = checkpoint(with_keys_of(stored, affected, ORDERS.key))
-    orders = _numbered_like(orders, stored)
-    winners = superseding(current, orders, ORDERS.key, ROW_NO, lowest_wins=True)
-    order_ids = current.select("order_id").union(orders.select("order_id"))
-    _upsert_orders(warehouse, merge_rows(current, winners, ORDERS.key), order_ids, holidays)
+    landed = _numbered_like(rows.order_rows(orders), reach.orders)
+    winners = superseding(reach.orders, landed, ORDERS.key, ROW_NO, lowest_wins=True)
+    _upsert_orders(warehouse, reach, merge_rows(reach.orders, winners, ORDERS.key), holidays)
 
 
 def apply_order_updates(warehouse: Warehouse, updates: DataFrame) -> None:
@@ -97,27 +104,23 @@ def apply_order_updates(warehouse: Warehouse, updates: DataFrame) -> None:
 
     An order that the feed has touched has no ``row_no``, so no extract row overwrites it later.
     """
-    stored = _stored(warehouse, FACT_ORDERS)
+    feed = order_changes(updates)
+    reach = Reach(warehouse.store, feed)
     latest = (
-        keep_last(order_changes(updates), ORDERS.key, "update_id")
+        keep_last(feed, ORDERS.key, "update_id")
         .drop("update_id")
         .withColumnRenamed(CUSTOMER.id, CUSTOMER.source_id)
-        .withColumn(ROW_NO, F.lit(None).cast(stored.schema[ROW_NO].dataType))
+        .withColumn(ROW_NO, F.lit(None).cast(reach.orders.schema[ROW_NO].dataType))
     )
-    current = with_keys_of(stored, latest, ORDERS.key)
-    changed = checkpoint(rows.with_delivery_measures(merge_rows(current, latest, ORDERS.key)))
-    _upsert_orders(warehouse, changed, changed.select("order_id"), holidays=None)
-
-
-def _stored(warehouse: Warehouse, table: Table) -> DataFrame:
-    return with_origin(table, warehouse.store.read(table))
+    changed = rows.with_delivery_measures(merge_rows(reach.orders, latest, ORDERS.key))
+    _upsert_orders(warehouse, reach, changed, holidays=None)
 
 
 def _now_known(warehouse: Warehouse, facts: DataFrame, dimension: Dimension) -> DataFrame:
-    """The facts without a key for ``dimension`` whose source id it now holds."""
+    """The facts whose source id ``dimension`` now holds."""
     members = warehouse.store.read(dimension.table)
     ids = members.select(F.col(dimension.id).alias(dimension.source_id))
-    return lookup(facts.where(F.isnull(dimension.key)), ids, dimension.source_id)
+    return lookup(facts, ids, dimension.source_id)
 
 
 def _numbered_like(landed: DataFrame, stored: DataFrame) -> DataFrame:
@@ -132,10 +135,24 @@ def _quarantine_items(store: TableStore, items: DataFrame) -> None:
 
 
 def _upsert_orders(
-    warehouse: Warehouse, orders: DataFrame, order_ids: DataFrame, holidays: DataFrame | None
+    warehouse: Warehouse, reach: Reach, orders: DataFrame, holidays: DataFrame | None
 ) -> None:
-    store = warehouse.store
-    items = with_keys_of(store.read(FACT_ORDER_ITEMS), order_ids, ORDERS.key)
-    totalled = rows.with_item_totals(orders.drop(*rows.ITEM_TOTALS, rows.ITEM_MONTHS), items)
-    warehouse.upsert_facts(FACT_ORDERS, totalled)
-    warehouse.load_calendar(rows.order_days(store.read(FACT_ORDERS)), holidays)
+    """Publish the calendar first, so that a repeated attempt still sees the dates that it lost."""
+    orders = materialize(orders.drop(*rows.ITEM_TOTALS, rows.ITEM_MONTHS))
+    warehouse.load_calendar(_days_to_span(warehouse.store, reach.orders, orders), holidays)
+    reach.settle(warehouse.upsert_facts(FACT_ORDERS, rows.with_item_totals(orders, reach.items())))
+
+
+def _days_to_span(store: TableStore, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Days that span the order fact's dates once the rows ``before`` have become those ``after``.
+
+    The other orders' dates are read only if the change takes away an end of the calendar.
+    """
+    calendar, added = store.read(DIM_DATE).selectExpr("full_date as day"), rows.order_days(after)
+    taken = rows.order_days(before).withColumn("taken", F.lit(True))
+    days = union_all([calendar, taken, added.withColumn("taken", F.lit(False))])
+    per_day = days.groupBy("day").agg(F.bool_and("taken").alias("taken"))
+    if not any(per_day.agg(F.min_by("taken", "day"), F.max_by("taken", "day")).first()):
+        return calendar.union(added)
+    others = store.read(FACT_ORDERS).join(before, "order_id", "left_anti")
+    return rows.order_days(others).union(added)

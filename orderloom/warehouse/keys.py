@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.frames import rows_of, union_all
 from orderloom.operators.joins import lookup
-from orderloom.storage.store import Draft
+from orderloom.storage.store import Draft, Table, TableStore
 from orderloom.warehouse.tables import Dimension
 
 
@@ -15,14 +15,21 @@ class IntegrityError(RuntimeError):
     """Rows about to be published break a rule of their table."""
 
 
-def fill_keys(rows: DataFrame, key: str, stored: DataFrame | None) -> DataFrame:
-    """Give each row whose ``key`` is null or absent a positive number above all stored ones.
+def highest_key(store: TableStore, table: Table, key: str) -> int:
+    """The highest ``key`` given out, or 0. The table is read only after an unvalidated write."""
+    version = store.version(table)
+    if version.notes.get("validated_version", 0) == version.number:
+        return version.notes.get("highest_key", 0)
+    return store.read(table).agg(F.max(key)).first()[0] or 0
+
+
+def fill_keys(rows: DataFrame, key: str, highest: int) -> DataFrame:
+    """Give each row whose ``key`` is null or absent a number above the ``highest`` so far.
 
     Every task numbers its own rows from a block of its own, so there is no sort and no extra pass;
     keys have gaps. A task that is redone may number its rows differently, but only one attempt is
     kept. So no shuffle may follow before the write or checkpoint, and keys are read from there.
     """
-    highest = 0 if stored is None else stored.agg(F.max(key)).first()[0] or 0
     fresh = F.monotonically_increasing_id() + (highest + 1)
     value = F.coalesce(key, fresh) if key in rows.columns else fresh
     return rows.select(value.alias(key), *(name for name in rows.columns if name != key))
@@ -36,11 +43,12 @@ def attach_key(facts: DataFrame, dimension: Dimension, members: DataFrame | None
     return lookup(facts.drop(dimension.key), keys, dimension.source_id, "left")
 
 
-def validate_keys(draft: Draft, key: str, parents: Mapping[str, DataFrame]) -> None:
+def validate_keys(draft: Draft, key: str, parents: Mapping[str, DataFrame]) -> dict:
     """Raise unless ``key`` and the table's natural key are unique and never null.
 
     ``parents`` maps a column to the one-column frame in which its non-null values must be. The
     values of all these columns are stacked, so that one scan and one shuffle check them.
+    Gives the notes to publish the draft with, from which ``highest_key`` answers.
     """
     rows, natural_key = draft.rows, draft.table.key
     types = dict(rows.dtypes)
@@ -66,9 +74,16 @@ def validate_keys(draft: Draft, key: str, parents: Mapping[str, DataFrame]) -> N
     if parents:
         is_bad = F.when(is_link, F.count("is_parent") == 0).otherwise(is_bad)
     values = union_all(stacked).groupBy("checked", "number", *natural_key).agg(is_bad.alias("bad"))
+    checks = values.groupBy("checked").agg(F.count_if("bad"), F.max("number")).collect()
     faults = [
         f"{count} {'unknown' if name in parents else 'null or repeated'} values of {name}"
-        for name, count in values.where("bad").groupBy("checked").count().collect()
+        for name, count, _ in checks
+        if count
     ]
     if faults:
         raise IntegrityError(f"{draft.table} was not published: {'; '.join(faults)}")
+    written = [highest for name, _, highest in checks if name == key]
+    return {
+        "validated_version": draft.base.number + 1,
+        "highest_key": max([highest_key(draft.store, draft.table, key), *written]),
+    }

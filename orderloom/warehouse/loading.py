@@ -14,7 +14,7 @@ from orderloom.runtime import run_together
 from orderloom.storage.loading import quarantine_table, upsert_partitions
 from orderloom.storage.store import Draft, Table, TableStore
 from orderloom.warehouse import rows
-from orderloom.warehouse.keys import attach_key, fill_keys, validate_keys
+from orderloom.warehouse.keys import attach_key, fill_keys, highest_key, validate_keys
 from orderloom.warehouse.tables import (
     CUSTOMER,
     DIM_DATE,
@@ -86,16 +86,13 @@ class Warehouse:
         stored = self.store.find(dimension.table)
         if stored is not None:
             members = merge_rows(stored, members, [dimension.id])
-        draft = self.store.draft(dimension.table, self._completed(dimension, members, stored))
-        validate_keys(draft, dimension.key, parents={})
-        return draft.replace()
+        draft = self.store.draft(dimension.table, self._completed(dimension, members))
+        return draft.replace(**validate_keys(draft, dimension.key, parents={}))
 
     def extend_dimension(self, dimension: Dimension, members: DataFrame) -> int:
         """Append members that are known to be new, which spares rewriting the stored ones."""
-        stored = self.store.read(dimension.table)
-        draft = self.store.draft(dimension.table, self._completed(dimension, members, stored))
-        validate_keys(draft, dimension.key, parents={})
-        return draft.append()
+        draft = self.store.draft(dimension.table, self._completed(dimension, members))
+        return draft.append(**validate_keys(draft, dimension.key, parents={}))
 
     def load_calendar(self, days: DataFrame, holidays: DataFrame | None = None) -> int:
         """Replace the calendar with one that spans ``days``. Without a list, holidays stay."""
@@ -108,8 +105,7 @@ class Warehouse:
             lambda: self._draft_fact(FACT_ORDER_ITEMS, rows.item_rows(items)),
             lambda: self.store.replace(UNUSABLE_ITEMS, rows.unusable_items(items)),
         )
-        self._validate_fact(draft)
-        return draft.replace()
+        return draft.replace(**self._validate_fact(draft))
 
     def load_orders(
         self, orders: DataFrame, items: DataFrame, holidays: DataFrame | None = None
@@ -119,25 +115,26 @@ class Warehouse:
         The calendar spans the dates of the fact as written, so every date key has its day.
         """
         draft = self._draft_fact(FACT_ORDERS, rows.with_item_totals(orders, items))
-        calendar, _ = run_together(
+        calendar, notes = run_together(
             self.store.spark,
             lambda: self._draft_calendar(rows.order_days(draft.rows), holidays),
             lambda: self._validate_fact(draft),
         )
         calendar.replace()
-        return draft.replace()
+        return draft.replace(**notes)
 
-    def upsert_facts(self, table: Table, facts: DataFrame) -> None:
-        """Give new and changed rows of a fact their keys, check them and merge them in."""
+    def upsert_facts(self, table: Table, facts: DataFrame) -> DataFrame:
+        """Key new and changed rows of a fact, check them, merge them in and give them back."""
         key, dimensions = _FACT_KEYS[table]
-        keyed = fill_keys(self._with_keys(facts, *dimensions), key, self.store.read(table))
-        upsert_partitions(self.store, table, keyed, self._validate_fact)
+        highest = highest_key(self.store, table, key)
+        keyed = fill_keys(self._with_keys(facts, *dimensions), key, highest)
+        return upsert_partitions(self.store, table, keyed, self._validate_fact)
 
-    def _validate_fact(self, draft: Draft) -> None:
+    def _validate_fact(self, draft: Draft) -> dict:
         """Raise unless the written rows have sound keys and point to stored members."""
         key, dimensions = _FACT_KEYS[draft.table]
         stored = (dimension for dimension in dimensions if self.store.exists(dimension.table))
-        validate_keys(
+        return validate_keys(
             draft, key, {one.key: self.store.read(one.table).select(one.key) for one in stored}
         )
 
@@ -147,16 +144,15 @@ class Warehouse:
             facts = attach_key(facts, dimension, self.store.find(dimension.table))
         return facts.withColumn("loaded_at", moment(self.run_time))
 
-    def _completed(
-        self, dimension: Dimension, members: DataFrame, stored: DataFrame | None
-    ) -> DataFrame:
+    def _completed(self, dimension: Dimension, members: DataFrame) -> DataFrame:
         """Give members that lack them a key and, in a dated dimension, their validity."""
         if dimension.dated:
             since = F.coalesce(*present(members, ["valid_from"]), moment(self.run_time))
             members = members.withColumns(
                 {"valid_from": since, "valid_to": moment(None), "is_current": F.lit(True)}
             )
-        return fill_keys(members, dimension.key, stored)
+        highest = highest_key(self.store, dimension.table, dimension.key)
+        return fill_keys(members, dimension.key, highest)
 
     def _draft_calendar(self, days: DataFrame, holidays: DataFrame | None) -> Draft:
         if holidays is None and self.store.exists(DIM_DATE):
@@ -169,4 +165,5 @@ class Warehouse:
         facts, stored = self._with_keys(facts, *dimensions), self.store.find(table)
         if stored is not None:
             facts = facts.join(stored.select(*table.key, key), list(table.key), "left")
-        return self.store.draft(table, fill_keys(table.arrange(facts), key, stored))
+        highest = highest_key(self.store, table, key)
+        return self.store.draft(table, fill_keys(table.arrange(facts), key, highest))

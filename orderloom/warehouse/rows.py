@@ -145,6 +145,12 @@ def with_item_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
+def item_months(orders: DataFrame) -> DataFrame:
+    """Every ``shipping_month`` in which some stored orders may have items."""
+    spans = orders.select(F.col(ITEM_MONTHS).alias("span")).distinct()
+    return spans.selectExpr("explode(sequence(span[0], span[1], interval 1 month)) shipping_month")
+
+
 def _with_address(rows: DataFrame, owner: str) -> DataFrame:
     names = {f"{owner}_{part}": part for part in ("zip_code_prefix", "city", "state")}
     return with_absent_as_null(rows, names, "string").withColumnsRenamed(names)

@@ -100,8 +100,7 @@ class _PartOfStoredStar(StoredStar):
     @cached_property
     def fact_order_items(self) -> DataFrame:
         """The item fact without the months in which none of the orders has an item."""
-        spans = self.fact_orders.select(F.col(rows.ITEM_MONTHS).alias("span")).distinct()
-        shipped = dates_of(spans, F.expr("explode(sequence(span[0], span[1], interval 1 month))"))
+        shipped = dates_of(rows.item_months(self.fact_orders), "shipping_month")
         items = self.store.read(tables.FACT_ORDER_ITEMS)
         return items.where(in_partitions(tables.FACT_ORDER_ITEMS, [None, *shipped]))
 
