@@ -95,20 +95,44 @@ class JaccardJoin:
         A text goes by the smallest id among its copies, and the smaller id comes first. The result
         grows with the square of a group's size; ``groups`` does not.
         """
-        sets = self._sets(docs, self._distinct_texts(docs))
-        links = self._links(self._families(sets), spanning=False).distinct()
-        for side in ("left", "right"):
-            named = sets.selectExpr(
-                f"set_id as {side}", f"doc_id as {side}_id", f"size as {side}_size"
-            )
-            links = lookup(links, named, side)
-        return links.selectExpr(
+        return self._all_links(docs).selectExpr(
             "if(right_id < left_id, right_id, left_id) as doc_id",
             "if(right_id < left_id, left_id, right_id) as other_id",
             "shared",
             "shared / (left_size + right_size - shared) as jaccard",
         )
 
+    def link_counts(self, docs: DataFrame) -> DataFrame:
+        """One row per input row: ``doc_id`` and ``n_links``, the other rows that it links with.
+
+        Copies count, but are never paired. Between different texts this costs as much as ``pairs``.
+        """
+        size = shingle_set(docs.sparkSession, F.col("text"), self.words, share=0)["size"]
+        rows = stage(docs.select("doc_id", blob_of("text").alias("blob"), size.alias("size")))
+        copies = rows.where("size > 0").groupBy("blob").agg(F.count("*").alias("copies"))
+        both_ways = self._all_links(docs).selectExpr(
+            "stack(2, left_blob, right_blob, right_blob, left_blob) as (own, blob)"
+        )
+        partners = lookup(both_ways, copies, "blob").select("own", "copies")
+        per_text = (
+            copies.selectExpr("blob", "copies - 1 as links")
+            .union(partners)
+            .groupBy("blob")
+            .agg(F.sum("links").alias("links"))
+        )
+        counted = lookup(rows, per_text, "blob", "left")
+        return counted.selectExpr("doc_id", "coalesce(links, 0) as n_links")
+
+    def _all_links(self, docs: DataFrame) -> DataFrame:
+        """Every link between different texts, with each side's id, size and blob."""
+        sets = self._sets(docs, self._distinct_texts(docs))
+        links = self._links(self._families(sets), spanning=False).distinct()
+        ends = sets.select("set_id", "doc_id", "size", "blob")
+        for side in ("left", "right"):
+            named = ends.toDF(side, f"{side}_id", f"{side}_size", f"{side}_blob")
+            links = lookup(links, named, side)
+        return links
+
     def _distinct_texts(self, docs: DataFrame) -> DataFrame:
         """Per distinct text: its smallest id, its set's size and its tokens in one hash range."""
         share = _SCREEN_MARGIN * (100 - self.percent) / 100

@@ -1,6 +1,7 @@
 """The similarity join against comparing all pairs."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -63,6 +64,15 @@ def test_pairs_equal_brute_force(spark, join):
     assert_same_rows(join.pairs(corpus.documents(spark, texts)), all_links(texts, join))
 
 
+def test_link_counts_equal_brute_force(spark):
+    join, texts = JaccardJoin(4, 85), edited_families(40)
+    texts += texts[:20] + [None, None, "", " ", "only copies", "only copies", "alone"]
+    ends = Counter(end for link in all_links(texts, join) for end in link[:2])
+    docs = corpus.with_clashing_columns(corpus.documents(spark, texts))
+    assert_same_rows(join.link_counts(docs), [(n, ends[n]) for n in range(len(texts))])
+    assert join.link_counts(docs.limit(0)).collect() == []
+
+
 def test_the_limit_is_included_and_long_texts_count_to_their_end(spark):
     words = [f"x{n}" for n in range(20)]
     long = corpus.prose(0, 150_000, 10**9)
