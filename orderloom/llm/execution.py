@@ -16,6 +16,7 @@ from orderloom.llm.text_batches import in_slices
 from orderloom.runtime import new_work_folder, session_settings
 from orderloom.storage.files import FileSystem
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
 _PACKAGE = Path(__file__).resolve().parents[1]
 _staged_folders = WeakKeyDictionary()
 _supplied_contexts = WeakSet()
@@ -65,6 +66,16 @@ def supply_package(spark: SparkSession) -> None:
     _supplied_contexts.add(context)
 
 
+def prepare_for_texts(spark: SparkSession) -> None:
+    """Supply the package and, unless the session sets their size, keep Arrow batches small.
+
+    A batch is held several times over outside the heap, in the JVM and in Python, by every task.
+    """
+    supply_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def map_texts(
     spark: SparkSession, function: Callable[[pa.Array], pa.Array], result_type: str, text: Column
 ) -> Column:
@@ -73,7 +84,7 @@ def map_texts(
     It gets valid UTF-8 as a binary array without nulls: a null text is empty. ``function`` is
     broadcast, so it must be of bounded size, and whatever it caches lasts from task to task.
     """
-    supply_package(spark)
+    prepare_for_texts(spark)
     shared = spark.sparkContext.broadcast(function)
 
     @F.arrow_udf(result_type)

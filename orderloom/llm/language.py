@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.execution import map_texts, supply_package, utf8
+from orderloom.llm.execution import map_texts, prepare_for_texts, utf8
 from orderloom.llm.text_batches import (
     END,
     SPACE,
@@ -72,7 +72,7 @@ class LanguageModel:
         )
         if labelled.select("lang").distinct().count() > max_languages:
             raise ValueError(f"there are more than {max_languages} language labels")
-        supply_package(docs.sparkSession)
+        prepare_for_texts(docs.sparkSession)
         totals = (
             labelled.mapInArrow(_count_ngrams, "lang string, bucket bigint, total bigint")
             .groupBy("lang", "bucket")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderloom.llm.blobs import attach, blob_of, one_row_each
-from orderloom.llm.execution import freeing_shuffles, stage, supply_package
+from orderloom.llm.execution import freeing_shuffles, prepare_for_texts, stage
 from orderloom.llm.spans import SPAN_TYPE, in_text_order, matches
 from orderloom.operators.frames import empty_frame, unused_name
 from orderloom.storage.store import Table, TableStore
@@ -152,7 +152,7 @@ def redact_secrets(
     All rows stay, and those without a secret are unchanged; only the others' texts leave the JVM.
     If the rows have a ``length_column``, it gets the new length of each text that changes.
     """
-    supply_package(versions.sparkSession)
+    prepare_for_texts(versions.sparkSession)
 
     @F.arrow_udf("string")
     def masked(texts: pa.Array, spans: pa.Array) -> pa.Array:

@@ -10,7 +10,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark import SparkFiles
 
-from orderloom.llm.execution import discard, stage, supply_package
+from orderloom.llm.execution import discard, prepare_for_texts, stage, supply_package
 from orderloom.llm.jaccard import JaccardJoin
 from orderloom.llm.packing import pack_documents
 from orderloom.runtime import materialize, shared_folder
@@ -69,6 +69,16 @@ def test_only_staged_results_can_be_discarded(spark, tmp_path):
     assert given.count() == 3
 
 
+def test_batches_are_kept_small_unless_the_session_sizes_them(spark, settings):
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    settings({name: "32m"})
+    prepare_for_texts(spark)
+    assert spark.conf.get(name) == "32m"
+    spark.conf.unset(name)
+    prepare_for_texts(spark)
+    assert spark.conf.get(name) == "2m"
+
+
 def test_the_package_is_sent_to_the_executors_once(spark):
     for _ in range(2):
         supply_package(spark)
