@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.pii_finders import FINDERS, KINDS, Finder
-from orderloom.llm.spans import in_text_order, let, matches, running
+from orderloom.llm.spans import in_text_order, let, masked, matches, running
 from orderloom.llm.weak_labels import aggregate_votes, fit_logistic
+from orderloom.operators.frames import unused_name
 
 # The labelers, each with a first guess of how often its vote is right.
 LABELERS = {
@@ -89,6 +90,18 @@ class PiiModel:
         )
         return docs.withColumn(name, in_text_order(_outermost(accepted), KINDS))
 
+    def redact(self, docs: DataFrame) -> DataFrame:
+        """Put its kind, such as ``[EMAIL]``, in place of each span that ``find`` gives in ``text``.
+
+        Spans that overlap or touch go together, under the first one's kind. Every row comes back,
+        and texts without a span, null and empty ones included, stay as all other columns do.
+        """
+        name = unused_name("_personal_data", docs)
+        text = masked(
+            F.col("text"), F.col(name), lambda span: F.format_string("[%s]", F.upper(span["kind"]))
+        )
+        return self.find(docs, name).withColumn("text", text).drop(name)
+
     def _log_odds(self, span: Column) -> Column:
         terms = (span["signals"][at] * weight for at, weight in enumerate(self.weights))
         return sum(terms, F.lit(self.biases)[span["finder"]])

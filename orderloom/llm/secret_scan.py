@@ -10,17 +10,16 @@ The ledger keeps positions, never the secrets. A run's rows are added all at onc
 
 import hashlib
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderloom.llm.blobs import attach, blob_of, one_row_each
-from orderloom.llm.execution import freeing_shuffles, prepare_for_texts, stage
-from orderloom.llm.spans import SPAN_TYPE, in_text_order, matches
+from orderloom.llm.execution import freeing_shuffles, stage
+from orderloom.llm.spans import SPAN_TYPE, in_text_order, masked, matches
 from orderloom.operators.frames import empty_frame, unused_name
 from orderloom.storage.store import Table, TableStore
 
@@ -149,37 +148,17 @@ def redact_secrets(
 ) -> DataFrame:
     """Put ``PLACEHOLDER`` in place of each secret, or run of overlapping ones, in ``text``.
 
-    All rows stay, and those without a secret are unchanged; only the others' texts leave the JVM.
-    If the rows have a ``length_column``, it gets the new length of each text that changes.
+    All rows stay, and those without a secret are unchanged. If the rows have a ``length_column``,
+    it gets the new length of each text that changes.
     """
-    prepare_for_texts(versions.sparkSession)
-
-    @F.arrow_udf("string")
-    def masked(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        pairs = zip(texts.to_pylist(), spans.to_pylist())
-        kept = (text and PLACEHOLDER.join(_outside(text, found)) for text, found in pairs)
-        return pa.array(kept, pa.string())
-
     name = unused_name("_secrets", versions)
-    exposed = F.when(F.size(name) > 0, F.make_valid_utf8("text"))
-    found = with_secrets(versions, store, name=name, **options)
-    redacted = found.withColumn("text", F.coalesce(masked(exposed, name), "text"))
+    text = masked(F.col("text"), F.col(name), lambda span: F.lit(PLACEHOLDER))
+    redacted = with_secrets(versions, store, name=name, **options).withColumn("text", text)
     if length_column in versions.columns:
         length = F.when(F.size(name) > 0, F.length("text")).otherwise(F.col(length_column))
         redacted = redacted.withColumn(length_column, length)
     return redacted.drop(name)
 
 
-def _outside(text: str, spans: list[dict]) -> Iterator[str]:
-    """The stretches of a text before, between and after its sorted spans."""
-    yield text[: spans[0]["start"]]
-    reached = spans[0]["end"]
-    for span in spans[1:]:
-        if span["start"] > reached:
-            yield text[reached : span["start"]]
-        reached = max(reached, span["end"])
-    yield text[reached:]
-
-
 def _ledger(store: TableStore) -> DataFrame:
     return store.read_or_empty(LEDGER, empty_frame(store.spark, StructType.fromDDL(_LEDGER_SCHEMA)))

@@ -3,6 +3,7 @@
 A span is a struct of ``kind``, ``start`` and ``end``, in code points from 0, with the end excluded.
 """
 
+import codecs
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
@@ -12,6 +13,8 @@ SPAN_TYPE = "struct<kind: string, start: int, end: int>"
 # Two control characters. Matches are fenced by the first, which texts first trade for the second.
 _FENCE, _STAND_IN = "\x01", "\x02"
 _CONTEXT_CHARS = 32
+# In this encoding a character's place follows from its number. Decoding drops one leading mark.
+_FIXED_WIDTH, _CHAR_BYTES, _BYTE_ORDER_MARK = "UTF-32", 4, codecs.BOM_UTF32_BE
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -80,6 +83,34 @@ def in_text_order(spans: Column, kinds: Sequence[str]) -> Column:
     return F.transform(F.sort_array(keyed), lambda entry: entry["span"])
 
 
+def masked(text: Column, spans: Column, label: Callable[[Column], Column]) -> Column:
+    """The text with a ``label`` in place of each of its spans, which are sorted by start.
+
+    Spans that overlap or touch go together, under the first one's label. The text is read once,
+    however many spans it has; without any it stays as it is.
+    """
+
+    def rebuild(encoded: Column, ordered: Column, reach: Column) -> Column:
+        def stretch(start: Column, end: Column) -> Column:
+            part = F.substring(encoded, start * _CHAR_BYTES + 1, (end - start) * _CHAR_BYTES)
+            return F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), part), _FIXED_WIDTH)
+
+        def up_to(span: Column, at: Column) -> Column:
+            covered = F.zeroifnull(F.get(reach, at - 1))
+            opens_run = (at == 0) | (span["start"] > covered)
+            return F.when(opens_run, F.concat(stretch(covered, span["start"]), label(span)))
+
+        rest = stretch(F.array_max(reach), (F.length(encoded) / _CHAR_BYTES).cast("int"))
+        return F.concat(F.array_join(F.transform(ordered, up_to), ""), rest)
+
+    def mask(ordered: Column) -> Column:
+        encoded, reach = F.encode(text, _FIXED_WIDTH), running(ordered["end"], F.greatest)
+        rebuilt = let(encoded, lambda data: let(reach, lambda ends: rebuild(data, ordered, ends)))
+        return F.when(F.size(ordered) > 0, rebuilt).otherwise(text)
+
+    return let(spans, mask)
+
+
 def spans_as_text(spans: Column) -> Column:
     """Spans as ``kind:start:end``, joined by commas."""
     return F.array_join(

@@ -10,7 +10,7 @@ from orderloom.llm import queries
 from orderloom.llm.pii import PiiModel
 from orderloom.llm.weak_labels import aggregate_votes, fit_logistic
 from tests.llm import corpus
-from tests.support import assert_same_rows, executed_plan
+from tests.support import assert_same_rows, executed_plan, frame
 
 
 def passes_luhn(value: str) -> bool:
@@ -104,6 +104,24 @@ def test_odd_rows_and_nothing_to_learn_from(spark):
     assert_same_rows(untrained, [("email", 16, 24, True)] * 2)
 
 
+def test_redaction_names_the_kinds_and_changes_nothing_else(spark):
+    texts = {
+        "😀 a@b.test from 10.1.2.3": "😀 [EMAIL] from [IP]",
+        "Please ask Mary Johnson about it.": "Please ask [NAME] about it.",
+        "x@10.1.2.3 or 4242 4242 4242 4242.": "[EMAIL] or [CARD].",
+        "clean": "clean",
+        "": "",
+        None: None,
+    }
+    rows = [(None, text, "own") for text in texts] * 2
+    docs = frame(spark, "doc_id long, text string, _personal_data string", rows)
+    docs = corpus.with_clashing_columns(docs)
+    model = PiiModel.fit(docs)
+    expected = [(None, text, "own", *corpus.CLASHING) for text in texts.values()] * 2
+    assert_same_rows(model.redact(docs), expected)
+    assert model.redact(docs.limit(0)).collect() == []
+
+
 def test_the_query_stays_in_the_jvm_and_leaves_clean_documents_alone(spark, medium_dir):
     expected = []
     for doc_id, spans in enumerate(map(plain_spans, corpus.stored_texts(medium_dir))):
