@@ -5,6 +5,7 @@ import uuid
 import zipfile
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager
+from contextvars import ContextVar
 from pathlib import Path
 from weakref import WeakKeyDictionary, WeakSet
 
@@ -19,6 +20,7 @@ from orderloom.storage.files import FileSystem
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
 _PACKAGE = Path(__file__).resolve().parents[1]
 _staged_folders = WeakKeyDictionary()
+_step_folders: ContextVar[list[str]] = ContextVar("step_folders")
 _supplied_contexts = WeakSet()
 
 
@@ -36,6 +38,7 @@ def stage(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_work_folder(spark)
+    _step_folders.get([]).append(folder)
     with freeing_shuffles(spark):
         rows.write.parquet(folder, compression="zstd")
     staged = spark.read.schema(rows.schema).parquet(folder)
@@ -43,6 +46,20 @@ def stage(rows: DataFrame) -> DataFrame:
     return staged
 
 
+def stage_step(step: Callable[..., DataFrame], *arguments) -> DataFrame:
+    """Stage what ``step`` gives, and then remove the folders that it staged on its way there."""
+    folders = []
+    outer = _step_folders.set(folders)
+    try:
+        rows = step(*arguments)
+    finally:
+        _step_folders.reset(outer)
+    result = stage(rows)
+    for folder in folders:
+        FileSystem(rows.sparkSession, folder).remove(folder)
+    return result
+
+
 def discard(*staged: DataFrame) -> None:
     """Remove the folders that ``stage`` made for these results, once nothing reads them again."""
     for rows in staged:

@@ -10,7 +10,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark import SparkFiles
 
-from orderloom.llm.execution import discard, prepare_for_texts, stage, supply_package
+from orderloom.llm.execution import discard, prepare_for_texts, stage, stage_step, supply_package
 from orderloom.llm.jaccard import JaccardJoin
 from orderloom.llm.packing import pack_documents
 from orderloom.runtime import materialize, shared_folder
@@ -69,6 +69,20 @@ def test_only_staged_results_can_be_discarded(spark, tmp_path):
     assert given.count() == 3
 
 
+def test_a_step_leaves_only_its_input_and_its_result(spark):
+    given, spent = stage(spark.range(3)), []
+
+    def double(rows):
+        between = stage(rows.selectExpr("id * 2 as id"))
+        spent.extend(between.inputFiles())
+        return between
+
+    result = stage_step(double, given)
+    assert spent and not any(Path(urlparse(name).path).exists() for name in spent)
+    assert_same_rows(result, [(0,), (2,), (4,)])
+    assert_same_rows(given, [(0,), (1,), (2,)])
+
+
 def test_batches_are_kept_small_unless_the_session_sizes_them(spark, settings):
     name = "spark.sql.execution.arrow.maxBytesPerBatch"
     settings({name: "32m"})
