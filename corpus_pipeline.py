@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.llm.decontamination import drop_contaminated
-from orderloom.llm.execution import stage
+from orderloom.llm.execution import discard, stage_step
 from orderloom.llm.jaccard import JaccardJoin
 from orderloom.llm.language import LanguageModel
 from orderloom.llm.packing import pack_documents
@@ -61,8 +61,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder and reread."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply the stages to ``documents``. Each result is written to the shared folder and reread.
+
+    A result is removed once the next one is written, so copies of the corpus do not pile up.
+    """
+    docs = source = read_table(spark, sf_dir, "documents")
     for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+        spent, docs = docs, stage_step(apply, spark, docs, sf_dir)
+        if spent is not source:
+            discard(spent)
     return docs
