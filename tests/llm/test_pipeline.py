@@ -1,9 +1,14 @@
 """The corpus pipeline, stage by stage and as a whole."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from orderloom.llm.execution import stage
+from orderloom.runtime import shared_folder
 from tests.llm import corpus
 from tests.llm.test_language import sample
 from tests.support import frame
@@ -56,3 +61,12 @@ def test_the_whole_run_keeps_most_documents_in_full_sequences(spark, medium_dir)
     assert 750 < pieces.select("doc_id").distinct().count() < 927
     lengths = pieces.groupBy("sequence_id").agg(F.sum("length")).orderBy("sequence_id").collect()
     assert {row[1] for row in lengths[:-1]} == {2048}
+
+
+def test_a_run_leaves_no_copy_of_the_corpus_but_its_result(spark, small_dir):
+    work = Path(urlparse(shared_folder(spark)).path)
+    earlier = set(work.rglob("part-*.parquet"))
+    pieces = corpus_pipeline.run(spark, small_dir)
+    made = set(work.rglob("part-*.parquet")) - earlier
+    copies = {file for file in made if {"text", "ids"} & set(pq.read_schema(file).names)}
+    assert copies == {Path(urlparse(name).path) for name in pieces.inputFiles()}
