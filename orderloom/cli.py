@@ -20,6 +20,7 @@ from orderloom.reports.user_sql import try_select
 from orderloom.runtime import build_session
 from orderloom.sources.extracts import Extracts
 from orderloom.sources.landed import read_landing_folder
+from orderloom.storage import maintenance
 from orderloom.storage.database import BATCH_SIZE
 from orderloom.storage.store import TableStore
 from orderloom.streaming import ingest, orphans, shipments, totals
@@ -120,6 +121,10 @@ def build_parser() -> argparse.ArgumentParser:
     )
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
 
+    maintain = command("maintain", _maintain)
+    maintain.add_argument("tables", nargs="+", help="names such as raw.orders")
+    maintain.add_argument("--compact", action="store_true", help="first merge their small files")
+
     query = command("query", _query, stores=False)
     query.add_argument("name", choices=ready_made_queries(), metavar="name")
     query.add_argument("--data-dir", required=True, help="folder with Parquet extracts")
@@ -221,6 +226,17 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> bool:
     return True
 
 
+def _maintain(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Print the folders that tables no longer use. Their writers must be stopped."""
+    store = TableStore(spark, args.target)
+    for table in [maintenance.stored_table(store, name) for name in args.tables]:
+        if args.compact:
+            maintenance.compact(store, table)
+        for folder in maintenance.unused_folders(store, table):
+            print(folder)
+    return True
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Run one ready-made query."""
     return _deliver(ready_made_queries()[args.name](spark, args.data_dir), args)

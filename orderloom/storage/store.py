@@ -8,7 +8,7 @@ make up the table::
     <root>/<layer>/<table>/_versions/0000000002.json
 
 Until its version file exists a write is invisible, so it can be checked first or simply abandoned.
-Nothing is ever deleted here; ``unused_folders`` tells a retention job what can go. A table has one
+Nothing is ever deleted here; ``maintenance`` tells a retention job what can go. A table has one
 writer at a time.
 """
 
@@ -28,7 +28,7 @@ from orderloom.operators.frames import RowCounter, empty_frame, quoted
 from orderloom.runtime import new_work_folder, session_settings
 from orderloom.storage.files import FileSystem
 
-_LOAD = "load"
+LOAD_PREFIX = "load="
 _MANY_FOLDERS = 100
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -102,18 +102,13 @@ class TableStore:
     def location(self, table: Table) -> str:
         return f"{self.root}/{table.layer}/{table.name}"
 
-    def version(self, table: Table) -> Version:
-        """The table's current version; number 0 if it does not exist."""
-
-        def unpublished(number: int) -> bool:
-            return not self.files.exists(self.version_file(table, number))
-
-        # Numbers have no gaps, so a few probes find the last, however long a stream has run.
-        bound = 1
-        while not unpublished(bound):
-            bound *= 2
-        latest = bisect_left(range(bound), True, lo=bound // 2 + 1, key=unpublished) - 1
-        return self._read_version(table, latest)
+    def version(self, table: Table, number: int | None = None) -> Version:
+        """A version of the table, by default the current one; number 0 if it does not exist."""
+        if number is None:
+            number = self._latest_number(table)
+        if not number:
+            return Version()
+        return Version(**json.loads(self.files.read_text(self.version_file(table, number))))
 
     def version_file(self, table: Table, number: int) -> str:
         return f"{self.location(table)}/_versions/{number:010d}.json"
@@ -123,14 +118,14 @@ class TableStore:
 
     def find(self, table: Table, number: int | None = None) -> DataFrame | None:
         """The table now or at an earlier version, or None. Later writes do not change the frame."""
-        version = self.version(table) if number is None else self._read_version(table, number)
+        version = self.version(table, number)
         if not version.number:
             return None
         return self.scan(table, StructType.fromJson(version.schema), version.folders)
 
-    def read(self, table: Table) -> DataFrame:
+    def read(self, table: Table, number: int | None = None) -> DataFrame:
         """Like ``find``, for a table that must exist."""
-        rows = self.find(table)
+        rows = self.find(table, number)
         if rows is None:
             raise MissingTableError(f"table {table} does not exist under {self.root}")
         return rows
@@ -153,7 +148,7 @@ class TableStore:
     def draft(self, table: Table, rows: DataFrame) -> "Draft":
         """Write rows beside the table without showing them to readers yet."""
         base = self.version(table)
-        load = f"{_LOAD}=v{base.number + 1}-{uuid.uuid4().hex[:12]}"
+        load = f"{LOAD_PREFIX}v{base.number + 1}-{uuid.uuid4().hex[:12]}"
         path = f"{self.location(table)}/{load}"
         counter = RowCounter(rows)
         counter.rows.write.parquet(path, partitionBy=table.partition_by)
@@ -170,34 +165,24 @@ class TableStore:
         """Add ``rows`` to the table and give their number."""
         return self.draft(table, table.arrange(rows)).append(**notes)
 
-    def compact(self, table: Table) -> int:
-        """Rewrite a table that many small appends have scattered, while its writer is stopped.
-
-        The new version keeps the last run's id, so that run still counts as done if it comes again.
-        """
-        rows = self.read(table) if table.partition_by else self.read(table).hint("rebalance")
-        return self.for_run(self.version(table).run_id).replace(table, rows)
-
     def partitions(self, table: Table) -> list[date]:
         """The dates that a partitioned table has rows for, in order."""
         return _partition_dates(self.version(table).folders)
 
     def changed_partitions(self, table: Table, since: int) -> list[date]:
         """The dates whose rows were added to, replaced or removed after version ``since``."""
-        before, now = self._read_version(table, since), self.version(table)
+        before, now = self.version(table, since), self.version(table)
         return _partition_dates(set(before.folders) ^ set(now.folders))
 
-    def unused_folders(self, table: Table) -> list[str]:
-        """Load folders that the current version does not use: superseded or never published."""
-        used = {folder.split("/")[0] for folder in self.version(table).folders}
-        location = self.location(table)
-        loads = [name for name in self.files.names_in(location) if name.startswith(f"{_LOAD}=")]
-        return [f"{location}/{name}" for name in loads if name not in used]
+    def _latest_number(self, table: Table) -> int:
+        def unpublished(number: int) -> bool:
+            return not self.files.exists(self.version_file(table, number))
 
-    def _read_version(self, table: Table, number: int) -> Version:
-        if not number:
-            return Version()
-        return Version(**json.loads(self.files.read_text(self.version_file(table, number))))
+        # Numbers have no gaps, so a few probes find the last, however long a stream has run.
+        bound = 1
+        while not unpublished(bound):
+            bound *= 2
+        return bisect_left(range(bound), True, lo=bound // 2 + 1, key=unpublished) - 1
 
     def _listing(self, folders: list[str]) -> AbstractContextManager:
         """List very many folders with one task per core; Spark would start one per folder."""

@@ -1,14 +1,18 @@
 """The command line, from CSV files on disk to exit codes. The file contents are made up."""
 
+from datetime import date
+from pathlib import Path
+
 import pytest
 
 from orderloom.cli import main, ready_made_queries
 from orderloom.reports.refresh import CATEGORY_PERFORMANCE, DAILY_REVENUE
 from orderloom.storage.loading import quarantine_table, staging_table
+from orderloom.storage.store import MissingTableError, Table
 from orderloom.streaming.totals import NULL_ID_WINDOWS
 from orderloom.warehouse.tables import CUSTOMER
 from tests.shop import order, raw_dataset
-from tests.support import in_order
+from tests.support import frame, in_order
 
 FILES = {
     "orders": (
@@ -69,6 +73,22 @@ def test_a_stream_over_parquet_files(spark, store, tmp_path):
     assert store.read(NULL_ID_WINDOWS).where("alert").count() == 4
 
 
+def test_maintaining_keeps_partitions_and_only_lists_what_may_go(spark, store, capsys):
+    filled, empty = (Table("live", name, partition_by="month") for name in ("filled", "empty"))
+    rows = frame(spark, "id int, month date", [(1, date(2024, 5, 1))])
+    for _ in range(2):
+        store.append(filled, rows)
+    store.append(empty, rows.limit(0))
+    assert main(["maintain", "live.filled", "live.empty", "--compact", "--target", store.root]) == 0
+    listed = capsys.readouterr().out.splitlines()
+    assert len(listed) == 3 and all(Path(folder).exists() for folder in listed)
+    (file,) = store.read(filled).inputFiles()
+    assert "month=2024-05-01" in file and not any(folder in file for folder in listed)
+    assert store.read(filled).count() == 2 and store.partitions(empty) == []
+    with pytest.raises(MissingTableError):
+        main(["maintain", "unheard_of", "--target", store.root])
+
+
 def test_queries_can_be_listed_and_run(spark, small_dir, tmp_path, capsys):
     assert main(["list"]) == 0
     assert len(capsys.readouterr().out.splitlines()) == len(ready_made_queries())

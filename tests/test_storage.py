@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
-from orderloom.storage import loading
+from orderloom.storage import loading, maintenance
 from orderloom.storage.database import open_database
 from orderloom.storage.publishing import publish_folder
 from orderloom.storage.store import MissingTableError, Table
@@ -55,7 +55,7 @@ def test_readers_never_see_a_failed_or_a_later_write(spark, store):
     assert in_order(store.read(THINGS)) == [(1, "a")]
     store.replace(THINGS, before.withColumn("name", F.upper("name")))
     assert (in_order(before), in_order(store.read(THINGS))) == ([(1, "a")], [(1, "A")])
-    unused = store.unused_folders(THINGS)
+    unused = maintenance.unused_folders(store, THINGS)
     assert len(unused) == 2 and all(Path(folder).exists() for folder in unused)
 
 
@@ -82,7 +82,7 @@ def test_a_run_writes_a_table_once(spark, store):
 def test_compacting_merges_files_and_remembers_the_last_run(spark, store):
     for run_id in "abc":
         store.for_run(run_id).append(THINGS, things(spark, (1, run_id)))
-    assert store.compact(THINGS) == 3
+    assert maintenance.compact(store, THINGS) == 3
     assert len(store.read(THINGS).inputFiles()) == 1
     assert store.for_run("c").finished(THINGS)
 
