@@ -15,6 +15,7 @@ from orderloom.reports import standard
 from orderloom.reports.user_sql import select_from_store
 from orderloom.runtime import run_for_each
 from orderloom.storage.loading import SUCCESS, Outcome, dates_of, in_partitions, upsert
+from orderloom.storage.maintenance import is_retained
 from orderloom.storage.publishing import publish_folder
 from orderloom.storage.store import Table, TableStore
 from orderloom.warehouse.star import StoredStar
@@ -69,37 +70,49 @@ class Report:
 
     def refresh(self, store: TableStore, star: StoredStar) -> Outcome:
         """Recompute and upsert. A failure is recorded and leaves the table as it was."""
-        return self._upsert(store, lambda: self.compute(star))
+        return self._upsert(store, star, self.compute)
 
     def catch_up(self, store: TableStore) -> Outcome:
         """Refresh from the warehouse in ``store``, leaving out what cannot have changed.
 
-        The report notes the versions that it was computed from. A change to an item always rewrites
-        its order, so only the order fact's months count, unless products or sellers were reloaded.
+        Every refresh notes the versions that it was computed from. A change to an item always
+        rewrites its order, so only the order fact's months count. All is recomputed if products or
+        sellers were reloaded, or if the orders that the report last saw have been removed.
         """
-        seen, star = store.version(self.table).notes, StoredStar(store)
-        now = {
-            "orders": store.version(FACT_ORDERS).number,
-            "catalogue": [store.version(member.table).number for member in (PRODUCT, SELLER)],
-            "first_day": self.first_day.isoformat(),
-        }
-        looks_further_back = now["first_day"] < seen.get("first_day", date.max.isoformat())
-        if not self.update or looks_further_back or seen["catalogue"] != now["catalogue"]:
-            return self._upsert(store, lambda: self.compute(star), **now)
+        star = StoredStar(store)
+        seen, now = store.version(self.table).notes, self._sources(star)
+        can_update = (
+            self.update
+            and now["first_day"] >= seen.get("first_day", date.max.isoformat())
+            and now["catalogue"] == seen["catalogue"]
+            and is_retained(store, FACT_ORDERS, seen["orders"])
+        )
+        if not can_update:
+            return self.refresh(store, star)
         if seen == now:
             return Outcome(SUCCESS)
         change = Change(
             store.read(self.table),
-            store.find(FACT_ORDERS, seen["orders"]),
+            store.read(FACT_ORDERS, seen["orders"]),
             store.changed_partitions(FACT_ORDERS, since=seen["orders"]),
         )
-        return self._upsert(store, lambda: self.update(star, change), **now)
+        return self._upsert(store, star, lambda star: self.update(star, change))
+
+    def _sources(self, star: StoredStar) -> dict:
+        return {
+            "orders": star.version_of(FACT_ORDERS),
+            "catalogue": [star.version_of(member.table) for member in (PRODUCT, SELLER)],
+            "first_day": self.first_day.isoformat(),
+        }
 
-    def _upsert(self, store: TableStore, rows: Callable[[], DataFrame], **notes) -> Outcome:
+    def _upsert(
+        self, store: TableStore, star: StoredStar, compute: Callable[[StoredStar], DataFrame]
+    ) -> Outcome:
         try:
-            return Outcome(SUCCESS, upsert_report(store, self.table, rows(), **notes))
+            written = upsert_report(store, self.table, compute(star), **self._sources(star))
         except Exception as error:
             return Outcome.failure(f"refresh of {self.table}", error)
+        return Outcome(SUCCESS, written)
 
 
 def standard_reports(as_of: date, run_time: datetime) -> dict[str, Report]:

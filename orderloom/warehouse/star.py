@@ -13,7 +13,7 @@ from orderloom.operators.joins import lookup
 from orderloom.runtime import materialize, run_together
 from orderloom.sources.extracts import Extracts
 from orderloom.storage.loading import dates_of, in_partitions
-from orderloom.storage.store import TableStore
+from orderloom.storage.store import Table, TableStore
 from orderloom.warehouse import rows, tables
 from orderloom.warehouse.tables import CUSTOMER, PRODUCT, SELLER
 
@@ -76,32 +76,43 @@ class StoredStar(Star):
 
     def __init__(self, store: TableStore):
         self.store = store
-
-    dim_customers = cached_property(lambda self: self.store.read(CUSTOMER.table))
-    dim_products = cached_property(lambda self: self.store.read(PRODUCT.table))
-    dim_sellers = cached_property(lambda self: self.store.read(SELLER.table))
-    dim_date = cached_property(lambda self: self.store.read(tables.DIM_DATE))
-    fact_orders = cached_property(lambda self: self.store.read(tables.FACT_ORDERS))
-    fact_order_items = cached_property(lambda self: self.store.read(tables.FACT_ORDER_ITEMS))
+        self._versions: dict[Table, int] = {}
+
+    dim_customers = cached_property(lambda self: self._read(CUSTOMER.table))
+    dim_products = cached_property(lambda self: self._read(PRODUCT.table))
+    dim_sellers = cached_property(lambda self: self._read(SELLER.table))
+    dim_date = cached_property(lambda self: self._read(tables.DIM_DATE))
+    fact_orders = cached_property(lambda self: self._read(tables.FACT_ORDERS))
+    fact_order_items = cached_property(lambda self: self._read(tables.FACT_ORDER_ITEMS))
     orders = property(lambda self: self.fact_orders)
 
+    def version_of(self, table: Table) -> int:
+        """The number of the version at which this star sees a table."""
+        if not self._versions.get(table):
+            self._versions[table] = self.store.version(table).number
+        return self._versions[table]
+
     def blank_unknown_customers(self, orders: DataFrame) -> DataFrame:
         return orders
 
     def with_orders(self, orders: DataFrame) -> "StoredStar":
-        return _PartOfStoredStar(self.store, orders)
+        return _PartOfStoredStar(self, orders)
+
+    def _read(self, table: Table) -> DataFrame:
+        return self.store.read(table, self.version_of(table))
 
 
 class _PartOfStoredStar(StoredStar):
-    def __init__(self, store: TableStore, orders: DataFrame):
-        super().__init__(store)
+    def __init__(self, whole: StoredStar, orders: DataFrame):
+        super().__init__(whole.store)
+        self._versions = whole._versions
         self.fact_orders = orders
 
     @cached_property
     def fact_order_items(self) -> DataFrame:
         """The item fact without the months in which none of the orders has an item."""
         shipped = dates_of(rows.item_months(self.fact_orders), "shipping_month")
-        items = self.store.read(tables.FACT_ORDER_ITEMS)
+        items = self._read(tables.FACT_ORDER_ITEMS)
         return items.where(in_partitions(tables.FACT_ORDER_ITEMS, [None, *shipped]))
 
 
