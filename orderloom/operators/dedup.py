@@ -1,15 +1,18 @@
 """One row per key, chosen by an explicit order.
 
-Both operators are aggregates, so copies collapse inside each input partition before the shuffle,
+The operators are aggregates, so copies collapse inside each input partition before the shuffle,
 and Spark drops the columns that later steps do not read. Null keys count as equal.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.frames import quoted
+from orderloom.operators.sieve import Sieve
+
+Dedup = Callable[[DataFrame, Sequence[str], str], DataFrame]
 
 
 def keep_first(rows: DataFrame, key: Sequence[str], order_by: str) -> DataFrame:
@@ -17,6 +20,15 @@ def keep_first(rows: DataFrame, key: Sequence[str], order_by: str) -> DataFrame:
     return _keep(rows, key, order_by, "min_by")
 
 
+def keep_first_sparse(rows: DataFrame, key: Sequence[str], order_by: str) -> DataFrame:
+    """``keep_first`` for wide rows that are cheap to read again, of which few share a key.
+
+    The keys' hashes are shuffled first, and whole rows only where a hash may occur twice.
+    """
+    repeats = Sieve.of_repeats(rows, key)
+    return keep_first(repeats.candidates(rows), key, order_by).unionByName(repeats.others(rows))
+
+
 def keep_last(rows: DataFrame, key: Sequence[str], order_by: str) -> DataFrame:
     """The row with the highest ``order_by`` of each key. Rows that tie must be copies."""
     return _keep(rows, key, order_by, "max_by")

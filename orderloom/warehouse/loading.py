@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.times import moment
+from orderloom.operators.dedup import keep_first_sparse
 from orderloom.operators.frames import present
 from orderloom.operators.merge import merge_rows
 from orderloom.runtime import run_together
 from orderloom.storage.loading import quarantine_table, upsert_partitions
 from orderloom.storage.store import Draft, Table, TableStore
 from orderloom.warehouse import rows
-from orderloom.warehouse.keys import attach_key, fill_keys, highest_key, validate_keys
+from orderloom.warehouse.keys import attach_key, attach_keys, fill_keys, highest_key, validate_keys
 from orderloom.warehouse.tables import (
     CUSTOMER,
     DIM_DATE,
@@ -100,9 +101,11 @@ class Warehouse:
 
     def load_items(self, items: DataFrame) -> int:
         """Replace the item fact from cleaned items, and quarantine those that it cannot hold."""
+        members = {one: self.store.find(one.table) for one in _FACT_KEYS[FACT_ORDER_ITEMS][1]}
+        facts = attach_keys(rows.item_rows(items, keep_first_sparse), members, rows.item_ids(items))
         draft, _ = run_together(
             self.store.spark,
-            lambda: self._draft_fact(FACT_ORDER_ITEMS, rows.item_rows(items)),
+            lambda: self._draft_fact(FACT_ORDER_ITEMS, self._with_keys(facts)),
             lambda: self.store.replace(UNUSABLE_ITEMS, rows.unusable_items(items)),
         )
         return draft.replace(**self._validate_fact(draft))
@@ -114,7 +117,8 @@ class Warehouse:
 
         The calendar spans the dates of the fact as written, so every date key has its day.
         """
-        draft = self._draft_fact(FACT_ORDERS, rows.with_item_totals(orders, items))
+        facts = self._with_keys(rows.with_item_totals(orders, items), CUSTOMER)
+        draft = self._draft_fact(FACT_ORDERS, facts)
         calendar, notes = run_together(
             self.store.spark,
             lambda: self._draft_calendar(rows.order_days(draft.rows), holidays),
@@ -161,8 +165,7 @@ class Warehouse:
         return self.store.draft(DIM_DATE, rows.calendar_rows(days, holidays))
 
     def _draft_fact(self, table: Table, facts: DataFrame) -> Draft:
-        key, dimensions = _FACT_KEYS[table]
-        facts, stored = self._with_keys(facts, *dimensions), self.store.find(table)
+        key, stored = _FACT_KEYS[table][0], self.store.find(table)
         if stored is not None:
             facts = facts.join(stored.select(*table.key, key), list(table.key), "left")
         highest = highest_key(self.store, table, key)

@@ -7,7 +7,7 @@ from orderloom.cleaning.cleaners import clean_sellers
 from orderloom.datasets import AMOUNT, ORDER_ITEMS, ORDER_TOTAL, ORDERS, ROW_NO
 from orderloom.functions.text import first_label
 from orderloom.functions.times import date_key, day_name, day_of, month_name, month_of, to_timestamp
-from orderloom.operators.dedup import keep_first
+from orderloom.operators.dedup import Dedup, keep_first
 from orderloom.operators.frames import with_absent_as_null
 
 CUSTOMER_ATTRIBUTES = ("customer_unique_id", "zip_code_prefix", "city", "state")
@@ -71,7 +71,7 @@ def calendar_rows(days: DataFrame, holidays: DataFrame | None = None) -> DataFra
     )
 
 
-def item_rows(items: DataFrame) -> DataFrame:
+def item_rows(items: DataFrame, dedup: Dedup = keep_first) -> DataFrame:
     """The first usable row of each cleaned item, with exact money."""
     usable = _item_fault().isNull()
     priced = with_absent_as_null(items, ["seller_id", "shipping_limit_date"], "string").select(
@@ -86,7 +86,7 @@ def item_rows(items: DataFrame) -> DataFrame:
         F.when(usable, F.col(ROW_NO)).alias(ROW_NO),
     )
     return (
-        keep_first(priced, ORDER_ITEMS.key, ROW_NO)
+        dedup(priced, ORDER_ITEMS.key, ROW_NO)
         .where(F.isnotnull(ROW_NO))
         .withColumns(
             {
@@ -97,6 +97,13 @@ def item_rows(items: DataFrame) -> DataFrame:
     )
 
 
+def item_ids(items: DataFrame) -> DataFrame:
+    """The product and seller id of every cleaned item, under the fact's column names."""
+    return with_absent_as_null(items, ["seller_id"], "string").selectExpr(
+        "product_id as source_product_id", "seller_id as source_seller_id"
+    )
+
+
 def unusable_items(items: DataFrame) -> DataFrame:
     """The cleaned items that the item fact cannot hold, with the ``reason``."""
     return items.withColumn("reason", _item_fault()).where(F.isnotnull("reason"))

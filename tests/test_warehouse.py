@@ -117,3 +117,15 @@ def test_exporting_one_month_again_leaves_the_others_untouched(spark, store):
     assert export.exported_months(spark, folder) == [date(2024, 1, 1), date(2024, 2, 1)]
     untouched = before & set(exported.inputFiles())
     assert ["order_month=2024-01-01" in name for name in untouched] == [True]
+
+
+def test_an_item_gets_each_key_whether_or_not_the_other_is_known(spark, store):
+    ids = [("p", "s"), ("p", None), ("p", "gone"), ("gone", "s")]
+    items = [item("a", number, *pair, "1") for number, pair in enumerate(ids)]
+    items.append(item("a", 0, "gone", None, "1"))
+    raw = raw_datasets(spark, order_items=items, products=[product("p")], sellers=[seller("s")])
+    Warehouse(store, MONDAY).load_all(clean_all(raw))
+    stored = store.read(FACT_ORDER_ITEMS).selectExpr(
+        "source_product_id", "source_seller_id", "isnotnull(product_key)", "isnotnull(seller_key)"
+    )
+    assert in_order(stored) == in_order((*pair, pair[0] == "p", pair[1] == "s") for pair in ids)
