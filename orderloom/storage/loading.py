@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderloom.datasets import DATASETS
-from orderloom.operators.frames import RowCounter
+from orderloom.operators.frames import RowCounter, shaped_like
 from orderloom.operators.joins import with_keys_of
 from orderloom.operators.merge import merge_rows
+from orderloom.operators.sieve import Sieve
 from orderloom.runtime import checkpoint, describe_error, materialize, run_for_each
 from orderloom.storage.store import Draft, Table, TableStore
 
@@ -23,6 +24,7 @@ FAILED = "failed"
 WRITE_MODES = ("append", "replace", "fail")
 ORIGIN = "_origin"
 _TAKEN = "_taken"
+_VERSIONS_PER_COMPACTION = 8
 
 
 class TableExistsError(RuntimeError):
@@ -158,8 +160,8 @@ def upsert_partitions(
     if origins or notes or not store.exists(table):
         rewritten = [origin[0] for origin in origins if origin is not None]
         held = read_partitions(store, table, rewritten, like=changes.drop(ORIGIN))
-        kept = held.join(changes, key, "left_anti").select(*held.columns)
-        draft = store.draft(table, table.arrange(kept.unionByName(changes.drop(ORIGIN))))
+        compact = not rewritten or store.version(table).number % _VERSIONS_PER_COMPACTION == 0
+        draft = store.draft(table, _with_changes(table, held, changes.drop(ORIGIN), compact))
         if validate:
             notes |= validate(draft)
         draft.replace_partitions(rewritten, **notes)
@@ -193,6 +195,21 @@ def in_partitions(table: Table, partitions: Collection[date | None]) -> Column:
     return listed | value.isNull() if None in partitions else listed
 
 
+def _with_changes(table: Table, held: DataFrame, changes: DataFrame, compact: bool) -> DataFrame:
+    """The rows of some partitions with ``changes`` in place of those of their keys, ready to write.
+
+    Untouched rows are filed by partition already, so they are copied without a shuffle. That
+    leaves a partition in a few more files, until a ``compact`` write gathers all of its rows.
+    """
+    key = list(table.key)
+    if compact:
+        kept = held.join(changes, key, "left_anti").select(*held.columns)
+        return table.arrange(kept.unionByName(changes))
+    changed = Sieve.of(shaped_like(changes, held), key)
+    touched = _with_changes(table, changed.candidates(held), changes, compact=True)
+    return changed.others(held).unionByName(touched)
+
+
 def _last_of_each_key(source: DataFrame, table: Table, order_by: str | None) -> DataFrame:
     """Each key's winning row, and how many rows it stands for. A null key meets only its copies."""
     keyless = F.expr(" or ".join(f"{name} is null" for name in table.key))

@@ -1,15 +1,17 @@
 """Jobs move ids and whole rows between tasks no more often than they must."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderloom.cleaning.cleaners import clean_all, clean_order_items
 from orderloom.defaults import RUN_TIME
 from orderloom.sources.extracts import Extracts
+from orderloom.storage import loading
 from orderloom.storage.store import TableStore
 from orderloom.warehouse import tables
 from orderloom.warehouse.loading import Warehouse
 from orderloom.warehouse.star import StoredStar
-from tests.shuffles import ITEMS, shuffled_bytes, write_shop
+from tests.shuffles import ITEMS, ORDERS, shuffled_bytes, write_shop
 
 
 @pytest.fixture(scope="module")
@@ -34,3 +36,13 @@ def test_a_load_moves_whole_items_only_twice(spark, star, store, shop_dir):
     keyed = store.read(tables.FACT_ORDER_ITEMS).dropna(subset=["product_key", "seller_key"])
     assert keyed.count() == ITEMS
     assert moved / ITEMS < 220
+
+
+def test_an_upsert_copies_untouched_rows_without_a_shuffle(spark, star, store):
+    table = tables.FACT_ORDERS
+    store.replace(table, star.orders)
+    change = star.orders.where("order_key = 1").withColumn("order_status", F.lit("returned"))
+    moved = shuffled_bytes(spark, lambda: loading.upsert_partitions(store, table, change))
+    statuses = store.read(table).groupBy("order_status").count()
+    assert dict(statuses.collect()) == {"delivered": ORDERS - 1, "returned": 1}
+    assert moved / ORDERS < 80
