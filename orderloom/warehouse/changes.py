@@ -11,8 +11,9 @@ from orderloom.cleaning.cleaners import clean_orders
 from orderloom.datasets import ORDERS, ROW_NO
 from orderloom.operators.dedup import keep_last
 from orderloom.operators.frames import present, shaped_like, union_all
-from orderloom.operators.joins import lookup, with_keys_of
+from orderloom.operators.joins import lookup
 from orderloom.operators.merge import merge_rows, superseding
+from orderloom.operators.sieve import Sieve
 from orderloom.runtime import checkpoint, materialize, run_together
 from orderloom.storage.loading import ORIGIN, dates_of, in_partitions, with_origin
 from orderloom.storage.store import TableStore
@@ -39,8 +40,8 @@ def order_changes(updates: DataFrame) -> DataFrame:
 def merge_customers(warehouse: Warehouse, customers: DataFrame) -> None:
     """Add newly landed accounts. A stored one is overwritten only by a lower ``row_no``."""
     stored = warehouse.store.read(CUSTOMER.table)
-    held = with_keys_of(stored, customers, [CUSTOMER.id])
     landed = _numbered_like(rows.customer_rows(customers), stored)
+    held = Sieve.of(landed, [CUSTOMER.id]).candidates(stored)
     winners = checkpoint(
         superseding(held, landed, [CUSTOMER.id], ROW_NO, lowest_wins=True, carry=[CUSTOMER.key])
     )

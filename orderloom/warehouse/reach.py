@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.frames import union_all
 from orderloom.operators.joins import lookup
+from orderloom.operators.sieve import Sieve
 from orderloom.runtime import materialize
 from orderloom.storage.loading import dates_of, in_partitions, with_origin
 from orderloom.storage.store import Table, TableStore
@@ -50,7 +51,8 @@ class Reach:
         return with_origin(table, self._within(stored))
 
     def _within(self, facts: DataFrame) -> DataFrame:
-        return lookup(facts, self._ids, "order_id", "left_semi")
+        candidates = Sieve.of(self._ids, ["order_id"]).candidates(facts)
+        return lookup(candidates, self._ids, "order_id", "left_semi")
 
 
 def loose_ends(store: TableStore) -> DataFrame:

@@ -10,6 +10,7 @@ from orderloom.storage import loading
 from orderloom.storage.store import TableStore
 from orderloom.warehouse import tables
 from orderloom.warehouse.loading import Warehouse
+from orderloom.warehouse.reach import Reach, loose_ends
 from orderloom.warehouse.star import StoredStar
 from tests.shuffles import ITEMS, ORDERS, shuffled_bytes, write_shop
 
@@ -28,6 +29,16 @@ def star(spark, shop_dir) -> StoredStar:
     return StoredStar(store)
 
 
+def test_finding_a_few_orders_leaves_the_other_facts_in_place(spark, star):
+    changed = star.orders.where(F.col("order_key") % 100 == 0)
+    loose_ends(star.store)
+
+    def find() -> None:
+        assert len(Reach(star.store, changed).items().collect()) == 3 * changed.count() > 0
+
+    assert shuffled_bytes(spark, find) / (ITEMS + ORDERS) < 20
+
+
 def test_a_load_moves_whole_items_only_twice(spark, star, store, shop_dir):
     store.replace(tables.PRODUCT.table, star.dim_products)
     store.replace(tables.SELLER.table, star.dim_sellers)
