@@ -13,6 +13,7 @@ from orderloom.analytics.customers import rfm_measures
 from orderloom.cleaning.cleaners import clean_products
 from orderloom.defaults import AS_OF
 from orderloom.models import categories, customers, delivery, demand, freight, recommendations
+from orderloom.operators.dedup import keep_first_sparse
 from orderloom.runtime import checkpoint, new_work_folder
 from orderloom.sources.extracts import Extracts, read_table
 from orderloom.warehouse.star import star_of_extracts
@@ -83,8 +84,8 @@ def product_recommendations(
     spark: SparkSession, data_dir: str, cutoff: date = PURCHASE_CUTOFF, count: int = 10
 ) -> DataFrame:
     """Ten products for each person that they have not bought yet, from everyone's purchases."""
-    bought = recommendations.purchases(star_of_extracts(spark, data_dir))
-    return recommendations.recommend(bought.where(F.col("order_date") < cutoff.isoformat()), count)
+    star = star_of_extracts(spark, data_dir, dedup=keep_first_sparse)
+    return recommendations.recommend_before(star, cutoff, count)
 
 
 def category_demand_forecast(

@@ -5,6 +5,8 @@ and best sellers are the list that applies to everyone. Whoever owns n products
 ones within the first n + k places of their lists, so reading no further loses nothing.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from orderloom.analytics.customers import PERSON
 from orderloom.operators.baskets import Baskets
 from orderloom.operators.frames import rows_of, union_all
 from orderloom.operators.joins import lookup
+from orderloom.operators.numbering import Numbering
 from orderloom.operators.ordered import OrderedRows
 from orderloom.runtime import checkpoint, shuffle_width
 from orderloom.warehouse.star import Star
@@ -27,6 +30,19 @@ def purchases(star: Star) -> DataFrame:
     return items.select(PERSON, "order_id", "product_id", "order_date")
 
 
+def recommend_before(star: Star, cutoff: date, count: int = 10) -> DataFrame:
+    """``recommend`` for the ``purchases`` before ``cutoff``, with integers for ids on the way."""
+    orders = star.with_customer(star.dated_orders().where(F.col("order_date") < cutoff.isoformat()))
+    number = F.monotonically_increasing_id().alias("order_no")
+    orders = checkpoint(orders.select("order_id", PERSON, number))
+    persons, products = Numbering.of(orders, PERSON), Numbering.of(star.dim_products, "product_id")
+    items = lookup(star.fact_order_items, persons.encode(orders, PERSON), "order_id")
+    history = star.with_product_numbers(items, products).selectExpr(
+        PERSON, "order_no as order_id", "product_id"
+    )
+    return persons.decode(products.decode(recommend(history, count), "product_id"), PERSON)
+
+
 def recommend(history: DataFrame, count: int = 10, min_shared_orders: int = 2) -> DataFrame:
     """The ``count`` best products for each person in some ``purchases`` that they have not bought.
 
@@ -34,7 +50,7 @@ def recommend(history: DataFrame, count: int = 10, min_shared_orders: int = 2) -
     products, or else its share of all purchases. A rule rests on ``min_shared_orders`` or more.
     """
     history = checkpoint(history)
-    owned = history.select(PERSON, "product_id").distinct()
+    owned = checkpoint(history.select(PERSON, "product_id").distinct())
     rules = _rules(Baskets.of(history, "order_id", "product_id"), min_shared_orders)
     blocks = checkpoint(_in_blocks(rules.unionByName(_best_sellers(owned))))
     persons = owned.groupBy(PERSON).agg(

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.cleaning.cleaners import clean_dataset
+from orderloom.operators.dedup import Dedup, keep_first
 from orderloom.operators.joins import lookup
+from orderloom.operators.numbering import Numbering
 from orderloom.runtime import materialize, run_together
 from orderloom.sources.extracts import Extracts
 from orderloom.storage.loading import dates_of, in_partitions
@@ -45,17 +47,24 @@ class Star(ABC):
         """The star with only the orders bought in some months."""
         return self.with_orders(self.orders.where(in_partitions(tables.FACT_ORDERS, months)))
 
+    def dated_orders(self, status: str | None = None) -> DataFrame:
+        """The orders with a purchase date and, if given, a status."""
+        orders = self.orders.where(F.isnotnull("order_date")).drop("row_no", "loaded_at")
+        return orders.where(F.col("order_status") == status) if status else orders
+
     def dated_items(self, status: str | None = None) -> DataFrame:
         """Items beside their order, for orders with a purchase date and, if given, a status."""
-        orders = self.orders.where(F.isnotnull("order_date"))
-        if status:
-            orders = orders.where(F.col("order_status") == status)
-        return lookup(self.fact_order_items, orders.drop("row_no", "loaded_at"), "order_id")
+        return lookup(self.fact_order_items, self.dated_orders(status), "order_id")
 
     def with_product(self, items: DataFrame, how: str = "inner") -> DataFrame:
         products = self.dim_products.select("product_key", "product_id", *rows.PRODUCT_ATTRIBUTES)
         return lookup(items, products, "product_key", how)
 
+    def with_product_numbers(self, items: DataFrame, numbers: Numbering) -> DataFrame:
+        """The items of known products, each with its product's number as ``product_id``."""
+        products = self.dim_products.select("product_key", "product_id")
+        return lookup(items, numbers.encode(products, "product_id"), "product_key")
+
     def with_seller(self, items: DataFrame, how: str = "inner") -> DataFrame:
         sellers = self.dim_sellers.selectExpr("seller_key", "seller_id", "state as seller_state")
         return lookup(items, sellers, "seller_key", how)
@@ -120,12 +129,19 @@ class DerivedStar(Star):
     """The same tables as lazy views of the staged datasets, for questions asked only once.
 
     Source ids stand in for the integer keys, so nothing is written, and a query reads only the
-    datasets and columns that it uses. ``staged`` gives a cleaned dataset by its name.
+    datasets and columns that it uses. ``staged`` gives a cleaned dataset by its name, and ``dedup``
+    is the operator that picks each item's first row.
     """
 
-    def __init__(self, staged: Callable[[str], DataFrame], holidays: DataFrame | None = None):
+    def __init__(
+        self,
+        staged: Callable[[str], DataFrame],
+        holidays: DataFrame | None = None,
+        dedup: Dedup = keep_first,
+    ):
         self._staged = staged
         self._holidays = holidays
+        self._dedup = dedup
 
     @cached_property
     def dim_customers(self) -> DataFrame:
@@ -156,7 +172,7 @@ class DerivedStar(Star):
 
     @cached_property
     def fact_order_items(self) -> DataFrame:
-        return _keyed_items(self._staged("order_items"))
+        return _keyed_items(self._staged("order_items"), self._dedup)
 
     def blank_unknown_customers(self, orders: DataFrame) -> DataFrame:
         known = self.dim_customers.select(CUSTOMER.key, CUSTOMER.id)
@@ -169,7 +185,7 @@ class DerivedStar(Star):
         star.orders, star.dim_date = materialize(orders), self.dim_date
         wanted = star.orders.select("order_id")
         items = lookup(self._staged("order_items"), wanted, "order_id", "left_semi")
-        star.fact_order_items = _keyed_items(items)
+        star.fact_order_items = _keyed_items(items, keep_first)
         return star
 
     def materialized(self) -> "DerivedStar":
@@ -184,13 +200,13 @@ class DerivedStar(Star):
 
 
 def star_of_extracts(
-    spark: SparkSession, data_dir: str, holidays: DataFrame | None = None
+    spark: SparkSession, data_dir: str, holidays: DataFrame | None = None, dedup: Dedup = keep_first
 ) -> DerivedStar:
     """The star schema derived straight from an extract folder."""
     raw = Extracts(spark, data_dir)
-    return DerivedStar(lambda name: clean_dataset(name, raw[name]), holidays)
+    return DerivedStar(lambda name: clean_dataset(name, raw[name]), holidays, dedup)
 
 
-def _keyed_items(items: DataFrame) -> DataFrame:
+def _keyed_items(items: DataFrame, dedup: Dedup) -> DataFrame:
     keys = {dimension.key: F.col(dimension.source_id) for dimension in (PRODUCT, SELLER)}
-    return rows.item_rows(items).withColumns(keys)
+    return rows.item_rows(items, dedup).withColumns(keys)

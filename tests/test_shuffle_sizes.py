@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from orderloom.cleaning.cleaners import clean_all, clean_order_items
 from orderloom.defaults import RUN_TIME
+from orderloom.models.queries import product_recommendations
 from orderloom.sources.extracts import Extracts
 from orderloom.storage import loading
 from orderloom.storage.store import TableStore
@@ -57,3 +58,8 @@ def test_an_upsert_copies_untouched_rows_without_a_shuffle(spark, star, store):
     statuses = store.read(table).groupBy("order_status").count()
     assert dict(statuses.collect()) == {"delivered": ORDERS - 1, "returned": 1}
     assert moved / ORDERS < 80
+
+
+def test_recommending_shuffles_numbers_in_place_of_ids(spark, shop_dir):
+    moved = shuffled_bytes(spark, lambda: product_recommendations(spark, shop_dir).collect())
+    assert moved / ITEMS < 700
