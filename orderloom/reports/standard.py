@@ -70,7 +70,7 @@ def category_performance(star: Star) -> DataFrame:
         star.delivered_sales()
         .groupBy(F.col("order_month").alias("report_month"), "category_name")
         .agg(
-            F.count_distinct("order_id").alias("total_orders"),
+            F.count_distinct(star.order_identity).alias("total_orders"),
             F.count("*").alias("units_sold"),
             F.sum("total_value").try_cast(REVENUE).alias("gross_revenue"),
             _mean("price", AMOUNT).alias("avg_price"),
@@ -121,7 +121,7 @@ def seller_months(star: Star) -> DataFrame:
     """The measures of ``seller_performance`` by month and ``seller_key``, known or not."""
     on_time_rate = exact_ratio(F.count_if("is_delivered_on_time"), F.count("*"), RATE)
     measures = {
-        "total_orders": F.count_distinct("order_id"),
+        "total_orders": F.count_distinct(star.order_identity),
         "total_revenue": F.sum("total_value").try_cast(REVENUE),
         "avg_delivery_days": _mean("delivery_days", "decimal(6,2)"),
         "on_time_rate": on_time_rate,

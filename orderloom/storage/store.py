@@ -39,12 +39,17 @@ class MissingTableError(LookupError):
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table, with the columns that identify a row and its date partition, if any."""
+    """A stored table, with the columns that identify a row and its date partition, if any.
+
+    Rows that are equal in ``cluster_by`` lie side by side in a partition's files, so that the value
+    is compressed away both there and when a reader shuffles them by it.
+    """
 
     layer: str
     name: str
     key: tuple[str, ...] = ()
     partition_by: str | None = None
+    cluster_by: str | None = None
 
     def __str__(self) -> str:
         return f"{self.layer}.{self.name}"
@@ -150,6 +155,8 @@ class TableStore:
         base = self.version(table)
         load = f"{LOAD_PREFIX}v{base.number + 1}-{uuid.uuid4().hex[:12]}"
         path = f"{self.location(table)}/{load}"
+        if table.cluster_by:
+            rows = rows.sortWithinPartitions(*filter(None, [table.partition_by, table.cluster_by]))
         counter = RowCounter(rows)
         counter.rows.write.parquet(path, partitionBy=table.partition_by)
         folders = [load]

@@ -47,6 +47,11 @@ class Star(ABC):
         """The star with only the orders bought in some months."""
         return self.with_orders(self.orders.where(in_partitions(tables.FACT_ORDERS, months)))
 
+    @property
+    def order_identity(self) -> str:
+        """The narrowest column that tells ``orders`` apart."""
+        return "order_key" if "order_key" in self.orders.columns else "order_id"
+
     def dated_orders(self, status: str | None = None) -> DataFrame:
         """The orders with a purchase date and, if given, a status."""
         orders = self.orders.where(F.isnotnull("order_date")).drop("row_no", "loaded_at")

@@ -42,7 +42,11 @@ DIM_DATE = Table("warehouse", "dim_date", ("date_key",))
 FACT_ORDERS = Table("warehouse", "fact_orders", ("order_id",), partition_by="order_month")
 # Items usually land before their order, so they are partitioned by a date of their own.
 FACT_ORDER_ITEMS = Table(
-    "warehouse", "fact_order_items", ("order_id", "order_item_id"), partition_by="shipping_month"
+    "warehouse",
+    "fact_order_items",
+    ("order_id", "order_item_id"),
+    partition_by="shipping_month",
+    cluster_by="order_id",
 )
 STAR_TABLES = (CUSTOMER.table, PRODUCT.table, SELLER.table, DIM_DATE, FACT_ORDERS, FACT_ORDER_ITEMS)
 

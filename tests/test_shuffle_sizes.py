@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from orderloom.cleaning.cleaners import clean_all, clean_order_items
 from orderloom.defaults import RUN_TIME
 from orderloom.models.queries import product_recommendations
+from orderloom.reports import standard
 from orderloom.sources.extracts import Extracts
 from orderloom.storage import loading
 from orderloom.storage.store import TableStore
@@ -63,3 +64,8 @@ def test_an_upsert_copies_untouched_rows_without_a_shuffle(spark, star, store):
 def test_recommending_shuffles_numbers_in_place_of_ids(spark, shop_dir):
     moved = shuffled_bytes(spark, lambda: product_recommendations(spark, shop_dir).collect())
     assert moved / ITEMS < 700
+
+
+@pytest.mark.parametrize("report", [standard.category_performance, standard.seller_performance])
+def test_reports_count_orders_by_their_key(spark, star, report):
+    assert shuffled_bytes(spark, report(star).collect) / ITEMS < 60
