@@ -20,6 +20,8 @@ SESSION_SETTINGS = {
     "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
 }
+# Spark's default codec only finds repeats, so it cannot shrink ids and other random text.
+PARQUET_CODEC = "zstd"
 _SETTINGS_LOCK = RLock()
 
 
@@ -85,7 +87,7 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Like ``checkpoint``, but as Parquet: for results whose readers each need only a part."""
     spark = rows.sparkSession
     folder = new_work_folder(spark)
-    rows.write.parquet(folder, partitionBy=partition_by)
+    rows.write.parquet(folder, partitionBy=partition_by, compression=PARQUET_CODEC)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

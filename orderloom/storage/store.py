@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from orderloom.operators.frames import RowCounter, empty_frame, quoted
-from orderloom.runtime import new_work_folder, session_settings
+from orderloom.runtime import PARQUET_CODEC, new_work_folder, session_settings
 from orderloom.storage.files import FileSystem
 
 LOAD_PREFIX = "load="
@@ -158,7 +158,7 @@ class TableStore:
         if table.cluster_by:
             rows = rows.sortWithinPartitions(*filter(None, [table.partition_by, table.cluster_by]))
         counter = RowCounter(rows)
-        counter.rows.write.parquet(path, partitionBy=table.partition_by)
+        counter.rows.write.parquet(path, partitionBy=table.partition_by, compression=PARQUET_CODEC)
         folders = [load]
         if table.partition_by:
             folders = [f"{load}/{name}" for name in self.files.names_in(path) if "=" in name]

@@ -69,3 +69,8 @@ def test_recommending_shuffles_numbers_in_place_of_ids(spark, shop_dir):
 @pytest.mark.parametrize("report", [standard.category_performance, standard.seller_performance])
 def test_reports_count_orders_by_their_key(spark, star, report):
     assert shuffled_bytes(spark, report(star).collect) / ITEMS < 60
+
+
+def test_stored_ids_are_compressed(spark, star):
+    files = spark.read.format("binaryFile").load(star.dim_customers.inputFiles())
+    assert files.agg(F.sum("length")).first()[0] / star.dim_customers.count() < 55
