@@ -1,12 +1,13 @@
 """Surrogate keys: giving them out, looking them up and checking them before publishing."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.frames import rows_of, union_all
 from orderloom.operators.joins import lookup
+from orderloom.operators.sieve import bit_at
 from orderloom.storage.store import Draft, Table, TableStore
 from orderloom.warehouse.tables import Dimension
 
@@ -64,37 +65,39 @@ def validate_keys(draft: Draft, key: str, parents: Mapping[str, DataFrame]) -> d
     """Raise unless ``key`` and the table's natural key are unique and never null.
 
     ``parents`` maps a column to the one-column frame in which its non-null values must be. The
-    values of all these columns are stacked, so that one scan and one shuffle check them.
+    values of all these columns are stacked, so that one scan and one shuffle check them. Integer
+    keys travel as bits, 64 neighbours to a row. The natural key travels as its hash, and is itself
+    compared only if a hash repeats or a part is null.
     Gives the notes to publish the draft with, from which ``highest_key`` answers.
     """
     rows, natural_key = draft.rows, draft.table.key
-    types = dict(rows.dtypes)
-    blanks = {name: F.lit(None).cast(types[name]) for name in natural_key}
-
-    def entry(checked: str, number: Column, has_null: Column, **values: Column) -> dict:
-        start = {"checked": F.lit(checked), "number": number.cast("bigint"), "has_null": has_null}
-        return start | blanks | values
-
-    incomplete = F.expr(" or ".join(f"{name} is null" for name in natural_key))
-    natural = {name: F.col(name) for name in natural_key}
-    entries = [
-        entry(", ".join(natural_key), F.lit(None), incomplete, **natural),
-        *(entry(name, F.col(name), F.isnull(name)) for name in (key, *parents)),
-    ]
-    is_link = F.col("checked").isin(list(parents))
-    stacked = [rows.select(rows_of(entries)).where(~(is_link & F.col("has_null")))]
+    natural = ", ".join(natural_key)
+    numbers = {natural: F.when(~_has_null(natural_key), F.xxhash64(*natural_key))}
+    numbers |= {name: F.col(name).cast("bigint") for name in (key, *parents)}
+    entries = ({"checked": F.lit(name), "number": number} for name, number in numbers.items())
+    stacked = [rows.select(rows_of(entries))]
     stacked += [
         parent.toDF("number").selectExpr(f"'{name}' as checked", "number", "true as is_parent")
         for name, parent in parents.items()
     ]
-    is_bad = (F.count("*") > 1) | F.bool_or("has_null")
+    bit, is_own = bit_at(F.col("number").bitwiseAND(63)), F.lit(True)
     if parents:
-        is_bad = F.when(is_link, F.count("is_parent") == 0).otherwise(is_bad)
-    values = union_all(stacked).groupBy("checked", "number", *natural_key).agg(is_bad.alias("bad"))
-    checks = values.groupBy("checked").agg(F.count_if("bad"), F.max("number")).collect()
+        is_own = F.isnull("is_parent")
+    own, known = (F.zeroifnull(F.bit_or(F.when(side, bit))) for side in (is_own, ~is_own))
+    unknown = F.bit_count(own.bitwiseAND(F.bitwise_not(known)))
+    surplus = F.count("*") - F.bit_count(own)
+    words = union_all(stacked).groupBy("checked", F.shiftright("number", 6)).agg(
+        F.when(F.col("checked").isin(list(parents)), unknown).otherwise(surplus).alias("bad"),
+        F.max(F.when(F.col("checked") == key, F.col("number"))).alias("highest"),
+    )
+    checks = words.groupBy("checked").agg(F.sum("bad"), F.max("highest")).collect()
+    counts = {name: count for name, count, _ in checks}
+    for name, columns in {natural: natural_key, key: (key,)}.items():
+        if counts.get(name):
+            counts[name] = _null_or_repeated(rows, columns)
     faults = [
         f"{count} {'unknown' if name in parents else 'null or repeated'} values of {name}"
-        for name, count, _ in checks
+        for name, count in counts.items()
         if count
     ]
     if faults:
@@ -104,3 +107,12 @@ def validate_keys(draft: Draft, key: str, parents: Mapping[str, DataFrame]) -> d
         "validated_version": draft.base.number + 1,
         "highest_key": max([highest_key(draft.store, draft.table, key), *written]),
     }
+
+
+def _has_null(key: Sequence[str]) -> Column:
+    return F.expr(" or ".join(f"{name} is null" for name in key))
+
+
+def _null_or_repeated(rows: DataFrame, key: Sequence[str]) -> int:
+    """How many values of ``key`` hold a null or occur more than once."""
+    return rows.groupBy(*key).count().where((F.col("count") > 1) | _has_null(key)).count()

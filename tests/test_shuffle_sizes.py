@@ -11,6 +11,7 @@ from orderloom.sources.extracts import Extracts
 from orderloom.storage import loading
 from orderloom.storage.store import TableStore
 from orderloom.warehouse import tables
+from orderloom.warehouse.keys import validate_keys
 from orderloom.warehouse.loading import Warehouse
 from orderloom.warehouse.reach import Reach, loose_ends
 from orderloom.warehouse.star import StoredStar
@@ -74,3 +75,9 @@ def test_reports_count_orders_by_their_key(spark, star, report):
 def test_stored_ids_are_compressed(spark, star):
     files = spark.read.format("binaryFile").load(star.dim_customers.inputFiles())
     assert files.agg(F.sum("length")).first()[0] / star.dim_customers.count() < 55
+
+
+def test_validation_shuffles_no_ids(spark, star, store):
+    draft = store.draft(tables.FACT_ORDERS, star.orders)
+    parents = {"customer_key": star.dim_customers.select("customer_key")}
+    assert shuffled_bytes(spark, lambda: validate_keys(draft, "order_key", parents)) / ORDERS < 30
