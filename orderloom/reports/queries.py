@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from orderloom.cleaning.cleaners import clean_all, clean_dataset, clean_order_items, clean_orders
 from orderloom.defaults import AS_OF, RUN_TIME
+from orderloom.operators.dedup import keep_first_sparse
 from orderloom.operators.frames import status_frame
 from orderloom.operators.joins import lookup
 from orderloom.operators.merge import label_changes
@@ -228,7 +229,7 @@ def publish_reports(spark: SparkSession, data_dir: str, target: str | None = Non
 
 def report_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain, month by month, why the category, seller and cohort reports show less revenue."""
-    star = star_of_extracts(spark, data_dir).materialized()
+    star = star_of_extracts(spark, data_dir, dedup=keep_first_sparse).materialized()
     return reconcile_reports(
         star,
         categories=standard.category_performance(star),

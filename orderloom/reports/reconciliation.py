@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.numbers import total
 from orderloom.operators.frames import union_all
+from orderloom.operators.joins import lookup
 from orderloom.warehouse.star import Star
 
 
@@ -18,11 +19,14 @@ def reconcile_reports(
     """
     value = F.col("total_value")
     delivered = F.col("order_status").eqNullSafe("delivered")
+    # Each id is reduced to a flag as soon as it is looked up, so that no later join carries it.
+    orders = star.with_customer(star.dated_orders(), "left")
+    orders = orders.withColumn("no_customer", F.isnull("customer_id"))
     lines = (
-        star.dated_items()
+        lookup(star.fact_order_items, orders, "order_id")
         .transform(star.with_product, "left")
+        .withColumn("no_product", F.isnull("product_id"))
         .transform(star.with_seller, "left")
-        .transform(star.with_customer, "left")
     )
     amounts = union_all(
         [
@@ -30,9 +34,9 @@ def reconcile_reports(
                 F.col("order_month").alias("report_month"),
                 value.alias("all_revenue"),
                 F.when(~delivered, value).alias("not_delivered"),
-                F.when(delivered & F.isnull("product_id"), value).alias("unknown_product"),
+                F.when(delivered & F.col("no_product"), value).alias("unknown_product"),
                 F.when(delivered & F.isnull("seller_id"), value).alias("unknown_seller"),
-                F.when(F.isnull("customer_id"), value).alias("unknown_customer"),
+                F.when(F.col("no_customer"), value).alias("unknown_customer"),
             ),
             categories.selectExpr("report_month", "gross_revenue as category_report"),
             sellers.selectExpr("report_month", "total_revenue as seller_report"),

@@ -196,9 +196,10 @@ class DerivedStar(Star):
     def materialized(self) -> "DerivedStar":
         """A copy whose orders and items are computed once, for a query that reads them often."""
         star = DerivedStar(self._staged, self._holidays)
+        orders = self.orders.withColumn("order_key", F.monotonically_increasing_id())
         star.orders, star.fact_order_items = run_together(
             self.orders.sparkSession,
-            lambda: materialize(self.orders),
+            lambda: materialize(orders),
             lambda: materialize(self.fact_order_items),
         )
         return star

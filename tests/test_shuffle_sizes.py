@@ -7,6 +7,7 @@ from orderloom.cleaning.cleaners import clean_all, clean_order_items
 from orderloom.defaults import RUN_TIME
 from orderloom.models.queries import product_recommendations
 from orderloom.reports import standard
+from orderloom.reports.queries import report_reconciliation
 from orderloom.sources.extracts import Extracts
 from orderloom.storage import loading
 from orderloom.storage.store import TableStore
@@ -81,3 +82,8 @@ def test_validation_shuffles_no_ids(spark, star, store):
     draft = store.draft(tables.FACT_ORDERS, star.orders)
     parents = {"customer_key": star.dim_customers.select("customer_key")}
     assert shuffled_bytes(spark, lambda: validate_keys(draft, "order_key", parents)) / ORDERS < 30
+
+
+def test_reconciling_carries_flags_in_place_of_ids(spark, shop_dir):
+    moved = shuffled_bytes(spark, lambda: report_reconciliation(spark, shop_dir).collect())
+    assert moved / ITEMS < 390
