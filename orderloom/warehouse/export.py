@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.operators.joins import lookup
 from orderloom.storage.files import FileSystem
 from orderloom.storage.publishing import publish_folder
 from orderloom.warehouse.star import Star
@@ -13,11 +14,12 @@ MONTH = "order_month"
 
 def order_lines(star: Star) -> DataFrame:
     """Every item of a dated order, with its product, seller and customer where they are known."""
+    # Items and orders each meet their own dimensions first, while their rows are still narrow.
+    orders = star.with_customer(star.dated_orders(), "left")
     return (
-        star.dated_items()
-        .transform(star.with_product, "left")
+        star.with_product(star.fact_order_items, "left")
         .transform(star.with_seller, "left")
-        .transform(star.with_customer, "left")
+        .transform(lookup, orders, "order_id")
         .select(
             "order_id",
             "order_item_id",

@@ -14,6 +14,7 @@ from orderloom.storage.store import TableStore
 from orderloom.warehouse import tables
 from orderloom.warehouse.keys import validate_keys
 from orderloom.warehouse.loading import Warehouse
+from orderloom.warehouse.queries import order_lines_export
 from orderloom.warehouse.reach import Reach, loose_ends
 from orderloom.warehouse.star import StoredStar
 from tests.shuffles import ITEMS, ORDERS, shuffled_bytes, write_shop
@@ -87,3 +88,7 @@ def test_validation_shuffles_no_ids(spark, star, store):
 def test_reconciling_carries_flags_in_place_of_ids(spark, shop_dir):
     moved = shuffled_bytes(spark, lambda: report_reconciliation(spark, shop_dir).collect())
     assert moved / ITEMS < 390
+
+
+def test_the_export_joins_dimensions_while_rows_are_narrow(spark, shop_dir):
+    assert shuffled_bytes(spark, lambda: order_lines_export(spark, shop_dir)) / ITEMS < 1000
