@@ -127,8 +127,11 @@ def upsert(
     if stored is not None and table.partition_by:
         counter = RowCounter(winners, weight=_TAKEN)
         latest = materialize(counter.rows.drop(_TAKEN))
-        held = with_origin(table, with_keys_of(stored, latest, table.key))
-        upsert_partitions(store, table, merge_rows(held, latest, table.key), **notes)
+        if table.partition_by in table.key and set(stored.dtypes) == set(latest.dtypes):
+            _overwrite_rows(store, table, latest, **notes)
+        else:
+            held = with_origin(table, with_keys_of(stored, latest, table.key))
+            upsert_partitions(store, table, merge_rows(held, latest, table.key), **notes)
     else:
         merged = winners if stored is None else merge_rows(stored, winners, table.key)
         counter = RowCounter(table.arrange(merged), weight=_TAKEN)
@@ -195,6 +198,15 @@ def in_partitions(table: Table, partitions: Collection[date | None]) -> Column:
     return listed | value.isNull() if None in partitions else listed
 
 
+def _overwrite_rows(store: TableStore, table: Table, rows: DataFrame, **notes) -> None:
+    """Upsert whole rows whose key names their partition, so that no stored row is searched for."""
+    partitions = dates_of(rows, table.partition_by)
+    if partitions or notes:
+        held = read_partitions(store, table, partitions, like=rows)
+        draft = store.draft(table, _with_changes(table, held, rows, compact=True))
+        draft.replace_partitions(partitions, **notes)
+
+
 def _with_changes(table: Table, held: DataFrame, changes: DataFrame, compact: bool) -> DataFrame:
     """The rows of some partitions with ``changes`` in place of those of their keys, ready to write.
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orderloom.cleaning.cleaners import clean_all, clean_order_items
 from orderloom.defaults import RUN_TIME
 from orderloom.models.queries import product_recommendations
-from orderloom.reports import standard
+from orderloom.reports import refresh, standard
 from orderloom.reports.queries import report_reconciliation
 from orderloom.sources.extracts import Extracts
 from orderloom.storage import loading
@@ -79,6 +79,16 @@ def test_stored_ids_are_compressed(spark, star):
     assert files.agg(F.sum("length")).first()[0] / star.dim_customers.count() < 55
 
 
+def test_refreshing_a_report_does_not_search_for_its_stored_rows(spark, star, store):
+    table = refresh.SELLER_PERFORMANCE
+    rows = star.orders.selectExpr("order_month report_month", "order_key seller_key", "order_id")
+    refresh.upsert_report(store, table, rows)
+    half = rows.where("seller_key % 2 = 0")
+    moved = shuffled_bytes(spark, lambda: refresh.upsert_report(store, table, half))
+    assert sorted(store.read(table).collect()) == sorted(rows.collect())
+    assert moved / ORDERS < 130
+
+
 def test_validation_shuffles_no_ids(spark, star, store):
     draft = store.draft(tables.FACT_ORDERS, star.orders)
     parents = {"customer_key": star.dim_customers.select("customer_key")}
