@@ -4,23 +4,26 @@ WITH staged AS (
     FROM raw.orders
     GROUP BY ALL
 ),
-items AS (
-    SELECT order_id, count(DISTINCT item_key) AS items
-    FROM warehouse.fact_order_items
-    GROUP BY order_id
+reported AS (
+    SELECT full_date AS report_date, order_id, order_key, customer_key
+    FROM warehouse.fact_orders
+    JOIN warehouse.dim_date ON dim_date.date_key = fact_orders.order_date_key
+    LEFT SEMI JOIN metrics.daily_revenue ON daily_revenue.report_date = dim_date.full_date
 ),
 stored AS (
     SELECT
-        full_date AS report_date,
+        report_date,
         count(DISTINCT order_key) AS warehouse_orders,
         count(DISTINCT customer_key) AS known_customers,
-        count_if(customer_key IS NULL) AS orders_without_customer,
-        sum(items) AS warehouse_items
-    FROM warehouse.fact_orders
-    JOIN warehouse.dim_date ON dim_date.date_key = fact_orders.order_date_key
-    LEFT SEMI JOIN metrics.daily_revenue ON daily_revenue.report_date = dim_date.full_date
-    LEFT JOIN items USING (order_id)
-    GROUP BY full_date
+        count_if(customer_key IS NULL) AS orders_without_customer
+    FROM reported
+    GROUP BY report_date
+),
+items AS (
+    SELECT report_date, count(DISTINCT item_key) AS warehouse_items
+    FROM warehouse.fact_order_items
+    JOIN reported USING (order_id)
+    GROUP BY report_date
 )
 SELECT
     report_date,
@@ -34,3 +37,4 @@ SELECT
 FROM metrics.daily_revenue
 LEFT JOIN staged USING (report_date)
 LEFT JOIN stored USING (report_date)
+LEFT JOIN items USING (report_date)

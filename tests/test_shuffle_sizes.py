@@ -7,7 +7,8 @@ from orderloom.cleaning.cleaners import clean_all, clean_order_items
 from orderloom.defaults import RUN_TIME
 from orderloom.models.queries import product_recommendations
 from orderloom.reports import refresh, standard
-from orderloom.reports.queries import report_reconciliation
+from orderloom.reports.queries import BUNDLED_REPORTS, report_reconciliation
+from orderloom.reports.user_sql import select_from_store
 from orderloom.sources.extracts import Extracts
 from orderloom.storage import loading
 from orderloom.storage.store import TableStore
@@ -89,6 +90,21 @@ def test_refreshing_a_report_does_not_search_for_its_stored_rows(spark, star, st
     assert moved / ORDERS < 130
 
 
+def test_tracing_orders_counts_only_the_items_of_reported_days(spark, star, store):
+    day = F.when(F.col("order_key") <= 100, F.col("order_date_key"))
+    store.replace(tables.FACT_ORDERS, star.orders.withColumn("order_date_key", day))
+    store.replace(tables.FACT_ORDER_ITEMS, star.fact_order_items)
+    store.replace(tables.DIM_DATE, star.dim_date)
+    days = star.dim_date.selectExpr("full_date report_date", "0 total_orders", "0 unique_customers")
+    refresh.upsert_report(store, refresh.DAILY_REVENUE, days)
+
+    def trace() -> None:
+        traced = select_from_store(store, f"{BUNDLED_REPORTS}/orders_across_layers.sql")
+        assert traced.select("warehouse_orders", "warehouse_items").collect() == [(100, 300)]
+
+    assert shuffled_bytes(spark, trace) / ITEMS < 30
+
+
 def test_validation_shuffles_no_ids(spark, star, store):
     draft = store.draft(tables.FACT_ORDERS, star.orders)
     parents = {"customer_key": star.dim_customers.select("customer_key")}
