@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.numbers import ratio
 from orderloom.operators.baskets import Baskets
 from orderloom.operators.joins import lookup
+from orderloom.operators.numbering import Numbering
 from orderloom.operators.pagerank import basket_pagerank
 from orderloom.runtime import checkpoint, run_together
 from orderloom.warehouse.star import Star
@@ -66,3 +67,13 @@ def copurchase_rank(baskets: Baskets, iterations: int = 20) -> DataFrame:
         lambda: checkpoint(baskets.neighbour_counts()),
     )
     return neighbours.join(scores, "item").withColumnRenamed("item", "product_id")
+
+
+def rank_products(star: Star, iterations: int = 20) -> DataFrame:
+    """The ``copurchase_rank`` of the ``order_baskets``, with integers for ids on the way."""
+    items = checkpoint(star.fact_order_items.select("order_id", "product_key"))
+    orders = Numbering.of(items, "order_id")
+    products = Numbering.of(star.dim_products, "product_id")
+    numbered = star.with_product_numbers(orders.encode(items, "order_id"), products)
+    ranks = copurchase_rank(Baskets.of(numbered, "order_id", "product_id"), iterations)
+    return products.decode(ranks, "product_id")

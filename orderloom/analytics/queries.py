@@ -11,6 +11,7 @@ from orderloom.analytics import copurchases, customers, deliveries, payments, sa
 from orderloom.cleaning.cleaners import clean_payments
 from orderloom.defaults import AS_OF
 from orderloom.operators.baskets import Baskets
+from orderloom.operators.dedup import keep_first_sparse
 from orderloom.sources.extracts import Extracts, read_table
 from orderloom.storage.loading import upsert
 from orderloom.storage.store import TableStore
@@ -130,7 +131,8 @@ def frequent_product_sets(
 
 def product_copurchase_rank(spark: SparkSession, data_dir: str, iterations: int = 20) -> DataFrame:
     """Products ranked by centrality among joint purchases, to find those that pull other sales."""
-    return copurchases.copurchase_rank(_baskets(spark, data_dir), iterations)
+    star = star_of_extracts(spark, data_dir, dedup=keep_first_sparse)
+    return copurchases.rank_products(star, iterations)
 
 
 def _payments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,9 +16,11 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "i
     table rows for each. It does so only if both sides come straight out of a shuffle and no later
     step relies on the join's partitioning, which rules it out next to a ``groupBy`` on the same
     key. Joining on the key's hash as well gives the join a shuffle of its own in every plan.
+    Sixteen bits of it still speed up the join's sort, and add little to each shuffled row.
     """
     key = [on] if isinstance(on, str) else list(on)
-    name, key_hash = unused_name("_key_hash", rows, table), F.xxhash64(*key)
+    name = unused_name("_key_hash", rows, table)
+    key_hash = F.shiftrightunsigned(F.xxhash64(*key), 48)
     return (
         rows.withColumn(name, key_hash)
         .join(table.withColumn(name, key_hash), [name, *key], how)

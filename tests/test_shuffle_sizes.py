@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from orderloom.analytics.queries import product_copurchase_rank
 from orderloom.cleaning.cleaners import clean_all, clean_order_items
 from orderloom.defaults import RUN_TIME
 from orderloom.models.queries import product_recommendations
@@ -18,7 +19,7 @@ from orderloom.warehouse.loading import Warehouse
 from orderloom.warehouse.queries import order_lines_export
 from orderloom.warehouse.reach import Reach, loose_ends
 from orderloom.warehouse.star import StoredStar
-from tests.shuffles import ITEMS, ORDERS, shuffled_bytes, write_shop
+from tests.shuffles import ITEMS, ORDERS, long_id, shuffled_bytes, write_shop
 
 
 @pytest.fixture(scope="module")
@@ -105,6 +106,14 @@ def test_tracing_orders_counts_only_the_items_of_reported_days(spark, star, stor
     assert shuffled_bytes(spark, trace) / ITEMS < 30
 
 
+def test_ranking_shuffles_numbers_in_place_of_ids(spark, shop_dir):
+    def rank() -> None:
+        ranked = product_copurchase_rank(spark, shop_dir, iterations=2).collect()
+        assert {row.product_id for row in ranked} == {long_id("product", no) for no in range(300)}
+
+    assert shuffled_bytes(spark, rank) / ITEMS < 360
+
+
 def test_validation_shuffles_no_ids(spark, star, store):
     draft = store.draft(tables.FACT_ORDERS, star.orders)
     parents = {"customer_key": star.dim_customers.select("customer_key")}
