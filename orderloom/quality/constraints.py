@@ -1,6 +1,6 @@
 """What a database would refuse: rows that break a dataset's declared keys, lengths or sizes."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -11,6 +11,7 @@ from orderloom.datasets import AMOUNT, DATASETS, Dataset, Field
 from orderloom.functions.numbers import to_amount, total
 from orderloom.operators.frames import rows_of, union_all
 from orderloom.operators.joins import flag_unmatched
+from orderloom.operators.sieve import Sieve
 
 
 def check_constraints(
@@ -49,38 +50,22 @@ def check_primary_keys(
 def _count_violations(
     dataset: Dataset, datasets: Mapping[str, DataFrame], declared: Mapping[str, Dataset]
 ) -> DataFrame:
-    """All five rules in one scan: rows are flagged, summed per key, and the keys summed.
-
-    Each further unique key takes a scan of its own columns.
-    """
+    """All five rules. Whole rows are only scanned; keys and links are shuffled on their own."""
     rows = datasets[dataset.name]
     fields = [field for field in dataset.fields if field.name in rows.columns]
-    links = [field for field in fields if field.parent in datasets]
-    for link in links:
-        parents = datasets[link.parent]
-        if link.name not in parents.columns:
-            parents = parents.withColumnRenamed(declared[link.parent].key[0], link.name)
-        rows = flag_unmatched(rows, parents, link.name, f"_unknown_{link.name}")
-
     broken = {
         "not_null": _any(F.isnull(field.name) for field in fields if field.required),
         "length": _any(
             F.length(field.name) > field.max_length for field in fields if field.max_length
         ),
         "number_size": _any(_is_too_large(field) for field in fields if "decimal" in field.type),
-        "foreign_key": _any(
-            F.isnotnull(link.name) & F.col(f"_unknown_{link.name}") for link in links
-        ),
     }
-    per_key = {rule: F.count_if(condition) for rule, condition in broken.items()}
-    per_key["unique"] = _surplus(dataset.key)
-    sums = [count.alias(rule) for rule, count in per_key.items()]
-    keys = [rows.groupBy(*dataset.key).agg(F.count("*").alias("rows"), *sums)]
-    keys += [
-        datasets[dataset.name].groupBy(*key).agg(_surplus(key).alias("unique"))
-        for key in dataset.other_keys
-    ]
-    return union_all(keys).select(
+    sums = [F.count_if(condition).alias(rule) for rule, condition in broken.items()]
+    counts = [rows.agg(F.count("*").alias("rows"), *sums).withColumn("foreign_key", F.lit(0))]
+    counts += [_surplus(rows, key) for key in (dataset.key, *dataset.other_keys)]
+    if links := [field for field in fields if field.parent in datasets]:
+        counts.append(_unknown(rows, links, datasets, declared))
+    return union_all(counts).select(
         rows_of(
             {
                 "dataset": F.lit(dataset.name),
@@ -89,13 +74,34 @@ def _count_violations(
                 "violations": total(rule, "bigint"),
                 "passed": total(rule, "bigint") == 0,
             }
-            for rule in per_key
+            for rule in (*broken, "foreign_key", "unique")
         )
     )
 
 
-def _surplus(key: Iterable[str]) -> Column:
-    return F.when(~_any(map(F.isnull, key)), F.count("*") - 1)
+def _surplus(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Counts of the rows that repeat a key. Text is shuffled only where its hash repeats."""
+    keys = rows.select(*key).where(~_any(map(F.isnull, key)))
+    if any(data_type == "string" for _, data_type in keys.dtypes):
+        keys = Sieve.of_repeats(keys, key).candidates(keys)
+    return keys.groupBy(*key).agg((F.count("*") - 1).alias("unique")).select("unique")
+
+
+def _unknown(
+    rows: DataFrame,
+    links: Sequence[Field],
+    datasets: Mapping[str, DataFrame],
+    declared: Mapping[str, Dataset],
+) -> DataFrame:
+    """Counts of the rows in which one of the ``links`` is neither null nor in a parent row."""
+    values = rows.groupBy(*(link.name for link in links)).agg(F.count("*").alias("foreign_key"))
+    for link in links:
+        parents = datasets[link.parent]
+        if link.name not in parents.columns:
+            parents = parents.withColumnRenamed(declared[link.parent].key[0], link.name)
+        values = flag_unmatched(values, parents, link.name, f"_unknown_{link.name}")
+    is_broken = _any(F.isnotnull(link.name) & F.col(f"_unknown_{link.name}") for link in links)
+    return values.where(is_broken).select("foreign_key")
 
 
 def _is_too_large(field: Field) -> Column:

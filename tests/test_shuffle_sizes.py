@@ -7,6 +7,7 @@ from orderloom.analytics.queries import product_copurchase_rank
 from orderloom.cleaning.cleaners import clean_all, clean_order_items
 from orderloom.defaults import RUN_TIME
 from orderloom.models.queries import product_recommendations
+from orderloom.quality.constraints import check_constraints
 from orderloom.reports import refresh, standard
 from orderloom.reports.queries import BUNDLED_REPORTS, report_reconciliation
 from orderloom.reports.user_sql import select_from_store
@@ -120,6 +121,21 @@ def test_validation_shuffles_no_ids(spark, star, store):
     assert shuffled_bytes(spark, lambda: validate_keys(draft, "order_key", parents)) / ORDERS < 30
 
 
+def test_checking_constraints_shuffles_no_whole_rows(spark, star):
+    stored = {table.name: star.store.read(table) for table in tables.STAR_TABLES}
+    checks = check_constraints(stored, tables.STAR_CONSTRAINTS)
+    assert shuffled_bytes(spark, checks.collect) / ITEMS < 60
+
+
+def test_checking_constraints_counts_a_row_with_two_unknown_links_once(spark, star):
+    negated = {key: -F.col(key) for key in ("product_key", "seller_key")}
+    items = star.fact_order_items.withColumns(negated)
+    stored = {"dim_products": star.dim_products, "dim_sellers": star.dim_sellers}
+    checks = check_constraints(stored | {"fact_order_items": items}, tables.STAR_CONSTRAINTS)
+    failed = checks.where("not passed").select("rule", "violations")
+    assert failed.collect() == [("foreign_key", ITEMS)]
+
+
 def test_reconciling_carries_flags_in_place_of_ids(spark, shop_dir):
     moved = shuffled_bytes(spark, lambda: report_reconciliation(spark, shop_dir).collect())
     assert moved / ITEMS < 390
