@@ -119,8 +119,9 @@ def seller_performance_second_refresh(
     warehouse, table = Warehouse(store, RUN_TIME), refresh.SELLER_PERFORMANCE
     build_dim_sellers(spark, data_dir, store.root)
     warehouse.load_items(clean_order_items(raw["order_items"]))
-    orders = rows.order_rows(clean_orders(raw["orders"]))
-    warehouse.load_orders(orders, store.read(FACT_ORDER_ITEMS))
+    cleaned = clean_orders(raw["orders"])
+    orders, outline = rows.order_rows(cleaned), rows.order_outline(cleaned)
+    warehouse.load_orders(orders, store.read(FACT_ORDER_ITEMS), outline=outline)
     before = _stored(store, table, standard.seller_performance(StoredStar(store)))
 
     apply_order_updates(warehouse, read_table(spark, data_dir, "order_updates"))

@@ -71,9 +71,10 @@ def build_fact_orders(
     """The order fact: customer and date keys, item totals and delivery measures per order."""
     store, raw = TableStore.at(spark, target), Extracts(spark, data_dir)
     build_dim_customers(spark, data_dir, store.root, run_time)
-    orders = rows.order_rows(clean_orders(raw["orders"]))
+    cleaned = clean_orders(raw["orders"])
+    orders, outline = rows.order_rows(cleaned), rows.order_outline(cleaned)
     items = rows.item_rows(clean_order_items(raw["order_items"]))
-    Warehouse(store, run_time).load_orders(orders, items)
+    Warehouse(store, run_time).load_orders(orders, items, outline=outline)
     return store.read(tables.FACT_ORDERS).select(
         "order_key",
         "order_id",
