@@ -66,11 +66,14 @@ def category_performance(star: Star) -> DataFrame:
     # The mean is exact to 14 places; dropping the rest keeps a true tie a tie.
     share = F.try_divide(F.col("freight_value").cast("decimal(16,8)"), "total_value")
     mean_share = F.try_divide(F.sum(share), F.count(share)).cast("decimal(28,14)")
+    # With a filter, Spark counts the orders apart instead of shuffling every sum for each of them.
+    order = star.order_identity
+    orders = F.expr(f"count(distinct {order}) filter (where {order} is not null)")
     return (
         star.delivered_sales()
         .groupBy(F.col("order_month").alias("report_month"), "category_name")
         .agg(
-            F.count_distinct(star.order_identity).alias("total_orders"),
+            orders.alias("total_orders"),
             F.count("*").alias("units_sold"),
             F.sum("total_value").try_cast(REVENUE).alias("gross_revenue"),
             _mean("price", AMOUNT).alias("avg_price"),

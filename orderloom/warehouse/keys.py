@@ -44,23 +44,6 @@ def attach_key(facts: DataFrame, dimension: Dimension, members: DataFrame | None
     return lookup(facts.drop(dimension.key), keys, dimension.source_id, "left")
 
 
-def attach_keys(
-    facts: DataFrame, members: Mapping[Dimension, DataFrame | None], source_ids: DataFrame
-) -> DataFrame:
-    """``attach_key`` for several dimensions, moving the facts only once.
-
-    ``source_ids`` holds at least the facts' combinations of ids; those get their keys first.
-    """
-    ids = [dimension.source_id for dimension in members]
-    keys = source_ids.select(*ids).distinct()
-    for dimension, stored in members.items():
-        keys = attach_key(keys, dimension, stored)
-    # Inside a struct, null ids compare as equal.
-    together = F.struct(*ids).alias("_ids")
-    sides = (side.select(together, "*").drop(*ids) for side in (facts, keys))
-    return lookup(*sides, "_ids", "left").select("_ids.*", "*").drop("_ids")
-
-
 def validate_keys(draft: Draft, key: str, parents: Mapping[str, DataFrame]) -> dict:
     """Raise unless ``key`` and the table's natural key are unique and never null.
 

@@ -16,7 +16,7 @@ from orderloom.storage.filing import arrange_with_lookups
 from orderloom.storage.loading import quarantine_table, upsert_partitions
 from orderloom.storage.store import Draft, Table, TableStore
 from orderloom.warehouse import rows
-from orderloom.warehouse.keys import attach_key, attach_keys, fill_keys, highest_key, validate_keys
+from orderloom.warehouse.keys import attach_key, fill_keys, highest_key, validate_keys
 from orderloom.warehouse.tables import (
     CUSTOMER,
     DIM_DATE,
@@ -104,11 +104,15 @@ class Warehouse:
 
     def load_items(self, items: DataFrame) -> int:
         """Replace the item fact from cleaned items, and quarantine those that it cannot hold."""
-        members = {one: self.store.find(one.table) for one in _FACT_KEYS[FACT_ORDER_ITEMS][1]}
-        facts = attach_keys(rows.item_rows(items, keep_first_sparse), members, rows.item_ids(items))
+        facts, outline = rows.item_rows(items, keep_first_sparse), rows.item_outline(items)
+
+        def draft_items() -> Draft:
+            filed = self._filed(FACT_ORDER_ITEMS, facts, outline)
+            return self._draft_fact(FACT_ORDER_ITEMS, rows.with_item_measures(filed))
+
         draft, _ = run_together(
             self.store.spark,
-            lambda: self._draft_fact(FACT_ORDER_ITEMS, self._with_keys(facts)),
+            draft_items,
             lambda: self.store.replace(UNUSABLE_ITEMS, rows.unusable_items(items)),
         )
         return draft.replace(**self._validate_fact(draft))
@@ -131,7 +135,7 @@ class Warehouse:
             facts = outline = self._kept_for_restart(facts)
         filed = self._filed(FACT_ORDERS, facts, orders if outline is None else outline)
         # Derived anew after the shuffle, the measures need not travel.
-        draft = self._draft_filed(FACT_ORDERS, rows.with_delivery_measures(filed))
+        draft = self._draft_fact(FACT_ORDERS, rows.with_delivery_measures(filed))
         calendar, notes = run_together(
             self.store.spark,
             lambda: self._draft_calendar(rows.order_days(draft.rows), holidays),
@@ -195,13 +199,6 @@ class Warehouse:
             lookups[table.key] = stored.select(*table.key, key)
         return self._with_keys(arrange_with_lookups(table, facts, lookups, outline))
 
-    def _draft_filed(self, table: Table, filed: DataFrame) -> Draft:
+    def _draft_fact(self, table: Table, filed: DataFrame) -> Draft:
         key = _FACT_KEYS[table][0]
         return self.store.draft(table, fill_keys(filed, key, highest_key(self.store, table, key)))
-
-    def _draft_fact(self, table: Table, facts: DataFrame) -> Draft:
-        key, stored = _FACT_KEYS[table][0], self.store.find(table)
-        if stored is not None:
-            facts = facts.join(stored.select(*table.key, key), list(table.key), "left")
-        highest = highest_key(self.store, table, key)
-        return self.store.draft(table, fill_keys(table.arrange(facts), key, highest))

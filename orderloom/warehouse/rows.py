@@ -85,22 +85,26 @@ def item_rows(items: DataFrame, dedup: Dedup = keep_first) -> DataFrame:
         # would move that filter below the parsing of the amounts and parse them several times.
         F.when(usable, F.col(ROW_NO)).alias(ROW_NO),
     )
-    return (
-        dedup(priced, ORDER_ITEMS.key, ROW_NO)
-        .where(F.isnotnull(ROW_NO))
-        .withColumns(
-            {
-                "total_value": (F.col("price") + F.col("freight_value")).try_cast(AMOUNT),
-                "shipping_month": month_of(day_of("shipping_limit")),
-            }
-        )
+    return with_item_measures(dedup(priced, ORDER_ITEMS.key, ROW_NO).where(F.isnotnull(ROW_NO)))
+
+
+def with_item_measures(items: DataFrame) -> DataFrame:
+    """Add what follows from an item's money and its shipping limit."""
+    return items.withColumns(
+        {
+            "total_value": (F.col("price") + F.col("freight_value")).try_cast(AMOUNT),
+            "shipping_month": month_of(day_of("shipping_limit")),
+        }
     )
 
 
-def item_ids(items: DataFrame) -> DataFrame:
-    """The product and seller id of every cleaned item, under the fact's column names."""
-    return with_absent_as_null(items, ["seller_id"], "string").selectExpr(
-        "product_id as source_product_id", "seller_id as source_seller_id"
+def item_outline(items: DataFrame) -> DataFrame:
+    """The ids and month of every cleaned item, copies included, under the fact's column names."""
+    return with_absent_as_null(items, ["seller_id", "shipping_limit_date"], "string").select(
+        *ORDER_ITEMS.key,
+        F.col("product_id").alias("source_product_id"),
+        F.col("seller_id").alias("source_seller_id"),
+        month_of(to_timestamp("shipping_limit_date").cast("date")).alias("shipping_month"),
     )
 
 

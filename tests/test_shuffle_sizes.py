@@ -57,6 +57,16 @@ def test_a_load_moves_whole_items_only_twice(spark, star, store, shop_dir):
     assert moved / ITEMS < 220
 
 
+def test_a_reload_moves_whole_items_once_and_keeps_their_keys(spark, star, store, shop_dir):
+    for table in (tables.PRODUCT.table, tables.SELLER.table, tables.FACT_ORDER_ITEMS):
+        store.replace(table, star.store.read(table))
+    items = clean_order_items(Extracts(spark, shop_dir)["order_items"])
+    moved = shuffled_bytes(spark, lambda: Warehouse(store, RUN_TIME).load_items(items))
+    reloaded = store.read(tables.FACT_ORDER_ITEMS).select(*star.fact_order_items.columns)
+    assert sorted(reloaded.collect()) == sorted(star.fact_order_items.collect())
+    assert moved / ITEMS < 200
+
+
 def test_an_upsert_copies_untouched_rows_without_a_shuffle(spark, star, store):
     table = tables.FACT_ORDERS
     store.replace(table, star.orders)
