@@ -243,7 +243,8 @@ def _load_warehouse(
     store: TableStore, data_dir: str, holidays: DataFrame | None = None
 ) -> Warehouse:
     raw, warehouse = Extracts(store.spark, data_dir), Warehouse(store, RUN_TIME)
-    warehouse.load_all(clean_all({name: raw[name] for name in WAREHOUSE_DATASETS}), holidays)
+    cleaned = clean_all({name: raw[name] for name in WAREHOUSE_DATASETS}, keep_first_sparse)
+    warehouse.load_all(cleaned, holidays)
     return warehouse
 
 

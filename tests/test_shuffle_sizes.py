@@ -9,7 +9,7 @@ from orderloom.defaults import RUN_TIME
 from orderloom.models.queries import product_recommendations
 from orderloom.quality.constraints import check_constraints
 from orderloom.reports import refresh, standard
-from orderloom.reports.queries import BUNDLED_REPORTS, report_reconciliation
+from orderloom.reports.queries import BUNDLED_REPORTS, custom_report_refresh, report_reconciliation
 from orderloom.reports.user_sql import select_from_store
 from orderloom.sources.extracts import Extracts
 from orderloom.storage import loading
@@ -20,6 +20,7 @@ from orderloom.warehouse.loading import Warehouse
 from orderloom.warehouse.queries import order_lines_export
 from orderloom.warehouse.reach import Reach, loose_ends
 from orderloom.warehouse.star import StoredStar
+from tests.shop import customer, order, raw_datasets
 from tests.shuffles import ITEMS, ORDERS, long_id, shuffled_bytes, write_shop
 
 
@@ -77,6 +78,27 @@ def test_an_upsert_copies_untouched_rows_without_a_shuffle(spark, star, store):
     assert moved / ORDERS < 80
 
 
+def test_a_custom_report_shuffles_whole_customers_only_if_they_repeat(spark, store, tmp_path):
+    accounts = [customer(long_id("account", no), long_id("person", no)) for no in range(ITEMS)]
+    datasets = raw_datasets(
+        spark,
+        customers=[*accounts, customer(long_id("account", 0), "later copy")],
+        orders=[order("a", long_id("account", 0), "2024-01-05")],
+    )
+    for name, rows in datasets.items():
+        rows.coalesce(1).write.parquet(f"{tmp_path}/raw_{name}.parquet")
+    spark.sql("SELECT DATE '2024-01-05' holiday_date").write.parquet(f"{tmp_path}/holidays.parquet")
+
+    def report() -> None:
+        stored = custom_report_refresh(spark, str(tmp_path), store.root)
+        assert stored.select("day_kind", "total_orders").collect() == [("holiday", 1)]
+
+    moved = shuffled_bytes(spark, report)
+    kept = store.read(tables.CUSTOMER.table).select("customer_id", "customer_unique_id")
+    assert sorted(kept.collect()) == sorted(tuple(account.values()) for account in accounts)
+    assert moved / len(accounts) < 100
+
+
 def test_recommending_shuffles_numbers_in_place_of_ids(spark, shop_dir):
     moved = shuffled_bytes(spark, lambda: product_recommendations(spark, shop_dir).collect())
     assert moved / ITEMS < 700
